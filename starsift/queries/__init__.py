@@ -5,3 +5,29 @@ scratch folder under ``spark.checkpoint.dir`` that lasts until the application e
 
 Beside each module, a ``*_sql`` module states the same results in DuckDB SQL, against which the tests check them.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+_MODULES = (
+    "collection",
+    "cleaning",
+    "sentiment",
+    "keywords",
+    "themes",
+    "insights",
+    "warehouse",
+    "streams",
+    "end_to_end",
+)
+
+
+def by_name() -> dict[str, Callable]:
+    """Every query under its function's name."""
+    found = {}
+    for module in (importlib.import_module(f"{__name__}.{name}") for name in _MODULES):
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            if query.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = query
+    return found

@@ -1,5 +1,6 @@
 """Helpers that the tests share."""
 
+import csv
 import math
 import os
 from pathlib import Path
@@ -29,6 +30,20 @@ def write_rows(path: Path, schema: T.StructType, rows: list) -> str:
     return str(path)
 
 
+def read_csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of all CSV files under a folder, read without Spark."""
+    rows = []
+    for part in sorted(folder.rglob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as stream:
+            rows += csv.DictReader(stream)
+    return rows
+
+
+def read_report(output: Path, name: str) -> list[dict[str, str]]:
+    """The rows of a report in a job's output folder."""
+    return read_csv_rows(output / "reports" / f"{name}.csv")
+
+
 def run_duckdb(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement over a data folder."""
     with duckdb.connect() as connection:
