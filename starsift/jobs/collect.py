@@ -21,9 +21,9 @@ def unreadable_path(output: str) -> str:
     return files.join(output, "unreadable.parquet")
 
 
-def parse_feeds(payloads: DataFrame, registry: DataFrame, output: str) -> DataFrame:
-    """Parse each landed entry once. The unreadable ones are set aside; the others are returned with their bank."""
-    entries = materialize(ingest.distinct_entries(payloads))
+def sort_out(entries: DataFrame, registry: DataFrame, output: str) -> DataFrame:
+    """Set the unreadable ones of the parsed entries aside and return the others with their bank, parsing once."""
+    entries = materialize(entries)
     ingest.unreadable_entries(entries).write.mode("overwrite").parquet(unreadable_path(output))
     return ingest.tagged_reviews(entries, registry)
 
@@ -39,7 +39,8 @@ def collect(
 ) -> JobResult:
     """Write the raw stage: each registered bank's ``count`` newest reviews in one locale, or all of them for None."""
     payloads = ingest.requested_feeds(spread_if_small(read_feeds(spark, feeds), "entry_seq"), registry, lang, country)
-    raw = store_stage(ingest.raw_stage(parse_feeds(payloads, registry, output), count), output)
+    entries = ingest.distinct_entries(payloads) if count is None else ingest.recent_entries(payloads, count)
+    raw = store_stage(ingest.raw_stage(sort_out(entries, registry, output), count), output)
     unreadable = spark.read.schema(schemas.STORE_PAYLOADS).parquet(unreadable_path(output))
     _, raw_rows, unreadable_rows = run_together(
         spark, lambda: write_csv(raw, export_path(output)), raw.count, unreadable.count

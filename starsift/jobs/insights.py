@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import schemas
 from starsift.jobs.result import JobResult
 from starsift.operators import distributions, insights, theme_reports
-from starsift.plans.parallel import run_together
 from starsift.plans.scratch import materialize
 from starsift.sources.stages import read_stage, rounded, write_reports
 
@@ -13,18 +12,18 @@ COMPARISON_DIGITS = 3
 
 
 def report_insights(spark: SparkSession, source: str, output: str, registry: DataFrame) -> JobResult:
-    """Return each bank's standing, satisfaction drivers and pain points, and write the data behind five charts."""
-    final = read_stage(spark, source, schemas.FINAL)
-    comparison, board = run_together(
-        spark,
-        lambda: materialize(insights.bank_comparison(final, registry)),
-        lambda: materialize(theme_reports.drivers_pain_points(final)),
-    )
+    """Return each bank's standing, satisfaction drivers and pain points, and write the data behind five charts.
+
+    The stage is scanned once; all reports are made from its tally.
+    """
+    final = read_stage(spark, source, schemas.FINAL).drop("review", "distilbert_score")
+    counts = materialize(insights.bank_tally(final, "identified_theme", "year_month", "rating"))
+    comparison, board = insights.bank_comparison(counts, registry), theme_reports.drivers_pain_points(counts)
     builders = {
-        "sentiment_share": lambda: insights.sentiment_share(final),
-        "rating_box_stats": lambda: distributions.box_stats(final, "rating"),
-        "top_themes": lambda: theme_reports.top_themes(final),
-        "monthly_sentiment": lambda: insights.monthly_sentiment(final),
+        "sentiment_share": lambda: insights.sentiment_share(counts),
+        "rating_box_stats": lambda: distributions.box_stats(counts, "rating"),
+        "top_themes": lambda: theme_reports.top_themes(counts),
+        "monthly_sentiment": lambda: insights.monthly_sentiment(counts),
         "bank_comparison": lambda: rounded(comparison, COMPARISON_DIGITS),
         "drivers_pain_points": lambda: board,
     }

@@ -11,7 +11,7 @@ from starsift.plans.parallel import run_together
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import spread_if_small
 from starsift.sources import files
-from starsift.sources.stages import read_stage, rounded, store_stage, write_reports
+from starsift.sources.stages import read_stage, rounded, store_stage, store_table, write_reports
 
 SUMMARY_DIGITS = 4
 
@@ -27,10 +27,15 @@ def score(
     """Write the scored stage, with the lexicon's and the classifier's verdict on each review, and two summaries."""
     clean = spread_if_small(read_stage(spark, source, schemas.CLEAN), "ingest_seq")
     scored = store_stage(with_sentiment(clean, lexicon, classifier, phrase_rules), output)
-    summaries = {
-        "sentiment_by_bank": lambda: rounded(insights.sentiment_by_bank(scored), SUMMARY_DIGITS),
-        "sentiment_by_rating": lambda: rounded(insights.sentiment_by_rating(scored), SUMMARY_DIGITS),
-    }
+
+    def summarize() -> dict[str, DataFrame]:
+        totals = materialize(insights.bank_tally(scored, "rating"))
+        builders = {
+            "sentiment_by_bank": lambda: rounded(insights.sentiment_by_bank(totals), SUMMARY_DIGITS),
+            "sentiment_by_rating": lambda: rounded(insights.sentiment_by_rating(totals), SUMMARY_DIGITS),
+        }
+        return write_reports(spark, builders, output)
+
     labels = scored.selectExpr(
         *[
             f"count_if({model}_label = '{label}') as {model}_{label}"
@@ -39,7 +44,7 @@ def score(
         ],
         "count_if(distilbert_label is null) as unscored_rows",
     ).drop("distilbert_neutral")
-    reports, counts = run_together(spark, lambda: write_reports(spark, summaries, output), labels.first)
+    reports, counts = run_together(spark, summarize, labels.first)
     return JobResult("score", scored, counts.asDict(), reports)
 
 
@@ -55,8 +60,7 @@ def train_sentiment(raw: DataFrame, output: str, ethiopic: bool = False) -> JobR
     """
     spark = raw.sparkSession
     examples = materialize(training.sentiment_examples(raw, ethiopic))
-    training.fit_sentiment(examples.where("not held_out")).write.mode("overwrite").parquet(model_path(output))
-    weights = spark.read.schema(schemas.MODEL_WEIGHTS).parquet(model_path(output))
+    weights = store_table(training.fit_sentiment(examples.where("not held_out")), model_path(output))
     predictions = materialize(training.predict_sentiment(examples.where("held_out"), weights))
     reports = write_reports(spark, {"held_out_recall": lambda: training.recall_per_label(predictions)}, output)
     return JobResult("train sentiment", predictions, reports=reports)

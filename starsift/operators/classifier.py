@@ -32,20 +32,30 @@ def signed_score(label: Column, confidence: Column) -> Column:
     return F.when(positive, confidence).when(~positive, -confidence)
 
 
+def token_pairs(reviews: DataFrame, tokens: Column, keep: Sequence[str]) -> DataFrame:
+    """One row per token: the ``word``, and the ``pair`` that it forms with the next one.
+
+    The last word has no next one, so the bias feature takes that place; a text without tokens has that row only.
+    Both columns are null for a null review.
+    """
+    pair = f"if(tokens is null, null, coalesce(word || ' ' || get(tokens, position + 1), '{BIAS_FEATURE}')) as pair"
+    listed = reviews.select(*keep, tokens.alias("tokens"))
+    return listed.selectExpr("*", "posexplode_outer(tokens) as (position, word)").selectExpr(*keep, "word", pair)
+
+
 def log_odds(reviews: DataFrame, weights: DataFrame, tokens: Column, keep: Sequence[str] = ()) -> DataFrame:
     """``log_odds`` per review: the bias plus the weights of its tokens and of their neighbouring pairs.
 
-    A review's features stay side by side through the join and are summed there, so one row per review is shuffled.
+    A review's tokens stay side by side through the joins and are summed there, so one row per review is shuffled.
     """
-    keys = ["ingest_seq", *keep]
-    features = F.concat(F.array(F.lit(BIAS_FEATURE)), words_and_pairs("tokens"))
+    keys, weights = ["ingest_seq", *keep], broadcast_if_small(weights.select("feature", "weight"))
+    total = "sum(if(pair is null, null, coalesce(word_weight, 0D) + coalesce(pair_weight, 0D))) as log_odds"
     return (
-        reviews.select(*keys, tokens.alias("tokens"))
-        .select(*keys, features.alias("features"))
-        .select(*keys, F.explode_outer("features").alias("feature"))
-        .join(broadcast_if_small(weights), "feature", "left")
+        token_pairs(reviews, tokens, keys)
+        .join(weights.toDF("word", "word_weight"), "word", "left")
+        .join(weights.toDF("pair", "pair_weight"), "pair", "left")
         .groupBy(*keys)
-        .agg(F.expr("sum(if(feature is null, null, coalesce(weight, 0D))) as log_odds"))
+        .agg(F.expr(total))
     )
 
 

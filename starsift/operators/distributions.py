@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.insights import MODELS, bank_reviews, by_model, prepare_insights
+from starsift.operators.insights import MODELS, bank_reviews, bank_tally, by_model, prepare_insights
 from starsift.plans.quantiles import exact_quantiles, ranged_frequencies
 from starsift.plans.sizing import broadcast_if_measured_small
 
@@ -36,7 +36,7 @@ def score_summary(scored: DataFrame) -> DataFrame:
         for model, score in ((model, f"{model}_score") for model in MODELS)
     ]
     described = prepared.selectExpr(f"array({', '.join(moments)}) as models").selectExpr("inline(models)")
-    values = by_model(prepared, "score").withColumnRenamed("score", "value").dropna()
+    values = by_model(prepared, "score").dropna().groupBy("model", "score").count().toDF("model", "value", "frequency")
     quartiles = exact_quantiles(ranged_frequencies(values, ["model"]), ["model"], QUARTILES)
     return described.join(quartiles, "model", "left").select(
         "model", "score_count", "mean_score", "std_score", "min_score", *QUARTILES, "max_score"
@@ -45,7 +45,7 @@ def score_summary(scored: DataFrame) -> DataFrame:
 
 def box_stats(scored: DataFrame, column: str) -> DataFrame:
     """Per bank, the exact quartiles of a column, its whiskers and the number of outliers beyond them."""
-    values = bank_reviews(scored).select("bank", F.col(column).cast("double").alias("value"))
+    values = bank_tally(scored, column).selectExpr("bank", f"double({column}) as value", "tallied as frequency")
     frequencies = ranged_frequencies(values.where("value is not null"), ["bank"])
     boxes = broadcast_if_measured_small(exact_quantiles(frequencies, ["bank"], QUARTILES))
     reach = f"{WHISKER_REACH} * (q3 - q1)"

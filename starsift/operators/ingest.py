@@ -1,6 +1,6 @@
 """From landed store responses to typed reviews."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift import schemas
@@ -23,23 +23,24 @@ def with_parsed_payload(entries: DataFrame) -> DataFrame:
     ``review_time``. A field that is absent or of another JSON type is null."""
     # Spark's parser stops after the first value, so a closing element shows that nothing follows the object.
     listed = F.concat(F.lit("["), "payload", F.lit(', {"_end_of_payload": true}]'))
-    parsed = F.from_json(listed, f"array<struct<{_PAYLOAD_FIELDS}, _end_of_payload variant>>", _STRICT_JSON)
+    parsed = F.from_json(listed, f"array<struct<{_PAYLOAD_FIELDS}, _end_of_payload string>>", _STRICT_JSON)
+    one_object = "size(_parsed) = 2 and get(_parsed, 0) is not null and get(_parsed, 1)._end_of_payload is not null"
+    score = "get(_parsed, 0).score"
 
-    def field(name: str, json_type: str, cast: str) -> Column:
-        value = f"get(_parsed, 0).{name}"
-        return F.expr(f"if(schema_of_variant({value}) = '{json_type}', try_cast({value} as {cast}), null)")
+    def text(name: str) -> Column:
+        # Of all JSON values only a string casts to binary, which is much cheaper than asking for the type.
+        return F.expr(f"string(try_cast(get(_parsed, 0).{name} as binary))")
 
-    one_object = "size(_parsed) = 2 and get(_parsed, 0) is not null and get(_parsed, 1)._end_of_payload is not null"
     # Generating the one parsed value keeps later filters from being pushed down as a second and third parse.
     return (
         entries.withColumn("_parsed", F.explode(F.array(parsed)))
         .withColumns(
             {
                 "readable": F.expr(f"coalesce({one_object}, false)"),
-                "id": field("reviewId", "STRING", "string"),
-                "review": field("content", "STRING", "string"),
-                "rating": field("score", "BIGINT", "int"),
-                "review_time": field("at", "STRING", "string"),
+                "id": text("reviewId"),
+                "review": text("content"),
+                "rating": F.expr(f"if(schema_of_variant({score}) = 'BIGINT', try_cast({score} as int), null)"),
+                "review_time": text("at"),
             }
         )
         .withColumn("review_time", parse_time(F.col("review_time")))
@@ -47,10 +48,26 @@ def with_parsed_payload(entries: DataFrame) -> DataFrame:
     )
 
 
+def _parsed_entries(payloads: DataFrame) -> DataFrame:
+    """Only unreadable entries keep their ``payload``, which halves what is shuffled."""
+    return with_parsed_payload(payloads).withColumn("payload", F.expr("if(readable, null, payload)"))
+
+
 def distinct_entries(payloads: DataFrame) -> DataFrame:
-    """Each landed entry once, parsed. Only unreadable entries keep their ``payload``, which spares the shuffle."""
-    parsed = with_parsed_payload(payloads).withColumn("payload", F.expr("if(readable, null, payload)"))
-    return parsed.dropDuplicates(["entry_seq"])
+    """Each landed entry once, parsed."""
+    return _parsed_entries(payloads).dropDuplicates(["entry_seq"])
+
+
+def recent_entries(payloads: DataFrame, count: int) -> DataFrame:
+    """Those :func:`distinct_entries` that are unreadable or may be among their app's ``count`` newest.
+
+    An entry with that many newer ones in its own input split cannot be, and is left out before the shuffle. Copies
+    share a dense rank, so they use up no places.
+    """
+    rivals = Window.partitionBy("_split", "app_id", F.expr("if(readable, null, entry_seq)")).orderBy(*_newest_first())
+    ranked = _parsed_entries(payloads).withColumn("_split", F.spark_partition_id())
+    recent = ranked.withColumn("_rank", F.dense_rank().over(rivals)).where(F.col("_rank") <= count)
+    return recent.drop("_split", "_rank").dropDuplicates(["entry_seq"])
 
 
 def unreadable_entries(entries: DataFrame) -> DataFrame:

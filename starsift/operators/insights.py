@@ -11,11 +11,20 @@ from starsift.functions.numbers import finite, pearson, percent, round_half_even
 from starsift.functions.text import normal_label, strip_space
 from starsift.operators.profiling import per_bank_and_overall
 from starsift.plans.sizing import broadcast_if_small
+from starsift.plans.tallies import is_tally, tally
 
 MODELS = ("vader", "distilbert")
 LABELS = ("positive", "neutral", "negative")
 STARS = (1, 2, 3, 4, 5)
 
+_MEASURES = {
+    "texts": ("review", "count(review)"),
+    "ids": ("review_id", "count(review_id)"),
+    **{f"{name}_count": (name, f"count({name})") for name in ("rating", "vader_score", "distilbert_score")},
+    **{f"{name}_sum": (name, f"sum({name})") for name in ("rating", "vader_score", "distilbert_score")},
+    **{label: ("vader_label", f"count_if(vader_label = '{label}')") for label in LABELS},
+}
+
 
 def prepare_insights(final: DataFrame) -> DataFrame:
     """Strip banks, normalise labels, make non-finite scores null and add ``year_month``, for the columns present."""
@@ -40,6 +49,19 @@ def themed_reviews(final: DataFrame) -> DataFrame:
     return bank_reviews(final.where("identified_theme is not null"))
 
 
+def bank_tally(final: DataFrame, *keys: str) -> DataFrame:
+    """Counts and sums of the :func:`bank_reviews` per bank and further keys, of which null is a value.
+
+    Every report that starts from this also accepts a finer tally in place of the rows.
+    """
+    return tally(final if is_tally(final) else bank_reviews(final), ["bank", *keys], _MEASURES)
+
+
+def mean_of(column: str) -> Column:
+    """The mean of a column in a row of a :func:`bank_tally`, named ``avg_<column>``; null without values."""
+    return F.expr(f"try_divide({column}_sum, {column}_count)").alias(f"avg_{column}")
+
+
 def by_model(reviews: DataFrame, measure: str, *keep: str) -> DataFrame:
     """Two rows for each row, with the ``model`` and its ``score`` or ``label`` (the ``measure``)."""
     pairs = ", ".join(f"'{model}', {model}_{measure}" for model in MODELS)
@@ -47,22 +69,22 @@ def by_model(reviews: DataFrame, measure: str, *keep: str) -> DataFrame:
 
 
 def _label_percent(label: str) -> Column:
-    return percent(F.expr(f"count_if(vader_label = '{label}')"), F.count("*")).alias(f"pct_{label}")
+    return percent(F.col(label), F.col("tallied")).alias(f"pct_{label}")
 
 
 def _mean_scores() -> list[Column]:
-    return [F.avg(f"{model}_score").alias(f"{model}_mean") for model in MODELS]
+    return [mean_of(f"{model}_score").alias(f"{model}_mean") for model in MODELS]
 
 
 def sentiment_by_bank(scored: DataFrame) -> DataFrame:
     """Both models' mean scores and the number of texts per bank."""
-    return bank_reviews(scored).groupBy("bank").agg(*_mean_scores(), F.count("review").alias("total_reviews"))
+    return bank_tally(scored).select("bank", *_mean_scores(), F.col("texts").alias("total_reviews"))
 
 
 def sentiment_by_rating(scored: DataFrame) -> DataFrame:
     """Both models' mean scores and the number of texts per bank and star rating."""
-    rated = bank_reviews(scored).where("rating is not null")
-    return rated.groupBy("bank", "rating").agg(*_mean_scores(), F.count("review").alias("review_count"))
+    rated = bank_tally(scored, "rating").where("rating is not null")
+    return rated.select("bank", "rating", *_mean_scores(), F.col("texts").alias("review_count"))
 
 
 def label_crosstab(scored: DataFrame) -> DataFrame:
@@ -74,8 +96,8 @@ def label_crosstab(scored: DataFrame) -> DataFrame:
 
 def sentiment_share(scored: DataFrame) -> DataFrame:
     """Each bank's percentages of the three lexicon labels, which add up to 100."""
-    labelled = bank_reviews(scored).where(F.col("vader_label").isin(*LABELS))
-    return labelled.groupBy("bank").agg(*map(_label_percent, LABELS))
+    labelled = bank_tally(scored).withColumn("tallied", F.expr(" + ".join(LABELS))).where("tallied > 0")
+    return labelled.select("bank", *map(_label_percent, LABELS))
 
 
 def label_agreement(scored: DataFrame) -> DataFrame:
@@ -120,49 +142,39 @@ def score_rating_pivot(scored: DataFrame) -> DataFrame:
 
 def monthly_sentiment(scored: DataFrame) -> DataFrame:
     """Each bank's mean lexicon score per calendar month that has reviews."""
-    months = bank_reviews(scored.where("review_date is not null")).groupBy("bank", "year_month")
-    means = months.agg(F.count("*").alias("review_count"), F.avg("vader_score").alias("avg_vader_score"))
+    months = bank_tally(scored, "year_month").where("year_month is not null")
+    means = months.select("bank", "year_month", F.col("tallied").alias("review_count"), mean_of("vader_score"))
     return means.orderBy("bank", "year_month")
 
 
 def bank_comparison(final: DataFrame, registry: DataFrame) -> DataFrame:
     """Per bank: its short name, mean rating and score, volume, and positive and negative shares of all its rows."""
-    figures = (
-        bank_reviews(final)
-        .groupBy("bank")
-        .agg(
-            F.avg("rating").alias("avg_rating"),
-            F.avg("vader_score").alias("avg_vader_score"),
-            F.count("review_id").alias("total_reviews"),
+    names = broadcast_if_small(registry.selectExpr("bank_name as bank", "short_name as bank_short"))
+    return (
+        bank_tally(final)
+        .join(names, "bank", "left")
+        .select(
+            "bank",
+            "bank_short",
+            mean_of("rating"),
+            mean_of("vader_score"),
+            F.col("ids").alias("total_reviews"),
             _label_percent("positive"),
             _label_percent("negative"),
         )
     )
-    names = broadcast_if_small(registry.selectExpr("bank_name as bank", "short_name as bank_short"))
-    return figures.join(names, "bank", "left").select("bank", "bank_short", *figures.columns[1:])
 
 
 def bank_report(final: DataFrame) -> DataFrame:
     """The closing summary per bank, with its most frequent theme; of tied themes, the alphabetically first."""
-    per_theme = (
-        bank_reviews(final)
-        .groupBy("bank", "identified_theme")
-        .agg(
-            F.expr("count(*) as reviews"),
-            F.expr("count(rating) as rated"),
-            F.expr("sum(rating) as stars"),
-            F.expr("count(vader_score) as scored"),
-            F.expr("sum(vader_score) as score"),
-            F.expr("count_if(vader_label = 'positive') as positive"),
-            F.expr("count_if(vader_label = 'negative') as negative"),
-        )
-    )
-    top_theme = "min_by(identified_theme, struct(-reviews, identified_theme)) filter (where identified_theme is not null)"
-    return per_theme.groupBy("bank").agg(
-        F.expr("sum(reviews) as review_count"),
-        F.expr("try_divide(sum(stars), sum(rated)) as avg_rating"),
-        percent(F.sum("positive"), F.sum("reviews")).alias("pct_positive"),
-        percent(F.sum("negative"), F.sum("reviews")).alias("pct_negative"),
-        F.expr(top_theme).alias("top_theme"),
-        F.expr("try_divide(sum(score), sum(scored)) as avg_vader_score"),
+    by_frequency = "partition by bank order by identified_theme is null, tallied desc, identified_theme"
+    themes = bank_tally(final, "identified_theme").selectExpr("*", f"first(identified_theme) over ({by_frequency}) as top_theme")
+    return bank_tally(themes, "top_theme").select(
+        "bank",
+        F.col("tallied").alias("review_count"),
+        mean_of("rating"),
+        _label_percent("positive"),
+        _label_percent("negative"),
+        "top_theme",
+        mean_of("vader_score"),
     )

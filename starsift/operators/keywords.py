@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import lower_matches, words_and_pairs
@@ -54,12 +54,12 @@ def _vocabulary(documents: DataFrame, size: int) -> DataFrame:
     )
     kept = top_per_group(counts, ["bank"], [F.desc("occurrences"), "term"], size, "term_no")
     sizes = documents.groupBy("bank").agg(F.count("*").alias("bank_rows"))
-    return kept.join(sizes, "bank").selectExpr(
-        "bank", "term", "bank_rows", "ln((1 + bank_rows) / (1 + holders)) + 1 as idf"
-    )
+    idf = "ln((1 + bank_rows) / (1 + holders)) + 1 as idf"
+    return kept.join(sizes, "bank").selectExpr("monotonically_increasing_id() as term_id", "bank", "term", "bank_rows", idf)
 
 
-def _term_weights(reviews: DataFrame, word_forms: DataFrame, vocabulary_size: int) -> DataFrame:
+def _fit_weights(reviews: DataFrame, word_forms: DataFrame, vocabulary_size: int) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary, and each review's weights by ``term_id``. Only numbers pass through the last shuffle."""
     rows = word_rows(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"])
     documents = (
         materialize(word_lists(without_keyword_stops(rows, word_forms)))
@@ -71,27 +71,26 @@ def _term_weights(reviews: DataFrame, word_forms: DataFrame, vocabulary_size: in
         documents.selectExpr("ingest_seq", "bank", "explode_outer(terms) as term")
         .join(vocabulary, ["bank", "term"])
         .repartition("ingest_seq")
-        .groupBy("ingest_seq", "bank", "term", "bank_rows", "idf")
-        .agg(F.count("*").cast("int").alias("term_count"))
+        .groupBy("ingest_seq", "term_id")
+        .agg(F.expr("int(count(*)) as term_count"), F.expr("count(*) * max(idf) as unscaled"))
     )
-    unscaled = F.col("term_count") * F.col("idf")
-    length = F.sqrt(F.sum(unscaled * unscaled).over(Window.partitionBy("ingest_seq")))
-    return cells.withColumn("weight", unscaled / length)
+    weight = "unscaled / sqrt(sum(unscaled * unscaled) over (partition by ingest_seq)) as weight"
+    return vocabulary, cells.selectExpr("ingest_seq", "term_id", "term_count", weight)
 
 
 def tfidf_vectors(reviews: DataFrame, word_forms: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """Each bank's review-by-term matrix, one row per cell that is not 0. Every review's weights have length 1."""
-    cells = _term_weights(reviews, word_forms, vocabulary_size)
-    return cells.select("ingest_seq", "bank", "term", "term_count", "weight")
+    vocabulary, cells = _fit_weights(reviews, word_forms, vocabulary_size)
+    return cells.join(vocabulary, "term_id").select("ingest_seq", "bank", "term", "term_count", "weight")
 
 
 def tfidf_keywords(
     reviews: DataFrame, word_forms: DataFrame, limit: int = TOP_KEYWORDS, vocabulary_size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """Each bank's leading terms by their mean weight in :func:`tfidf_vectors`, over all the bank's reviews."""
-    cells = _term_weights(reviews, word_forms, vocabulary_size)
-    scores = cells.groupBy("bank", "term").agg(F.expr("sum(weight) / max(bank_rows) as score"))
-    return best_scored(scores, "term", limit)
+    vocabulary, cells = _fit_weights(reviews, word_forms, vocabulary_size)
+    totals = cells.groupBy("term_id").agg(F.sum("weight").alias("total")).join(vocabulary, "term_id")
+    return best_scored(totals.selectExpr("bank", "term", "total / bank_rows as score"), "term", limit)
 
 
 def noun_keywords(reviews: DataFrame, word_forms: DataFrame, limit: int = TOP_KEYWORDS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions.numbers import percent
 from starsift.functions.text import has_text
-from starsift.operators.insights import themed_reviews
+from starsift.operators.insights import bank_tally, mean_of, themed_reviews
 from starsift.plans.ranking import top_per_group
 
 TOP_THEMES = 7
@@ -18,8 +18,13 @@ EXAMPLES_PER_THEME = 3
 TREND_MONTHS = 3
 
 
+def theme_tally(final: DataFrame, *keys: str) -> DataFrame:
+    """The :func:`~starsift.operators.insights.bank_tally` of the rows that have a theme. Works on streams too."""
+    return bank_tally(final.where("identified_theme is not null"), "identified_theme", *keys)
+
+
 def _theme_counts(final: DataFrame) -> DataFrame:
-    return themed_reviews(final).groupBy("bank", "identified_theme").agg(F.count("*").alias("review_count"))
+    return theme_tally(final).selectExpr("bank", "identified_theme", "tallied as review_count")
 
 
 def theme_distribution(final: DataFrame) -> DataFrame:
@@ -36,50 +41,44 @@ def top_themes(final: DataFrame, limit: int = TOP_THEMES) -> DataFrame:
 def theme_sentiment(final: DataFrame) -> DataFrame:
     """Each theme's mean lexicon score, worst first. Below 0 it is a pain point, else a satisfaction driver."""
     # Scores that cancel out leave summation noise, which must not decide the kind.
-    mean = F.expr("if(abs(avg(vader_score)) <= 1e-12, 0D, avg(vader_score)) as avg_vader_score")
+    denoised = F.expr("if(abs(avg_vader_score) <= 1e-12, 0D, avg_vader_score)")
     kind = F.expr("case when avg_vader_score < 0 then 'pain_point' when avg_vader_score >= 0 then 'driver' end")
-    means = themed_reviews(final).groupBy("bank", "identified_theme").agg(mean).withColumn("kind", kind)
-    return means.orderBy("bank", F.asc_nulls_last("avg_vader_score"), "identified_theme")
+    return (
+        theme_tally(final)
+        .select("bank", "identified_theme", mean_of("vader_score"))
+        .withColumn("avg_vader_score", denoised)
+        .withColumn("kind", kind)
+        .orderBy("bank", F.asc_nulls_last("avg_vader_score"), "identified_theme")
+    )
 
 
 def theme_evidence(final: DataFrame) -> DataFrame:
     """A theme's count, share and mean score: over all its reviews (scope ``theme``) and per label (scope ``label``)."""
-    theme, label = ["bank", "identified_theme"], ["bank", "identified_theme", "vader_label"]
-    figures = (
-        themed_reviews(final)
-        .groupBy(*label)
-        .agg(F.count("*").alias("reviews"), F.count("vader_score").alias("scored"), F.sum("vader_score").alias("score"))
-        .groupingSets([theme, label], *label)
-        .agg(
-            F.expr("if(grouping(vader_label) = 1, 'theme', 'label') as scope"),
-            F.expr("sum(reviews) as review_count"),
-            F.expr("try_divide(sum(score), sum(scored)) as avg_vader_score"),
-        )
-        .where("scope = 'theme' or vader_label is not null")
+    scoped = (
+        theme_tally(final, "vader_label")
+        .selectExpr("*", "stack(2, 'theme', null, 'label', vader_label) as (scope, label)")
+        .where("scope = 'theme' or label is not null")
+    )
+    peers = F.sum("tallied").over(Window.partitionBy("bank", "scope", "label"))
+    return theme_tally(scoped, "scope", "label").select(
+        "bank",
+        "identified_theme",
+        "scope",
+        F.col("label").alias("vader_label"),
+        F.col("tallied").alias("review_count"),
+        percent(F.col("tallied"), peers).alias("share_pct"),
+        mean_of("vader_score"),
     )
-    peers = F.sum("review_count").over(Window.partitionBy("bank", "scope", "vader_label"))
-    share = percent(F.col("review_count"), peers).alias("share_pct")
-    return figures.select(*theme, "scope", "vader_label", "review_count", share, "avg_vader_score")
-
-
-def kind_counts(final: DataFrame) -> DataFrame:
-    """Positive reviews (``kind`` driver) and negative ones (pain_point) per bank and theme. Works on streams too."""
-    kind = F.expr("case vader_label when 'positive' then 'driver' when 'negative' then 'pain_point' end")
-    sided = themed_reviews(final).withColumn("kind", kind).where("kind is not null")
-    return sided.groupBy("bank", "kind", "identified_theme").agg(F.count("*").alias("review_count"))
 
 
-def theme_board(counts: DataFrame, limit: int = TOP_PER_KIND) -> DataFrame:
-    """The leading themes of each bank and kind among the :func:`kind_counts`."""
+def drivers_pain_points(final: DataFrame, limit: int = TOP_PER_KIND) -> DataFrame:
+    """Each bank's leading themes among its positive reviews (``kind`` driver) and its negative ones (pain_point)."""
+    kinds = "stack(2, 'driver', positive, 'pain_point', negative) as (kind, review_count)"
+    counts = theme_tally(final).selectExpr("bank", "identified_theme", kinds).where("review_count > 0")
     best = top_per_group(counts, ["bank", "kind"], [F.desc("review_count"), "identified_theme"], limit, "theme_rank")
     return best.select(*schemas.THEME_BOARD.names)
 
 
-def drivers_pain_points(final: DataFrame, limit: int = TOP_PER_KIND) -> DataFrame:
-    """Each bank's most frequent themes among its positive reviews and among its negative ones."""
-    return theme_board(kind_counts(final), limit)
-
-
 def bank_standing(comparison: DataFrame, board: DataFrame) -> DataFrame:
     """One line per bank of the comparison, with its two leading satisfaction drivers and pain points."""
     places = [
@@ -113,18 +112,14 @@ def complaint_trend(final: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
 
     A theme appears in every month in which its bank has reviews, so complaints that have stopped show as 0.
     """
-    monthly = (
-        themed_reviews(final.where("review_date is not null"))
-        .groupBy("bank", "identified_theme", "year_month")
-        .agg(F.expr("count_if(vader_label = 'negative') as complaints"))
-    )
+    monthly = theme_tally(final, "year_month").where("year_month is not null")
     histories = (
         monthly.withColumn("bank_months", F.collect_set("year_month").over(Window.partitionBy("bank")))
         .groupBy("bank", "identified_theme")
         .agg(
             F.expr("any_value(bank_months) as bank_months"),
-            F.expr("map_from_entries(collect_list(struct(year_month, complaints))) as history"),
-            F.expr("sum(complaints) as total"),
+            F.expr("map_from_entries(collect_list(struct(year_month, negative))) as history"),
+            F.expr("sum(negative) as total"),
         )
         .where("total > 0")
     )

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import finite, round_half_away, rounded_ratio
+from starsift.functions.numbers import round_half_away, rounded_ratio
 from starsift.plans.sizing import broadcast_if_small
+from starsift.plans.tallies import tally
 
 RECENT_DAYS = 30
 
@@ -25,6 +26,20 @@ CHECKED_COLUMNS = {
     "null_review_date": "review_date",
 }
 
+_FINITE = "abs(sentiment_score) < double('inf')"
+_MEASURES = {
+    "positive": ("sentiment_label", "count_if(sentiment_label = 'positive')"),
+    "negative": ("sentiment_label", "count_if(sentiment_label = 'negative')"),
+    "score_count": ("sentiment_score", f"count_if({_FINITE})"),
+    "score_sum": ("sentiment_score", f"sum(sentiment_score) filter (where {_FINITE})"),
+    **{name: (column, f"count_if({column} is null)") for name, column in CHECKED_COLUMNS.items()},
+}
+
+
+def review_tally(reviews: DataFrame, *keys: str) -> DataFrame:
+    """Counts and sums of the stored reviews. The integrity reports accept a finer tally in place of the reviews."""
+    return tally(reviews, keys, _MEASURES)
+
 
 def with_bank_names(reviews: DataFrame, banks: DataFrame, how: str = "left") -> DataFrame:
     """Add the ``bank_name`` of each row's ``bank_id``."""
@@ -39,35 +54,19 @@ def named_reviews(banks: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def bank_figures(banks: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every per-bank figure, also for banks without reviews. Spark computes only those that are selected."""
-    null_cells = " + ".join(f"int({name} is null)" for name in CHECKED_COLUMNS.values())
-    subtotals = (
-        reviews.withColumn("score", finite("sentiment_score"))
-        .groupBy("bank_id")
-        .agg(
-            F.expr("count(*) as reviews"),
-            F.expr("count(rating) as rated"),
-            F.expr("sum(rating) as stars"),
-            F.expr("min(rating) as fewest_stars"),
-            F.expr("max(rating) as most_stars"),
-            F.expr("count_if(sentiment_label = 'positive') as positive"),
-            F.expr("count_if(sentiment_label = 'negative') as negative"),
-            F.expr("count(score) as scored"),
-            F.expr("sum(score) as score"),
-            F.expr(f"sum({null_cells}) as nulls"),
-        )
-    )
+    reviewed, rated = F.sum("tallied"), F.expr("sum(tallied) filter (where rating is not null)")
     return (
-        banks.join(subtotals, "bank_id", "left")
+        banks.join(review_tally(reviews, "bank_id", "rating"), "bank_id", "left")
         .groupBy("bank_name")
         .agg(
-            F.expr("coalesce(sum(reviews), 0) as total_reviews"),
-            rounded_ratio(F.sum("stars"), F.sum("rated"), 2).alias("avg_rating"),
-            F.expr("min(fewest_stars) as min_rating"),
-            F.expr("max(most_stars) as max_rating"),
-            rounded_ratio(F.sum("positive") * 100, F.sum("reviews"), 1).alias("pct_positive"),
-            rounded_ratio(F.sum("negative") * 100, F.sum("reviews"), 1).alias("pct_negative"),
-            round_half_away(F.expr("try_divide(sum(score), sum(scored))"), 4).alias("avg_sentiment_score"),
-            F.expr("coalesce(sum(nulls), 0) as null_values"),
+            F.expr("coalesce(sum(tallied), 0) as total_reviews"),
+            rounded_ratio(F.expr("sum(rating * tallied)"), rated, 2).alias("avg_rating"),
+            F.min("rating").alias("min_rating"),
+            F.max("rating").alias("max_rating"),
+            rounded_ratio(F.sum("positive") * 100, reviewed, 1).alias("pct_positive"),
+            rounded_ratio(F.sum("negative") * 100, reviewed, 1).alias("pct_negative"),
+            round_half_away(F.expr("try_divide(sum(score_sum), sum(score_count))"), 4).alias("avg_sentiment_score"),
+            F.expr(f"coalesce(sum({' + '.join(CHECKED_COLUMNS)}), 0) as null_values"),
         )
     )
 
@@ -90,8 +89,8 @@ def sentiment_score(figures: DataFrame) -> DataFrame:
 
 
 def _counts_by(banks: DataFrame, reviews: DataFrame, column: str) -> DataFrame:
-    named = with_bank_names(reviews.groupBy("bank_id", column).count(), banks, "inner")
-    return named.groupBy("bank_name", column).agg(F.sum("count").alias("count"))
+    named = with_bank_names(review_tally(reviews, "bank_id", column), banks, "inner")
+    return named.groupBy("bank_name", column).agg(F.sum("tallied").alias("count"))
 
 
 def sentiment_mix(banks: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -113,7 +112,7 @@ def rating_counts(banks: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def null_check(reviews: DataFrame) -> DataFrame:
     """One row that counts the nulls in each checked column."""
-    return reviews.selectExpr(*[f"count_if({column} is null) as {name}" for name, column in CHECKED_COLUMNS.items()])
+    return review_tally(reviews).select(*CHECKED_COLUMNS).fillna(0)
 
 
 def rating_bank_cells(banks: DataFrame, reviews: DataFrame) -> DataFrame:

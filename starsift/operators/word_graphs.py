@@ -22,6 +22,7 @@ from starsift.plans.sizing import broadcast_if_measured_small
 MAX_KEYWORDS = 1_000
 TOPICS_PER_BANK = 7
 DAMPING = 0.85
+MAX_LINKS_PER_PIECE = 1_000_000
 
 _FIT_ITERATIONS = 150
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -160,35 +161,45 @@ def draft_theme_rules(topics: DataFrame) -> DataFrame:
     )
 
 
+def _neighbour_graph(reviews: DataFrame, word_forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each bank's words as numbered nodes, and the links both ways with their ``share`` of the node's weight."""
+    lists = word_lists(word_rows(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"]))
+    side_by_side = lists.selectExpr("bank", "inline(arrays_zip(words, slice(words, 2, size(words)))) as (one, other)")
+    pairs = side_by_side.where("one != other").groupBy("bank", F.expr("least(one, other) as low"), F.expr("greatest(one, other) as high"))
+    links = materialize(pairs.count()).selectExpr("bank", "stack(2, low, high, high, low) as (word, neighbour)", "count")
+    nodes = materialize(
+        links.groupBy("bank", "word")
+        .agg(F.sum("count").alias("strength"), F.count("*").alias("degree"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    targets = nodes.selectExpr("bank", "word as neighbour", "node as target")
+    numbered = links.join(nodes, ["bank", "word"]).join(targets, ["bank", "neighbour"])
+    return nodes, materialize(numbered.selectExpr("node", "degree", "target", "count / strength as share"))
+
+
 def keyword_centrality(
     reviews: DataFrame, word_forms: DataFrame, limit: int = TOP_KEYWORDS, iterations: int = 20
 ) -> DataFrame:
     """Each bank's most central words by TextRank (Mihalcea and Tarau, EMNLP 2004) over words that stand side by side.
 
-    The graph has no bound on its size, so every iteration is a distributed join. The links stay cached and
-    partitioned; only the pre-aggregated scores move.
+    The graph has no bound on its size, so every iteration is a distributed join. The links stay cached where they
+    are and only pre-aggregated scores move. A word with very many neighbours has its links cut into pieces.
     """
-    lists = word_lists(word_rows(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"]))
-    side_by_side = lists.selectExpr("bank", "inline(arrays_zip(words, slice(words, 2, size(words)))) as (one, other)")
-    links = materialize(
-        side_by_side.where("one != other")
-        .groupBy("bank", F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
-        .agg(F.count("*").alias("weight"))
-        .selectExpr("bank", "stack(2, low, high, high, low) as (word, neighbour)", "weight")
-    )
-    links = links.repartition("bank", "word").sortWithinPartitions("bank", "word").persist()
+    nodes, links = _neighbour_graph(reviews, word_forms)
+    pieces = f"ceil(degree / {MAX_LINKS_PER_PIECE})"
+    key = ["node"] if nodes.where(f"{pieces} > 1").isEmpty() else ["node", "piece"]
+    links = links.selectExpr("node", f"pmod(xxhash64(target), {pieces}) as piece", "target", "share")
+    links = links.select(*key, "target", "share").repartition(*key).sortWithinPartitions(*key).persist()
+    # Links run both ways, so a node receives as many shares as it has neighbours.
+    received = F.count("*").alias("degree"), F.expr(f"1 - {DAMPING} + {DAMPING} * sum(score * share) as score")
+    scores = nodes.selectExpr("node", "degree", "1D as score")
     try:
-        scores = links.groupBy("bank", "word").agg(F.sum("weight").alias("strength"), F.lit(1.0).alias("score"))
-        # Links run both ways, so the weights that arrive at a word add up to its own strength.
-        received = [
-            F.sum("weight").alias("strength"),
-            (1 - DAMPING + DAMPING * F.sum(F.col("score") * F.col("weight") / F.col("strength"))).alias("score"),
-        ]
         for done in range(1, iterations + 1):
-            passed = links.join(scores.hint("merge"), ["bank", "word"])
-            scores = passed.groupBy("bank", F.col("neighbour").alias("word")).agg(*received)
+            if "piece" in key:
+                scores = scores.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) as piece")
+            scores = links.join(scores.hint("merge"), key).groupBy(F.expr("target as node")).agg(*received)
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
     finally:
         links.unpersist()
-    return best_scored(scores, "word", limit)
+    return best_scored(nodes.join(scores, "node"), "word", limit)

@@ -49,8 +49,11 @@ def _review_columns(rows: DataFrame) -> list[str]:
 
 def word_lists(rows: DataFrame) -> DataFrame:
     """Gather :func:`word_rows` into each review's ``words``, in order. ``ingest_seq`` must be among the kept columns."""
-    words = F.expr("sort_array(collect_list(if(word is null, null, struct(position, word)))).word as words")
-    return rows.groupBy(*_review_columns(rows)).agg(words)
+    # A review's first row stays even without a word, so that the review does.
+    needed = rows.where("word is not null or coalesce(position, 0) = 0")
+    words = F.expr("sort_array(collect_list(placed)).word as words")
+    placed = needed.withColumn("placed", F.expr("if(word is null, null, struct(position, word))"))
+    return placed.groupBy(*_review_columns(rows)).agg(words)
 
 
 def word_sets(rows: DataFrame) -> DataFrame:

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from starsift.plans.scratch import materialize
 
 
-def ranged_frequencies(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """How often each ``value`` occurs in its group (``frequency``), cut into ascending ranges (``range_no``).
+def ranged_frequencies(frequencies: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Cut each group's distinct ``value``s, given with their ``frequency``, into ascending ranges (``range_no``).
 
     The result is checkpointed, which fixes the sampled range bounds for all its readers.
     """
-    counted = values.groupBy(*group, "value").agg(F.count("*").alias("frequency"))
-    return materialize(counted.repartitionByRange(*group, "value").withColumn("range_no", F.spark_partition_id()))
+    return materialize(frequencies.repartitionByRange(*group, "value").withColumn("range_no", F.spark_partition_id()))
 
 
 def exact_quantiles(frequencies: DataFrame, group: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:

@@ -34,7 +34,9 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
     conf = rows.sparkSession.conf
     if limit > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         pieces = int(conf.get("spark.sql.shuffle.partitions"))
-        rows = best(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(pieces)))
+        # A sum of doubles may differ when a lost task is redone, and a row's piece must not.
+        stable = [name for name, kind in rows.dtypes if kind != "double"]
+        rows = best(rows, *group, F.pmod(F.xxhash64(*stable), F.lit(pieces)))
     return best(rows, *group)
 
 

@@ -18,17 +18,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not runs_on_one_machine(spark):
+        if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="starsift-"))
     return context.getCheckpointDir()
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """True for Spark's local modes."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder on shared storage that lasts until the application ends."""
     folder = files.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")

@@ -13,7 +13,7 @@ from starsift.plans.scratch import materialize
 BROADCAST_SETTING = "spark.starsift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
-_SMALL_INPUT_BYTES = 256 << 20
+_ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_BYTES = 128 << 10
 
 
@@ -44,7 +44,7 @@ def spread_if_small(table: DataFrame, key: str) -> DataFrame:
     A small file is often a single row group, which one task would have to tokenize alone.
     """
     size = stored_bytes(table)
-    if size > _SMALL_INPUT_BYTES:
+    if size > _ROW_GROUP_BYTES:
         return table
     tasks = min(table.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _MIN_TASK_BYTES))
     return table.repartition(max(tasks, 1), key)

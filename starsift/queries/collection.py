@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs.collect import collect, merge_fetch, parse_feeds, versions_table
+from starsift.jobs.collect import collect, merge_fetch, sort_out, versions_table
 from starsift.operators import ingest
 from starsift.plans.scratch import scratch_folder
 from starsift.sources.tables import table, table_path, text_table
@@ -18,7 +18,7 @@ def collect_reviews(spark: SparkSession, data_dir: str, output: str | None = Non
 def ingest_payloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readable entries of all apps and locales as typed reviews with their bank; the others are set aside."""
     payloads, registry = text_table(spark, data_dir, "store_payloads"), table(spark, data_dir, "bank_apps")
-    return parse_feeds(payloads, registry, output or scratch_folder(spark, "ingest")).select(
+    return sort_out(ingest.distinct_entries(payloads), registry, output or scratch_folder(spark, "ingest")).select(
         "entry_seq", "app_id", "lang", "country", "id", "review", "rating", "review_time", "bank", "source"
     )
 
@@ -27,7 +27,7 @@ def newest_per_app(spark: SparkSession, data_dir: str, count: int = ingest.REVIE
     """Each registered app's newest reviews in the default locale, ranked from the newest."""
     payloads, registry = text_table(spark, data_dir, "store_payloads"), table(spark, data_dir, "bank_apps")
     requested = ingest.requested_feeds(payloads, registry, ingest.DEFAULT_LANG, ingest.DEFAULT_COUNTRY)
-    reviews = ingest.distinct_entries(requested).where("readable")
+    reviews = ingest.recent_entries(requested, count).where("readable")
     columns = ["entry_seq", "id", "review", "rating", "review_time"]
     newest = ingest.newest_reviews(reviews.select("app_id", *columns), "app_id", count)
     return newest.select("app_id", "recency_rank", *columns)

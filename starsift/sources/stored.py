@@ -5,7 +5,7 @@ ordinary Parquet write into a new folder ``write=<n>``, and counts only once the
 Nothing is changed or deleted in place. One job writes to a table at a time; any number may read it.
 """
 
-import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,8 +17,6 @@ from starsift.plans.sizing import broadcast_if_measured_small
 from starsift.sources import files
 from starsift.sources.tables import empty_table
 
-_NOTE_NAME = re.compile(r"(\d+)\.([a-z]+)")
-_ADDITIVE_KINDS = ("append", "upsert")
 _MIN_UPSERTS_TO_COMPACT = 8
 
 
@@ -34,7 +32,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table has been created or written, and not dropped since."""
-        return any(kind != "drop" for _, kind in self._live_writes())
+        return bool(self._live_paths().keys() - {"drop"})
 
     def create(self) -> None:
         """Make an empty table unless there is one."""
@@ -42,7 +40,7 @@ class StoredTable:
             self._commit(self._next_number(), "create", self.schema.json())
 
     def drop(self) -> None:
-        """Make the table absent. Its files stay until their owner clears :meth:`unused_folders`."""
+        """Make the table absent. Its files stay until their owner clears the :meth:`unused_folders`."""
         if self.exists():
             self._commit(self._next_number(), "drop")
 
@@ -52,22 +50,16 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned rows."""
-        rows = self._scan("overwrite", "append").drop("write")
-        for path in self._paths("link"):
-            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(path))
-        if not self._paths("upsert"):
-            return rows
-        upserts = self._scan("upsert")
-        latest = upserts.groupBy(*self.key).agg(F.max_by(F.struct(*self.schema.names), "write").alias("row"))
-        untouched = rows.join(self._keys_of(upserts), self._same_key(), "left_anti")
-        return untouched.unionByName(latest.select("row.*"))
+        return self._resolve(*self._settled_and_upserted(self._live_paths()))
 
     def rows_matching(self, batch: DataFrame) -> DataFrame:
         """The stored rows that share a key with a row of ``batch``. For a small batch the table is not shuffled."""
-        if self._is_blank():
-            return self.read()
+        paths = self._live_paths()
+        if _is_blank(paths):
+            return empty_table(self.spark, self.schema)
         keys = broadcast_if_measured_small(self._keys_of(batch).distinct())
-        return self.read().join(keys, self._same_key(), "left_semi")
+        parts = self._settled_and_upserted(paths)
+        return self._resolve(*[part.join(keys, self._same_key(), "left_semi") for part in parts])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be derived from the table itself."""
@@ -81,11 +73,12 @@ class StoredTable:
         """Add rows, one per key, in place of any stored rows with their keys. Only the given rows are written.
 
         Readers pay for resolving upserts, so the table is compacted once they outweigh the rest of it. As it has
-        doubled in files by then, the cost per upserted row stays constant.
+        doubled in size by then, the cost per upserted row stays constant.
         """
-        self._write(rows, "append" if self._is_blank() else "upsert")
-        if len(self._paths("upsert")) >= _MIN_UPSERTS_TO_COMPACT:
-            if self._bytes("upsert") > self._bytes("link", "overwrite", "append"):
+        self._write(rows, "append" if _is_blank(self._live_paths()) else "upsert")
+        paths = self._live_paths()
+        if len(paths["upsert"]) >= _MIN_UPSERTS_TO_COMPACT:
+            if self._bytes(paths["upsert"]) > self._bytes(paths["link"] + paths["overwrite"] + paths["append"]):
                 self.compact()
 
     def compact(self) -> None:
@@ -94,8 +87,8 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They can be removed while no job is using the table."""
-        live = {number for number, _ in self._live_writes()}
-        return [self._data_folder(number) for number in self._folder_numbers() if number not in live]
+        live = {path for paths in self._live_paths().values() for path in paths}
+        return [path for path in map(self._data_folder, self._folder_numbers()) if path not in live]
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         rows = rows.selectExpr(*[f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self.schema])
@@ -107,12 +100,25 @@ class StoredTable:
         rows.write.parquet(self._data_folder(number), partitionBy=list(self.cluster_by[:1]))
         self._commit(number, kind)
 
-    def _scan(self, *kinds: str) -> DataFrame:
+    def _settled_and_upserted(self, paths: dict[str, list[str]]) -> list[DataFrame]:
+        settled = self._scan(paths["overwrite"] + paths["append"]).drop("write")
+        for path in paths["link"]:
+            settled = settled.unionByName(self.spark.read.schema(self.schema).parquet(path))
+        return [settled, self._scan(paths["upsert"])] if paths["upsert"] else [settled]
+
+    def _resolve(self, settled: DataFrame, upserted: DataFrame | None = None) -> DataFrame:
+        if upserted is None:
+            return settled
+        latest = upserted.groupBy(*self.key).agg(
+            *[F.max_by(name, "write").alias(name) for name in self.schema.names if name not in self.key]
+        )
+        return settled.join(self._keys_of(upserted), self._same_key(), "left_anti").unionByName(latest)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         schema = T.StructType([*self.schema, T.StructField("write", T.LongType())])
-        paths = self._paths(*kinds)
         if not paths:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).selectExpr(*schema.names)
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"{name} as other_{name}" for name in self.key])
@@ -120,26 +126,21 @@ class StoredTable:
     def _same_key(self) -> Column:
         return F.expr(" and ".join(f"{name} <=> other_{name}" for name in self.key))
 
-    def _is_blank(self) -> bool:
-        return all(kind in ("create", "drop") for _, kind in self._live_writes())
+    def _bytes(self, paths: list[str]) -> int:
+        return sum(files.total_bytes(self.spark, path) for path in paths)
 
-    def _bytes(self, *kinds: str) -> int:
-        return sum(files.total_bytes(self.spark, path) for path in self._paths(*kinds))
+    def _notes(self) -> list[tuple[int, str]]:
+        names = files.list_names(self.spark, files.join(self.folder, "_log"))
+        return [(int(number), kind) for number, _, kind in (name.partition(".") for name in names) if number.isdigit()]
 
-    def _paths(self, *kinds: str) -> list[str]:
-        return [
-            files.read_note(self.spark, self._note(number, kind)) if kind == "link" else self._data_folder(number)
-            for number, kind in self._live_writes()
-            if kind in kinds
-        ]
-
-    def _live_writes(self) -> list[tuple[int, str]]:
-        """The finished writes from the last one that started the table afresh."""
-        live = []
-        for note in filter(None, map(_NOTE_NAME.fullmatch, files.list_names(self.spark, self._log_folder()))):
-            if note[2] not in _ADDITIVE_KINDS:
+    def _live_paths(self) -> dict[str, list[str]]:
+        """By kind, where the finished writes lie, from the last one that started the table afresh."""
+        live = defaultdict(list)
+        for number, kind in self._notes():
+            if kind not in ("append", "upsert"):
                 live.clear()
-            live.append((int(note[1]), note[2]))
+            linked = kind == "link"
+            live[kind].append(files.read_note(self.spark, self._note(number, kind)) if linked else self._data_folder(number))
         return live
 
     def _folder_numbers(self) -> list[int]:
@@ -147,16 +148,17 @@ class StoredTable:
         return [int(name.removeprefix("write=")) for name in names if name.startswith("write=")]
 
     def _next_number(self) -> int:
-        return max([0, *self._folder_numbers(), *(number for number, _ in self._live_writes())]) + 1
+        return max([0, *self._folder_numbers(), *(number for number, _ in self._notes())]) + 1
 
     def _commit(self, number: int, kind: str, text: str = "") -> None:
         files.write_note(self.spark, self._note(number, kind), text)
 
-    def _log_folder(self) -> str:
-        return files.join(self.folder, "_log")
-
     def _note(self, number: int, kind: str) -> str:
-        return files.join(self._log_folder(), f"{number:010d}.{kind}")
+        return files.join(self.folder, "_log", f"{number:010d}.{kind}")
 
     def _data_folder(self, number: int) -> str:
         return files.join(self.folder, f"write={number}")
+
+
+def _is_blank(paths: dict[str, list[str]]) -> bool:
+    return paths.keys() <= {"create", "drop"}

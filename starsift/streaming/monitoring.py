@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
-from starsift.operators.insights import bank_reviews
-from starsift.operators.theme_reports import TOP_PER_KIND, kind_counts, theme_board
+from starsift.operators.insights import bank_tally, mean_of
+from starsift.operators.theme_reports import TOP_PER_KIND, drivers_pain_points, theme_tally
 from starsift.sources import files
 from starsift.sources.stored import StoredTable
 from starsift.streaming.arrivals import Arrivals
@@ -26,15 +26,14 @@ def watch_daily_sentiment(
     spark: SparkSession, arrivals: Arrivals, output: str, min_reviews: int = MIN_REVIEWS_FOR_ALERT
 ) -> StreamingQuery:
     """Keep daily figures per bank, with an alert on days with enough reviews of which most are negative."""
-    days = (
-        bank_reviews(arrivals.read(spark, schemas.ANALYZED).where("review_date is not null"))
-        .groupBy("bank", "review_date")
-        .agg(
-            F.expr("count(*) as review_count"),
-            F.expr("count_if(vader_label = 'negative') as negative_count"),
-            F.expr("avg(vader_score) as avg_vader_score"),
-        )
-        .withColumn("alert", F.expr(f"review_count >= {min_reviews} and negative_count * 2 > review_count"))
+    rows = arrivals.read(spark, schemas.ANALYZED).select("bank", "review_date", "vader_label", "vader_score")
+    days = bank_tally(rows.where("review_date is not null"), "review_date").select(
+        "bank",
+        "review_date",
+        F.col("tallied").alias("review_count"),
+        F.col("negative").alias("negative_count"),
+        mean_of("vader_score"),
+        F.expr(f"tallied >= {min_reviews} and negative * 2 > tallied as alert"),
     )
 
     def store(changed_days: DataFrame, _: int) -> None:
@@ -52,6 +51,7 @@ def watch_pain_points(spark: SparkSession, arrivals: Arrivals, output: str, limi
     """Keep a board of each bank's leading satisfaction drivers and pain points. An overtaken theme leaves it."""
 
     def store(counts: DataFrame, _: int) -> None:
-        board_table(spark, output).overwrite(theme_board(counts, limit))
+        board_table(spark, output).overwrite(drivers_pain_points(counts, limit))
 
-    return arrivals.start(kind_counts(arrivals.read(spark, schemas.ANALYZED)), store, output, mode="complete")
+    rows = arrivals.read(spark, schemas.ANALYZED).select("bank", "identified_theme", "vader_label")
+    return arrivals.start(theme_tally(rows), store, output, mode="complete")

@@ -70,7 +70,9 @@ def test_a_long_chain_of_links_is_one_cluster(texts, forms, settings):
     assert_rows(rows_of(found, "keyword", "cluster_name", "cluster_size"), expected)
 
 
-def test_centrality_of_a_star(texts, forms):
+@pytest.mark.parametrize("links_per_piece", [1, 100])
+def test_centrality_of_a_star_whole_and_in_pieces(texts, forms, monkeypatch, links_per_piece):
+    monkeypatch.setattr(word_graphs, "MAX_LINKS_PER_PIECE", links_per_piece)
     hub = leaf = 1.0
     for _ in range(7):
         hub, leaf = 0.15 + 0.85 * 2 * leaf, 0.15 + 0.85 * hub / 2

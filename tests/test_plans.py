@@ -48,7 +48,8 @@ def test_row_numbers_have_no_gaps_however_the_rows_are_split(frame, items, parti
 
 def test_exact_quantiles_are_those_of_numpy(frame, items):
     fractions = {"least": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "most": 1.0}
-    frequencies = quantiles.ranged_frequencies(frame(ITEMS, items).where("group is not null"), ["group"])
+    counted = frame(ITEMS, items).dropna().groupBy("group", "value").agg(F.count("*").alias("frequency"))
+    frequencies = quantiles.ranged_frequencies(counted, ["group"])
     expected = [
         (name, *map(float, np.quantile([row[2] for row in items if row[1] == name], list(fractions.values()))))
         for name in ("hot", "a", "b", "single", "pair")
