@@ -1,55 +1,55 @@
 """Jobs on the raw stage: cleaning it, and getting the translations that cleaning uses."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.jobs.result import JobResult
-from starsift.operators.cleaning import clean_reviews
+from starsift.jobs.result import JobResult, report_counts
+from starsift.operators.cleaning import drop_incomplete, first_copies, is_complete
 from starsift.operators.translation import ConnectTranslator, ask_service, translation_backlog
 from starsift.plans.parallel import run_together
 from starsift.plans.scratch import materialize
-from starsift.plans.sizing import spread_if_small
-from starsift.sources import files
 from starsift.sources.csv import write_csv, write_per_bank
-from starsift.sources.stages import export_path, read_stage, store_stage
+from starsift.sources.stages import export_path, per_bank_path, read_stage, require_apart, store_stage
 from starsift.sources.stored import StoredTable
 
 MAX_SAVES = 100
 
 
-def per_bank_path(output: str) -> str:
-    """Where the cleaning job's output folder keeps the banks' own CSV outputs."""
-    return files.join(output, "by_bank")
-
-
 def clean(
     spark: SparkSession, source: str, output: str, translations: DataFrame, null_texts: Sequence[str] = ()
 ) -> JobResult:
     """Write the clean stage, combined and per bank: translated, without copies or incomplete rows, and with days."""
+    require_apart(spark, source, output)
     raw = read_stage(spark, source, schemas.RAW, null_texts)
-    stage = store_stage(clean_reviews(spread_if_small(raw, "ingest_seq"), translations), output)
-    rows = stage.select(*schemas.CLEAN.names)
-    before = raw.groupBy("id").count().selectExpr("coalesce(sum(count), 0)", "count(*)")
-    after = stage.selectExpr("count(*)", "count_if(translation_status = 'translated')")
-    (original, ids), (final, translated), _, _ = run_together(
+    # These are counted by the tasks that write the stage, and Spark counts such a task once even if it is retried.
+    seen = Observation()
+    firsts = first_copies(raw, translations).observe(
+        seen,
+        F.count("*").alias("ids"),
+        F.count_if(is_complete()).alias("kept"),
+        F.count_if(is_complete() & (F.col("translation_status") == "translated")).alias("translated"),
+    )
+    rows = store_stage(drop_incomplete(firsts), output).select(*schemas.CLEAN.names)
+    original, _, _ = run_together(
         spark,
-        before.first,
-        after.first,
+        raw.count,
         lambda: write_csv(rows, export_path(output)),
         lambda: write_per_bank(rows, per_bank_path(output)),
     )
+    observed = Counter(seen.get if original else {})
     counts = {
         "original_rows": original,
-        "duplicate_rows": original - ids,
-        "incomplete_rows": ids - final,
-        "final_rows": final,
-        "translated_rows": translated,
+        "duplicate_rows": original - observed["ids"],
+        "incomplete_rows": observed["ids"] - observed["kept"],
+        "final_rows": observed["kept"],
+        "translated_rows": observed["translated"],
     }
-    return JobResult("clean", rows, counts)
+    return JobResult(rows, report_counts(spark, output, counts))
 
 
 def translations_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -78,4 +78,4 @@ def refresh_translations(
     for portion in range(portions):
         texts = backlog.where(F.pmod(F.xxhash64("source_text"), F.lit(portions)) == portion)
         saved.upsert(ask_service(texts.repartition(connections, "source_text"), connect, attempts))
-    return JobResult("refresh translations", saved.read(), {"asked_texts": asked})
+    return JobResult(saved.read(), {"asked_texts": asked})

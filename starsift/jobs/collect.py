@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
-from starsift.jobs.result import JobResult
+from starsift.jobs.result import JobResult, report_counts
 from starsift.operators import ingest
 from starsift.plans.parallel import run_together
 from starsift.plans.scratch import materialize
@@ -38,14 +38,14 @@ def collect(
     count: int | None = ingest.REVIEWS_PER_BANK,
 ) -> JobResult:
     """Write the raw stage: each registered bank's ``count`` newest reviews in one locale, or all of them for None."""
-    payloads = ingest.requested_feeds(spread_if_small(read_feeds(spark, feeds), "entry_seq"), registry, lang, country)
+    payloads = ingest.requested_feeds(spread_if_small(read_feeds(spark, feeds)), registry, lang, country)
     entries = ingest.distinct_entries(payloads) if count is None else ingest.recent_entries(payloads, count)
     raw = store_stage(ingest.raw_stage(sort_out(entries, registry, output), count), output)
     unreadable = spark.read.schema(schemas.STORE_PAYLOADS).parquet(unreadable_path(output))
     _, raw_rows, unreadable_rows = run_together(
         spark, lambda: write_csv(raw, export_path(output)), raw.count, unreadable.count
     )
-    return JobResult("collect", raw, {"raw_rows": raw_rows, "unreadable_rows": unreadable_rows})
+    return JobResult(raw, report_counts(spark, output, {"raw_rows": raw_rows, "unreadable_rows": unreadable_rows}))
 
 
 def versions_table(spark: SparkSession, folder: str) -> StoredTable:

@@ -1,7 +1,8 @@
 """Every stage in order, from landed store responses to the warehouse and the reports."""
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,20 +56,23 @@ def run_all(
     """Run all stages into subfolders of ``output``, and return a summary per bank and theme.
 
     Each finished step leaves a note in ``output/_finished``. A run on the same folder keeps those steps and redoes
-    the rest, so use one folder per input. ``count`` limits the reviews per bank; by default all are taken.
+    the rest, so each new delivery needs a new folder. ``count`` limits the reviews per bank; by default all count.
     """
+    request = json.dumps({"feeds": [feeds] if isinstance(feeds, str) else list(feeds), "count": count})
     counts = {}
 
     def folder(name: str) -> str:
         return files.join(output, name)
 
-    def step(name: str, job) -> None:
+    def step(name: str, job: Callable[[str], JobResult]) -> None:
         note = files.join(output, "_finished", name)
-        if files.exists(spark, note):
+        if not files.exists(spark, note):
+            counts.update(job(folder(name)).counts)
+            files.write_note(spark, note, request)
+        elif files.read_note(spark, note) == request:
             log.info("keeping the finished step %s", name)
-            return
-        counts.update(job(folder(name)).counts)
-        files.write_note(spark, note)
+        else:
+            raise ValueError(f"{output} holds a different run: {files.read_note(spark, note)}")
 
     raw, cleaned, scored, final = (stage_path(folder(name)) for name in ("raw", "clean", "scored", "final"))
     step("raw", lambda to: collect(spark, feeds, to, resources.registry, count=count))
@@ -87,7 +91,7 @@ def run_all(
 
     run_together(spark, fill_warehouse, report)
     summary = _run_summary(spark.read.schema(schemas.FINAL).parquet(final), warehouse.reviews.read())
-    return JobResult("run all", summary, counts)
+    return JobResult(summary, counts)
 
 
 def _run_summary(final: DataFrame, stored: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from starsift.operators.themes import with_themes
 from starsift.plans.parallel import run_together
 from starsift.plans.sizing import spread_if_small
 from starsift.sources.csv import write_csv
-from starsift.sources.stages import export_path, read_stage, store_stage, write_reports
+from starsift.sources.stages import export_path, read_stage, require_apart, store_stage, write_reports
 
 
 def finalize(
@@ -21,10 +21,11 @@ def finalize(
 
     Set ``first_id`` above the warehouse's highest id when the reviews are to be added to earlier ones.
     """
+    require_apart(spark, source, output)
     numbered = with_review_ids(read_stage(spark, source, schemas.SCORED), first_id)
     stage = store_stage(with_themes(numbered, theme_rules).select(*schemas.ANALYZED.names), output)
     rows = stage.select(*schemas.FINAL.names)
-    texts = spread_if_small(stage, "ingest_seq")
+    texts = spread_if_small(stage)
     builders = {
         "tfidf_keywords": lambda: tfidf_keywords(texts, word_forms),
         "noun_keywords": lambda: noun_keywords(texts, word_forms),
@@ -33,4 +34,4 @@ def finalize(
     reports, _ = run_together(
         spark, lambda: write_reports(spark, builders, output), lambda: write_csv(rows, export_path(output))
     )
-    return JobResult("finalize", rows, reports=reports)
+    return JobResult(rows, reports=reports)

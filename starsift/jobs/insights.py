@@ -28,4 +28,4 @@ def report_insights(spark: SparkSession, source: str, output: str, registry: Dat
         "drivers_pain_points": lambda: board,
     }
     reports = write_reports(spark, builders, output)
-    return JobResult("insights", theme_reports.bank_standing(comparison, board), reports=reports)
+    return JobResult(theme_reports.bank_standing(comparison, board), reports=reports)

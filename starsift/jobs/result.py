@@ -1,21 +1,27 @@
-"""What a job hands back."""
+"""What a job hands back, and how it reports its counts."""
 
+import json
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from starsift.sources import files
 
 log = logging.getLogger("starsift.jobs")
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's main rows, the counts that it reports, and the reports that it wrote. The counts are also logged."""
+    """A job's main rows, its counts, and the reports that it wrote."""
 
-    job: str
     rows: DataFrame
     counts: dict[str, int] = field(default_factory=dict)
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        log.info("%s finished %s", self.job, " ".join(f"{name}={count}" for name, count in self.counts.items()))
+
+def report_counts(spark: SparkSession, output: str, counts: dict[str, int]) -> dict[str, int]:
+    """Log the counts, keep them as ``counts.json`` in the job's output folder, and return them."""
+    log.info("%s: %s", output, counts)
+    files.replace_note(spark, files.join(output, "counts.json"), json.dumps(counts, indent=2))
+    return counts

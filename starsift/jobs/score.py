@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
-from starsift.jobs.result import JobResult
+from starsift.jobs.result import JobResult, report_counts
 from starsift.operators import insights, training
 from starsift.operators.classifier import Classifier
 from starsift.operators.scoring import with_sentiment
@@ -11,7 +11,7 @@ from starsift.plans.parallel import run_together
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import spread_if_small
 from starsift.sources import files
-from starsift.sources.stages import read_stage, rounded, store_stage, store_table, write_reports
+from starsift.sources.stages import read_stage, require_apart, rounded, store_stage, store_table, write_reports
 
 SUMMARY_DIGITS = 4
 
@@ -25,7 +25,8 @@ def score(
     phrase_rules: bool = False,
 ) -> JobResult:
     """Write the scored stage, with the lexicon's and the classifier's verdict on each review, and two summaries."""
-    clean = spread_if_small(read_stage(spark, source, schemas.CLEAN), "ingest_seq")
+    require_apart(spark, source, output)
+    clean = spread_if_small(read_stage(spark, source, schemas.CLEAN))
     scored = store_stage(with_sentiment(clean, lexicon, classifier, phrase_rules), output)
 
     def summarize() -> dict[str, DataFrame]:
@@ -45,7 +46,7 @@ def score(
         "count_if(distilbert_label is null) as unscored_rows",
     ).drop("distilbert_neutral")
     reports, counts = run_together(spark, summarize, labels.first)
-    return JobResult("score", scored, counts.asDict(), reports)
+    return JobResult(scored, report_counts(spark, output, counts.asDict()), reports)
 
 
 def model_path(output: str) -> str:
@@ -63,4 +64,4 @@ def train_sentiment(raw: DataFrame, output: str, ethiopic: bool = False) -> JobR
     weights = store_table(training.fit_sentiment(examples.where("not held_out")), model_path(output))
     predictions = materialize(training.predict_sentiment(examples.where("held_out"), weights))
     reports = write_reports(spark, {"held_out_recall": lambda: training.recall_per_label(predictions)}, output)
-    return JobResult("train sentiment", predictions, reports=reports)
+    return JobResult(predictions, reports=reports)

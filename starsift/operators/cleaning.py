@@ -35,15 +35,20 @@ def normalize_dates(raw: DataFrame) -> DataFrame:
     return raw.withColumn("review_date", parse_day(F.col("review_time"))).drop("review_time")
 
 
-def _survivors(raw: DataFrame) -> DataFrame:
-    """The rows that cleaning keeps. Completeness is settled first, so texts are shuffled only if they are used."""
-    return dedup_reviews(raw.withColumn("complete", is_complete())).where("complete").drop("complete")
+def surviving_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that cleaning keeps, without their texts, which are then not shuffled."""
+    return dedup_reviews(raw.withColumn("complete", is_complete()).drop("review")).where("complete")
+
+
+def first_copies(raw: DataFrame, translations: DataFrame) -> DataFrame:
+    """Each id's first row, complete or not, in the clean stage's layout and with its ``translation_status``."""
+    firsts = dedup_reviews(translate_reviews(normalize_dates(raw), translations))
+    return firsts.select(*schemas.CLEAN.names, "translation_status")
 
 
 def clean_reviews(raw: DataFrame, translations: DataFrame) -> DataFrame:
     """The clean stage, followed by each review's ``translation_status``."""
-    kept = _survivors(translate_reviews(normalize_dates(raw), translations))
-    return kept.select(*schemas.CLEAN.names, "translation_status")
+    return drop_incomplete(first_copies(raw, translations))
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
@@ -59,12 +64,12 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 def rating_distribution(raw: DataFrame) -> DataFrame:
     """Clean reviews per star rating."""
-    return _survivors(raw).groupBy("rating").agg(F.count("*").alias("review_count")).orderBy("rating")
+    return surviving_rows(raw).groupBy("rating").agg(F.count("*").alias("review_count")).orderBy("rating")
 
 
 def bank_coverage(raw: DataFrame, registry: DataFrame, minimum: int = MIN_REVIEWS_PER_BANK) -> DataFrame:
     """Per bank, reviewed or only registered: whether enough clean reviews remain, and the period that they cover."""
-    reviews = _survivors(normalize_dates(raw)).selectExpr("bank", "review_date", "false as listed")
+    reviews = surviving_rows(normalize_dates(raw)).selectExpr("bank", "review_date", "false as listed")
     listed = registry.selectExpr("bank_name as bank", "true as listed")
     review_count = F.expr("count_if(not listed)")
     return (

@@ -168,7 +168,8 @@ def bank_comparison(final: DataFrame, registry: DataFrame) -> DataFrame:
 def bank_report(final: DataFrame) -> DataFrame:
     """The closing summary per bank, with its most frequent theme; of tied themes, the alphabetically first."""
     by_frequency = "partition by bank order by identified_theme is null, tallied desc, identified_theme"
-    themes = bank_tally(final, "identified_theme").selectExpr("*", f"first(identified_theme) over ({by_frequency}) as top_theme")
+    top_theme = F.expr(f"first(identified_theme) over ({by_frequency})")
+    themes = bank_tally(final, "identified_theme").withColumn("top_theme", top_theme)
     return bank_tally(themes, "top_theme").select(
         "bank",
         F.col("tallied").alias("review_count"),

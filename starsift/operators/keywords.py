@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import lower_matches, words_and_pairs
 from starsift.operators.insights import themed_reviews
-from starsift.operators.words import MIN_WORD_LETTERS, without_keyword_stops, word_lists, word_rows, word_sets
+from starsift.operators.words import MIN_WORD_LETTERS, distinct_words, without_keyword_stops, word_lists, word_rows
 from starsift.plans.ranking import top_per_group
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import broadcast_if_measured_small, broadcast_if_small
@@ -55,7 +55,8 @@ def _vocabulary(documents: DataFrame, size: int) -> DataFrame:
     kept = top_per_group(counts, ["bank"], [F.desc("occurrences"), "term"], size, "term_no")
     sizes = documents.groupBy("bank").agg(F.count("*").alias("bank_rows"))
     idf = "ln((1 + bank_rows) / (1 + holders)) + 1 as idf"
-    return kept.join(sizes, "bank").selectExpr("monotonically_increasing_id() as term_id", "bank", "term", "bank_rows", idf)
+    term_id = "monotonically_increasing_id() as term_id"
+    return kept.join(sizes, "bank").selectExpr(term_id, "bank", "term", "bank_rows", idf)
 
 
 def _fit_weights(reviews: DataFrame, word_forms: DataFrame, vocabulary_size: int) -> tuple[DataFrame, DataFrame]:
@@ -106,8 +107,7 @@ def noun_keywords(reviews: DataFrame, word_forms: DataFrame, limit: int = TOP_KE
 def theme_top_words(final: DataFrame, word_forms: DataFrame, limit: int = TOP_THEME_WORDS) -> DataFrame:
     """The words that most reviews of each bank and theme hold. Those under "Other" are what the rules miss."""
     group = ["bank", "identified_theme"]
-    held = word_sets(word_rows(themed_reviews(final), word_forms, ["ingest_seq", *group]))
-    return most_frequent(held.select(*group, F.explode("words").alias("word")), group, "word", limit, "review_count")
+    return most_frequent(distinct_words(themed_reviews(final), word_forms, group), group, "word", limit, "review_count")
 
 
 def approx_top_words(reviews: DataFrame, word_forms: DataFrame, share: float = 0.01) -> DataFrame:

@@ -64,7 +64,8 @@ def _broken_constraints() -> list[Column]:
 
 def _with_refusal_reason(final: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``reason``: the first constraint that the row breaks by itself, or null."""
-    return _with_registration(final, registry).select(*final.columns, F.coalesce(*_broken_constraints()).alias("reason"))
+    reason = F.coalesce(*_broken_constraints()).alias("reason")
+    return _with_registration(final, registry).select(*final.columns, reason)
 
 
 def _first_positions(rows: DataFrame) -> DataFrame:

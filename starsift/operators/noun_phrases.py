@@ -76,16 +76,12 @@ def model_tagger(load_model: Callable[[], TagTexts]) -> Tagger:
     return tag
 
 
-def spacy_tagger(model: str) -> Tagger:
-    """A spaCy pipeline, by name or path. spaCy and the pipeline must be installed on the executors."""
+def load_spacy(model: str) -> TagTexts:
+    """A spaCy pipeline, for ``model_tagger(lambda: load_spacy(name))``. The executors must have both installed."""
+    import spacy
 
-    def load_model() -> TagTexts:
-        import spacy
-
-        language = spacy.load(model, disable=["parser", "ner"])
-        return lambda texts: ([(t.text, t.lemma_, t.pos_) for t in text] for text in language.pipe(texts))
-
-    return model_tagger(load_model)
+    language = spacy.load(model, disable=["parser", "ner"])
+    return lambda texts: ([(token.text, token.lemma_, token.pos_) for token in text] for text in language.pipe(texts))
 
 
 def noun_phrases(reviews: DataFrame, word_forms: DataFrame, tagger: Tagger, limit: int = TOP_KEYWORDS) -> DataFrame:

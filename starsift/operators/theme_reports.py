@@ -6,11 +6,11 @@ Windows here run over counts per bank and theme, never over the reviews themselv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift import schemas
 from starsift.functions.numbers import percent
 from starsift.functions.text import has_text
 from starsift.operators.insights import bank_tally, mean_of, themed_reviews
 from starsift.plans.ranking import top_per_group
+from starsift.plans.sizing import broadcast_if_measured_small
 
 TOP_THEMES = 7
 TOP_PER_KIND = 2
@@ -27,6 +27,11 @@ def _theme_counts(final: DataFrame) -> DataFrame:
     return theme_tally(final).selectExpr("bank", "identified_theme", "tallied as review_count")
 
 
+def _leading_themes(counts: DataFrame, group: list[str], limit: int) -> DataFrame:
+    best = top_per_group(counts, group, [F.desc("review_count"), "identified_theme"], limit, "theme_rank")
+    return best.select(*group, "theme_rank", "identified_theme", "review_count")
+
+
 def theme_distribution(final: DataFrame) -> DataFrame:
     """Reviews per bank and theme, most frequent first."""
     return _theme_counts(final).orderBy("bank", F.desc("review_count"), "identified_theme")
@@ -34,8 +39,7 @@ def theme_distribution(final: DataFrame) -> DataFrame:
 
 def top_themes(final: DataFrame, limit: int = TOP_THEMES) -> DataFrame:
     """Each bank's most frequent themes; ties go to the alphabetically first."""
-    best = top_per_group(_theme_counts(final), ["bank"], [F.desc("review_count"), "identified_theme"], limit, "theme_rank")
-    return best.select("bank", "theme_rank", "identified_theme", "review_count")
+    return _leading_themes(_theme_counts(final), ["bank"], limit)
 
 
 def theme_sentiment(final: DataFrame) -> DataFrame:
@@ -75,8 +79,7 @@ def drivers_pain_points(final: DataFrame, limit: int = TOP_PER_KIND) -> DataFram
     """Each bank's leading themes among its positive reviews (``kind`` driver) and its negative ones (pain_point)."""
     kinds = "stack(2, 'driver', positive, 'pain_point', negative) as (kind, review_count)"
     counts = theme_tally(final).selectExpr("bank", "identified_theme", kinds).where("review_count > 0")
-    best = top_per_group(counts, ["bank", "kind"], [F.desc("review_count"), "identified_theme"], limit, "theme_rank")
-    return best.select(*schemas.THEME_BOARD.names)
+    return _leading_themes(counts, ["bank", "kind"], limit)
 
 
 def bank_standing(comparison: DataFrame, board: DataFrame) -> DataFrame:
@@ -93,7 +96,11 @@ def bank_standing(comparison: DataFrame, board: DataFrame) -> DataFrame:
 
 
 def theme_example_reviews(final: DataFrame, limit: int = EXAMPLES_PER_THEME) -> DataFrame:
-    """The most strongly worded positive and negative reviews of each bank and theme, no text twice."""
+    """The most strongly worded positive and negative reviews of each bank and theme, no text twice.
+
+    Only reviews that can make the list are shuffled. Texts in different hash buckets differ, so the best scores of
+    ``limit`` buckets belong to that many texts, and nothing milder than all of them is needed.
+    """
     group = ["bank", "identified_theme", "vader_label"]
     quotable = (
         themed_reviews(final)
@@ -101,8 +108,16 @@ def theme_example_reviews(final: DataFrame, limit: int = EXAMPLES_PER_THEME) ->
         .where("vader_score is not null and vader_label in ('positive', 'negative')")
         .withColumn("mildness", F.expr("if(vader_label = 'positive', -vader_score, vader_score)"))
     )
+    bucket = F.pmod(F.xxhash64("review"), F.lit(4 * limit))
+    cutoffs = (
+        quotable.groupBy(*group, bucket)
+        .agg(F.min("mildness").alias("best"))
+        .groupBy(*group)
+        .agg(F.expr(f"get(sort_array(collect_list(best)), {limit - 1}) as cutoff"))
+    )
+    strong = quotable.join(broadcast_if_measured_small(cutoffs), group).where("cutoff is null or mildness <= cutoff")
     first = F.min(F.struct("mildness", "ingest_seq", "vader_score")).alias("first")
-    texts = quotable.groupBy(*group, "review").agg(first).select(*group, "review", "first.*")
+    texts = strong.groupBy(*group, "review").agg(first).select(*group, "review", "first.*")
     best = top_per_group(texts, group, ["mildness", "ingest_seq"], limit, "example_rank")
     return best.select(*group, "example_rank", "ingest_seq", "review", "vader_score")
 

@@ -24,15 +24,16 @@ def _with_bank_rules(reviews: DataFrame, theme_rules: DataFrame, text: str = "re
     per_bank = (
         _distinct_keywords(theme_rules)
         .groupBy(F.col("bank").alias(bank))
-        .agg(F.expr("sort_array(collect_set(struct(priority, theme, keywords))) as _rules"))
+        .agg(F.expr("sort_array(collect_set(struct(int(priority) as priority, theme, keywords))) as _rules"))
     )
     return reviews.withColumn("_text", F.lower(text)).join(broadcast_if_small(per_bank), bank, "left")
 
 
 def explain_themes(reviews: DataFrame, theme_rules: DataFrame, text: str = "review", bank: str = "bank") -> DataFrame:
     """Set ``identified_theme``, and add the ``priority`` and ``matched_keyword`` of the rule that decided it."""
+    no_rule = "cast(null as struct<priority int, theme string, keywords array<string>>)"
     # Once a rule is found, the later ones are not tried.
-    first_match = f"aggregate(_rules, get(_rules, -1), (found, rule) -> coalesce(found, if({_RULE_MATCHES}, rule, null)))"
+    first_match = f"aggregate(_rules, {no_rule}, (found, rule) -> coalesce(found, if({_RULE_MATCHES}, rule, null)))"
     matched = _with_bank_rules(reviews, theme_rules, text, bank).withColumn("_rule", F.expr(first_match))
     return matched.selectExpr(
         *[name for name in reviews.columns if name != "identified_theme"],
@@ -55,13 +56,13 @@ def theme_rule_audit(reviews: DataFrame, theme_rules: DataFrame) -> DataFrame:
     )
     counts = (
         _with_bank_rules(reviews, theme_rules)
-        .selectExpr("bank", f"posexplode({hit_rules}) as (earlier_rules, rule)")
-        .selectExpr("bank", "rule.priority", "earlier_rules", "size(rule.hits) as hits", "explode(rule.hits) as keyword")
+        .selectExpr("bank", f"posexplode({hit_rules}) as (earlier, rule)")
+        .selectExpr("bank", "rule.priority", "earlier", "size(rule.hits) as hits", "explode(rule.hits) as keyword")
         .groupBy("bank", "priority", "keyword")
         .agg(
             F.expr("count(*) as hit_count"),
-            F.expr("count_if(earlier_rules > 0) as shadowed_count"),
-            F.expr("count_if(earlier_rules = 0 and hits = 1) as sole_count"),
+            F.expr("count_if(earlier > 0) as shadowed_count"),
+            F.expr("count_if(earlier = 0 and hits = 1) as sole_count"),
         )
     )
     keywords = _distinct_keywords(theme_rules).selectExpr("bank", "priority", "explode(keywords) as keyword", "theme")

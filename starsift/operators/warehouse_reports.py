@@ -77,7 +77,7 @@ def review_counts(figures: DataFrame) -> DataFrame:
 
 
 def rating_stats(figures: DataFrame) -> DataFrame:
-    """From the :func:`bank_figures`: mean, lowest and highest rating. Banks without ratings come first, then the best."""
+    """From the :func:`bank_figures`: mean, lowest and highest rating; unrated banks first, then the best."""
     stats = figures.select("bank_name", "avg_rating", "min_rating", "max_rating")
     return stats.orderBy(F.desc_nulls_first("avg_rating"), "bank_name")
 
@@ -119,13 +119,14 @@ def rating_bank_cells(banks: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every cell of the table of ratings by banks, as a row. An empty cell's ``review_count`` is null."""
     counts = _counts_by(banks, reviews.where("rating is not null"), "rating")
     ratings = counts.agg(F.collect_set("rating")).scalar()
-    per_bank = counts.groupBy("bank_name").agg(F.expr("map_from_entries(collect_list(struct(rating, count))) as counts"))
+    by_rating = F.expr("map_from_entries(collect_list(struct(rating, count))) as counts")
+    per_bank = counts.groupBy("bank_name").agg(by_rating)
     cells = per_bank.withColumn("ratings", ratings).selectExpr("*", "explode(ratings) as rating")
     return cells.selectExpr("rating", "bank_name", "counts[rating] as review_count")
 
 
 def rating_bank_table(cells: DataFrame) -> DataFrame:
-    """The :func:`rating_bank_cells` laid out wide, one column per bank. ``spark.sql.pivotMaxValues`` bounds the width."""
+    """The :func:`rating_bank_cells` with one column per bank, up to ``spark.sql.pivotMaxValues`` of them."""
     wide = cells.groupBy("rating").pivot("bank_name").max("review_count")
     return wide.toDF(*_distinct_names(wide.columns)).orderBy("rating")
 

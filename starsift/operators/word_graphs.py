@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.keywords import TOP_KEYWORDS, VOCABULARY_SIZE, best_scored, most_frequent
-from starsift.operators.words import without_keyword_stops, word_lists, word_rows, word_sets
+from starsift.operators.words import distinct_words, without_keyword_stops, word_lists, word_rows
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import broadcast_if_measured_small
 
@@ -25,6 +25,7 @@ DAMPING = 0.85
 MAX_LINKS_PER_PIECE = 1_000_000
 
 _FIT_ITERATIONS = 150
+_MIN_WORD_WEIGHT = 1 / MAX_KEYWORDS
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -46,12 +47,11 @@ def _count_together(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
 
 
 def _analyse_keywords(
-    rows: DataFrame, size: int, analyse: Callable[[np.ndarray, np.ndarray], pd.DataFrame], schema: str
+    words: DataFrame, size: int, analyse: Callable[[np.ndarray, np.ndarray], pd.DataFrame], schema: str
 ) -> DataFrame:
     """Call ``analyse`` with each bank's ``size`` most widespread words and the counts of reviews holding each two."""
     if size > MAX_KEYWORDS:
         raise ValueError(f"a bank's keyword matrix has to fit one task, so it may have {MAX_KEYWORDS} keywords at most")
-    words = materialize(word_sets(rows)).selectExpr("ingest_seq", "bank", "explode(words) as word")
     keywords = broadcast_if_measured_small(most_frequent(words, ["bank"], "word", size, "review_count"))
     together = (
         words.join(keywords, ["bank", "word"])
@@ -95,9 +95,9 @@ def keyword_clusters(
             {"keyword": words, "review_count": alone, "cluster_name": names, "cluster_size": reach.sum(axis=1)}
         )
 
-    rows = word_rows(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"])
+    held = distinct_words(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"])
     schema = "bank string, keyword string, review_count bigint, cluster_name string, cluster_size int"
-    return _analyse_keywords(rows, size, clusters, schema)
+    return _analyse_keywords(held, size, clusters, schema)
 
 
 def _factorize(affinity: np.ndarray, rank: int) -> np.ndarray:
@@ -138,14 +138,15 @@ def discover_topics(
         found = []
         for topic_no, topic in enumerate(np.argsort(-use.round(9), kind="stable"), 1):
             weights = factor[:, topic] / factor[:, topic].sum()
-            leading = [at for at in np.argsort(-weights.round(9), kind="stable")[:words_per_topic] if weights[at] > 1e-3]
+            heaviest = np.argsort(-weights.round(9), kind="stable")[:words_per_topic]
+            leading = heaviest[weights[heaviest] >= _MIN_WORD_WEIGHT]
             share = use[topic] / use.sum()
             found += [(topic_no, share, rank, words[at], weights[at]) for rank, at in enumerate(leading, 1)]
         return pd.DataFrame(found, columns=["topic_no", "topic_share", "word_rank", "word", "weight"])
 
-    rows = word_rows(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"])
+    held = distinct_words(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"])
     schema = "bank string, topic_no int, topic_share double, word_rank int, word string, weight double"
-    return _analyse_keywords(without_keyword_stops(rows, word_forms), size, leading_words, schema)
+    return _analyse_keywords(without_keyword_stops(held, word_forms).dropna(), size, leading_words, schema)
 
 
 def draft_theme_rules(topics: DataFrame) -> DataFrame:
@@ -165,8 +166,12 @@ def _neighbour_graph(reviews: DataFrame, word_forms: DataFrame) -> tuple[DataFra
     """Each bank's words as numbered nodes, and the links both ways with their ``share`` of the node's weight."""
     lists = word_lists(word_rows(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"]))
     side_by_side = lists.selectExpr("bank", "inline(arrays_zip(words, slice(words, 2, size(words)))) as (one, other)")
-    pairs = side_by_side.where("one != other").groupBy("bank", F.expr("least(one, other) as low"), F.expr("greatest(one, other) as high"))
-    links = materialize(pairs.count()).selectExpr("bank", "stack(2, low, high, high, low) as (word, neighbour)", "count")
+    pairs = materialize(
+        side_by_side.where("one != other")
+        .groupBy("bank", F.expr("least(one, other) as low"), F.expr("greatest(one, other) as high"))
+        .count()
+    )
+    links = pairs.selectExpr("bank", "stack(2, low, high, high, low) as (word, neighbour)", "count")
     nodes = materialize(
         links.groupBy("bank", "word")
         .agg(F.sum("count").alias("strength"), F.count("*").alias("degree"))

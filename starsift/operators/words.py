@@ -37,28 +37,43 @@ def word_rows(
 
 
 def without_keyword_stops(rows: DataFrame, word_forms: DataFrame) -> DataFrame:
-    """Blank the :func:`word_rows` that make poor keywords: single letters and the second stop list."""
+    """Blank each ``word`` that makes a poor keyword: single letters and the second stop list."""
     stops = word_forms.where("is_keyword_stop").selectExpr("token as word", "is_keyword_stop")
     marked = rows.join(broadcast_if_small(stops), "word", "left")
     return marked.withColumn("word", F.expr("if(is_keyword_stop or length(word) < 2, null, word)")).select(rows.columns)
 
 
-def _review_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in ("position", "word")]
-
-
 def word_lists(rows: DataFrame) -> DataFrame:
-    """Gather :func:`word_rows` into each review's ``words``, in order. ``ingest_seq`` must be among the kept columns."""
+    """Gather :func:`word_rows` that have kept ``ingest_seq`` into each review's ``words``, in order."""
     # A review's first row stays even without a word, so that the review does.
     needed = rows.where("word is not null or coalesce(position, 0) = 0")
     words = F.expr("sort_array(collect_list(placed)).word as words")
     placed = needed.withColumn("placed", F.expr("if(word is null, null, struct(position, word))"))
-    return placed.groupBy(*_review_columns(rows)).agg(words)
+    return placed.groupBy(*rows.drop("position", "word").columns).agg(words)
 
 
-def word_sets(rows: DataFrame) -> DataFrame:
-    """Gather :func:`word_rows` into the distinct ``words`` of each review that has any."""
-    return rows.where("word is not null").groupBy(*_review_columns(rows)).agg(F.collect_set("word").alias("words"))
+def distinct_words(reviews: DataFrame, word_forms: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Like :func:`word_rows`, but with each ``word`` once per review and no other rows. Nothing is shuffled.
+
+    Of several forms of one word in a review, such as "crash" and "crashes", only the first in the dictionary's order
+    counts. Each form knows the ones before it, so a token can tell by looking at its own review.
+    """
+    inflected = word_forms.where("not is_stop and lemma != token").select("token", "lemma")
+    changed = word_forms.where("is_stop or lemma != token")
+    # A base form is a form of itself, unless it is a stop word or has a base form of its own.
+    bases = inflected.selectExpr("lemma as token", "lemma").distinct().join(changed, "token", "left_anti")
+    before = "partition by lemma order by token != lemma, token rows between unbounded preceding and 1 preceding"
+    forms = inflected.unionByName(bases).selectExpr("*", f"collect_list(token) over ({before}) as earlier_forms")
+    entries = forms.where("token != lemma").unionByName(
+        word_forms.where("is_stop").select("token", "is_stop"), allowMissingColumns=True
+    )
+    return (
+        reviews.select(*keep, F.array_distinct(tokenize("review", MIN_WORD_LETTERS)).alias("tokens"))
+        .selectExpr("*", "explode_outer(tokens) as token")
+        .join(broadcast_if_small(entries), "token", "left")
+        .where("token is not null and is_stop is null and arrays_overlap(earlier_forms, tokens) is not true")
+        .selectExpr(*keep, "coalesce(lemma, token) as word")
+    )
 
 
 def as_text(lists: DataFrame, text: str, count: str) -> DataFrame:

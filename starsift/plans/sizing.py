@@ -32,19 +32,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast for computed rows if they are within the limit. They are materialized and measured to know."""
+    """Materialize computed rows of numbers and texts, measure them, and hint a broadcast if within the limit."""
     rows = materialize(rows)
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
+    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return F.broadcast(rows) if size <= _broadcast_limit(rows.sparkSession) else rows
 
 
-def spread_if_small(table: DataFrame, key: str) -> DataFrame:
+def spread_if_small(table: DataFrame) -> DataFrame:
     """Deal a small stored table out to all cores before text work; a large one has enough splits as it is.
 
-    A small file is often a single row group, which one task would have to tokenize alone.
+    A small file is often a single row group, which one task would have to tokenize alone. Reviews are dealt out by
+    their unique ``ingest_seq``, so gathering their tokens again needs no further shuffle.
     """
     size = stored_bytes(table)
     if size > _ROW_GROUP_BYTES:
         return table
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _MIN_TASK_BYTES))
-    return table.repartition(max(tasks, 1), key)
+    tasks = max(2, min(table.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _MIN_TASK_BYTES)))
+    return table.repartition(tasks, "ingest_seq") if "ingest_seq" in table.columns else table.repartition(tasks)

@@ -11,7 +11,7 @@ from starsift.jobs import clean as jobs
 from starsift.operators import cleaning, profiling, translation
 from starsift.plans.scratch import scratch_folder
 from starsift.sources.csv import read_per_bank, write_csv, write_per_bank
-from starsift.sources.stages import export_path, read_stage, write_reports
+from starsift.sources.stages import export_path, per_bank_path, read_stage, write_reports
 from starsift.sources.tables import table, table_path, text_table
 
 
@@ -77,7 +77,7 @@ def stage_csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None =
 
 def export_per_bank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each bank's clean reviews to its own CSV output, and return a manifest of what the files hold."""
-    folder = jobs.per_bank_path(output or scratch_folder(spark, "clean"))
+    folder = per_bank_path(output or scratch_folder(spark, "clean"))
     rows = cleaning.clean_reviews(table(spark, data_dir, "raw_reviews"), table(spark, data_dir, "translations"))
     write_per_bank(rows.select(*schemas.CLEAN.names), folder)
     return (

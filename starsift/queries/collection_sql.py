@@ -29,7 +29,8 @@ fates AS (
     UNION ALL SELECT app_id, NULL, NULL FROM bank_apps
 )
 SELECT app_id, coalesce(app_id IN (SELECT app_id FROM bank_apps), false) AS registered, count(fate) AS landed_rows,
-    count(*) FILTER (fate = 'redelivered') AS redelivered_rows, count(*) FILTER (fate = 'unreadable') AS unreadable_rows,
+    count(*) FILTER (fate = 'redelivered') AS redelivered_rows,
+    count(*) FILTER (fate = 'unreadable') AS unreadable_rows,
     count(*) FILTER (fate = 'other locale') AS other_locale_rows, count(*) FILTER (fate = 'usable') AS usable_rows,
     max(fetched_at) AS last_fetched_at
 FROM fates GROUP BY app_id

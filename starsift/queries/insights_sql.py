@@ -56,7 +56,8 @@ FROM banked WHERE rating IS NOT NULL GROUP BY bank, rating
 
 LABEL_CROSSTAB = f"""
 WITH {_VERDICTS}
-SELECT bank, model, count(*) FILTER (verdict = 'positive') AS positive, count(*) FILTER (verdict = 'neutral') AS neutral,
+SELECT bank, model, count(*) FILTER (verdict = 'positive') AS positive,
+    count(*) FILTER (verdict = 'neutral') AS neutral,
     count(*) FILTER (verdict = 'negative') AS negative, count(*) - positive - neutral - negative AS unexpected
 FROM verdicts WHERE bank IS NOT NULL AND verdict IS NOT NULL GROUP BY bank, model
 """
@@ -64,7 +65,8 @@ FROM verdicts WHERE bank IS NOT NULL AND verdict IS NOT NULL GROUP BY bank, mode
 LABEL_AGREEMENT = f"""
 WITH {shared.PREPARED},
 counts AS (
-    SELECT 'bank' AS scope, bank, count(*) AS review_count, count(*) FILTER (vader_label = distilbert_label) AS agree_count
+    SELECT 'bank' AS scope, bank, count(*) AS review_count,
+        count(*) FILTER (vader_label = distilbert_label) AS agree_count
     FROM banked GROUP BY bank
     UNION ALL SELECT 'all', NULL, count(*), count(*) FILTER (vader_label = distilbert_label) FROM prepared
 )

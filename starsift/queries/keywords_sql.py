@@ -22,7 +22,8 @@ words AS (SELECT ingest_seq, bank, place, word FROM tokens WHERE is_content AND
 def _joined(column: str, condition: str, text: str, count: str) -> str:
     return f"""
 WITH {shared.RAW_TEXTS}, {_WORDS}
-SELECT ingest_seq, coalesce(string_agg({column}, ' ' ORDER BY place), '') AS {text}, CAST(count(place) AS INT) AS {count}
+SELECT ingest_seq, coalesce(string_agg({column}, ' ' ORDER BY place), '') AS {text},
+    CAST(count(place) AS INT) AS {count}
 FROM texts LEFT JOIN (SELECT * FROM tokens WHERE {condition}) USING (ingest_seq) GROUP BY ingest_seq
 """
 
@@ -107,7 +108,8 @@ scores_{done + 1} AS MATERIALIZED (
 KEYWORD_CENTRALITY = f"""
 WITH {shared.RAW_TEXTS}, {_WORDS},
 neighbours AS (
-    SELECT bank, word, lead(word) OVER (PARTITION BY ingest_seq ORDER BY place) AS other FROM words QUALIFY word <> other
+    SELECT bank, word, lead(word) OVER (PARTITION BY ingest_seq ORDER BY place) AS other
+    FROM words QUALIFY word <> other
 ),
 shares AS MATERIALIZED (
     SELECT bank, word, other, count(*) / sum(count(*)) OVER (PARTITION BY bank, word) AS share

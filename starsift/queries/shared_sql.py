@@ -39,7 +39,8 @@ entry_fields AS (
     SELECT DISTINCT entry_seq, app_id, lang, country,
         CASE WHEN json_type(doc, '$.reviewId') = 'VARCHAR' THEN doc ->> '$.reviewId' END AS id,
         CASE WHEN json_type(doc, '$.content') = 'VARCHAR' THEN doc ->> '$.content' END AS review,
-        CASE WHEN json_type(doc, '$.score') IN ('BIGINT', 'UBIGINT') THEN try_cast(doc ->> '$.score' AS INT) END AS rating,
+        CASE WHEN json_type(doc, '$.score') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(doc ->> '$.score' AS INT) END AS rating,
         CASE WHEN json_type(doc, '$.at') = 'VARCHAR' THEN doc ->> '$.at' END AS written
     FROM landed WHERE doc IS NOT NULL
 ),
@@ -66,7 +67,8 @@ kept AS (SELECT * FROM firsts WHERE review <> '' AND rating IS NOT NULL)"""
 # texts: the rows of kept, translated and dated.
 TRANSLATED = f"""
 texts AS (
-    SELECT ingest_seq, id, CASE WHEN {ETHIOPIC} AND translated_text <> '' THEN translated_text ELSE review END AS review,
+    SELECT ingest_seq, id,
+        CASE WHEN {ETHIOPIC} AND translated_text <> '' THEN translated_text ELSE review END AS review,
         rating, CAST({parsed_time("review_time")} AS DATE) AS review_date, bank, source
     FROM kept LEFT JOIN translations ON review = source_text
 )"""
@@ -142,7 +144,8 @@ model_inputs AS (SELECT ingest_seq, regexp_extract_all({lower("review")}, '[a-z0
 features AS (
     SELECT ingest_seq, '[bias]' AS feature FROM texts WHERE review IS NOT NULL
     UNION ALL SELECT ingest_seq, unnest(words) FROM model_inputs
-    UNION ALL SELECT ingest_seq, unnest([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) FROM model_inputs
+    UNION ALL SELECT ingest_seq, unnest([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
+    FROM model_inputs
 ),
 log_odds AS (
     SELECT ingest_seq, sum(coalesce(weight, 0)) AS z FROM features LEFT JOIN model_weights USING (feature) GROUP BY ALL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.finalize import finalize
 from starsift.operators import loading, theme_reports, themes, training, words
-from starsift.operators.cleaning import clean_reviews
+from starsift.operators.cleaning import clean_reviews, surviving_rows
 from starsift.operators.lexicon import lexicon_verdicts
 from starsift.plans.scratch import scratch_folder
 from starsift.plans.sizing import spread_if_small
@@ -30,7 +30,7 @@ def fresh_pain_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's top two satisfaction drivers and pain points straight from the raw stage, by today's rules."""
     cleaned = clean_reviews(table(spark, data_dir, "raw_reviews"), table(spark, data_dir, "translations"))
     stored = store_stage(cleaned.select("ingest_seq", "bank", "review"), scratch_folder(spark, "clean"))
-    reviews = spread_if_small(stored, "ingest_seq")
+    reviews = spread_if_small(stored)
     themed = themes.with_themes(reviews, table(spark, data_dir, "theme_rules"))
     verdicts = lexicon_verdicts(reviews, table(spark, data_dir, "sentiment_lexicon"))
     return theme_reports.drivers_pain_points(themed.join(verdicts, "ingest_seq"))
@@ -52,8 +52,7 @@ def thematic_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each clean review gets in the final stage, by which a stored review is traced to its raw row."""
-    cleaned = clean_reviews(table(spark, data_dir, "raw_reviews"), table(spark, data_dir, "translations"))
-    return loading.with_review_ids(cleaned.select("ingest_seq"))
+    return loading.with_review_ids(surviving_rows(table(spark, data_dir, "raw_reviews")).select("ingest_seq"))
 
 
 def theme_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

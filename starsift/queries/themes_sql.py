@@ -55,7 +55,8 @@ ORDER BY bank, review_count DESC, identified_theme
 """
 
 TOP_THEMES = f"""
-SELECT bank, CAST(row_number() OVER (PARTITION BY bank ORDER BY review_count DESC, identified_theme) AS INT) AS theme_rank,
+SELECT bank,
+    CAST(row_number() OVER (PARTITION BY bank ORDER BY review_count DESC, identified_theme) AS INT) AS theme_rank,
     identified_theme, review_count
 FROM ({THEME_DISTRIBUTION}) QUALIFY theme_rank <= 7
 """
@@ -74,7 +75,8 @@ figures AS (
     FROM themed WHERE vader_label IS NOT NULL GROUP BY ALL
     UNION ALL SELECT bank, identified_theme, 'theme', NULL, count(*), avg(vader_score) FROM themed GROUP BY ALL
 )
-SELECT * EXCLUDE (mean), 100 * review_count / sum(review_count) OVER (PARTITION BY bank, scope, vader_label) AS share_pct,
+SELECT * EXCLUDE (mean),
+    100 * review_count / sum(review_count) OVER (PARTITION BY bank, scope, vader_label) AS share_pct,
     mean AS avg_vader_score
 FROM figures
 """

@@ -153,7 +153,8 @@ def wh_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_bank_pivot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cells of the table of ratings by banks. The wide table itself goes into a report."""
     cells = materialize(warehouse_reports.rating_bank_cells(*_tables(spark, data_dir)))
-    write_report(warehouse_reports.rating_bank_table(cells), output or scratch_folder(spark, "report"), "rating_by_bank")
+    wide = warehouse_reports.rating_bank_table(cells)
+    write_report(wide, output or scratch_folder(spark, "report"), "rating_by_bank")
     return cells
 
 

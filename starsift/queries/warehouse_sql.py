@@ -129,7 +129,8 @@ ORDER BY bank_name, count DESC, identified_theme NULLS FIRST
 
 WH_NULL_CHECK = """
 SELECT count(*) - count(review_text) AS null_review_text, count(*) - count(rating) AS null_rating,
-    count(*) - count(sentiment_label) AS null_sentiment_label, count(*) - count(sentiment_score) AS null_sentiment_score,
+    count(*) - count(sentiment_label) AS null_sentiment_label,
+    count(*) - count(sentiment_score) AS null_sentiment_score,
     count(*) - count(identified_theme) AS null_theme, count(*) - count(review_date) AS null_review_date
 FROM reviews
 """

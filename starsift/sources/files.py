@@ -60,15 +60,19 @@ def read_note(spark: SparkSession, path: str) -> str:
     return read_bytes(spark, path).decode()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a file that appears whole or not at all. It must not exist yet."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
-    stream = system.create(draft)
+def _write(system, location, content: bytes) -> None:
+    stream = system.create(location)
     try:
         stream.write(content)
     finally:
         stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. It must not exist yet."""
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
+    _write(system, draft, content)
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
 
@@ -78,6 +82,11 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     write_bytes(spark, path, text.encode())
 
 
+def replace_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file over any earlier one."""
+    _write(*_locate(spark, path), text.encode())
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that is removed when the application ends. It must not exist yet."""
     system, location = _locate(spark, folder)

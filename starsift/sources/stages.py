@@ -39,6 +39,18 @@ def report_path(folder: str, name: str) -> str:
     return files.join(folder, "reports", f"{name}.csv")
 
 
+def per_bank_path(folder: str) -> str:
+    """Where a job's output folder keeps the banks' own CSV outputs."""
+    return files.join(folder, "by_bank")
+
+
+def require_apart(spark: SparkSession, source: str, folder: str) -> None:
+    """Fail if writing a stage into the output ``folder`` would replace the job's own input."""
+    source, folder = files.absolute(spark, source), files.absolute(spark, folder)
+    if any(f"{source}/".startswith(f"{replaced(folder)}/") for replaced in (stage_path, export_path, per_bank_path)):
+        raise ValueError(f"writing to {folder} would replace the input {source}")
+
+
 def file_format(spark: SparkSession, path: str) -> str:
     """``csv``, ``json`` or ``parquet`` (the default), by the extension of the path or else of a file inside it."""
 

@@ -53,13 +53,17 @@ class StoredTable:
         return self._resolve(*self._settled_and_upserted(self._live_paths()))
 
     def rows_matching(self, batch: DataFrame) -> DataFrame:
-        """The stored rows that share a key with a row of ``batch``. For a small batch the table is not shuffled."""
+        """The stored rows that share a key with a row of ``batch``. For a small batch the table is not shuffled.
+
+        Where the key is a serial number, files outside the batch's range of numbers are skipped.
+        """
         paths = self._live_paths()
         if _is_blank(paths):
             return empty_table(self.spark, self.schema)
         keys = broadcast_if_measured_small(self._keys_of(batch).distinct())
+        near = self._in_range_of(keys)
         parts = self._settled_and_upserted(paths)
-        return self._resolve(*[part.join(keys, self._same_key(), "left_semi") for part in parts])
+        return self._resolve(*[part.where(near).join(keys, self._same_key(), "left_semi") for part in parts])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be derived from the table itself."""
@@ -123,6 +127,13 @@ class StoredTable:
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"{name} as other_{name}" for name in self.key])
 
+    def _in_range_of(self, keys: DataFrame) -> Column:
+        name = self.key[0]
+        if not isinstance(self.schema[name].dataType, T.IntegralType):
+            return F.lit(True)
+        lowest, highest = keys.selectExpr(f"min(other_{name})", f"max(other_{name})").first()
+        return F.col(name).isNull() | F.col(name).between(lowest, highest)
+
     def _same_key(self) -> Column:
         return F.expr(" and ".join(f"{name} <=> other_{name}" for name in self.key))
 
@@ -139,8 +150,10 @@ class StoredTable:
         for number, kind in self._notes():
             if kind not in ("append", "upsert"):
                 live.clear()
-            linked = kind == "link"
-            live[kind].append(files.read_note(self.spark, self._note(number, kind)) if linked else self._data_folder(number))
+            if kind == "link":
+                live[kind].append(files.read_note(self.spark, self._note(number, kind)))
+            else:
+                live[kind].append(self._data_folder(number))
         return live
 
     def _folder_numbers(self) -> list[int]:

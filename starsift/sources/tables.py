@@ -19,8 +19,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`table`, for work that is heavy per row: a small table is dealt out to all cores by its key."""
-    return spread_if_small(table(spark, data_dir, name), schemas.TABLES[name].names[0])
+    """Like :func:`table`, for work that is heavy per row: a small table is dealt out to all cores."""
+    return spread_if_small(table(spark, data_dir, name))
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

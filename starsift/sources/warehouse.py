@@ -40,7 +40,7 @@ class Warehouse:
 
 
 def working_copy(spark: SparkSession, data_dir: str, folder: str) -> Warehouse:
-    """The warehouse in ``folder``. A table that is absent starts as a copy of the data folder's, which costs nothing."""
+    """The warehouse in ``folder``. An absent table starts as a copy of the data folder's; no rows are moved."""
     warehouse = Warehouse(spark, folder)
     for name, stored in {"banks": warehouse.banks, "reviews": warehouse.reviews}.items():
         if not stored.exists():

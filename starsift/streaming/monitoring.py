@@ -47,7 +47,9 @@ def board_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, files.join(output, "board"), schemas.THEME_BOARD, ["bank", "kind", "theme_rank"])
 
 
-def watch_pain_points(spark: SparkSession, arrivals: Arrivals, output: str, limit: int = TOP_PER_KIND) -> StreamingQuery:
+def watch_pain_points(
+    spark: SparkSession, arrivals: Arrivals, output: str, limit: int = TOP_PER_KIND
+) -> StreamingQuery:
     """Keep a board of each bank's leading satisfaction drivers and pain points. An overtaken theme leaves it."""
 
     def store(counts: DataFrame, _: int) -> None:

@@ -37,7 +37,7 @@ def ingest_payloads(spark: SparkSession, arrivals: Arrivals, output: str, regist
         stored.append(rows.join(stored.rows_matching(rows), "entry_seq", "left_anti"))
 
     def store(batch: DataFrame, _: int) -> None:
-        entries = materialize(ingest.distinct_entries(spread_if_small(batch, "entry_seq")))
+        entries = materialize(ingest.distinct_entries(spread_if_small(batch)))
         append_unseen(ingest.unreadable_entries(entries), unreadable_table(spark, output))
         append_unseen(ingest.tagged_reviews(entries, registry), entries_table(spark, output))
 
@@ -86,7 +86,7 @@ def enrich_reviews(
     """Translate, score and theme each complete raw review as it arrives. Repeated ids stay."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        complete = cleaning.drop_incomplete(spread_if_small(batch, "ingest_seq")).select("ingest_seq", "bank", "review")
+        complete = cleaning.drop_incomplete(spread_if_small(batch)).select("ingest_seq", "bank", "review")
         reviews = materialize(translate_reviews(complete, translations))
         enriched = with_sentiment(with_themes(reviews, theme_rules), lexicon, classifier).withColumnsRenamed(
             {"distilbert_label": "model_label", "distilbert_score": "model_score"}

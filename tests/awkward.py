@@ -76,6 +76,10 @@ WORD_FORMS = [
     ("apps", "app", "NOUN", False, True),
     ("crash", None, "NOUN", False, False),
     ("crashes", "crash", "NOUN", False, False),
+    ("crashing", "crash", "VERB", False, False),
+    ("cans", "can", "NOUN", False, False),
+    ("screen", "screen", "NOUN", False, False),
+    ("screens", "screen", "NOUN", False, False),
     ("transfers", "transfer", "NOUN", False, False),
     ("transfer", "payment", "NOUN", False, False),
     ("ups", "up", "NOUN", False, False),
@@ -99,7 +103,8 @@ TRANSLATIONS = [
 WORDS = [
     *"good GOOD Good! (good) great love bad BAD bad. slow no ok ok! OK :) :D <3 ... super plain two".split(),
     *"very VERY barely not NOT never isn't can't but BUT, 'but' ! ?? ? 123 24/7 2.5% dead end".split(),
-    *"the app apps crash crashes transfer transfers ups ees OTP design screen log in pay cannot gimme wannabe".split(),
+    *"the app apps crash crashes crashing transfer transfers payment ups ees cans OTP screen screens".split(),
+    *"design log in pay cannot gimme wannabe".split(),
     *["café", "LOG\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}N", "O\N{KELVIN SIGN}", '"quoted",', "back\\slash\\"],
     *[THUMB, HEART, f"bad{THUMB}{THUMB}", f"go{SCOWL}od"],
 ]
@@ -113,7 +118,10 @@ BROKEN_PAYLOADS = [
     *[None, "", "null", "[]", '[{"score": 1}]', "5", '"text"', "<html>", '{"score": 3', "{'score': 3}"],
     *['{"score": 3} and more', '{"score": 3}{"score": 4}', '{"score": 3}, {"score": 4}', '{"score": 3}]'],
 ]
-LABELS = [*["positive", "negative"] * 5, "neutral", "neutral", " Positive", f"NEGATIVE{NBSP}", "nan", "", "x" * 51, None]
+LABELS = [
+    *["positive", "negative"] * 5,
+    *["neutral", "neutral", " Positive", f"NEGATIVE{NBSP}", "nan", "", "x" * 51, None],
+]
 THEMES = [*["Access", "Payments", "Other"] * 4, "other", "Écran", THUMB * 100, "T" * 101, "", None]
 SOURCES = [*["Google Play"] * 12, THUMB * 50, "S" * 51, "", None]
 

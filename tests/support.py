@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import csv
+import importlib
 import math
 import os
 from pathlib import Path
@@ -44,6 +45,11 @@ def read_report(output: Path, name: str) -> list[dict[str, str]]:
     return read_csv_rows(output / "reports" / f"{name}.csv")
 
 
+def statement_of(query) -> str | None:
+    """The DuckDB statement that stands beside a query, if SQL can state its result."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def run_duckdb(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement over a data folder."""
     with duckdb.connect() as connection:

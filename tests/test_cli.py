@@ -5,7 +5,7 @@ import json
 import pytest
 
 from starsift import cli
-from starsift.queries import end_to_end_sql
+from starsift.queries.end_to_end_sql import END_TO_END_RUN
 from tests.support import assert_rows, data_dir, read_report, rows_of, run_duckdb
 
 
@@ -30,19 +30,24 @@ def test_stage_by_stage(spark, run, tmp_path):
         "score --input {out}/clean/reviews.csv --output {out}/scored --lexicon {data}/sentiment_lexicon.parquet"
         " --classifier weights:{data}/model_weights.parquet"
     )
-    run("finalize --input {out}/scored/reviews.parquet --output {out}/final --word-forms {data}/word_forms.parquet " + rules)
-    printed = run("--show 0 load --input {out}/final/reviews.csv --warehouse {out}/warehouse --output {out}/load " + registry)
+    run(
+        "finalize --input {out}/scored/reviews.parquet --output {out}/final --word-forms {data}/word_forms.parquet "
+        + rules
+    )
+    printed = run(
+        "--show 0 load --input {out}/final/reviews.csv --warehouse {out}/warehouse --output {out}/load " + registry
+    )
     run("verify --warehouse {out}/warehouse --output {out}/verification")
     run("insights --input {out}/final/reviews.csv --output {out}/insights " + registry)
     assert json.loads(run("--show 0 retheme --warehouse {out}/warehouse " + rules)) == {"changed_rows": 0}
     assert "write=" in run("compact --warehouse {out}/warehouse")
     assert "review_text" in run("find --warehouse {out}/warehouse --days 90")
-    statement = "SELECT bank_name, identified_theme, count(*) n, min(review_id) m FROM reviews JOIN banks USING (bank_id)"
-    run("sql --warehouse {out}/warehouse --save {out}/answer", statement + " GROUP BY ALL")
+    statement = "SELECT bank_name, identified_theme, count(*) AS n FROM reviews JOIN banks USING (bank_id) GROUP BY ALL"
+    run("sql --warehouse {out}/warehouse --save {out}/answer", statement)
 
-    summary = f"SELECT bank, identified_theme, loaded_count FROM ({end_to_end_sql.END_TO_END_RUN}) WHERE loaded_count > 0"
+    summary = f"SELECT bank, identified_theme, loaded_count FROM ({END_TO_END_RUN}) WHERE loaded_count > 0"
     expected = run_duckdb(data_dir("sf0.001"), summary)[1]
-    assert_rows(rows_of(spark.read.parquet(str(tmp_path / "answer")).drop("m")), expected)
+    assert_rows(rows_of(spark.read.parquet(str(tmp_path / "answer"))), expected)
     loaded = sum(count for _, _, count in expected)
     assert json.loads(printed)["inserted"] == loaded
     assert sum(int(row["total_reviews"]) for row in read_report(tmp_path / "verification", "review_counts")) == loaded

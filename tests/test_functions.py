@@ -47,7 +47,8 @@ def test_labels_lose_all_outer_white_space(frame):
 
 def test_only_real_times_in_the_exact_form_are_parsed(frame):
     valid = ["2026-01-31 23:59:59", "2024-02-29", "2025-03-30T02:30:00"]
-    invalid = ["2025-02-29", "2025-3-1", "2025", "2025-03-01 24:00:00", "2025-03-01\n", "2025-03-01 10:00", "junk", None]
+    invalid = ["2025-02-29", "2025-3-1", "2025", "2025-03-01 24:00:00", "2025-03-01\n", "2025-03-01 10:00"]
+    invalid += ["junk", None]
     times = [datetime.datetime.fromisoformat(value) for value in valid]
     nulls = [None] * len(invalid)
     assert applied(frame, schemas.TEXT, valid + invalid, dates.parse_time(F.col("x"))) == times + nulls
@@ -63,7 +64,8 @@ def test_rounding_for_reports_is_that_of_numpy(frame):
 
 
 def test_rounding_for_the_warehouse_takes_exact_halves_away_from_zero(frame):
-    assert applied(frame, schemas.LONG, [201, -201, 0], numbers.rounded_ratio(F.col("x"), F.lit(200), 2)) == [1.01, -1.01, 0]
+    ratio = numbers.rounded_ratio(F.col("x"), F.lit(200), 2)
+    assert applied(frame, schemas.LONG, [201, -201, 0], ratio) == [1.01, -1.01, 0]
     assert applied(frame, schemas.LONG, [1], numbers.rounded_ratio(F.col("x"), F.lit(0), 2)) == [None]
     assert applied(frame, schemas.DOUBLE, [0.12345 - 1e-16], numbers.round_half_away(F.col("x"), 4)) == [0.1235]
 

@@ -2,6 +2,7 @@
 
 import dataclasses
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,8 @@ from tests.support import assert_matches_sql, assert_rows, read_csv_rows, rows_o
 
 def test_collect_keeps_the_newest_of_the_chosen_locale(spark, frame, tmp_path):
     def entry(seq, app, review_id, day, country="ke"):
-        return seq, app, "sw", country, None, json.dumps({"reviewId": review_id, "content": "ok", "score": 5, "at": day})
+        payload = json.dumps({"reviewId": review_id, "content": "ok", "score": 5, "at": day})
+        return seq, app, "sw", country, None, payload
 
     # The last payload is cut off on purpose.
     entries = [
@@ -57,12 +59,22 @@ def test_clean_reports_its_counts_and_exports_every_row(spark, awkward_dir, tmp_
     translated = run_duckdb(awkward_dir, changed)[1][0][0]
     assert result.counts == {**{name: count for (name, _), count in zip(columns, audit)}, "translated_rows": translated}
 
+    assert json.loads((tmp_path / "counts.json").read_text()) == result.counts
+
     as_text = [tuple("" if value is None else str(value) for value in row) for row in result.rows.collect()]
     assert_rows([tuple(row.values()) for row in read_csv_rows(tmp_path / "reviews.csv")], as_text)
-    assert_rows([tuple(row.values()) for row in read_csv_rows(tmp_path / "by_bank")], [row for row in as_text if row[4]])
+    with_bank = [row for row in as_text if row[4]]
+    assert_rows([tuple(row.values()) for row in read_csv_rows(tmp_path / "by_bank")], with_bank)
     assert {row["bank"] for row in read_csv_rows(tmp_path / "by_bank" / "bank_slug=cedar_trust")} == {"Cedar Trust"}
 
 
+def test_a_job_refuses_to_replace_its_own_input(spark, frame, tmp_path):
+    source = write_rows(tmp_path / "reviews.parquet" / "part-0.parquet", schemas.RAW, [{"ingest_seq": 1}])
+    with pytest.raises(ValueError, match="would replace the input"):
+        clean.clean(spark, source, str(tmp_path), frame(schemas.TRANSLATIONS, []))
+    assert Path(source).exists()
+
+
 def made_up_service(log: Path, failing: str):
     """A translation service that notes each request in a file and fails on one text."""
 
@@ -121,12 +133,8 @@ def test_a_restarted_run_keeps_finished_stages_and_redoes_the_rest(spark, awkwar
     result = end_to_end.run_all(spark, feeds, str(tmp_path), resources)
     assert_matches_sql(result.rows, awkward_dir, end_to_end_sql.END_TO_END_RUN)
     assert finished and all(path.exists() for path in finished)
-    assert {path.parent.parent.name: 0 for path in tmp_path.glob("*/reports/*.csv")}.keys() == {
-        "scored",
-        "final",
-        "verification",
-        "insights",
-    }
+    reports = Counter(path.parent.parent.name for path in tmp_path.glob("*/reports/*.csv"))
+    assert reports == {"scored": 2, "final": 3, "verification": 7, "insights": 6}
     assert list(read_csv_rows(tmp_path / "final" / "reviews.csv")[0]) == schemas.FINAL.names
 
     # As if the run had stopped after storing the reviews but before noting it.
@@ -134,3 +142,6 @@ def test_a_restarted_run_keeps_finished_stages_and_redoes_the_rest(spark, awkwar
     again = end_to_end.run_all(spark, feeds, str(tmp_path), broken)
     assert again.counts["inserted"] == 0 and again.counts["already_present"] == result.counts["inserted"] > 0
     assert_matches_sql(again.rows, awkward_dir, end_to_end_sql.END_TO_END_RUN)
+
+    with pytest.raises(ValueError, match="a different run"):
+        end_to_end.run_all(spark, feeds, str(tmp_path), resources, count=5)

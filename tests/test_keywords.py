@@ -52,7 +52,8 @@ def test_vocabulary_goes_by_occurrences_and_weights_have_length_one(texts, forms
 
 def test_frequent_words_are_found_among_more_words_than_the_sketch_tracks(texts, forms):
     draw = random.Random(4)
-    used = [made_up_word(int(30_000 ** draw.random() if draw.random() < 0.6 else draw.randrange(30_000))) for _ in range(60_000)]
+    numbers = [30_000 ** draw.random() if draw.random() < 0.6 else draw.randrange(30_000) for _ in range(60_000)]
+    used = [made_up_word(int(number)) for number in numbers]
     reviews = texts([" ".join(used[at : at + 20]) for at in range(0, len(used), 20)]).repartition(5)
     found = {word: (count, total) for _, word, count, total in rows_of(keywords.approx_top_words(reviews, forms))}
     exact, total = Counter(used), len(used)
@@ -115,7 +116,8 @@ def test_dictionary_tagger_judges_words_in_context(texts, forms):
     found = noun_phrases.noun_phrases(reviews, forms, noun_phrases.dictionary_tagger(forms))
     nouns = [("app", 2), ("transfer", 2), ("gizmo", 1), ("login", 1), ("screen", 1), ("update", 1)]
     expected = [("noun", rank, *noun) for rank, noun in enumerate(nouns, 1)]
-    assert_rows(found.drop("bank"), expected + [("phrase", 1, "new login screen", 1), ("phrase", 2, "slow transfer", 1)])
+    expected += [("phrase", 1, "new login screen", 1), ("phrase", 2, "slow transfer", 1)]
+    assert_rows(found.drop("bank"), expected)
 
 
 def test_a_callers_tagger_sees_whole_reviews(texts, forms):

@@ -1,19 +1,15 @@
 """Every ready-made query against its DuckDB statement, on ordinary, awkward and empty tables."""
 
-import importlib
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starsift import queries
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, statement_of
 
 QUERIES = queries.by_name()
-STATEMENTS = {
-    name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
-    for name, query in QUERIES.items()
-}
+STATEMENTS = {name: statement_of(query) for name, query in QUERIES.items()}
 NEEDS_A_CALLER = {"refresh_translations", "transformer_sentiment"}
 WITH_SQL = [name for name in QUERIES if STATEMENTS[name]]
 WITHOUT_SQL = [name for name in QUERIES if not STATEMENTS[name] and name not in NEEDS_A_CALLER]

@@ -43,7 +43,8 @@ def test_keywords_match_inside_words_and_the_first_rule_wins(frame, texts):
 
 def test_summary_and_box(final):
     summary = distributions.score_summary(final(vader_score=[1.0, 2.0, 4.0, 5.0, float("nan")]))
-    assert_rows(summary, [("vader", 4, 3.0, (10 / 3) ** 0.5, 1.0, 1.75, 3.0, 4.25, 5.0), ("distilbert", 0, *[None] * 7)])
+    described = [("vader", 4, 3.0, (10 / 3) ** 0.5, 1.0, 1.75, 3.0, 4.25, 5.0), ("distilbert", 0, *[None] * 7)]
+    assert_rows(summary, described)
     assert_rows(distributions.box_stats(final(rating=[1, 4, 4, 5, 5, 5, 5]), "rating"), [("A", 7, 4, 5, 5, 4, 5, 1)])
 
 
@@ -65,7 +66,8 @@ def test_density_equals_the_direct_sum_far_into_the_tails(final):
 
 def test_a_missing_label_never_agrees(final):
     rows = final(
-        vader_label=["positive", "neutral", None, "Negative "], distilbert_label=["positive", "positive", None, "negative"]
+        vader_label=["positive", "neutral", None, "Negative "],
+        distilbert_label=["positive", "positive", None, "negative"],
     )
     assert_rows(insights.label_agreement(rows), [("bank", "A", 4, 2, 0.5), ("all", None, 4, 2, 0.5)])
 
@@ -81,9 +83,8 @@ def test_complaints_that_stopped_show_as_a_full_drop(final):
     rows = final(
         identified_theme=["Access", "Other"], vader_label=["negative", "positive"], review_date=[january, april]
     )
-    assert_rows(
-        theme_reports.complaint_trend(rows), [("A", "Access", january, 1, 0, None), ("A", "Access", april, 0, 1, -100.0)]
-    )
+    trend = [("A", "Access", january, 1, 0, None), ("A", "Access", april, 0, 1, -100.0)]
+    assert_rows(theme_reports.complaint_trend(rows), trend)
 
 
 def test_reports_are_delivered_rounded_and_returned_unrounded(spark, awkward_dir, tmp_path):

@@ -97,7 +97,8 @@ def test_changes_apply_in_order_and_earlier_reads_stand(table, frame):
     table.upsert(frame(NOTES, [("b", None), (None, "4")]))
     table.create()
     assert_rows(table.read(), [("a", "2"), ("b", None), ("c", "3"), (None, "4")])
-    assert_rows(table.rows_matching(frame(NOTES, [("c", ""), ("c", ""), (None, ""), ("z", "")])), [("c", "3"), (None, "4")])
+    batch = frame(NOTES, [("c", ""), ("c", ""), (None, ""), ("z", "")])
+    assert_rows(table.rows_matching(batch), [("c", "3"), (None, "4")])
     table.overwrite(table.read().where("key > 'a'"))
     assert_rows(table.read(), [("b", None), ("c", "3")])
     table.drop()

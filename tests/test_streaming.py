@@ -85,7 +85,8 @@ def test_a_running_board_drops_an_overtaken_theme(spark, tmp_path):
         draft.write_text(f'{{"bank": "A", "vader_label": "negative", "identified_theme": "{theme}"}}\n' * count)
         draft.rename(arrivals / f"{theme}.json")
 
-    running = monitoring.watch_pain_points(spark, Arrivals(str(arrivals), "json", interval="100 milliseconds"), output, 1)
+    watched = Arrivals(str(arrivals), "json", interval="100 milliseconds")
+    running = monitoring.watch_pain_points(spark, watched, output, limit=1)
     try:
         for theme, count in (("Access", 1), ("Payments", 2)):
             land(theme, count)

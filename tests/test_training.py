@@ -55,7 +55,9 @@ def test_one_label_or_no_training_rows_still_give_predictions(frame, tmp_path, p
     assert rows_of(predictions, "predicted_label") == [("positive",)] * 2
 
 
-@pytest.mark.parametrize("query, script", [(sentiment.train_sentiment_classifier, "NOT"), (sentiment.train_ethiopic_sentiment, "")])
+@pytest.mark.parametrize(
+    "query, script", [(sentiment.train_sentiment_classifier, "NOT"), (sentiment.train_ethiopic_sentiment, "")]
+)
 def test_exactly_the_held_out_examples_are_predicted(spark, awkward_dir, query, script):
     _, expected = run_duckdb(
         awkward_dir,
@@ -81,10 +83,11 @@ def test_suggestions_are_the_banks_own_themes_and_ignore_held_out_ones(spark, tm
         *[(" B", "app crashes", "Stability")] * 4,
         ("B", "password lost", "Access"),
     ]
-    asked = [("A", "login again", "Secret"), ("A", "crashes", "Other"), ("B", "login", "Other"), ("C", "login", "Other")]
+    asked = [("A", "login again", "Secret"), ("A", "crashes", "Other"), *[(bank, "login", "Other") for bank in "BC"]]
+    with_ids = [(5, *row) for row in asked] + [(1, *row) for row in known]
     rows = [
         {"ingest_seq": seq, "review_id": review_id, "bank": bank, "review": review, "identified_theme": theme}
-        for seq, (review_id, (bank, review, theme)) in enumerate([(5, row) for row in asked] + [(1, row) for row in known])
+        for seq, (review_id, bank, review, theme) in enumerate(with_ids)
     ]
     suggested = sorted(rows_of(themes.suggest_themes(spark, awkward.write_folder(tmp_path, analyzed_reviews=rows))))
     assert [row[:5] for row in suggested] == [

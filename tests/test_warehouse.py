@@ -40,7 +40,8 @@ def test_a_missing_input_fails_before_any_write(spark, registry, tmp_path):
 def test_a_load_accounts_for_every_row_and_a_second_adds_nothing(spark, warehouse, registry, awkward_dir, tmp_path):
     source = table_path(awkward_dir, "analyzed_reviews")
     first = jobs.load(warehouse, source, str(tmp_path), registry)
-    audit = dict(run_duckdb(awkward_dir, f"SELECT load_status, sum(row_count) FROM ({warehouse_sql.LOAD_AUDIT}) GROUP BY 1")[1])
+    statement = f"SELECT load_status, sum(row_count) FROM ({warehouse_sql.LOAD_AUDIT}) GROUP BY 1"
+    audit = dict(run_duckdb(awkward_dir, statement)[1])
     assert first.counts == {**audit, "skipped": sum(audit.values()) - audit["inserted"]}
     reasons = rows_of(spark.read.parquet(jobs.skipped_path(str(tmp_path))), "reason")
     assert len(reasons) == first.counts["skipped"] and len(set(reasons)) == 7
@@ -119,7 +120,8 @@ def test_the_wide_table_has_a_column_for_every_bank(spark, awkward_dir, tmp_path
 def test_reviews_are_found_by_bank_label_theme_and_period(tables, awkward_dir):
     search = dict(bank="Alder Bank", label=None, theme="Access", days=28, until=datetime.date(2025, 2, 28))
     _, expected = run_duckdb(
-        awkward_dir, "SELECT review_id FROM reviews WHERE bank_id = 3 AND identified_theme = 'Access' AND month(review_date) = 2"
+        awkward_dir,
+        "SELECT review_id FROM reviews WHERE bank_id = 3 AND identified_theme = 'Access' AND month(review_date) = 2",
     )
     assert expected
     assert_rows(rows_of(warehouse_reports.find_reviews(*tables, **search), "review_id"), expected)
