@@ -19,6 +19,7 @@ from starsift.operators import classifier, ingest, training, transformer, wareho
 from starsift.session import build_session
 from starsift.sources.jdbc import Database
 from starsift.sources.stages import read_feeds, read_stage, store_table
+from starsift.sources.stored import is_stored_table
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import monitoring, stages
 from starsift.streaming.arrivals import Arrivals
@@ -35,12 +36,14 @@ _RESOURCE_SCHEMAS = {
 }
 
 
-def _self_contained_queries() -> list[str]:
+def _query_purposes() -> dict[str, str]:
+    """What each query that needs nothing but a data folder is for."""
+
     def needs_more(query: Callable) -> bool:
         extras = list(inspect.signature(query).parameters.values())[2:]
         return any(extra.default is extra.empty and extra.kind is not extra.VAR_KEYWORD for extra in extras)
 
-    return sorted(name for name, query in queries.by_name().items() if not needs_more(query))
+    return {name: query.__doc__.splitlines()[0] for name, query in queries.by_name().items() if not needs_more(query)}
 
 
 _OPTIONS = {
@@ -81,9 +84,9 @@ _OPTIONS = {
     "--data": dict(required=True, help="a folder with one <table>.parquet per table"),
     "--save": dict(help="store the whole result here as Parquet"),
     "statement": dict(help="a Spark SQL query over banks and reviews"),
-    "name": dict(choices=_self_contained_queries(), metavar="name", help="one of: %(choices)s"),
+    "name": dict(choices=_query_purposes(), metavar="name", help="one of the queries below"),
 }
-_ARRIVALS = "--input --format --interval --output"
+_ARRIVALS = "--input --format --interval --output --save"
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -97,7 +100,7 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
 
 def _resource(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     path = getattr(args, name)
-    if name == "translations" and clean.translations_table(spark, path).exists():
+    if name == "translations" and is_stored_table(spark, path):
         return clean.translations_table(spark, path).read()
     return read_stage(spark, path, _RESOURCE_SCHEMAS[name])
 
@@ -263,12 +266,14 @@ def _query(spark, args):
 def _stream_ingest(spark, args):
     """Keep a typed review table up to date as store responses land."""
     stages.ingest_payloads(spark, _arrivals(args), args.output, _resource(spark, args, "registry")).awaitTermination()
+    return stages.entries_table(spark, args.output).read()
 
 
 @_command("stream-clean", f"{_ARRIVALS} --translations")
 def _stream_clean(spark, args):
     """Keep the clean stage up to date as raw reviews arrive."""
     stages.clean_reviews(spark, _arrivals(args), args.output, _resource(spark, args, "translations")).awaitTermination()
+    return stages.read_clean_reviews(spark, args.output)
 
 
 @_command("stream-enrich", f"{_ARRIVALS} --translations --lexicon --classifier --batch-size --theme-rules")
@@ -277,13 +282,15 @@ def _stream_enrich(spark, args):
     tables = {name: _resource(spark, args, name) for name in ("translations", "lexicon", "theme_rules")}
     running = stages.enrich_reviews(spark, _arrivals(args), args.output, classifier=_classifier(spark, args), **tables)
     running.awaitTermination()
+    return stages.read_enriched_reviews(spark, args.output)
 
 
 @_command("stream-load", f"{_ARRIVALS} --warehouse --registry")
 def _stream_load(spark, args):
     """Load final-stage rows into the warehouse as they arrive."""
-    registry = _resource(spark, args, "registry")
-    load_reviews(Warehouse(spark, args.warehouse), _arrivals(args), args.output, registry).awaitTermination()
+    stored = Warehouse(spark, args.warehouse)
+    load_reviews(stored, _arrivals(args), args.output, _resource(spark, args, "registry")).awaitTermination()
+    return stored.reviews.read()
 
 
 @_command("stream-alerts", _ARRIVALS)
@@ -311,6 +318,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run, save=None)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    catalogue = commands.choices["query"]
+    catalogue.formatter_class = argparse.RawDescriptionHelpFormatter
+    catalogue.epilog = "\n".join(f"{name:30}{purpose}" for name, purpose in _query_purposes().items())
     return parser
 
 

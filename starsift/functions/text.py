@@ -30,10 +30,14 @@ def has_text(text: Column | str) -> Column:
     return F.coalesce(F.octet_length(text) > 0, F.lit(False))
 
 
+def beyond_ascii(text: Column | str) -> Column:
+    """True if the text has a character outside ASCII. It is far cheaper than a pattern search, so it guards those."""
+    return F.octet_length(text) > F.length(text)
+
+
 def has_ethiopic(text: Column | str) -> Column:
-    """True if the text holds an Ethiopic character, false for null. ASCII texts skip the pattern search."""
-    beyond_ascii = F.octet_length(text) > F.length(text)
-    return F.coalesce(beyond_ascii & F.rlike(text, F.lit(ETHIOPIC)), F.lit(False))
+    """True if the text holds an Ethiopic character, false for null."""
+    return F.coalesce(beyond_ascii(text) & F.rlike(text, F.lit(ETHIOPIC)), F.lit(False))
 
 
 def file_slug(name: Column | str) -> Column:

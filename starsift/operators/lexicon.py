@@ -5,10 +5,14 @@ no window and no sort. A review's tokens stay side by side and are summed where
 narrow row per review.
 """
 
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import constant
+from starsift.functions.text import beyond_ascii
 from starsift.plans.sizing import broadcast_if_small
 
 # The method's published constants.
@@ -77,12 +81,13 @@ def _literally(text: str) -> str:
     return "".join(char if char.isascii() and char.isalnum() else f"\\x{{{ord(char):X}}}" for char in text)
 
 
-def _any_of(characters: list[str]) -> str:
-    """A character class. Neighbouring characters become ranges, as Java tries the parts of a class one by one."""
-    codes = {ord(char) for char in characters}
-    firsts = sorted(code for code in codes if code - 1 not in codes)
-    lasts = sorted(code for code in codes if code + 1 not in codes)
-    return "[" + "".join(f"\\x{{{first:X}}}-\\x{{{last:X}}}" for first, last in zip(firsts, lasts)) + "]"
+def _covering_ranges(characters: Iterable[str]) -> str:
+    """A few ranges for a character class that holds these characters and perhaps others near them.
+
+    Java tries the parts of a class one by one, so listing a thousand emoji would be slow.
+    """
+    blocks = [list(block) for _, block in groupby(sorted(characters), key=lambda char: ord(char) >> 9)]
+    return "".join(f"{_literally(block[0])}-{_literally(block[-1])}" for block in blocks)
 
 
 def _spell_out_emoji(text: Column, lexicon: DataFrame) -> Column:
@@ -91,13 +96,13 @@ def _spell_out_emoji(text: Column, lexicon: DataFrame) -> Column:
     described = {emoji: f" {description} " for emoji, description in _pattern_entries(entries, "emoji")}
     if not described:
         return text
-    emoji = _any_of(list(described))
+    ranges = _covering_ranges(described)
     descriptions = constant(described, "map<string, string>")
-    pieces = F.regexp_extract_all(text, F.lit(f"{emoji}|[^{emoji[1:]}++"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"[{ranges}]|[^{ranges}]++"), 0)
     spelled = F.array_join(F.transform(pieces, lambda piece: F.coalesce(descriptions[piece], piece)), "")
-    has_emoji = text.rlike(emoji)
+    has_emoji = text.rlike(f"[{ranges}]")
     if not any(char.isascii() for char in described):
-        has_emoji = (F.octet_length(text) > F.length(text)) & has_emoji
+        has_emoji = beyond_ascii(text) & has_emoji
     return F.when(has_emoji, spelled).otherwise(text)
 
 
@@ -111,6 +116,11 @@ def _token_pattern(lexicon: DataFrame, phrase_rules: bool) -> str:
     return f"(?:{_PUNCTUATION}++(?={token}))?({token}|{_NOT_SPACE}+){_PUNCTUATION}*"
 
 
+def _count_of(mark: str) -> Column:
+    removed = f"octet_length(review) - octet_length(replace(review, '{mark}'))"
+    return F.expr(f"if(contains(review, '{mark}'), {removed}, 0)")
+
+
 def _tokens_in_context(reviews: DataFrame, lexicon: DataFrame, phrase_rules: bool) -> DataFrame:
     """One row per token as written (``written_0``), with the three before it (``written_1`` to ``written_3``).
 
@@ -119,12 +129,8 @@ def _tokens_in_context(reviews: DataFrame, lexicon: DataFrame, phrase_rules: boo
     text = _spell_out_emoji(F.col("review"), lexicon)
     if phrase_rules:
         text = F.regexp_replace(text, f"{_SPACE}+", " ")
-    marks = {mark: f"(octet_length(review) - octet_length(replace(review, '{mark}')))" for mark in "!?"}
     texts = reviews.select(
-        "ingest_seq",
-        text.alias("text"),
-        F.expr(marks["!"]).alias("exclamations"),
-        F.expr(marks["?"]).alias("questions"),
+        "ingest_seq", text.alias("text"), _count_of("!").alias("exclamations"), _count_of("?").alias("questions")
     )
     # Capitals stand out only if some token has a small letter or has no capital.
     mixed_case = f"[a-z]|(?:^|{_SPACE})[^A-Z{_SPACE}]++(?!{_NOT_SPACE})"

@@ -24,8 +24,9 @@ def stage_profile(reviews: DataFrame, stage: str) -> DataFrame:
 
 
 def preview(reviews: DataFrame, rows: int = 5) -> DataFrame:
-    """The first rows of a stage."""
-    return reviews.orderBy("ingest_seq").limit(rows)
+    """The first rows of a stage. Their positions are found first, so that only their row groups are read in full."""
+    last = reviews.select("ingest_seq").orderBy("ingest_seq").limit(rows).agg(F.max("ingest_seq")).first()[0]
+    return reviews.where(F.col("ingest_seq") <= last).orderBy("ingest_seq").limit(rows)
 
 
 def distinct_banks(reviews: DataFrame) -> DataFrame:

@@ -56,15 +56,17 @@ def sentiment_examples(raw: DataFrame, ethiopic: bool = False) -> DataFrame:
     return examples.withColumn("held_out", F.col("ingest_seq") % HOLD_OUT_EVERY == 0)
 
 
-def fit_sentiment(examples: DataFrame) -> DataFrame:
+def fit_sentiment(examples: DataFrame, min_count: int = 2) -> DataFrame:
     """Naive Bayes weights (``feature``, ``weight``) for the log-odds of a positive review, with add-one smoothing.
 
-    There is no bias, so both labels count as equally likely however lopsided the stars are.
+    There is no bias, so both labels count as equally likely however lopsided the stars are. Features seen fewer than
+    ``min_count`` times are mostly typos and get no weight; raise it with the data to keep the model small.
     """
     counts = materialize(
         _features(examples, "actual_label", distinct=False)
         .groupBy("feature")
         .agg(*[F.expr(f"count_if(actual_label = '{label}') + 1 as {label}") for label in ("positive", "negative")])
+        .where(f"positive + negative - 2 >= {min_count}")
     )
     balance = counts.selectExpr("coalesce(sum(negative) / sum(positive), 1D)").first()[0]
     return counts.select("feature", F.log(F.col("positive") / F.col("negative") * balance).alias("weight"))

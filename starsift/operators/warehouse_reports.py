@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import round_half_away, rounded_ratio
+from starsift.plans.scratch import materialize
 from starsift.plans.sizing import broadcast_if_small
 from starsift.plans.tallies import tally
 
@@ -117,7 +118,7 @@ def null_check(reviews: DataFrame) -> DataFrame:
 
 def rating_bank_cells(banks: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every cell of the table of ratings by banks, as a row. An empty cell's ``review_count`` is null."""
-    counts = _counts_by(banks, reviews.where("rating is not null"), "rating")
+    counts = materialize(_counts_by(banks, reviews.where("rating is not null"), "rating"))
     ratings = counts.agg(F.collect_set("rating")).scalar()
     by_rating = F.expr("map_from_entries(collect_list(struct(rating, count))) as counts")
     per_bank = counts.groupBy("bank_name").agg(by_rating)

@@ -7,12 +7,16 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starsift.plans.scratch import materialize
 
+# The most that a broadcast table may take in memory.
 BROADCAST_SETTING = "spark.starsift.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 << 20
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# Files this many times smaller than the limit are taken to fit without unpacking them.
+_COMPRESSION_ALLOWANCE = 64
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_BYTES = 128 << 10
 
@@ -21,23 +25,36 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def stored_bytes(table: DataFrame) -> int:
+def _stored_bytes(table: DataFrame) -> int:
     """The size that Spark derives from a table's files, without running a job. Huge where it is unknown."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory: 8 bytes per row and field, plus all texts and nested values."""
+    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, T.StringType):
+            sizes.append(f"coalesce(octet_length({field.name}), 0)")
+        elif not isinstance(field.dataType, T.AtomicType):
+            sizes.append(f"coalesce(octet_length(to_json({field.name})), 0)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Hint a broadcast for a stored table, or a filter or summary of one, if its files are within the limit."""
-    return F.broadcast(table) if stored_bytes(table) <= _broadcast_limit(table.sparkSession) else table
+    """Hint a broadcast for a stored table, or a filter or summary of one, if it is within the limit.
+
+    The size of its files settles that where they are tiny or over the limit; in between the rows are measured.
+    """
+    limit, stored = _broadcast_limit(table.sparkSession), _stored_bytes(table)
+    fits = stored * _COMPRESSION_ALLOWANCE <= limit or (stored <= limit and _measured_bytes(table) <= limit)
+    return F.broadcast(table) if fits else table
 
 
 def broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
-    """Materialize computed rows of numbers and texts, measure them, and hint a broadcast if within the limit."""
+    """Materialize computed rows, whose size no file tells, and hint a broadcast if they measure within the limit."""
     rows = materialize(rows)
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= _broadcast_limit(rows.sparkSession) else rows
+    return F.broadcast(rows) if _measured_bytes(rows) <= _broadcast_limit(rows.sparkSession) else rows
 
 
 def spread_if_small(table: DataFrame) -> DataFrame:
@@ -46,7 +63,7 @@ def spread_if_small(table: DataFrame) -> DataFrame:
     A small file is often a single row group, which one task would have to tokenize alone. Reviews are dealt out by
     their unique ``ingest_seq``, so gathering their tokens again needs no further shuffle.
     """
-    size = stored_bytes(table)
+    size = _stored_bytes(table)
     if size > _ROW_GROUP_BYTES:
         return table
     tasks = max(2, min(table.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _MIN_TASK_BYTES)))

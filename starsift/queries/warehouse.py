@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.jobs import warehouse as jobs
 from starsift.operators import loading, warehouse_reports
 from starsift.operators.warehouse_reports import with_bank_names
-from starsift.plans.scratch import materialize, scratch_folder
+from starsift.plans.scratch import scratch_folder
 from starsift.sources import files
 from starsift.sources.jdbc import Database, embedded_database
 from starsift.sources.stages import store_table, write_report
@@ -152,7 +152,7 @@ def wh_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_bank_pivot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cells of the table of ratings by banks. The wide table itself goes into a report."""
-    cells = materialize(warehouse_reports.rating_bank_cells(*_tables(spark, data_dir)))
+    cells = warehouse_reports.rating_bank_cells(*_tables(spark, data_dir))
     wide = warehouse_reports.rating_bank_table(cells)
     write_report(wide, output or scratch_folder(spark, "report"), "rating_by_bank")
     return cells

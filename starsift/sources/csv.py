@@ -53,15 +53,15 @@ def from_text(text: Column, data_type: T.DataType) -> Column:
 def write_per_bank(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with one CSV output per bank, ``bank_slug=<slug>``. Rows without a bank go nowhere.
 
-    Rebalancing gives a small bank one file and spreads a large one over many tasks. Spark escapes slashes in the
-    folder names; a slug too long for a name is shortened and told apart by a hash.
+    Sorting by slug and position keeps a small bank in few files and cuts a large one into many ranges. Spark escapes
+    slashes in the folder names; a slug too long for a name is shortened and told apart by a hash.
     """
     slug = file_slug("bank")
     shortened = F.concat(F.substring(slug, 1, _MAX_FOLDER_CHARS - 17), F.lit("~"), F.hex(F.xxhash64(slug)))
     (
         rows.where(has_text("bank"))
         .withColumn("bank_slug", F.when(F.length(slug) > _MAX_FOLDER_CHARS, shortened).otherwise(slug))
-        .hint("rebalance", "bank_slug")
+        .orderBy("bank_slug", "ingest_seq")
         .write.mode("overwrite")
         .options(**WRITE_OPTIONS, partitionOverwriteMode="static")
         .partitionBy("bank_slug")

@@ -17,6 +17,7 @@ from starsift.plans.parallel import run_together
 from starsift.plans.ranking import with_row_numbers
 from starsift.sources import files
 from starsift.sources.csv import from_text, read_csv_text, write_csv
+from starsift.sources.stored import is_stored_table
 
 _FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "parquet": "parquet"}
 
@@ -69,6 +70,8 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType, null_texts:
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")
+    if is_stored_table(spark, path):
+        raise ValueError(f"{path} is an updatable table, whose files also hold replaced rows; save its rows first")
     kind = file_format(spark, path)
     if kind == "json":
         return spark.read.schema(schema).json(path, mode="FAILFAST")

@@ -17,9 +17,15 @@ from starsift.plans.sizing import broadcast_if_measured_small
 from starsift.sources import files
 from starsift.sources.tables import empty_table
 
+_LOG = "_log"
 _MIN_UPSERTS_TO_COMPACT = 8
 
 
+def is_stored_table(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder belongs to a :class:`StoredTable`, and so must not be read as plain Parquet."""
+    return not files.is_file(spark, folder) and files.exists(spark, files.join(folder, _LOG))
+
+
 @dataclass
 class StoredTable:
     """A table in ``folder``. With ``cluster_by``, the first column names subfolders and the rest order the files."""
@@ -141,7 +147,7 @@ class StoredTable:
         return sum(files.total_bytes(self.spark, path) for path in paths)
 
     def _notes(self) -> list[tuple[int, str]]:
-        names = files.list_names(self.spark, files.join(self.folder, "_log"))
+        names = files.list_names(self.spark, files.join(self.folder, _LOG))
         return [(int(number), kind) for number, _, kind in (name.partition(".") for name in names) if number.isdigit()]
 
     def _live_paths(self) -> dict[str, list[str]]:
@@ -167,7 +173,7 @@ class StoredTable:
         files.write_note(self.spark, self._note(number, kind), text)
 
     def _note(self, number: int, kind: str) -> str:
-        return files.join(self.folder, "_log", f"{number:010d}.{kind}")
+        return files.join(self.folder, _LOG, f"{number:010d}.{kind}")
 
     def _data_folder(self, number: int) -> str:
         return files.join(self.folder, f"write={number}")

@@ -1,19 +1,41 @@
 """The command line, used stage by stage as a person would, with CSV handed from one stage to the next."""
 
 import json
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from starsift import cli
 from starsift.queries.end_to_end_sql import END_TO_END_RUN
+from starsift.sources.jdbc import embedded_database
 from tests.support import assert_rows, data_dir, read_report, rows_of, run_duckdb
 
+RESOURCES = {
+    "registry": "--registry {data}/bank_apps.parquet",
+    "translations": "--translations {data}/translations.parquet",
+    "lexicon": "--lexicon {data}/sentiment_lexicon.parquet",
+    "weights": "--classifier weights:{data}/model_weights.parquet",
+    "rules": "--theme-rules {data}/theme_rules.parquet",
+    "forms": "--word-forms {data}/word_forms.parquet",
+}
+
+
+def connect_made_up_service():
+    return lambda text: "translated"
+
+
+def load_made_up_model():
+    return lambda texts: [("NEGATIVE", 0.75)] * len(texts)
+
 
 @pytest.fixture
 def run(spark, capsys, tmp_path):
-    """A function that runs a command line, with {data} and {out} filled in, and returns what it printed."""
+    """A function that runs a command line, with {data}, {out} and the resources filled in, and returns its output."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def run_line(line: str, *more: str, status: int = 0) -> str:
+        line = line.format(**RESOURCES, data="{data}", out="{out}")
         words = [word.format(data=data_dir("sf0.001"), out=tmp_path) for word in line.split()]
         assert cli.main([*words, *more]) == status
         printed = capsys.readouterr()
@@ -23,23 +45,17 @@ def run(spark, capsys, tmp_path):
 
 
 def test_stage_by_stage(spark, run, tmp_path):
-    registry, rules = "--registry {data}/bank_apps.parquet", "--theme-rules {data}/theme_rules.parquet"
-    run("collect --feeds {data}/store_payloads.parquet --output {out}/raw --count 0 " + registry)
-    run("clean --input {out}/raw/reviews.csv --output {out}/clean --translations {data}/translations.parquet")
-    run(
-        "score --input {out}/clean/reviews.csv --output {out}/scored --lexicon {data}/sentiment_lexicon.parquet"
-        " --classifier weights:{data}/model_weights.parquet"
-    )
-    run(
-        "finalize --input {out}/scored/reviews.parquet --output {out}/final --word-forms {data}/word_forms.parquet "
-        + rules
-    )
-    printed = run(
-        "--show 0 load --input {out}/final/reviews.csv --warehouse {out}/warehouse --output {out}/load " + registry
-    )
+    run("collect --feeds {data}/store_payloads.parquet --output {out}/raw --count 0 {registry}")
+    run("clean --input {out}/raw/reviews.csv --output {out}/clean {translations}")
+    run("score --input {out}/clean/reviews.csv --output {out}/scored {lexicon} {weights}")
+    run("finalize --input {out}/scored/reviews.parquet --output {out}/final {forms} {rules}")
+    printed = run("--show 0 load --input {out}/final/reviews.csv --warehouse {out}/warehouse --output {out} {registry}")
     run("verify --warehouse {out}/warehouse --output {out}/verification")
-    run("insights --input {out}/final/reviews.csv --output {out}/insights " + registry)
-    assert json.loads(run("--show 0 retheme --warehouse {out}/warehouse " + rules)) == {"changed_rows": 0}
+    run("insights --input {out}/final/reviews.csv --output {out}/insights {registry}")
+    assert json.loads(run("--show 0 retheme --warehouse {out}/warehouse {rules}")) == {"changed_rows": 0}
+    assert json.loads(run("--show 0 remove-banks --warehouse {out}/warehouse {registry}")) == {"removed_banks": 0}
+    database = embedded_database(spark, str(tmp_path))
+    run("export --warehouse {out}/warehouse --url", database.url)
     assert "write=" in run("compact --warehouse {out}/warehouse")
     assert "review_text" in run("find --warehouse {out}/warehouse --days 90")
     statement = "SELECT bank_name, identified_theme, count(*) AS n FROM reviews JOIN banks USING (bank_id) GROUP BY ALL"
@@ -49,19 +65,54 @@ def test_stage_by_stage(spark, run, tmp_path):
     expected = run_duckdb(data_dir("sf0.001"), summary)[1]
     assert_rows(rows_of(spark.read.parquet(str(tmp_path / "answer"))), expected)
     loaded = sum(count for _, _, count in expected)
-    assert json.loads(printed)["inserted"] == loaded
+    assert json.loads(printed)["inserted"] == loaded == spark.read.jdbc(database.url, "reviews").count()
     assert sum(int(row["total_reviews"]) for row in read_report(tmp_path / "verification", "review_counts")) == loaded
 
 
+def test_what_the_learning_commands_make_is_accepted_by_a_whole_run(run, tmp_path):
+    raw, service = "--input {data}/raw_reviews.parquet", f"{__name__}:connect_made_up_service"
+    run(f"translate {raw} --service {service} " + "--output {out}/saved {translations}")
+    run(f"train {raw} " + "--output {out}/model")
+    run("draft-rules --input {data}/analyzed_reviews.parquet --save {out}/rules {forms}")
+    run(
+        "run-all --feeds {data}/store_payloads.parquet --output {out}/run --translations {out}/saved"
+        " --classifier trained:{out}/model/model_weights.parquet --theme-rules {out}/rules {registry} {lexicon} {forms}"
+    )
+    assert any(" / " in row["identified_theme"] for row in read_report(tmp_path / "run" / "insights", "top_themes"))
+
+
 def test_a_ready_made_query(run):
     assert "original_rows" in run("query cleaning_audit --data {data}")
 
 
-def test_a_streaming_job_catches_up_and_ends(run):
-    assert "pain_point" in run("stream-board --input {data}/analyzed_reviews.parquet --output {out}")
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "How many raw rows cleaning removes, and why." in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "line, shown",
+    [
+        ("merge-edits --feeds {data}/store_payloads.parquet {registry}", "first_rating"),
+        ("stream-ingest --input {data}/store_payloads.parquet {registry}", "Google Play"),
+        ("stream-clean --input {data}/raw_reviews.parquet {translations}", "Google Play"),
+        (
+            "stream-enrich --input {data}/raw_reviews.parquet {translations} {lexicon} {rules}"
+            f" --classifier python:{__name__}:load_made_up_model",
+            "-0.75",
+        ),
+        ("stream-load --input {data}/analyzed_reviews.parquet --warehouse {out}/warehouse {registry}", "Google Play"),
+        ("stream-alerts --input {data}/analyzed_reviews.parquet", "negative_count"),
+        ("stream-board --input {data}/analyzed_reviews.parquet", "pain_point"),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_an_incremental_job_catches_up_and_shows_its_table(run, line, shown):
+    assert shown in run(line + " --output {out}")
 
 
 def test_a_missing_input_is_a_plain_message(run, tmp_path):
-    line = "load --input {out}/absent.csv --warehouse {out} --output {out} --registry {data}/bank_apps.parquet"
+    line = "load --input {out}/absent.csv --warehouse {out} --output {out} {registry}"
     assert "input not found" in run(line, status=1)
     assert not list(tmp_path.iterdir())

@@ -103,6 +103,13 @@ def test_labels_change_at_the_threshold(frame):
     assert labels == ["positive", "neutral", "neutral", "negative", None]
 
 
+def test_thousands_of_emoji_leave_the_characters_between_them_alone(frame, texts):
+    symbols = [{"token": chr(0x1F000 + 2 * step), "emoji_text": "good"} for step in range(3_000)]
+    many = frame(schemas.SENTIMENT_LEXICON, [*symbols, {"token": "]", "emoji_text": "good"}, ENTRIES[0]])
+    found = lexicon.word_scores(texts([f"a{chr(0x1F001)}b{chr(0x1F002)}c]"]), many)
+    assert_rows(found, [(0, 2, "good", 2.0), (0, 4, "good", 2.0)])
+
+
 def test_a_very_long_review_is_scored_to_its_end(texts, entries):
     review = f"good bad {THUMB} bad filler " * 60_000 + "-" * 200_000 + " slow"
     assert rows_of(lexicon.lexicon_verdicts(texts([review]), entries)) == [(0, *verdict(-1))]

@@ -69,6 +69,13 @@ def test_a_lookup_over_the_limit_is_not_broadcast(spark, frame, items, settings,
     assert_rows(joined, items[-3:])
 
 
+def test_a_small_file_that_unpacks_to_more_than_the_limit_is_not_broadcast(spark, frame, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", sizing.BROADCAST_SETTING: "100000"})
+    for copies, fits in ((50, True), (500, False)):
+        lookup = sizing.broadcast_if_small(frame(ITEMS, [(0, "x" * 1_000, 0.0)] * copies))
+        assert ("Broadcast" in executed_plan(spark.range(3).toDF("ingest_seq").join(lookup, "ingest_seq"))) == fits
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     rows = scratch.materialize(spark.range(5))
     folder = spark.sparkContext.getCheckpointDir()

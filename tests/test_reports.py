@@ -75,7 +75,8 @@ def test_a_missing_label_never_agrees(final):
 def test_tied_themes_go_alphabetically(final):
     rows = final(identified_theme=["b", "a", "b", "a", None, None, None], vader_label=["negative"] * 7)
     assert insights.bank_report(rows).first().top_theme == "a"
-    assert_rows(theme_reports.drivers_pain_points(rows), [("A", "pain_point", 1, "a", 2), ("A", "pain_point", 2, "b", 2)])
+    board = [("A", "pain_point", 1, "a", 2), ("A", "pain_point", 2, "b", 2)]
+    assert_rows(theme_reports.drivers_pain_points(rows), board)
 
 
 def test_complaints_that_stopped_show_as_a_full_drop(final):

@@ -119,6 +119,12 @@ def test_a_stopped_write_changes_nothing(table, frame, monkeypatch):
     assert table.unused_folders()
 
 
+def test_an_updatable_table_is_not_taken_for_a_stage(spark, table, frame):
+    table.append(frame(NOTES, [("a", "1")]))
+    with pytest.raises(ValueError, match="updatable table"):
+        stages.read_stage(spark, table.folder, NOTES)
+
+
 def test_a_copy_never_changes_its_source(table, frame, tmp_path):
     source = Path(write_rows(tmp_path / "source.parquet", NOTES, [("a", "1"), ("b", "1")]))
     content = source.read_bytes()
