@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import queries, schemas
-from starsift.jobs import clean, collect, end_to_end, finalize, insights, score, warehouse
+from starsift.jobs import clean, collect, end_to_end, finalize, insights, score, train, warehouse
 from starsift.jobs.result import JobResult
 from starsift.operators import classifier, ingest, training, transformer, warehouse_reports, word_graphs
 from starsift.session import build_session
@@ -168,7 +168,7 @@ def _score(spark, args):
 @_command("train", "--input --output --ethiopic")
 def _train(spark, args):
     """Learn a classifier from the star ratings of the raw stage."""
-    return score.train_sentiment(read_stage(spark, args.input, schemas.RAW), args.output, args.ethiopic)
+    return train.train_sentiment(read_stage(spark, args.input, schemas.RAW), args.output, args.ethiopic)
 
 
 @_command("draft-rules", "--input --word-forms --save")

@@ -1,17 +1,16 @@
-"""Jobs that give reviews their sentiment, and that learn a classifier to do so."""
+"""The job that gives clean reviews their sentiment."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
 from starsift.jobs.result import JobResult, report_counts
-from starsift.operators import insights, training
+from starsift.operators import insights
 from starsift.operators.classifier import Classifier
 from starsift.operators.scoring import with_sentiment
 from starsift.plans.parallel import run_together
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import spread_if_small
-from starsift.sources import files
-from starsift.sources.stages import read_stage, require_apart, rounded, store_stage, store_table, write_reports
+from starsift.sources.stages import read_stage, require_apart, rounded, store_stage, write_reports
 
 SUMMARY_DIGITS = 4
 
@@ -47,21 +46,3 @@ def score(
     ).drop("distilbert_neutral")
     reports, counts = run_together(spark, summarize, labels.first)
     return JobResult(scored, report_counts(spark, output, counts.asDict()), reports)
-
-
-def model_path(output: str) -> str:
-    """Where the training job's output folder keeps the model's weights."""
-    return files.join(output, "model_weights.parquet")
-
-
-def train_sentiment(raw: DataFrame, output: str, ethiopic: bool = False) -> JobResult:
-    """Learn sentiment from star ratings, save the model and return its predictions for the held-out reviews.
-
-    Later runs score with the saved weights through :func:`starsift.operators.training.trained_classifier`.
-    """
-    spark = raw.sparkSession
-    examples = materialize(training.sentiment_examples(raw, ethiopic))
-    weights = store_table(training.fit_sentiment(examples.where("not held_out")), model_path(output))
-    predictions = materialize(training.predict_sentiment(examples.where("held_out"), weights))
-    reports = write_reports(spark, {"held_out_recall": lambda: training.recall_per_label(predictions)}, output)
-    return JobResult(predictions, reports=reports)

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import finite, pearson, percent, round_half_even
 from starsift.functions.text import normal_label, strip_space
-from starsift.operators.profiling import per_bank_and_overall
 from starsift.plans.sizing import broadcast_if_small
-from starsift.plans.tallies import is_tally, tally
+from starsift.plans.tallies import is_tally, per_bank_and_overall, tally
 
 MODELS = ("vader", "distilbert")
 LABELS = ("positive", "neutral", "negative")

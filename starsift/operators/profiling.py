@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import has_text
+from starsift.plans.tallies import per_bank_and_overall
 
 # Distinct counts are exact up to 2 ** 14 values and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -86,12 +87,3 @@ def approx_distinct_reviews(raw: DataFrame) -> DataFrame:
         F.theta_sketch_estimate(F.theta_union_agg("review", _SKETCH_BITS)).alias("approx_texts"),
     ]
     return per_bank_and_overall(sketches, totals)
-
-
-def per_bank_and_overall(subtotals: DataFrame, totals: Sequence) -> DataFrame:
-    """Aggregate per-bank subtotals into a row of scope ``bank`` for each non-null bank and one of scope ``all``."""
-    # A rollup of nothing has no grand total, so a row of nulls, which no aggregate counts, comes along.
-    blank = subtotals.sparkSession.range(1, numPartitions=1).selectExpr("string(null) as bank")
-    rolled = subtotals.unionByName(blank, allowMissingColumns=True).rollup("bank")
-    scoped = rolled.agg(F.expr("if(grouping(bank) = 1, 'all', 'bank') as scope"), *totals)
-    return scoped.where("scope = 'all' or bank is not null").select("scope", *scoped.drop("scope").columns)

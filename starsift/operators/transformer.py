@@ -1,6 +1,7 @@
 """A pretrained two-class transformer as a classifier. Needs the packages ``onnxruntime`` and ``tokenizers``."""
 
 import json
+import os
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,7 +27,8 @@ def transformer_classifier(
     """The model in ``model_dir``, which sees at most ``max_tokens`` of its own tokens per review.
 
     A graph of up to 1 GiB is broadcast, so it may lie on any storage that Spark reads. A larger one is opened by
-    every task, and ``model_dir`` must then be a path that all executors have mounted.
+    every task, and ``model_dir`` must then be a path that all executors have mounted. Inference is slow, so lower
+    ``spark.sql.files.maxPartitionBytes`` until a lost task is cheap to repeat.
     """
     graph_path = files.join(model_dir, GRAPH_FILE)
     small = files.total_bytes(spark, graph_path) <= MAX_GRAPH_BYTES
@@ -40,6 +42,8 @@ def transformer_classifier(
         from tokenizers import Tokenizer
 
         graph, tokenizer = shared.value
+        # Spark already runs a task on every core, so neither library may start a thread per core as well.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = TaskContext.get().cpus()
         network = onnxruntime.InferenceSession(graph, options)

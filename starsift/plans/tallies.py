@@ -6,7 +6,7 @@ job with many reports hands them all one fine-grained tally instead of the rows.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,12 @@ def tally(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, tuple[str
         possible = [f"{total} as {name}" for name, (column, total) in measures.items() if column in rows.columns]
         totals = ["count(*) as tallied", *possible]
     return rows.groupBy(*keys).agg(*map(F.expr, totals))
+
+
+def per_bank_and_overall(subtotals: DataFrame, totals: Sequence[Column]) -> DataFrame:
+    """Aggregate per-bank subtotals into a row of scope ``bank`` for each non-null bank and one of scope ``all``."""
+    # A rollup of nothing has no grand total, so a row of nulls, which no aggregate counts, comes along.
+    blank = subtotals.sparkSession.range(1, numPartitions=1).selectExpr("string(null) as bank")
+    rolled = subtotals.unionByName(blank, allowMissingColumns=True).rollup("bank")
+    scoped = rolled.agg(F.expr("if(grouping(bank) = 1, 'all', 'bank') as scope"), *totals)
+    return scoped.where("scope = 'all' or bank is not null").select("scope", *scoped.drop("scope").columns)

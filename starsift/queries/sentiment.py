@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import finite
-from starsift.jobs.score import score, train_sentiment
+from starsift.jobs.score import score
+from starsift.jobs.train import train_sentiment
 from starsift.operators import lexicon
 from starsift.operators.classifier import Classifier, linear_classifier
 from starsift.operators.cleaning import clean_reviews

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.finalize import finalize
-from starsift.operators import loading, theme_reports, themes, training, words
+from starsift.jobs.train import train_themes
+from starsift.operators import loading, theme_reports, themes, words
 from starsift.operators.cleaning import clean_reviews, surviving_rows
 from starsift.operators.lexicon import lexicon_verdicts
 from starsift.plans.scratch import scratch_folder
 from starsift.plans.sizing import spread_if_small
 from starsift.queries import sentiment
 from starsift.sources import files
-from starsift.sources.stages import stage_path, store_stage, store_table
+from starsift.sources.stages import stage_path, store_stage
 from starsift.sources.tables import table, text_table
 
 
@@ -67,12 +68,8 @@ def theme_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_themes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn themes from the final stage, save the model, and suggest a theme for held-out and "Other" reviews."""
-    output = output or scratch_folder(spark, "theme-model")
-    examples = training.theme_examples(text_table(spark, data_dir, "analyzed_reviews"))
-    known = examples.where("kind = 'training'")
-    shares = store_table(training.bank_theme_shares(known), files.join(output, "theme_shares.parquet"))
-    cues = store_table(training.fit_theme_cues(known, shares), files.join(output, "theme_cues.parquet"))
-    return training.suggest_themes(examples.where("kind != 'training'"), cues, shares).drop("review")
+    final = text_table(spark, data_dir, "analyzed_reviews")
+    return train_themes(final, output or scratch_folder(spark, "model")).rows.drop("review")
 
 
 def theme_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

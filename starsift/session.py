@@ -9,6 +9,8 @@ SETTINGS = {
     # Splits the hot word, text or bank of a join whose lookup side has outgrown a broadcast.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps per-bank sketches in a hash table for up to this many banks, where the default sorts beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Less fixed cost per query: compiled code is shared and kept, and call sites are not recorded.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # Without this, small inputs end up in one partition and hide mistakes at partition borders.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.jobs.score import model_path, train_sentiment
+from starsift.jobs.train import model_path, train_sentiment
 from starsift.operators import training
 from starsift.queries import sentiment, themes
 from starsift.sources.stages import read_stage
