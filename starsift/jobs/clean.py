@@ -34,7 +34,7 @@ def clean(
         F.count_if(is_complete()).alias("kept"),
         F.count_if(is_complete() & (F.col("translation_status") == "translated")).alias("translated"),
     )
-    rows = store_stage(drop_incomplete(firsts), output).select(*schemas.CLEAN.names)
+    rows = store_stage(drop_incomplete(firsts).drop("id"), output).select(*schemas.CLEAN.names)
     original, _, _ = run_together(
         spark,
         raw.count,

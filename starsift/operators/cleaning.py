@@ -41,14 +41,14 @@ def surviving_rows(raw: DataFrame) -> DataFrame:
 
 
 def first_copies(raw: DataFrame, translations: DataFrame) -> DataFrame:
-    """Each id's first row, complete or not, in the clean stage's layout and with its ``translation_status``."""
+    """Each id's first row, complete or not, translated and dated, with its ``translation_status``."""
     firsts = dedup_reviews(translate_reviews(normalize_dates(raw), translations))
-    return firsts.select(*schemas.CLEAN.names, "translation_status")
+    return firsts.select(*schemas.FIRST_COPIES.names, "translation_status")
 
 
 def clean_reviews(raw: DataFrame, translations: DataFrame) -> DataFrame:
     """The clean stage, followed by each review's ``translation_status``."""
-    return drop_incomplete(first_copies(raw, translations))
+    return drop_incomplete(first_copies(raw, translations)).drop("id")
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

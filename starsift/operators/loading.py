@@ -90,12 +90,14 @@ def first_acceptable(final: DataFrame, registry: DataFrame) -> DataFrame:
 def with_outcome(final: DataFrame, registry: DataFrame, winners: DataFrame) -> DataFrame:
     """Add ``load_status`` (unknown_bank, invalid, already_present or inserted) and, unless inserted, a ``reason``.
 
-    ``winners`` holds the ``ingest_seq`` of the rows to insert.
+    ``winners`` holds the ``ingest_seq`` of the rows to insert. Its columns that ``final`` lacks come along.
     """
-    chosen = winners.selectExpr("ingest_seq", "true as is_chosen")
+    extras = [name for name in winners.columns if name not in final.columns]
+    chosen = winners.selectExpr("ingest_seq", *extras, "true as is_chosen")
     marked = _with_refusal_reason(final, registry).join(chosen, "ingest_seq", "left")
     return marked.selectExpr(
         *final.columns,
+        *extras,
         "case when is_chosen then 'inserted' when reason is null then 'already_present'"
         " when reason = 'unknown_bank' then reason else 'invalid' end as load_status",
         "if(is_chosen, null, coalesce(reason, 'already_present')) as reason",

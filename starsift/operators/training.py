@@ -21,6 +21,9 @@ ANY_SCRIPT_TOKEN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 # One example in this many is kept from training and used to test the model.
 HOLD_OUT_EVERY = 5
 
+# Typos and rare word pairs grow with the data, so a model has a fixed size, at which it can still be broadcast.
+MODEL_ROWS = 1_000_000
+
 # A cue's reliability is hits / (sightings + UNSEEN_MISSES), so that a word seen once is not trusted fully. Cues vote
 # with a high power of their reliability, which lets one telling word outweigh many vague ones.
 UNSEEN_MISSES = 1.5
@@ -41,6 +44,16 @@ def _features(reviews: DataFrame, *keep: str, distinct: bool) -> DataFrame:
     return listed.select(*keep, F.explode_outer("features").alias("feature")).where("feature is not null")
 
 
+def _most_seen(features: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows: the number of ``sightings`` that a feature needs is doubled until no more remain."""
+    features = materialize(features)
+    by_doublings = dict(features.groupBy(F.expr("length(bin(sightings)) - 1")).count().collect())
+    doublings = 0
+    while sum(rows for level, rows in by_doublings.items() if level >= doublings) > limit:
+        doublings += 1
+    return features.where(F.col("sightings") >= 2**doublings)
+
+
 def sentiment_examples(raw: DataFrame, ethiopic: bool = False) -> DataFrame:
     """The distinct reviews, with or without Ethiopic script, whose stars take a side.
 
@@ -56,18 +69,14 @@ def sentiment_examples(raw: DataFrame, ethiopic: bool = False) -> DataFrame:
     return examples.withColumn("held_out", F.col("ingest_seq") % HOLD_OUT_EVERY == 0)
 
 
-def fit_sentiment(examples: DataFrame, min_count: int = 2) -> DataFrame:
+def fit_sentiment(examples: DataFrame, model_rows: int = MODEL_ROWS) -> DataFrame:
     """Naive Bayes weights (``feature``, ``weight``) for the log-odds of a positive review, with add-one smoothing.
 
-    There is no bias, so both labels count as equally likely however lopsided the stars are. Features seen fewer than
-    ``min_count`` times are mostly typos and get no weight; raise it with the data to keep the model small.
+    There is no bias, so both labels count as equally likely however lopsided the stars are.
     """
-    counts = materialize(
-        _features(examples, "actual_label", distinct=False)
-        .groupBy("feature")
-        .agg(*[F.expr(f"count_if(actual_label = '{label}') + 1 as {label}") for label in ("positive", "negative")])
-        .where(f"positive + negative - 2 >= {min_count}")
-    )
+    smoothed = [F.expr(f"count_if(actual_label = '{label}') + 1 as {label}") for label in ("positive", "negative")]
+    features = _features(examples, "actual_label", distinct=False).groupBy("feature")
+    counts = _most_seen(features.agg(F.count("*").alias("sightings"), *smoothed), model_rows)
     balance = counts.selectExpr("coalesce(sum(negative) / sum(positive), 1D)").first()[0]
     return counts.select("feature", F.log(F.col("positive") / F.col("negative") * balance).alias("weight"))
 
@@ -110,19 +119,25 @@ def bank_theme_shares(training: DataFrame) -> DataFrame:
     return counts.select("bank", "theme", share.alias("share"))
 
 
-def fit_theme_cues(training: DataFrame, shares: DataFrame) -> DataFrame:
+def fit_theme_cues(training: DataFrame, shares: DataFrame, model_rows: int = MODEL_ROWS) -> DataFrame:
     """The ``votes`` that a word or word pair gives to a theme.
 
     A single bank has too few reviews, so banks learn together. As they name their themes differently, a sighting
     counts against a theme only at a bank that uses the theme.
     """
-    sightings = _features(training, "bank", "identified_theme", distinct=True)
-    counts = sightings.groupBy("bank", "identified_theme", "feature").count()
-    reliability = F.expr(f"sum(if(theme = identified_theme, count, 0)) / (sum(count) + {UNSEEN_MISSES}D)")
-    cues = counts.join(broadcast_if_small(shares), "bank").groupBy("feature", "theme").agg(reliability.alias("trust"))
+    trust = F.expr(f"sum(if(theme = identified_theme, count, 0)) / (sum(count) + {UNSEEN_MISSES}D) as reliability")
+    cues = (
+        _features(training, "bank", "identified_theme", distinct=True)
+        .groupBy("bank", "identified_theme", "feature")
+        .count()
+        .join(broadcast_if_small(shares), "bank")
+        .groupBy("feature", "theme")
+        .agg(F.sum("count").alias("sightings"), trust)
+        .where(F.col("reliability") >= MIN_RELIABILITY)
+    )
     # Whole votes add up to the same in any order.
-    votes = f"bigint(pow(trust, {VOTE_POWER}) * {FULL_VOTE}) as votes"
-    return cues.where(F.col("trust") >= MIN_RELIABILITY).selectExpr("feature", "theme", votes)
+    votes = f"bigint(pow(reliability, {VOTE_POWER}) * {FULL_VOTE}) as votes"
+    return _most_seen(cues, model_rows).selectExpr("feature", "theme", votes)
 
 
 def suggest_themes(reviews: DataFrame, cues: DataFrame, shares: DataFrame) -> DataFrame:
@@ -130,22 +145,29 @@ def suggest_themes(reviews: DataFrame, cues: DataFrame, shares: DataFrame) -> Da
 
     Without votes it is the bank's commonest theme and that theme's share. Both are null for an unknown bank.
     """
+    banks = broadcast_if_small(
+        shares.groupBy("bank").agg(
+            F.expr("sort_array(collect_list(struct(share, theme)), false).theme as themes"),
+            F.max("share").alias("top_share"),
+        )
+    )
+    # A theme goes by its place in its bank's list, commonest first. A fraction of a vote for it settles ties.
     tallies = (
-        _features(reviews, "ingest_seq", "bank", distinct=True)
+        _features(reviews.join(banks, "bank"), "ingest_seq", "themes", distinct=True)
         .join(broadcast_if_small(cues), "feature")
-        .join(broadcast_if_small(shares), ["bank", "theme"])
-        .groupBy("ingest_seq", "theme", "share")
+        .selectExpr("ingest_seq", "int(array_position(themes, theme)) as place", "votes")
+        .where("place > 0")
+        .groupBy("ingest_seq", "place")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("ingest_seq")
         .agg(
-            F.expr("max(struct(votes, share, theme)).theme as elected"),
+            F.expr("max_by(place, votes + 1 / (place + 1)) as elected"),
             F.expr(f"max(votes) / (sum(votes) + {DOUBT_VOTES}) as majority"),
         )
     )
-    commonest = shares.groupBy("bank").agg(F.expr("max(struct(share, theme)) as commonest"))
-    joined = reviews.join(broadcast_if_small(commonest), "bank", "left").join(tallies, "ingest_seq", "left")
+    joined = reviews.join(tallies, "ingest_seq", "left").join(banks, "bank", "left")
     return joined.selectExpr(
         *reviews.columns,
-        "coalesce(elected, commonest.theme) as suggested_theme",
-        "coalesce(majority, commonest.share) as confidence",
+        "element_at(themes, coalesce(elected, 1)) as suggested_theme",
+        "coalesce(majority, top_share) as confidence",
     )

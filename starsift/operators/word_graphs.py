@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starsift.operators.keywords import TOP_KEYWORDS, VOCABULARY_SIZE, best_scored, most_frequent
 from starsift.operators.words import distinct_words, without_keyword_stops, word_lists, word_rows
 from starsift.plans.scratch import materialize
-from starsift.plans.sizing import broadcast_if_measured_small
+from starsift.plans.sizing import broadcast_if_measured_small, partitions_for
 
 MAX_KEYWORDS = 1_000
 TOPICS_PER_BANK = 7
@@ -192,9 +192,11 @@ def keyword_centrality(
     """
     nodes, links = _neighbour_graph(reviews, word_forms)
     pieces = f"ceil(degree / {MAX_LINKS_PER_PIECE})"
-    key = ["node"] if nodes.where(f"{pieces} > 1").isEmpty() else ["node", "piece"]
+    link_count, has_hubs = nodes.selectExpr("coalesce(sum(degree), 0)", f"bool_or({pieces} > 1)").first()
+    key = ["node", "piece"] if has_hubs else ["node"]
+    partitions = partitions_for(reviews.sparkSession, link_count)
     links = links.selectExpr("node", f"pmod(xxhash64(target), {pieces}) as piece", "target", "share")
-    links = links.select(*key, "target", "share").repartition(*key).sortWithinPartitions(*key).persist()
+    links = links.select(*key, "target", "share").repartition(partitions, *key).sortWithinPartitions(*key).persist()
     # Links run both ways, so a node receives as many shares as it has neighbours.
     received = F.count("*").alias("degree"), F.expr(f"1 - {DAMPING} + {DAMPING} * sum(score * share) as score")
     scores = nodes.selectExpr("node", "degree", "1D as score")
@@ -202,7 +204,8 @@ def keyword_centrality(
         for done in range(1, iterations + 1):
             if "piece" in key:
                 scores = scores.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) as piece")
-            scores = links.join(scores.hint("merge"), key).groupBy(F.expr("target as node")).agg(*received)
+            passed = links.join(scores.repartition(partitions, *key).hint("merge"), key)
+            scores = passed.groupBy(F.expr("target as node")).agg(*received)
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
     finally:

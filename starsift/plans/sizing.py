@@ -19,6 +19,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _COMPRESSION_ALLOWANCE = 64
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_BYTES = 128 << 10
+_ROWS_PER_PARTITION = 2_000_000
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -57,6 +58,12 @@ def broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _measured_bytes(rows) <= _broadcast_limit(rows.sparkSession) else rows
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """How many partitions to cache narrow rows in, where adaptive execution cannot merge small ones later."""
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / _ROWS_PER_PARTITION))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread_if_small(table: DataFrame) -> DataFrame:
     """Deal a small stored table out to all cores before text work; a large one has enough splits as it is.
 

@@ -65,8 +65,8 @@ def file_format(spark: SparkSession, path: str) -> str:
 def read_stage(spark: SparkSession, path: str, schema: T.StructType, null_texts: Sequence[str] = ()) -> DataFrame:
     """A file or folder under a declared schema. A missing input or column fails here, before anything is written.
 
-    Files without ``ingest_seq`` are numbered by file name and position in the file. ``null_texts`` lists CSV fields,
-    such as "N/A", that are to count as missing besides the empty one.
+    CSV and Parquet files without ``ingest_seq`` are numbered by file name and position in the file. ``null_texts``
+    lists CSV fields, such as "N/A", that are to count as missing besides the empty one.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")
@@ -74,7 +74,10 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType, null_texts:
         raise ValueError(f"{path} is an updatable table, whose files also hold replaced rows; save its rows first")
     kind = file_format(spark, path)
     if kind == "json":
-        return spark.read.schema(schema).json(path, mode="FAILFAST")
+        # JSON lines have no header to check, so a missing key shows when the rows are read.
+        key = schema.names[0]
+        checked = F.coalesce(key, F.raise_error(F.lit(f"a line of {path} has no {key}")))
+        return spark.read.schema(schema).json(path, mode="FAILFAST").withColumn(key, checked)
     stored = read_csv_text(spark, path) if kind == "csv" else spark.read.parquet(path)
 
     def declared(field: T.StructField):

@@ -91,6 +91,15 @@ class StoredTable:
             if self._bytes(paths["upsert"]) > self._bytes(paths["link"] + paths["overwrite"] + paths["append"]):
                 self.compact()
 
+    def merge(self, rows: DataFrame, is_new: Column) -> None:
+        """Upsert materialized rows that know whether their key is new. New ones are appended, at no cost to readers.
+
+        These are two writes, so the caller must be able to work out again what is left to do after a stop.
+        """
+        for part, write in ((rows.where(is_new), self.append), (rows.where(~is_new), self.upsert)):
+            if not part.isEmpty():
+                write(part)
+
     def compact(self) -> None:
         """Rewrite the table as one well-ordered set of files."""
         self.overwrite(self.read())

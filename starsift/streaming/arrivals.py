@@ -5,14 +5,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift import schemas
 from starsift.sources import files
-from starsift.sources.csv import READ_OPTIONS
+from starsift.sources.csv import READ_OPTIONS, from_text
 from starsift.sources.tables import empty_table
 
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}, "csv": READ_OPTIONS}
+# By default Spark passes over a file whose time is a week behind the newest one, however recently it was moved in.
+_SOURCE_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": True}
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,11 @@ class Arrivals:
         if files.is_file(spark, path):
             # The file source wants a folder or a pattern, so a single file is given as a pattern that only it fits.
             path = files.join(posixpath.dirname(path), "{" + posixpath.basename(path) + "}")
-        options = {**_FORMAT_OPTIONS[self.file_format], "maxFilesPerTrigger": self.files_per_batch}
-        return spark.readStream.schema(schema).format(self.file_format).options(**options).load(path)
+        reader = spark.readStream.options(**_SOURCE_OPTIONS, maxFilesPerTrigger=self.files_per_batch)
+        if self.file_format != "csv":
+            return reader.load(path, self.file_format, schema, mode="FAILFAST")
+        texts = reader.load(path, "csv", schemas.columns(**dict.fromkeys(schema.names, schemas.TEXT)), **READ_OPTIONS)
+        return texts.select(*[from_text(F.col(field.name), field.dataType).alias(field.name) for field in schema])
 
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], output: str, mode: str = "append"

@@ -5,6 +5,7 @@ in streaming state, which would grow without end on the executors.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
@@ -61,10 +62,10 @@ def clean_reviews(spark: SparkSession, arrivals: Arrivals, output: str, translat
     stored = _first_copies(spark, output)
 
     def store(batch: DataFrame, _: int) -> None:
-        firsts = materialize(cleaning.dedup_reviews(cleaning.normalize_dates(batch)))
-        known = stored.rows_matching(firsts).selectExpr("id as known_id", "ingest_seq as known_seq")
-        beaten = firsts["id"].eqNullSafe(known["known_id"]) & (firsts["ingest_seq"] >= known["known_seq"])
-        stored.upsert(translate_reviews(firsts.join(known, beaten, "left_anti"), translations))
+        known = stored.rows_matching(batch).selectExpr("id as known_id", "ingest_seq as known_seq")
+        firsts = cleaning.first_copies(batch, translations).join(known, F.expr("id <=> known_id"), "left")
+        changes = materialize(firsts.where("known_seq is null or ingest_seq < known_seq"))
+        stored.merge(changes, is_new=F.isnull("known_seq"))
 
     return arrivals.start(arrivals.read(spark, schemas.RAW), store, output)
 

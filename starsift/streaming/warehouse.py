@@ -1,6 +1,7 @@
 """Continuous loading of the warehouse."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
@@ -19,7 +20,7 @@ def load_reviews(warehouse: Warehouse, arrivals: Arrivals, output: str, registry
 
     The job notes in ``output`` which ids it has stored, and from which row. It may replace those when an earlier row
     arrives, and never touches others. The note is written before the review, so a repeated batch finds its own notes
-    and stores the same rows again.
+    and stores the same rows again. Rows that are not stored when they arrive are set aside with their reason.
     """
     spark = warehouse.spark
     warehouse.create_tables()
@@ -39,9 +40,10 @@ def load_reviews(warehouse: Warehouse, arrivals: Arrivals, output: str, registry
         accepted = judged.where("reason is null")
         run_together(
             spark,
-            lambda: ledger.upsert(accepted),
+            lambda: ledger.merge(accepted, is_new=F.isnull("noted_seq")),
             lambda: write_batch(judged.where("reason is not null"), skipped_path(output), batch_no),
         )
-        warehouse.reviews.upsert(loading.as_facts(accepted, warehouse.banks.read()))
+        facts = loading.as_facts(accepted, warehouse.banks.read(), "is_stored")
+        warehouse.reviews.merge(facts, is_new=F.isnull("is_stored"))
 
     return arrivals.start(arrivals.read(spark, schemas.ANALYZED), store, output)

@@ -66,6 +66,9 @@ def test_a_missing_input_or_column_is_an_error(spark, tmp_path):
         stages.read_stage(spark, str(tmp_path / "absent.csv"), schemas.RAW)
     with pytest.raises(ValueError, match="no column review_date"):
         stages.read_stage(spark, write_rows(tmp_path / "raw.parquet", schemas.RAW, []), schemas.CLEAN)
+    (tmp_path / "raw.json").write_text('{"review": "good"}')
+    with pytest.raises(Exception, match="has no ingest_seq"):
+        stages.read_stage(spark, str(tmp_path / "raw.json"), schemas.RAW).collect()
 
 
 def test_feeds_of_different_formats_are_united_with_their_copies(spark, tmp_path):

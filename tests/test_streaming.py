@@ -1,5 +1,6 @@
 """Each streaming job gives its batch result whatever the arrival order, across restarts and a repeated batch."""
 
+import os
 import random
 
 import pytest
@@ -76,6 +77,19 @@ def test_a_load_stopped_between_its_note_and_its_reviews_loses_none(spark, tmp_p
     assert_matches_sql(streams.stream_load_warehouse(spark, folder, output), folder, streams_sql.STREAM_LOAD_WAREHOUSE)
 
 
+def test_an_old_csv_file_that_arrives_last_replaces_and_removes_rows(spark, frame, tmp_path):
+    output, header = str(tmp_path / "output"), ",".join(schemas.RAW.names)
+    deliveries = {"new": "8,a,later,5,,A,S\n9,b,later,5,,A,S", "old": '1,a,"first\nrow",4.0,,A,S\n2,b,,5,,A,S'}
+    for age_days, (name, lines) in zip((0, 400), deliveries.items()):
+        path = tmp_path / "arrivals" / name / "reviews.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text(f"{header}\n{lines}\n")
+        os.utime(path, (0, path.stat().st_mtime - age_days * 86_400))
+        arrivals = Arrivals(str(tmp_path / "arrivals"), "csv")
+        stages.clean_reviews(spark, arrivals, output, frame(schemas.TRANSLATIONS, [])).awaitTermination()
+    assert rows_of(stages.read_clean_reviews(spark, output)) == [(1, "a", "first\nrow", 4, None, "A", "S")]
+
+
 def test_a_running_board_drops_an_overtaken_theme(spark, tmp_path):
     arrivals, output = tmp_path / "arrivals", str(tmp_path / "output")
     arrivals.mkdir()
