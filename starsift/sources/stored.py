@@ -8,6 +8,7 @@ Nothing is changed or deleted in place. One job writes to a table at a time; any
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,11 @@ def is_stored_table(spark: SparkSession, folder: str) -> bool:
 
 @dataclass
 class StoredTable:
-    """A table in ``folder``. With ``cluster_by``, the first column names subfolders and the rest order the files."""
+    """A table in ``folder``, whose files are sorted by the ``cluster_by`` columns so that scans can skip them.
+
+    A write of the whole table also gets a subfolder per value of the first such column. Additions do not, since
+    frequent ones would leave a tiny file in every subfolder.
+    """
 
     spark: SparkSession
     folder: str
@@ -85,7 +90,7 @@ class StoredTable:
         Readers pay for resolving upserts, so the table is compacted once they outweigh the rest of it. As it has
         doubled in size by then, the cost per upserted row stays constant.
         """
-        self._write(rows, "append" if _is_blank(self._live_paths()) else "upsert")
+        self._write(rows, "upsert")
         paths = self._live_paths()
         if len(paths["upsert"]) >= _MIN_UPSERTS_TO_COMPACT:
             if self._bytes(paths["upsert"]) > self._bytes(paths["link"] + paths["overwrite"] + paths["append"]):
@@ -115,14 +120,14 @@ class StoredTable:
             # The key comes last, so that a value with a large share of the rows is cut into many ranges.
             order = [*self.cluster_by, *self.key]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        number = self._next_number()
-        rows.write.parquet(self._data_folder(number), partitionBy=list(self.cluster_by[:1]))
-        self._commit(number, kind)
+        number, whole = self._next_number(), kind == "overwrite" or _is_blank(self._live_paths())
+        rows.write.parquet(self._data_folder(number), partitionBy=list(self.cluster_by[:1]) if whole else [])
+        self._commit(number, "overwrite" if whole else kind)
 
     def _settled_and_upserted(self, paths: dict[str, list[str]]) -> list[DataFrame]:
-        settled = self._scan(paths["overwrite"] + paths["append"]).drop("write")
-        for path in paths["link"]:
-            settled = settled.unionByName(self.spark.read.schema(self.schema).parquet(path))
+        parts = [self.spark.read.schema(self.schema).parquet(path) for path in paths["link"]]
+        parts += [self._scan(paths[kind]).drop("write") for kind in ("overwrite", "append") if paths[kind]]
+        settled = reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, self.schema)
         return [settled, self._scan(paths["upsert"])] if paths["upsert"] else [settled]
 
     def _resolve(self, settled: DataFrame, upserted: DataFrame | None = None) -> DataFrame:
@@ -135,8 +140,6 @@ class StoredTable:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         schema = T.StructType([*self.schema, T.StructField("write", T.LongType())])
-        if not paths:
-            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).selectExpr(*schema.names)
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from starsift.sources.tables import table_path
 class Warehouse:
     """The tables under one folder.
 
-    Reviews lie in one subfolder per bank and in date order, so a lookup by bank opens only that bank's files and a
-    lookup by date skips the row groups of other days.
+    Reviews are sorted by bank and date, so a lookup by either skips the row groups of other banks and days. After a
+    first load, a rebuild or a compaction they also lie in one subfolder per bank.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -29,8 +29,11 @@ def load_reviews(warehouse: Warehouse, arrivals: Arrivals, output: str, registry
 
     def store(batch: DataFrame, batch_no: int) -> None:
         candidates = materialize(loading.first_acceptable(batch, registry))
-        stored = warehouse.reviews.rows_matching(candidates).selectExpr("review_id", "true as is_stored")
-        noted = ledger.rows_matching(candidates).selectExpr("review_id", "ingest_seq as noted_seq")
+        stored, noted = run_together(
+            spark,
+            lambda: warehouse.reviews.rows_matching(candidates).selectExpr("review_id", "true as is_stored"),
+            lambda: ledger.rows_matching(candidates).selectExpr("review_id", "ingest_seq as noted_seq"),
+        )
         winners = (
             candidates.join(stored, "review_id", "left")
             .join(noted, "review_id", "left")

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

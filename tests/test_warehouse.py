@@ -54,6 +54,18 @@ def test_a_load_accounts_for_every_row_and_a_second_adds_nothing(spark, warehous
     assert (3, "Alder Bank", "app.old") in banks
 
 
+def test_a_small_addition_leaves_no_file_per_bank_and_compaction_files_it(spark, frame, tmp_path):
+    stored = Warehouse(spark, str(tmp_path)).reviews
+    rows = [{"review_id": number, "bank_id": number % 10} for number in range(40)]
+    stored.append(frame(schemas.REVIEWS, rows[:20]))
+    settled = len(stored.read().inputFiles())
+    stored.append(frame(schemas.REVIEWS, rows[20:]))
+    assert len(stored.read().inputFiles()) - settled < 10 <= settled
+    stored.compact()
+    assert all("bank_id=" in name for name in stored.read().inputFiles())
+    assert_rows(rows_of(stored.read(), "review_id", "bank_id"), [tuple(row.values()) for row in rows])
+
+
 def test_a_rebuild_forgets_what_was_stored_and_lookups_prune(spark, warehouse, awkward_dir, settings):
     rebuilt = queries.rebuild_warehouse(spark, awkward_dir, warehouse.folder)
     assert_matches_sql(rebuilt, awkward_dir, warehouse_sql.REBUILD_WAREHOUSE)
