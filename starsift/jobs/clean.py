@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.functions.text import has_text
 from starsift.jobs.result import JobResult, report_counts
 from starsift.operators.cleaning import drop_incomplete, first_copies, is_complete
 from starsift.operators.translation import ConnectTranslator, ask_service, translation_backlog
@@ -71,11 +72,15 @@ def refresh_translations(
     the service fails is saved as failed and is asked for in the next run. ``connections`` bounds the parallel
     requests, by default to the cluster's cores.
     """
-    backlog = materialize(translation_backlog(raw, saved.read()).select("source_text"))
-    asked = backlog.count()
-    portions = min(math.ceil(asked / texts_per_save), MAX_SAVES)
+    backlog = materialize(translation_backlog(raw, saved.read()).select("source_text", "reason"))
+    waiting = backlog.count()
+    portions = min(math.ceil(waiting / texts_per_save), MAX_SAVES)
     connections = connections or raw.sparkSession.sparkContext.defaultParallelism
     for portion in range(portions):
         texts = backlog.where(F.pmod(F.xxhash64("source_text"), F.lit(portions)) == portion)
-        saved.upsert(ask_service(texts.repartition(connections, "source_text"), connect, attempts))
-    return JobResult(saved.read(), {"asked_texts": asked})
+        # New texts go first, so that a run of texts that always fail cannot pass for an outage and hold them up.
+        queued = texts.repartition(connections, "source_text").sortWithinPartitions(F.col("reason") == "failed")
+        saved.upsert(ask_service(queued, connect, attempts))
+    answers = saved.read()
+    left = backlog.join(answers.where(has_text("translated_text")), "source_text", "left_anti").count()
+    return JobResult(answers, {"translated_texts": waiting - left, "untranslated_texts": left})

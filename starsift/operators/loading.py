@@ -27,9 +27,17 @@ def with_review_ids(reviews: DataFrame, start: int = 1) -> DataFrame:
 
 
 def new_banks(registry: DataFrame, banks: DataFrame) -> DataFrame:
-    """The registered banks that are not stored yet, with keys above all stored ones, in registry order."""
-    highest = banks.selectExpr("coalesce(max(bank_id), 0)").first()[0]
-    unseen = registry.join(broadcast_if_small(banks.select("bank_name")), "bank_name", "left_anti")
+    """The registered banks that are not stored yet."""
+    return registry.join(broadcast_if_small(banks.select("bank_name")), "bank_name", "left_anti")
+
+
+def with_new_keys(unseen: DataFrame, banks: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The :func:`new_banks` with rising keys in registry order.
+
+    The keys also lie above those that reviews refer to, so that a new bank never inherits orphaned reviews.
+    """
+    used = banks.select("bank_id").union(reviews.select("bank_id"))
+    highest = used.selectExpr("coalesce(max(bank_id), 0)").first()[0]
     return with_row_numbers(unseen, ["list_order", "bank_name"], "bank_id", highest + 1).select(*schemas.BANKS.names)
 
 

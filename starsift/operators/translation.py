@@ -15,6 +15,9 @@ from starsift.plans.sizing import broadcast_if_small
 # Called once in each task. Returns a function from an Ethiopic text to its English, which may raise.
 ConnectTranslator = Callable[[], Callable[[str], str | None]]
 
+# After this many texts in a row without an answer, a task takes the service to be down.
+OUTAGE_TEXTS = 50
+
 
 def _looked_up(rows: DataFrame, translations: DataFrame) -> DataFrame:
     """Add ``translated_text`` and ``translation_status`` (translated, failed or missing) for each ``review``."""
@@ -68,7 +71,8 @@ def translation_backlog(reviews: DataFrame, translations: DataFrame) -> DataFram
 def ask_service(texts: DataFrame, connect: ConnectTranslator, attempts: int = 1, pause: float = 1.0) -> DataFrame:
     """Send each ``source_text`` to the service. A text whose attempts all fail is logged and gets a null answer.
 
-    The wait between attempts starts at ``pause`` seconds and doubles.
+    The wait between attempts starts at ``pause`` seconds and doubles. In an outage a task stops asking and returns
+    what it has, so that the answers so far are kept; its other texts get no row.
     """
 
     def answer(translate: Callable[[str], str | None], text: str) -> str | None:
@@ -82,9 +86,14 @@ def ask_service(texts: DataFrame, connect: ConnectTranslator, attempts: int = 1,
         return None
 
     def answer_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        translate = None
+        translate, unanswered = None, 0
         for batch in batches:
-            translate = translate or connect()
-            yield batch.assign(translated_text=[answer(translate, text) for text in batch["source_text"]])
+            translate, answers = translate or connect(), []
+            for text in batch["source_text"]:
+                if unanswered < OUTAGE_TEXTS:
+                    answers.append(answer(translate, text))
+                    unanswered = 0 if answers[-1] else unanswered + 1
+            if answers:
+                yield batch.head(len(answers)).assign(translated_text=answers)
 
     return texts.select("source_text").mapInPandas(answer_all, schemas.TRANSLATIONS)

@@ -50,7 +50,7 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, output: str | None = N
 
 def load_banks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the newly registered banks to the bank table, and return every bank's key."""
-    warehouse = working_copy(spark, data_dir, output or scratch_folder(spark, "warehouse"))
+    warehouse = working_copy(spark, data_dir, output or scratch_folder(spark, "warehouse"), tables=["banks"])
     added = jobs.load_banks(warehouse, table(spark, data_dir, "bank_apps")).selectExpr("bank_id", "true as added")
     banks = warehouse.banks.read().join(added, "bank_id", "left")
     return banks.selectExpr("bank_name", "bank_id", "app_id", "added is not null as is_new")

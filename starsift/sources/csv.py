@@ -54,13 +54,15 @@ def write_per_bank(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with one CSV output per bank, ``bank_slug=<slug>``. Rows without a bank go nowhere.
 
     Sorting by slug and position keeps a small bank in few files and cuts a large one into many ranges. Spark escapes
-    slashes in the folder names; a slug too long for a name is shortened and told apart by a hash.
+    slashes in the folder names; a slug that cannot be a name is shortened and told apart by a hash.
     """
     slug = file_slug("bank")
-    shortened = F.concat(F.substring(slug, 1, _MAX_FOLDER_CHARS - 17), F.lit("~"), F.hex(F.xxhash64(slug)))
+    unusable = (F.length(slug) > _MAX_FOLDER_CHARS) | slug.contains("\0")
+    start = F.substring(F.replace(slug, F.lit("\0")), 1, _MAX_FOLDER_CHARS - 17)
+    shortened = F.concat(start, F.lit("~"), F.hex(F.xxhash64(slug)))
     (
         rows.where(has_text("bank"))
-        .withColumn("bank_slug", F.when(F.length(slug) > _MAX_FOLDER_CHARS, shortened).otherwise(slug))
+        .withColumn("bank_slug", F.when(unusable, shortened).otherwise(slug))
         .orderBy("bank_slug", "ingest_seq")
         .write.mode("overwrite")
         .options(**WRITE_OPTIONS, partitionOverwriteMode="static")

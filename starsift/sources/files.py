@@ -30,7 +30,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The paths come over as one text, as a call into the JVM for each would be slow for a long-lived table's log.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("/\n")
+    return sorted(posixpath.basename(path) for path in listing.split("/\n") if path)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

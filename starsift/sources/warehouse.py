@@ -1,5 +1,7 @@
 """The two warehouse tables: banks, and the reviews that refer to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from starsift import schemas
@@ -7,6 +9,8 @@ from starsift.sources import files
 from starsift.sources.stored import StoredTable
 from starsift.sources.tables import table_path
 
+TABLES = ("banks", "reviews")
+
 
 class Warehouse:
     """The tables under one folder.
@@ -39,10 +43,11 @@ class Warehouse:
             raise FileNotFoundError(f"no warehouse in {self.folder}")
 
 
-def working_copy(spark: SparkSession, data_dir: str, folder: str) -> Warehouse:
+def working_copy(spark: SparkSession, data_dir: str, folder: str, tables: Sequence[str] = TABLES) -> Warehouse:
     """The warehouse in ``folder``. An absent table starts as a copy of the data folder's; no rows are moved."""
     warehouse = Warehouse(spark, folder)
-    for name, stored in {"banks": warehouse.banks, "reviews": warehouse.reviews}.items():
+    for name in tables:
+        stored = getattr(warehouse, name)
         if not stored.exists():
             stored.start_from(table_path(data_dir, name))
     return warehouse

@@ -35,7 +35,7 @@ BANKS = [
 BANK_SPELLINGS = [
     *["Alder Bank"] * 8,
     *["Crédit Birch, S/C", "Cedar & Sons' Bank", "Cedar Trust"] * 3,
-    *[" Alder Bank\t", f"Alder Bank{NBSP}", "ALDER BANK", "Alder_Bank", "Closed Bank", "007", "..", "a=b%20c"],
+    *[" Alder Bank\t", f"Alder Bank{NBSP}", "ALDER BANK", "Alder_Bank", "Closed Bank", "007", "..", "a=b%20c\0"],
     *["Long " * 70, "", " ", None],
 ]
 THEME_RULES = [
@@ -196,7 +196,7 @@ def tables(seed: int = 1, size: int = 400) -> dict[str, list[tuple]]:
     ]
     reviews = [
         (
-            *(review_id, draw.choice([3, 3, 3, 8, 11, 12, 15, 17, 19, 99, None]), _text(draw)),
+            *(review_id, draw.choice([3, 3, 3, 8, 11, 12, 15, 17, 19, 20, None]), _text(draw)),
             *(draw.choice([1, 2, 4, 5, 5, None]), _day(draw), draw.choice(LABELS), _score(draw)),
             *(draw.choice(THEMES), draw.choice(SOURCES)),
         )

@@ -1,6 +1,7 @@
 """What the stage jobs write and report, and how they take up work after a stop."""
 
 import dataclasses
+import itertools
 import json
 from collections import Counter
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 from starsift import schemas
 from starsift.jobs import clean, collect, end_to_end
 from starsift.operators.classifier import batch_classifier
+from starsift.operators.translation import OUTAGE_TEXTS, ask_service
 from starsift.queries import cleaning_sql, collection_sql, end_to_end_sql
 from starsift.sources.stored import StoredTable
 from starsift.sources.tables import table, table_path
@@ -95,7 +97,8 @@ def test_each_text_is_translated_once_and_failures_are_asked_again(spark, frame,
     first, second = tmp_path / "first.log", tmp_path / "second.log"
 
     result = clean.refresh_translations(raw, saved, made_up_service(first, failing="መጥፎ"), attempts=1)
-    assert sorted(first.read_text().split()) == sorted(["ጥሩ", "መጥፎ", "ፈጣን"]) and result.counts == {"asked_texts": 3}
+    assert sorted(first.read_text().split()) == sorted(["ጥሩ", "መጥፎ", "ፈጣን"])
+    assert result.counts == {"translated_texts": 2, "untranslated_texts": 1}
     done = [("ሰላም", "peace"), ("ዛሬ", None), ("ጥሩ", "english for ጥሩ"), ("ፈጣን", "english for ፈጣን")]
     assert_rows(result.rows, [*done, ("መጥፎ", None)])
 
@@ -104,6 +107,27 @@ def test_each_text_is_translated_once_and_failures_are_asked_again(spark, frame,
     assert_rows(result.rows, [*done, ("መጥፎ", "english for መጥፎ")])
 
 
+def test_a_passing_failure_is_retried_and_an_outage_ends_the_asking(spark, tmp_path):
+    log = tmp_path / "requests.log"
+
+    def connect():
+        """A made-up service that fails on every other request, and on all after the twentieth."""
+        requests = itertools.count(1)
+
+        def translate(text: str) -> str:
+            number = next(requests)
+            log.write_text(str(number))
+            if number % 2 or number > 20:
+                raise ConnectionError("no answer")
+            return "fine"
+
+        return translate
+
+    texts = spark.range(500, numPartitions=1).selectExpr("string(id) as source_text")
+    answers = Counter(row.translated_text for row in ask_service(texts, connect, attempts=2, pause=0).collect())
+    assert answers == {"fine": 10, None: OUTAGE_TEXTS} and int(log.read_text()) == 20 + 2 * OUTAGE_TEXTS
+
+
 def test_a_stopped_refresh_keeps_the_answers_it_has_saved(spark, texts, tmp_path, monkeypatch):
     wanted = [f"ጥሩ{number}" for number in range(30)]
     saved, log = clean.translations_table(spark, str(tmp_path / "saved")), tmp_path / "requests.log"

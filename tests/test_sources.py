@@ -86,6 +86,14 @@ def test_per_bank_outputs_are_named_by_slug_and_replaced(frame, tmp_path, settin
     assert {path.name for path in folder.glob("bank_slug=*")} == {"bank_slug=alder_bank", "bank_slug=crédit_s%2Fc"}
 
 
+def test_any_file_name_is_listed(spark, tmp_path):
+    assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, str(tmp_path / "absent")) == []
+    names = sorted(["a, b", "crédit%2F", "two\nlines", "write=1"])
+    for name in names:
+        (tmp_path / name).touch()
+    assert files.list_names(spark, str(tmp_path)) == names
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "table"), NOTES, ["key"])

@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 from pyspark.errors import ParseException
+from pyspark.sql import DataFrameWriter
 
 from starsift import schemas
 from starsift.jobs import warehouse as jobs
@@ -115,6 +116,19 @@ def test_exporting_twice_stores_no_row_twice(spark, tables, awkward_dir, tmp_pat
     assert spark.read.jdbc(database.url, "reviews").count() == tables[1].count()
 
 
+def test_an_export_whose_task_committed_twice_is_written_again(spark, tables, tmp_path, monkeypatch):
+    database, (banks, _), save = embedded_database(spark, str(tmp_path)), tables, DataFrameWriter.save
+
+    def save_twice_once(writer, **options):
+        monkeypatch.undo()
+        save(writer, **options)
+        save(writer, mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+    database.write(banks, "banks")
+    assert_rows(database.read(spark, "banks", schemas.BANKS, "bank_id"), rows_of(banks))
+
+
 def test_a_password_is_not_shown():
     # Made-up credentials.
     assert "hunter2" not in repr(Database("jdbc:derby:memory:x", "analyst", "hunter2"))
