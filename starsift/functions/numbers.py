@@ -1,7 +1,5 @@
 """Arithmetic that gives null, not an error, on empty, constant or non-finite input."""
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,8 +36,3 @@ def pearson(x: str, y: str) -> Column:
         f"if(min({x}) < max({x}) and min({y}) < max({y}),"
         f" try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), null)"
     )
-
-
-def constant(value: list | dict, data_type: str) -> Column:
-    """A list or dict as one literal. ``lit`` would make a call into the JVM for every element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

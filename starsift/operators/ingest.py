@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.functions.dates import parse_time
+from starsift.functions.evaluation import evaluated_once
 from starsift.plans.ranking import top_per_group, with_row_numbers
 from starsift.plans.sizing import broadcast_if_small
 
@@ -31,9 +32,8 @@ def with_parsed_payload(entries: DataFrame) -> DataFrame:
         # Of all JSON values only a string casts to binary, which is much cheaper than asking for the type.
         return F.expr(f"string(try_cast(get(_parsed, 0).{name} as binary))")
 
-    # Generating the one parsed value keeps later filters from being pushed down as a second and third parse.
     return (
-        entries.withColumn("_parsed", F.explode(F.array(parsed)))
+        entries.withColumn("_parsed", evaluated_once(parsed))
         .withColumns(
             {
                 "readable": F.expr(f"coalesce({one_object}, false)"),

@@ -11,7 +11,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import constant
+from starsift.functions.evaluation import constant
 from starsift.functions.text import beyond_ascii
 from starsift.plans.sizing import broadcast_if_small
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.functions.text import has_ethiopic, has_text
-from starsift.plans.sizing import broadcast_if_small
+from starsift.plans.sizing import broadcast_if_small, join_growing_lookup
 
 # Called once in each task. Returns a function from an Ethiopic text to its English, which may raise.
 ConnectTranslator = Callable[[], Callable[[str], str | None]]
@@ -18,27 +18,29 @@ ConnectTranslator = Callable[[], Callable[[str], str | None]]
 # After this many texts in a row without an answer, a task takes the service to be down.
 OUTAGE_TEXTS = 50
 
+_NO_ANSWER = {"translation_status": "missing"}
 
-def _looked_up(rows: DataFrame, translations: DataFrame) -> DataFrame:
-    """Add ``translated_text`` and ``translation_status`` (translated, failed or missing) for each ``review``."""
-    status = (
-        F.when(has_text("translated_text"), "translated")
-        .when(F.col("source_text").isNotNull(), "failed")
-        .otherwise("missing")
-    )
-    joined = rows.join(broadcast_if_small(translations), F.col("review") == F.col("source_text"), "left")
-    return joined.withColumn("translation_status", status).drop("source_text")
+
+def _answers(translations: DataFrame) -> DataFrame:
+    """The saved answers by ``review``, each with the ``translation_status`` translated or failed."""
+    status = F.when(has_text("translated_text"), "translated").otherwise("failed").alias("translation_status")
+    return translations.select(F.col("source_text").alias("review"), "translated_text", status)
+
+
+def _looked_up(texts: DataFrame, translations: DataFrame) -> DataFrame:
+    """Add the ``translation_status`` to texts that are counted already, so that none of them is a hot key."""
+    return texts.join(broadcast_if_small(_answers(translations)), "review", "left").fillna(_NO_ANSWER)
 
 
 def translate_reviews(reviews: DataFrame, translations: DataFrame) -> DataFrame:
     """Replace each Ethiopic ``review`` by its saved translation, if it has a usable one.
 
-    Adds ``translation_status``, which is null for other reviews. Saved translations grow with the reviews, so beyond
-    the broadcast limit the join shuffles; only the Ethiopic rows take part in it.
+    Adds ``translation_status``: translated, failed or missing, and null for other reviews, which skip the join.
     """
     ethiopic = has_ethiopic("review")
     translated = (
-        _looked_up(reviews.where(ethiopic), translations)
+        join_growing_lookup(reviews.where(ethiopic), _answers(translations), "review")
+        .fillna(_NO_ANSWER)
         .withColumn("review", F.expr("if(translation_status = 'translated', translated_text, review)"))
         .drop("translated_text")
     )

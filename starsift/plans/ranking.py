@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import constant
+from starsift.functions.evaluation import constant
 from starsift.plans.scratch import materialize
 
 Order = Sequence[Column | str]

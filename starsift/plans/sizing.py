@@ -1,6 +1,7 @@
 """Decisions that depend on how large a table is. Every broadcast hint in the package is given here.
 
-A lookup table that fails its size check joins by shuffle instead, and adaptive execution splits the hot keys.
+A lookup table that fails its size check joins by shuffle instead. One that grows with the reviews is then salted; for
+the others, which are not expected to get there, adaptive execution splits the hot keys.
 """
 
 import math
@@ -26,6 +27,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _stored_bytes(table: DataFrame) -> int:
     """The size that Spark derives from a table's files, without running a job. Huge where it is unknown."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -42,14 +47,29 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    """The size of its files settles that where they are tiny or over the limit; in between the rows are measured."""
+    limit, stored = _broadcast_limit(table.sparkSession), _stored_bytes(table)
+    return stored * _COMPRESSION_ALLOWANCE <= limit or (stored <= limit and _measured_bytes(table) <= limit)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Hint a broadcast for a stored table, or a filter or summary of one, if it is within the limit.
+    """Hint a broadcast for a stored table, or a filter or summary of one, if it is within the limit."""
+    return F.broadcast(table) if _fits_a_broadcast(table) else table
+
 
-    The size of its files settles that where they are tiny or over the limit; in between the rows are measured.
+def join_growing_lookup(reviews: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join reviews to a stored table that has one row per ``key`` and grows with them.
+
+    Beyond the broadcast limit the join is salted by position, so a key that many reviews share is cut into as many
+    pieces as there are partitions. A row of the table is copied only to the pieces that ask for it.
     """
-    limit, stored = _broadcast_limit(table.sparkSession), _stored_bytes(table)
-    fits = stored * _COMPRESSION_ALLOWANCE <= limit or (stored <= limit and _measured_bytes(table) <= limit)
-    return F.broadcast(table) if fits else table
+    if _fits_a_broadcast(table):
+        return reviews.join(F.broadcast(table), key, "left")
+    pieces = _shuffle_partitions(reviews.sparkSession)
+    salted = materialize(reviews.withColumn("_piece", F.pmod(F.xxhash64("ingest_seq"), F.lit(pieces))))
+    answers = salted.select(key, "_piece").distinct().join(table, key)
+    return salted.join(answers, [key, "_piece"], "left").drop("_piece")
 
 
 def broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
@@ -61,7 +81,7 @@ def broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """How many partitions to cache narrow rows in, where adaptive execution cannot merge small ones later."""
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / _ROWS_PER_PARTITION))
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, _shuffle_partitions(spark))
 
 
 def spread_if_small(table: DataFrame) -> DataFrame:

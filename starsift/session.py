@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Splits the hot word, text or bank of a join whose lookup side has outgrown a broadcast.
+    # Splits the hot word or bank of a join whose lookup side has outgrown a broadcast.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keeps per-bank sketches in a hash table for up to this many banks, where the default sorts beyond 128.

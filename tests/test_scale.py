@@ -3,6 +3,7 @@
 import contextlib
 import re
 import threading
+from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JError
@@ -98,7 +99,16 @@ def test_results_hold_when_shuffle_output_is_lost(spark, awkward_dir, name):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement_of(query))
 
 
-def test_a_hot_text_is_split_when_translations_outgrow_a_broadcast(spark, frame, settings):
+def test_a_hot_text_is_salted_when_translations_outgrow_a_broadcast(spark, frame, settings):
+    settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
+    reviews = spark.range(30_000).selectExpr("id as ingest_seq", "'ጥሩ' || if(id % 3 = 0, '', string(id)) as review")
+    translated = translate_reviews(reviews, frame(schemas.TRANSLATIONS, [("ጥሩ", "good"), ("ጥሩ1", "")]))
+    found = rows_of(translated.selectExpr("spark_partition_id()", "translation_status"))
+    assert max(Counter(task for task, _ in found).values()) < 3_000
+    assert Counter(status for _, status in found) == {"translated": 10_000, "failed": 1, "missing": 19_999}
+
+
+def test_a_hot_word_is_split_when_a_model_outgrows_a_broadcast(spark, load, settings):
     settings(
         {
             **NO_BROADCASTS,
@@ -107,10 +117,10 @@ def test_a_hot_text_is_split_when_translations_outgrow_a_broadcast(spark, frame,
             "spark.sql.shuffle.partitions": "40",
         }
     )
-    reviews = spark.range(30_000, numPartitions=6).selectExpr("id", "'ጥሩ' || if(id % 3 = 0, '', string(id)) as review")
-    translated = translate_reviews(reviews, frame(schemas.TRANSLATIONS, [("ጥሩ", "good")]))
-    assert "skew=true" in executed_plan(translated)
-    assert (translated.count(), translated.where("review = 'good'").count()) == (30_000, 10_000)
+    texts = spark.range(30_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 'bad', string(id))")
+    verdicts = linear_classifier(load("model_weights"))(texts.toDF("ingest_seq", "review"))
+    assert executed_plan(verdicts).count("skew=true") == 2
+    assert (verdicts.count(), verdicts.where("model_label = 'negative'").count()) == (30_000, 10_000)
 
 
 def test_old_entries_are_left_out_before_the_shuffle_and_copies_take_no_places(spark):
