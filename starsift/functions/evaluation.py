@@ -1,6 +1,7 @@
 """Expressions that control how often something is computed."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +18,8 @@ def evaluated_once(costly: Column) -> Column:
     A filter is pushed below a projection by copying the expression, but it is not pushed below a generator.
     """
     return F.explode(F.array(costly))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, even where the body uses it for every array element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,6 +5,7 @@ the others, which are not expected to get there, adaptive execution splits the h
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -47,7 +48,7 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
-def _fits_a_broadcast(table: DataFrame) -> bool:
+def fits_a_broadcast(table: DataFrame) -> bool:
     """The size of its files settles that where they are tiny or over the limit; in between the rows are measured."""
     limit, stored = _broadcast_limit(table.sparkSession), _stored_bytes(table)
     return stored * _COMPRESSION_ALLOWANCE <= limit or (stored <= limit and _measured_bytes(table) <= limit)
@@ -55,21 +56,37 @@ def _fits_a_broadcast(table: DataFrame) -> bool:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Hint a broadcast for a stored table, or a filter or summary of one, if it is within the limit."""
-    return F.broadcast(table) if _fits_a_broadcast(table) else table
+    return F.broadcast(table) if fits_a_broadcast(table) else table
 
 
-def join_growing_lookup(reviews: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join reviews to a stored table that has one row per ``key`` and grows with them.
+def _join_salted(salted: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A row of the table is copied only to the pieces of its key that ask for it."""
+    answers = salted.select(*keys, "_piece").distinct().join(table, list(keys))
+    return salted.join(answers, [*keys, "_piece"], how).drop("_piece")
+
+
+def _with_piece(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_piece", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+
 
-    Beyond the broadcast limit the join is salted by position, so a key that many reviews share is cut into as many
-    pieces as there are partitions. A row of the table is copied only to the pieces that ask for it.
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows, of which very many may share a key, to a stored table that has few rows per key.
+
+    Beyond the broadcast limit the join is salted by the columns ``spread_by``, so a hot key is cut into as many pieces
+    as there are partitions. The rows are then read twice.
     """
-    if _fits_a_broadcast(table):
+    if fits_a_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return _join_salted(_with_piece(rows, spread_by), table, keys, how)
+
+
+def join_growing_lookup(reviews: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Like :func:`join_lookup`, for reviews that are too costly to compute twice."""
+    if fits_a_broadcast(table):
         return reviews.join(F.broadcast(table), key, "left")
-    pieces = _shuffle_partitions(reviews.sparkSession)
-    salted = materialize(reviews.withColumn("_piece", F.pmod(F.xxhash64("ingest_seq"), F.lit(pieces))))
-    answers = salted.select(key, "_piece").distinct().join(table, key)
-    return salted.join(answers, [key, "_piece"], "left").drop("_piece")
+    return _join_salted(materialize(_with_piece(reviews, ["ingest_seq"])), table, [key], "left")
 
 
 def broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
@@ -81,7 +98,7 @@ def broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """How many partitions to cache narrow rows in, where adaptive execution cannot merge small ones later."""
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / _ROWS_PER_PARTITION))
-    return min(wanted, _shuffle_partitions(spark))
+    return min(wanted, shuffle_partitions(spark))
 
 
 def spread_if_small(table: DataFrame) -> DataFrame:
