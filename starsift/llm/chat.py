@@ -69,7 +69,7 @@ def _checked_calls(tool_calls: Column, tools: Mapping[str, Mapping]) -> Column:
     for schema in tools.values():
         tool_json.require_supported(schema)
 
-    @F.arrow_udf("struct<json: string, calls: array<struct<id: string, needs: array<string>>>, problems: array<string>>")
+    @F.arrow_udf("json string, calls array<struct<id: string, needs: array<string>>>, problems array<string>")
     def check_calls(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             messages = ([call for call in calls or () if call] for calls in batch.to_pylist())
@@ -78,6 +78,14 @@ def _checked_calls(tool_calls: Column, tools: Mapping[str, Mapping]) -> Column:
     return check_calls(tool_calls)
 
 
+def _quoted(name: str) -> Column:
+    """A text column as a canonical JSON string. Spark alone would write control characters in upper-case hex."""
+    written = F.btrim(F.to_json(F.array(name)), F.lit("[]"))
+    pieces = F.regexp_extract_all(written, F.lit(r"\\u....|\\.|[^\\]+"), 0)
+    lowered = F.transform(pieces, lambda piece: F.when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece))
+    return F.when(written.contains("\\u00"), F.array_join(lowered, "")).otherwise(written)
+
+
 def _serialised(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """Each distinct message as JSON, with what can be checked without looking at other messages."""
 
@@ -95,14 +103,11 @@ def _serialised(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     def member(name: str, value: Column) -> Column:
         return F.concat(F.lit(f'"{name}":'), value)
 
-    def quoted(name: str) -> Column:
-        return F.btrim(F.to_json(F.array(name)), F.lit("[]"))
-
     members = F.concat_ws(
         ",",
-        member("content", quoted("text")),
-        member("role", quoted("role")),
-        F.when(F.isnotnull("tool_call_id"), member("tool_call_id", quoted("tool_call_id"))),
+        member("content", _quoted("text")),
+        member("role", _quoted("role")),
+        F.when(F.isnotnull("tool_call_id"), member("tool_call_id", _quoted("tool_call_id"))),
         member("tool_calls", F.col("checked.json")),
     )
     tie_break = F.xxhash64(F.to_json(F.struct(*given.columns)))
@@ -180,7 +185,8 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping] | None = None
         F.coalesce("call.rank", F.lit(-1)).alias("rank"),
         F.lit(1).cast("long").alias("one"),
     )
-    numbered = with_total_before(stored(placed, "places"), "chat", ["turns"], ["place", "rank", "message"], "one", "position")
+    order = ["place", "rank", "message"]
+    numbered = with_total_before(stored(placed, "places"), "chat", ["turns"], order, "one", "position")
     problems = F.sort_array(F.array_union("problems", F.coalesce("found", F.array())))
     return messages.join(numbered, ["chat", "message"]).select(
         "chat.conv_id", "position", "turn", "role", "json", problems.alias("problems")
