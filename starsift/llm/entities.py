@@ -31,7 +31,8 @@ def _is_card(value: Column) -> Column:
     def luhn_term(digit: Column, from_end: Column) -> Column:
         return F.when(from_end % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
-    checksum = F.aggregate(F.transform(F.reverse(_digits(value)), luhn_term), F.lit(0), lambda total, term: total + term)
+    terms = F.transform(F.reverse(_digits(value)), luhn_term)
+    checksum = F.aggregate(terms, F.lit(0), lambda total, term: total + term)
     return F.size(_digits(value)).between(12, 19) & (checksum % 10 == 0)
 
 

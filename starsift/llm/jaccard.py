@@ -142,8 +142,7 @@ def _meetings(candidates: DataFrame, tile_bytes: int) -> DataFrame:
     tiles = math.ceil((candidates.agg(F.sum("weight")).first()[0] or 1) / tile_bytes)
     crowded = candidates.groupBy("anchor").agg(F.ceil(F.sum("weight") / (tile_bytes / 2)).alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    postings = join_lookup(candidates.select("node", "anchor", "prefix"), crowded.where("parts > 1"), ["anchor"], ["node"])
-    postings = postings.select(
+    postings = join_lookup(candidates, crowded.where("parts > 1"), ["anchor"], ["node"]).select(
         "node", F.pmod(F.xxhash64("anchor", part), F.lit(tiles)).alias("tile"), F.explode("prefix").alias("shingle")
     )
     holders = postings.groupBy("shingle", F.col("tile").alias("other")).agg(F.count("*").alias("held"))

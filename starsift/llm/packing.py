@@ -204,4 +204,4 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     size = F.expr(f"int(if(bit_count(n_tokens) = 1, n_tokens, {window}) * 4)")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     padded = F.rpad(ids, size, F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), padded.alias("ids"))
+    return sequences.select("sequence_id", "n_tokens", F.expr("pieces.offset as piece_offsets"), padded.alias("ids"))

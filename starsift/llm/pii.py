@@ -27,8 +27,8 @@ class Policy:
     """What is protected, and how much the remaining text may tell about it.
 
     A term is near an entity within ``context`` characters, up to the next match of the same kind. It is risky if it
-    discloses ``max_disclosure`` or more, and stands near the entity in at least ``min_contexts`` different surroundings:
-    one sentence is no evidence, however often it was copied.
+    discloses ``max_disclosure`` or more, and stands near the entity in at least ``min_contexts`` different
+    surroundings: one sentence is no evidence, however often it was copied.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
@@ -75,7 +75,9 @@ def _risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
     )
     entities = stored(entities.where(F.col("contexts") >= policy.min_contexts).drop("contexts"), "entities")
     near = join_lookup(mentions, entities, ["entity"], ["row"], "inner").select(
-        "row", "entity", "n_entity", F.xxhash64("context").alias("context"), F.explode(_terms(F.col("context"))).alias("term")
+        *("row", "entity", "n_entity"),
+        F.xxhash64("context").alias("context"),
+        F.explode(_terms(F.col("context"))).alias("term"),
     )
     pairs = near.groupBy("entity", "n_entity", "term").agg(
         F.count_distinct("row").alias("n_both"), F.count_distinct("context").alias("contexts")
@@ -102,9 +104,8 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _span(match: Column, rank: Column, kind: Column, substitute: Column) -> Column:
-    return F.struct(
-        match.start.alias("start"), rank.alias("rank"), match.end.alias("end"), kind.alias("kind"), substitute.alias("substitute")
-    )
+    fields = {"start": match.start, "rank": rank, "end": match.end, "kind": kind, "substitute": substitute}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _term_spans(text: Column, entity_spans: Column, treatment: Column, rank: int) -> Column:
@@ -126,8 +127,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each row's ``doc_id``, its ``spans`` by start and then detector, and its sanitised ``text``.
 
     An entity becomes its kind, as in ``[EMAIL]``. Wherever a document that mentions it has one of its risky terms, the
-    term is ``generalised`` if that is harmless, and otherwise ``removed``. Documents without an entity stay as they are,
-    though they count in all statistics. An entity in every document carries no information and has no risky terms.
+    term is ``generalised`` if that is harmless, and otherwise ``removed``. Documents without an entity stay as they
+    are, but count in all statistics. An entity in every document carries no information and has no risky terms.
 
     A null text has no spans and stays null. Rows with null or repeated ids are documents of their own. Texts are
     searched whole, other columns are ignored, and no rows give no rows.

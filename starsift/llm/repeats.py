@@ -28,7 +28,7 @@ from starsift.plans.sizing import join_lookup
 # The most distinct stretches that share a suffix array. Larger buckets are divided, not cut.
 BUCKET_STRETCHES = 2000
 
-_FOUND = pa.schema([("content", pa.binary()), ("offset", pa.int32()), ("length", pa.int32()), ("repeat_id", pa.int64())])
+_FOUND = pa.schema({"content": pa.binary(), "offset": pa.int32(), "length": pa.int32(), "repeat_id": pa.int64()})
 _OUTPUT_ROWS = 50_000
 
 

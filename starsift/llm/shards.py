@@ -46,7 +46,8 @@ def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """One row per distinct text of each batch, so that a much-copied text does not flood its shard."""
     for batch in batches:
         keys = pa.table({"fingerprint": batch["fingerprint"], "id": batch["doc_id"], "at": np.arange(len(batch))})
-        groups = keys.group_by("fingerprint", use_threads=False).aggregate([("at", "min"), ("at", "count"), ("id", "min")])
+        groups = keys.group_by("fingerprint", use_threads=False)
+        groups = groups.aggregate([("at", "min"), ("at", "count"), ("id", "min")])
         columns = [groups["fingerprint"], batch["text"].take(groups["at_min"]), groups["at_count"], groups["id_min"]]
         yield from pa.table(columns, ["fingerprint", "text", "copies", "first_id"]).to_batches()
 
@@ -72,12 +73,13 @@ def _add_up(tallies: pa.Table) -> pa.Table:
     number = np.unique(np.concatenate(asked), return_inverse=True)[1]
     totals = np.minimum(np.bincount(number, counts), 0xFFFFFFFF).astype(np.uint32)[number]
     replies = [_pack(part) for part in np.split(totals, borders([len(part) for part in asked])[1:-1])]
-    return pa.table({"shard": tallies["shard"], "counter": tallies["counter"], "totals": pa.array(replies, pa.binary())})
+    return tallies.select(["shard", "counter"]).append_column("totals", pa.array(replies, pa.binary()))
 
 
 def _read_counts(replies: pa.Table, counters: int, hashes: np.ndarray) -> np.ndarray:
     totals = [_unpack(totals) for totals in replies.sort_by("counter")["totals"].to_pylist()]
-    return np.concatenate([np.zeros(0, np.uint32), *totals])[np.unique(_slots(hashes, counters), return_inverse=True)[1]]
+    asked_as = np.unique(_slots(hashes, counters), return_inverse=True)[1]
+    return np.concatenate([np.zeros(0, np.uint32), *totals])[asked_as]
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             so_far, lambda value, at: F.when(at >= reach, combine(so_far[at - reach], value)).otherwise(value)
         )
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen))
+    def scan(first: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(first) + 1))), first, widen)
+
+    return let(values, scan)
 
 
 def describe(spans: Column) -> Column:

@@ -22,7 +22,7 @@ class SiteRule(NamedTuple):
 
 
 # Words that mark adult, gambling, drug-selling and pirate sites on their own.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirl", "casino", "sportsbook", "viagra", "cialis", "warez", "keygen")
+STRICT_TERMS = tuple("porn porno xxx hentai camgirl casino sportsbook viagra cialis warez keygen".split())
 
 # Words that are harmless alone but telling together, with how much each tells.
 SOFT_TERMS = {

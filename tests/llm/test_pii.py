@@ -37,7 +37,7 @@ def plain_spans(text):
 
 def test_entity_spans_equal_plain_patterns(documents):
     rng = random.Random(0)
-    parts = ["a@b.c", "_d", "@", ".", "10.0.", "0255", "256", "4111 1111 ", "0000-0000", "+1 (555) ", "7", " ", "😀", "-"]
+    parts = ["a@b.c", "_d", "@", ".", "10.0.", "0255", "256", "4111 1111 ", "0000-0000", "+1 (555) ", *"7 😀-"]
     rows = [(100 + at, "".join(rng.choices(parts, k=at % 22)), None) for at in range(900)] + ODD_ROWS
     found = sanitise(documents(rows), Policy(max_disclosure=2)).collect()
     spans = [(row.doc_id, [(span.kind, span.start, span.end) for span in row.spans]) for row in found]

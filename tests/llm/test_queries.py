@@ -34,7 +34,8 @@ def test_query_equals_its_sql(spark, query, table, statement):
 
 def test_span_digests(spark, tmp_path):
     # A made-up credential and address.
-    write_rows(tmp_path / "documents.parquet", DOCUMENTS, [{"doc_id": 1, "text": f"é token={'a' * 24} ://u:p@h.example"}])
+    text = f"é token={'a' * 24} ://u:p@h.example"
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, [{"doc_id": 1, "text": text}])
     base, email = "assign:2:32,hex:8:32", "email:38:49"
     secrets = (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},url_password:33:40")
     assert rows_of(queries.scan_secrets(spark, str(tmp_path))) == [secrets]

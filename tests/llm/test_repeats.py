@@ -54,7 +54,8 @@ def test_divided_buckets_lose_nothing_in_dense_text(documents, without_broadcast
 
 def test_groups_list_all_occurrences_and_cover_all_repeats(documents):
     passage = prose(1, 30)
-    texts = [f"{prose(seed, 9)} {passage[seed : 60 + 9 * seed]} {prose(-seed, 5)}" for seed in range(2, 12)] + ["xy" * 40]
+    texts = [f"{prose(seed, 9)} {passage[seed : 60 + 9 * seed]} {prose(-seed, 5)}" for seed in range(2, 12)]
+    texts += ["xy" * 40]
     groups, contents = defaultdict(set), [text.encode() for text in texts]
     marks = [bytearray(len(content)) for content in contents]
     for repeat_id, length, doc_id, start in rows_of(repeat_groups(documents(texts), 30)):
