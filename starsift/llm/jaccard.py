@@ -6,10 +6,15 @@ because no other document has any shingle of their prefix.
 
 The rest are dealt to tiles of bounded size, similar ones mostly together. Joining prefixes to the tiles that hold them
 tells which tiles a document has to meet, and each two documents meet in exactly one task. Tasks report counts and a
-spanning forest, never pairs. Exact copies cost nothing; a large group of near copies is spread over many tasks.
+spanning forest, never pairs.
+
+Exact copies cost nothing. A large group of near copies is spread over many tasks, but counting its links means
+verifying each of them. Where only the classes are wanted, such a group is first tied together along a ring of tiles,
+and documents already known to be connected do not meet again.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -20,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import borders, owners, ranges
-from starsift.llm.components import FINDINGS, findings_table, merge_roots, with_classes
+from starsift.llm.components import FINDINGS, connected_components, findings_table, merge_roots, with_classes
 from starsift.llm.plans import stored
 from starsift.llm.shards import SHARD_BYTES, Counter, TextShards, shard_texts
 from starsift.llm.shingles import hashed_shingles, numbered_shingles
@@ -29,12 +34,17 @@ from starsift.plans.sizing import broadcast_if_small, join_lookup
 
 _SIGNATURES = """node long, fingerprint binary, first_id long, copies long, n_shingles long,
     anchor long, weight long, prefix array<long>, suffix array<int>, text string"""
+_SHIPPED = ("node", "copies", "n_shingles", "prefix", "suffix", "text")
 
 # The suffix filter counts shingles in this many ranges of their hashes.
 _RANGES = 32
 # A tile is a quarter of a shard, in which each document weighs this much more than its text, to bound their number.
 _TILES_PER_SHARD = 4
 _DOCUMENT_BYTES = 1024
+_FIRST_VERIFIED = 8
+# Up to this many parts, joining all of them with each other costs less than tying them together first.
+_FEW_PARTS = 16
+_NO_CROWD = -1
 
 
 def _ceil_times(values: np.ndarray, factor: Fraction) -> np.ndarray:
@@ -115,8 +125,8 @@ class _PrefixIndex:
         return others[by_suffix], needed[by_suffix]
 
 
-def _join_tiles(docs: pa.Table, width: int, threshold: Fraction) -> pa.Table:
-    """``FINDINGS`` within one tile, or across two."""
+def _join_tiles(docs: pa.Table, width: int, threshold: Fraction, count_links: bool) -> pa.Table:
+    """``FINDINGS`` within one tile, or across two. Without ``count_links``, only enough links to connect are found."""
     docs = docs.sort_by([("tile", "ascending"), ("node", "ascending")])
     tiles, copies = docs["tile"].to_numpy(), docs["copies"].to_numpy()
     second_tile = np.searchsorted(tiles, tiles[-1])
@@ -126,46 +136,86 @@ def _join_tiles(docs: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     roots, links = np.arange(len(docs)), np.zeros(len(docs), np.int64)
     for doc in range(second_tile, len(docs)):
         others, needed = index.candidates(doc, second_tile or doc)
-        if len(others):
-            held[sets[doc]] = True
-            shared = held.take(np.concatenate([sets[other] for other in others.tolist()]))
-            held[sets[doc]] = False
-            others = others[np.add.reduceat(shared, borders(sizes[others])[:-1], dtype=np.int32) >= needed]
-            links[doc] += copies[others].sum()
-            links[others] += copies[doc]
-            roots = merge_roots(roots, others, np.full(len(others), doc))
+        held[sets[doc]], at_once = True, len(others) if count_links else _FIRST_VERIFIED
+        while len(others):
+            tried = others[:at_once]
+            shared = held.take(np.concatenate([sets[other] for other in tried.tolist()]))
+            linked = tried[np.add.reduceat(shared, borders(sizes[tried])[:-1], dtype=np.int32) >= needed[:at_once]]
+            links[doc] += copies[linked].sum()
+            links[linked] += copies[doc]
+            roots = merge_roots(roots, linked, np.full(len(linked), doc))
+            apart = at_once + np.flatnonzero(roots[others[at_once:]] != roots[doc])
+            others, needed, at_once = others[apart], needed[apart], 4 * at_once
+        held[sets[doc]] = False
     return findings_table(docs["node"].to_numpy(), roots, links)
 
 
-def _meetings(candidates: DataFrame, tile_bytes: int) -> DataFrame:
-    """``node, tile, other``: each document with its own tile and every tile that it shares a prefix shingle with."""
-    tiles = math.ceil((candidates.agg(F.sum("weight")).first()[0] or 1) / tile_bytes)
-    crowded = candidates.groupBy("anchor").agg(F.ceil(F.sum("weight") / (tile_bytes / 2)).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    postings = join_lookup(candidates, crowded.where("parts > 1"), ["anchor"], ["node"]).select(
-        "node", F.pmod(F.xxhash64("anchor", part), F.lit(tiles)).alias("tile"), F.explode("prefix").alias("shingle")
-    )
-    holders = postings.groupBy("shingle", F.col("tile").alias("other")).agg(F.count("*").alias("held"))
-    met = join_lookup(postings, stored(holders, "holders"), ["shingle"], ["tile"], "inner")
-    return met.where("other != tile or held > 1").select("node", "tile", "other").distinct()
+def _crowds(candidates: DataFrame, key: str, tile_bytes: int) -> DataFrame:
+    """The values of ``key`` whose documents overfill half a tile, and the number of ``parts`` to deal them to."""
+    return candidates.groupBy(key).agg(F.ceil(F.sum("weight") / (tile_bytes / 2)).alias("parts")).where("parts > 1")
+
+
+def _with_parts(candidates: DataFrame, tile_bytes: int) -> DataFrame:
+    dealt = join_lookup(candidates, _crowds(candidates, "anchor", tile_bytes), ["anchor"], ["node"])
+    return dealt.withColumn("part", F.expr("pmod(xxhash64(node), coalesce(parts, 1))"))
+
+
+def _tie_crowds(candidates: DataFrame, join: Callable, tile_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Join each part of a crowded anchor with the next only. Returns the findings, and each document's ``crowd``.
+
+    A crowd is a large class that these links tie together. It becomes an anchor of its own, so that the documents that
+    it left out end up in few tiles.
+    """
+    crowded = _with_parts(candidates, tile_bytes).where("parts > 1")
+    ring = crowded.selectExpr("anchor", *_SHIPPED, "0 as tile", "explode(array(part, (part + 1) % parts)) as turn")
+    findings = stored(ring.groupBy("anchor", "turn").applyInArrow(join, FINDINGS), "ties")
+    labels = connected_components(findings)
+    labelled = candidates.select("node", "anchor", "weight", "prefix").join(labels, "node", "left")
+    labelled = stored(labelled.withColumn("label", F.coalesce("label", "node")), "labelled")
+    labelled = join_lookup(labelled, _crowds(labelled, "label", tile_bytes), ["label"], ["node"])
+    regrouped = "if(parts is null, anchor, label) as anchor", f"if(parts is null, {_NO_CROWD}, label) as crowd"
+    return findings, labelled.selectExpr("node", "weight", "prefix", *regrouped)
 
 
-def _classes(shards: TextShards, width: int, threshold: float, shard_bytes: int) -> DataFrame:
+def _meetings(candidates: DataFrame, tile_bytes: int) -> DataFrame:
+    """``node, tile, other``: each document with every tile where one outside its crowd shares a prefix shingle."""
+    weight, has_crowds = candidates.selectExpr("sum(weight)", f"any(crowd != {_NO_CROWD})").first()
+    tiles = math.ceil((weight or 1) / tile_bytes)
+    postings = _with_parts(candidates, tile_bytes).selectExpr(
+        "node", "crowd", f"pmod(xxhash64(anchor, part), {tiles}) as tile", "explode(prefix) as shingle"
+    )
+    holders = postings.groupBy("shingle", "crowd", F.col("tile").alias("other")).agg(F.expr("count(*) > 1 as several"))
+    holders = stored(holders, "holders")
+    if has_crowds:
+        # Matching a crowd as a whole to the other holders keeps its documents from being paired with its own tiles.
+        theirs = holders.withColumnRenamed("crowd", "theirs")
+        holders = holders.select("shingle", "crowd").distinct().join(theirs, "shingle")
+        holders = holders.where(f"crowd != theirs or crowd = {_NO_CROWD}")
+        holders = stored(holders.withColumn("several", F.expr("several or crowd != theirs")), "holders")
+    met = join_lookup(postings, holders, ["shingle", "crowd"], ["tile"], "inner")
+    return met.where("other != tile or several").select("node", "tile", "other").distinct()
+
+
+def _classes(shards: TextShards, width: int, threshold: float, shard_bytes: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles have at least one word, and the threshold is above 0 and at most 1")
-    settings = {"width": width, "threshold": Fraction(threshold).limit_denominator(10**6)}
+    least, tile_bytes = Fraction(threshold).limit_denominator(10**6), shard_bytes // _TILES_PER_SHARD
+
+    def join(docs: pa.Table) -> pa.Table:
+        return _join_tiles(docs, width, least, count_links)
+
     signatures = shards.map_with_counts(
-        lambda texts: hashed_shingles(texts, width)[0], partial(_sign, **settings), _SIGNATURES
+        lambda texts: hashed_shingles(texts, width)[0], partial(_sign, width=width, threshold=least), _SIGNATURES
     )
     signatures = stored(signatures, "signatures")
     candidates = signatures.where("anchor is not null")
-    findings = (
-        candidates.select("node", "copies", "n_shingles", "prefix", "suffix", "text")
-        .join(_meetings(candidates, shard_bytes // _TILES_PER_SHARD), "node")
-        .groupBy(F.least("tile", "other"), F.greatest("tile", "other"))
-        .applyInArrow(lambda docs: _join_tiles(docs, **settings), FINDINGS)
-    )
-    return with_classes(signatures.select("node", "fingerprint", "first_id", "copies", "n_shingles"), findings)
+    ties, labelled = None, candidates.withColumn("crowd", F.lit(_NO_CROWD))
+    if not count_links and not _crowds(candidates, "anchor", tile_bytes).where(f"parts > {_FEW_PARTS}").isEmpty():
+        ties, labelled = _tie_crowds(candidates, join, tile_bytes)
+    met = candidates.select(*_SHIPPED).join(_meetings(labelled, tile_bytes), "node")
+    findings = met.groupBy(F.least("tile", "other"), F.greatest("tile", "other")).applyInArrow(join, FINDINGS)
+    texts = signatures.select("node", "fingerprint", "first_id", "copies", "n_shingles")
+    return with_classes(texts, findings if ties is None else findings.union(ties))
 
 
 def jaccard_classes(
@@ -181,7 +231,7 @@ def jaccard_classes(
     their own. Texts are compared whole, other columns are ignored, and no rows give no rows.
     """
     shards = shard_texts(docs, shard_bytes)
-    classes = _classes(shards, width, threshold, shard_bytes).where("n_shingles > 0")
+    classes = _classes(shards, width, threshold, shard_bytes, count_links=True).where("n_shingles > 0")
     classes = stored(classes.select("fingerprint", "n_shingles", "component_id", "n_links"), "classes")
     return join_lookup(shards.members, classes, ["fingerprint"], ["doc_id"]).selectExpr(
         "doc_id",
@@ -199,7 +249,7 @@ def drop_near_duplicates(
     Rows without words link with nothing, so they all stay.
     """
     shards = shard_texts(docs, shard_bytes)
-    classes = _classes(shards, width, threshold, shard_bytes).where("n_shingles > 0 and n_links > 0")
+    classes = _classes(shards, width, threshold, shard_bytes, count_links=False).where("n_shingles > 0 and n_links > 0")
     classes = stored(classes.select("fingerprint", "first_id", "leads"), "classes")
     grouped = join_lookup(shards.members, classes, ["fingerprint"], ["doc_id"], "inner")
     grouped = grouped.groupBy(F.struct("doc_id", "fingerprint").alias("key")).agg(

@@ -4,9 +4,11 @@ import itertools
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 
+from starsift.llm import jaccard
 from starsift.llm.components import connected_components
 from starsift.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tests.llm.corpora import ODD_ROWS, edited, prose, smallest_reachable
@@ -57,6 +59,15 @@ def test_exactly_one_row_of_each_group_stays(documents):
     assert set(rows_of(kept)) <= set(rows_of(docs))
 
 
+def test_a_crowd_of_near_copies_is_tied_together_without_losing_a_link(documents):
+    crowd = [(2000 + copy, edited(prose(96, 100), copy, 1 + copy % 7 // 3), "web") for copy in range(700)]
+    rows = [row for row in near_copies() if row[0] and row[0] > 100] + crowd
+    expected = {(least,) for _, _, least, _ in brute_force(rows, 5, 0.8)}
+    with patch.object(jaccard, "_tie_crowds", wraps=jaccard._tie_crowds) as tying:
+        assert_rows(rows_of(drop_near_duplicates(documents(rows), shard_bytes=120_000), "doc_id"), list(expected))
+    assert tying.called
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " "]])
 def test_tables_without_words(documents, texts):
     assert_rows(jaccard_classes(documents(texts)), [(at, 0, at, 0) for at in range(len(texts))])
