@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.evaluation import let
-from starsift.llm.texts import SPACE, WORD, whole_text
+from starsift.functions.evaluation import evaluated_once, let
+from starsift.llm.texts import SPACE, WORD, boxed, whole_text
 
 
 class Rule(NamedTuple):
@@ -145,4 +145,5 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Se
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns as they were."""
-    return docs.where(quality_verdict(whole_text(), rules, stop_words)["kept"])
+    kept = evaluated_once(quality_verdict(whole_text(), rules, stop_words)["kept"])
+    return boxed(docs, kept=kept).where("kept").select("row.*")
