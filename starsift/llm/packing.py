@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,8 +99,18 @@ class Schedule:
         return doc[run], begin, np.minimum(end[run], window_start + self.window) - begin
 
 
+class _WithItsCode:
+    """Arrives as the given object, class included, so that executors need not have the package installed."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return cloudpickle.loads, (self._pickled,)
+
+
 def _tokenized(docs: DataFrame, encoder: Encoder, seed: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = docs.sparkSession.sparkContext.broadcast(_WithItsCode(encoder))
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
