@@ -10,15 +10,12 @@ from tokenizers import Tokenizer
 
 from starsift.llm.arrays import binary_array, borders, joined_bytes, slices
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_ENCODE_BYTES = 32 << 10
+_WORDS_TOGETHER = 64
 # What a worker spends on remembering the ids of words, and what one entry takes beside the word and its ids.
-_MEMORY_BYTES = 96 << 20
+_MEMORY_BYTES = 64 << 20
 _ENTRY_BYTES = 120
-_ENCODE_BYTES = 128 << 10
-
-# The first bytes that no white space character has in UTF-8.
-_STARTS_A_WORD = np.arange(256) > 0x20
-_STARTS_A_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -30,14 +27,32 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def _encodes_words_alone(definition: dict) -> bool:
-    """Whether a space before a word always starts a new token, whatever precedes it, as in plain byte-level BPE."""
+    """Whether the tokenizer is plain byte-level BPE, for which :func:`_word_starts` holds."""
     splitter = definition.get("pre_tokenizer") or {}
     reaches_across = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+        set(token["content"]) & set(" \n.,") or token["lstrip"] or token["rstrip"] or token["single_word"]
         for token in definition.get("added_tokens", [])
     )
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    return plain and not definition.get("normalizer") and not reaches_across
+    marks_words = any(definition["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+    return plain and not (definition.get("normalizer") or reaches_across or marks_words)
+
+
+def _word_starts(data: np.ndarray, added: list[bytes]) -> np.ndarray:
+    """For each position in UTF-8 bytes, whether the two sides get the same ids when they are encoded apart.
+
+    That is so before a space that opens a word, and where a full stop, comma or line break follows an ASCII letter or
+    a line break a full stop. An added token is cut out first, so the space before one belongs to the text on its left.
+    """
+    opens_a_word = np.arange(256) > 0x20
+    # White space outside ASCII starts with one of these four bytes.
+    opens_a_word[[0xC2, 0xE1, 0xE2, 0xE3, *(token[0] for token in added)]] = False
+    before, after = data[:-1], data[1:]
+    is_letter, is_break = (before | 0x20) - np.uint8(ord("a")) < 26, after == ord("\n")
+    starts = np.zeros(len(data) + 1, bool)
+    starts[: len(after)] = (before == 0x20) & opens_a_word[after]
+    starts[1:-1] |= is_letter & (is_break | (after == ord(".")) | (after == ord(","))) | is_break & (before == ord("."))
+    return starts
 
 
 class Encoder:
@@ -48,30 +63,32 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._by_word = _encodes_words_alone(json.loads(definition))
-        self._added = [token["content"].encode() for token in json.loads(definition).get("added_tokens", [])]
-        self.dtype = np.dtype("<u2" if max(Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4")
+        parts, vocabulary = json.loads(definition), Tokenizer.from_str(definition).get_vocab()
+        added = {token["id"]: token["content"].encode() for token in parts.get("added_tokens", [])}
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        self._definition, self._by_word, self._added = definition, _encodes_words_alone(parts), list(added.values())
+        # A byte-level vocabulary spells each byte with one character.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        for token, number in vocabulary.items():
+            self._token_bytes[number] = len(added.get(number, token))
         self._tokenizer = None
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each of the texts, none of which is null."""
-        if not self._by_word:
-            return pa.array(self._tokenize(texts.cast(pa.binary()).to_pylist()), pa.binary())
+        encode = self._encode_by_word if self._by_word else self._tokenize
         parts = slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
-        return pa.chunked_array([self._encode_by_word(texts[part]) for part in parts], pa.binary()).combine_chunks()
+        return pa.chunked_array([encode(texts[part]) for part in parts], pa.binary()).combine_chunks()
 
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
         self._tokenizer = self._tokenizer or self._load()
         packed = []
-        for part in slices(np.array([len(text) + 16 for text in texts], np.int64), _ENCODE_BYTES):
-            found = self._tokenizer.encode_batch_fast([text.decode() for text in texts[part]], add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in found], pa.list_(pa.from_numpy_dtype(self.dtype)))
-            edges = borders(ids.value_lengths().to_numpy()) * self.dtype.itemsize
-            packed += binary_array(ids.values.to_numpy(), edges).to_pylist()
-        return packed
+        for part in slices(pc.binary_length(texts).to_numpy() + 16, _ENCODE_BYTES):
+            strings = texts[part].cast(pa.string()).to_pylist()
+            found = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            packed += [np.array(encoding.ids, self.dtype).tobytes() for encoding in found]
+        return pa.array(packed, pa.binary())
 
     def _load(self) -> Tokenizer:
         # A task owns one core; the library would otherwise start a thread for each core of the machine.
@@ -83,24 +100,30 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, edges = joined_bytes(texts)
-        # An added token is cut out before all else, so the space before it belongs to the text on its left.
-        starts_a_word = _STARTS_A_WORD.copy()
-        starts_a_word[[token[0] for token in self._added]] = False
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(data[1:])] = (data[:-1] == 0x20) & starts_a_word[data[1:]]
-        is_cut[edges] = True
-        cuts = np.flatnonzero(is_cut)
+        starts = _word_starts(data, self._added)
+        starts[edges[edges > 0] - 1] = False
+        starts[edges] = True
+        cuts = np.flatnonzero(starts)
         words = binary_array(data, cuts).dictionary_encode()
         ids, word_edges = joined_bytes(self._look_up(words.dictionary).take(words.indices))
         return binary_array(ids, word_edges[np.searchsorted(cuts, edges)])
 
     def _look_up(self, distinct_words: pa.Array) -> pa.Array:
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(missing, self._tokenize([words[at] for at in missing])):
-            packed[at] = ids
-            if self._known_bytes < _MEMORY_BYTES:
-                self._known[words[at]] = ids
-                self._known_bytes += len(words[at]) + len(ids) + _ENTRY_BYTES
-        return pa.array(packed, pa.binary())
+        words = distinct_words.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, words)), pa.binary())
+        is_new = known.is_null()
+        new_words = distinct_words.filter(is_new)
+        new_ids = self._tokenize_together(new_words)
+        if self._known_bytes < _MEMORY_BYTES:
+            self._known.update(zip(*(column.to_numpy(zero_copy_only=False) for column in (new_words, new_ids))))
+            self._known_bytes += new_words.nbytes + new_ids.nbytes + _ENTRY_BYTES * len(new_words)
+        return pc.replace_with_mask(known, is_new, new_ids)
+
+    def _tokenize_together(self, words: pa.Array) -> pa.Array:
+        """Encode words as a few long texts, which is much cheaper, and part the ids again by their lengths in bytes."""
+        data, edges = joined_bytes(words)
+        apart = ~_word_starts(data, self._added)[edges] | (np.arange(len(edges)) % _WORDS_TOGETHER == 0)
+        apart[:-1] |= np.diff(edges) == 1
+        ids = joined_bytes(self._tokenize(binary_array(data, edges[apart])))[0]
+        firsts = np.searchsorted(borders(self._token_bytes[ids.view(self.dtype)]), edges)
+        return binary_array(ids, firsts * self.dtype.itemsize)

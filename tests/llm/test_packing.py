@@ -29,7 +29,7 @@ def ids_of(packed):
 def test_encoding_by_word_gives_the_tokenizer_s_ids(name):
     rng = random.Random(0)
     parts = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x7f"]
-    parts += ["the", "é", "😀", "12", "!", "'s", "'", "ll", "<|endoftext|>", "<", "\u1680", "ሰ", "\ufeff"]
+    parts += ["the", "é", "😀", "12", *"!.,.Z", "'s", "'", "ll", "<|endoftext|>", "<", "\u1680", "ሰ", "\ufeff"]
     texts = ["".join(rng.choices(parts, k=at % 20)) for at in range(3000)]
     encoder, tokenizer = Encoder(Path(tokenizer_path(name)).read_text()), Tokenizer.from_file(tokenizer_path(name))
     expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
