@@ -81,7 +81,7 @@ def _sample(sized: DataFrame, mixture: Mixture) -> DataFrame:
         F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_COPIES).alias("expected"),
         (F.pmod(F.xxhash64(F.lit(mixture.seed), "line"), F.lit(10**12)) / 1e12).cast(_COPIES).alias("shift"),
     )
-    rated = join_lookup(sized.withColumn("lots", hash_range("lot", sized.count())), rates, ["line"], ["lot"], "inner")
+    rated = join_lookup(sized.withColumn("lots", hash_range(sized, "lot")), rates, ["line"], ["lot"], "inner")
     placed = with_total_before(rated, "line", ["size", "lots"], ["lot", "doc_id"], "expected", "before")
     return placed.withColumn("copies", F.expr("int(floor(shift + before + expected) - floor(shift + before))"))
 

@@ -187,7 +187,7 @@ def pack_documents(
         raise ValueError("window, grain and weights must be positive")
     encoder = Encoder(files.read_note(docs.sparkSession, tokenizer_file))
     tokens = stored(_tokenized(docs, encoder, seed), "tokens")
-    rows, total = tokens.agg(F.count("*"), F.coalesce(F.sum("doc_tokens"), F.lit(0))).first()
+    total = tokens.agg(F.sum("doc_tokens")).first()[0] or 0
     queue, named_weights = _queues(tokens, weights or None, total)
 
     copy = F.row_number().over(Window.partitionBy("lot").orderBy("row"))
@@ -197,7 +197,7 @@ def pack_documents(
     shares = [other_weight, *named_weights] if named_weights else totals
     schedule = Schedule(totals, [share * (size > 0) or 1e-9 for share, size in zip(shares, totals)], window, grain)
 
-    queued = queued.withColumn("lots", hash_range("lot", rows))
+    queued = queued.withColumn("lots", hash_range(tokens, "lot"))
     places = with_total_before(queued, "queue", ["lots"], ["lot", "row"], "doc_tokens", "first")
     places = stored(places.select("row", "queue", "first"), "places")
     placed = tokens.drop("lot").join(broadcast_if_small(places), "row")

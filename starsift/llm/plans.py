@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.plans.scratch import scratch_folder
+from starsift.plans.sizing import shuffle_partitions
 from starsift.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_PER_RANGE = 100_000
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -45,6 +47,10 @@ def with_total_before(
     return rows.join(starts, keys).withColumn(name, (F.col(name) + within).cast(kind))
 
 
-def hash_range(hashed: str, rows: int, rows_per_range: int = 100_000):
-    """The leading bits of a 64-bit hash column: ranges that keep its order and hold about ``rows_per_range`` rows."""
-    return F.shiftright(hashed, 63 - (rows // rows_per_range).bit_length())
+def hash_range(table: DataFrame, hashed: str) -> Column:
+    """The leading bits of a stored table's 64-bit hashes: ranges that keep their order and are of bounded size.
+
+    There are at least as many as partitions, so that all tasks share a hot group.
+    """
+    ranges = max(table.count() // _ROWS_PER_RANGE, shuffle_partitions(table.sparkSession))
+    return F.shiftright(hashed, 64 - ranges.bit_length())
