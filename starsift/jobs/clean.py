@@ -18,8 +18,6 @@ from starsift.sources.csv import write_csv, write_per_bank
 from starsift.sources.stages import export_path, per_bank_path, read_stage, require_apart, store_stage
 from starsift.sources.stored import StoredTable
 
-MAX_SAVES = 100
-
 
 def clean(
     spark: SparkSession, source: str, output: str, translations: DataFrame, null_texts: Sequence[str] = ()
@@ -65,22 +63,30 @@ def refresh_translations(
     connections: int | None = None,
     attempts: int = 3,
     texts_per_save: int = 100_000,
+    pause: float = 1.0,
 ) -> JobResult:
     """Ask the service for each distinct Ethiopic text that has no usable translation, and save the answers.
 
     Answers are saved in portions, so a restart asks again only for the portion that was under way. A text on which
     the service fails is saved as failed and is asked for in the next run. ``connections`` bounds the parallel
     requests, by default to the cluster's cores.
+
+    If the service raises on a whole portion, or is still down at the end, the job saves what it has and raises
+    ConnectionError. An empty answer is no error.
     """
-    backlog = materialize(translation_backlog(raw, saved.read()).select("source_text", "reason"))
+    backlog = materialize(translation_backlog(raw, saved.read()).select("source_text"))
     waiting = backlog.count()
-    portions = min(math.ceil(waiting / texts_per_save), MAX_SAVES)
+    portions = math.ceil(waiting / texts_per_save)
     connections = connections or raw.sparkSession.sparkContext.defaultParallelism
     for portion in range(portions):
         texts = backlog.where(F.pmod(F.xxhash64("source_text"), F.lit(portions)) == portion)
-        # New texts go first, so that a run of texts that always fail cannot pass for an outage and hold them up.
-        queued = texts.repartition(connections, "source_text").sortWithinPartitions(F.col("reason") == "failed")
-        saved.upsert(ask_service(queued, connect, attempts))
+        if texts.isEmpty():
+            continue
+        seen = Observation()
+        replies = ask_service(texts.repartition(connections, "source_text"), connect, attempts, pause)
+        saved.upsert(replies.observe(seen, F.min("raised").alias("silent"), F.max("down").alias("down")))
+        if seen.get["silent"] or (seen.get["down"] and portion == portions - 1):
+            raise ConnectionError("the translation service is down; the answers so far are saved")
     answers = saved.read()
     left = backlog.join(answers.where(has_text("translated_text")), "source_text", "left_anti").count()
     return JobResult(answers, {"translated_texts": waiting - left, "untranslated_texts": left})

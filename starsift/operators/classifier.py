@@ -1,21 +1,28 @@
 """Two-class sentiment from a model that the caller supplies.
 
-A classifier is a function from reviews to their verdicts: one row per ``ingest_seq`` with ``model_label``
-(``positive`` or ``negative``) and ``model_score``, the confidence, negated for a negative review. Both are null for a
-null review.
+A verdict is a ``model_label`` (``positive`` or ``negative``) and a ``model_score``: the confidence, negated for a
+negative review. Both are null for a null review.
 """
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starsift.functions.text import lower_matches
-from starsift.plans.sizing import broadcast_if_small
+from starsift.plans.folding import sum_per_review
+from starsift.plans.sizing import lookup
+
+
+class Classifier(Protocol):
+    """A function from reviews to each one's ``keep`` columns, which include ``ingest_seq``, and its verdict."""
+
+    def __call__(self, reviews: DataFrame, keep: Sequence[str] = ("ingest_seq",)) -> DataFrame: ...
 
-Classifier = Callable[[DataFrame], DataFrame]
 
 # Takes a batch of texts and returns a label and a confidence for each.
 Predict = Callable[[list[str]], Sequence[tuple[str, float]]]
@@ -33,48 +40,47 @@ def signed_score(label: Column, confidence: Column) -> Column:
 
 
 def token_pairs(reviews: DataFrame, tokens: Column, keep: Sequence[str]) -> DataFrame:
-    """One row per token: the ``word``, and the ``pair`` that it forms with the next one.
+    """One row per token: its ``position``, the ``word``, and the ``pair`` that it forms with the next one.
 
     The last word has no next one, so the bias feature takes that place; a text without tokens has that row only.
     Both columns are null for a null review.
     """
     pair = f"if(tokens is null, null, coalesce(word || ' ' || get(tokens, position + 1), '{BIAS_FEATURE}')) as pair"
     listed = reviews.select(*keep, tokens.alias("tokens"))
-    return listed.selectExpr("*", "posexplode_outer(tokens) as (position, word)").selectExpr(*keep, "word", pair)
+    words = listed.selectExpr("*", "posexplode_outer(tokens) as (position, word)")
+    return words.selectExpr(*keep, "position", "word", pair)
 
 
-def log_odds(reviews: DataFrame, weights: DataFrame, tokens: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """``log_odds`` per review: the bias plus the weights of its tokens and of their neighbouring pairs.
+def log_odds(reviews: DataFrame, weights: DataFrame, tokens: Column, keep: Sequence[str]) -> DataFrame:
+    """Each review's ``keep`` columns and ``log_odds``: the bias plus the weights of its tokens and of their pairs.
 
-    A review's tokens stay side by side through the joins and are summed there, so one row per review is shuffled.
+    A model of any size will do; one that is too large to broadcast joins with a salt, so no word is a hot key.
     """
-    keys, weights = ["ingest_seq", *keep], broadcast_if_small(weights.select("feature", "weight"))
-    total = "sum(if(pair is null, null, coalesce(word_weight, 0D) + coalesce(pair_weight, 0D))) as log_odds"
-    return (
-        token_pairs(reviews, tokens, keys)
-        .join(weights.toDF("word", "word_weight"), "word", "left")
-        .join(weights.toDF("pair", "pair_weight"), "pair", "left")
-        .groupBy(*keys)
-        .agg(F.expr(total))
-    )
+    model, rows = lookup(weights.select("feature", "weight")), token_pairs(reviews, tokens, keep)
+    for feature in ("word", "pair"):
+        rows = model.renamed(feature, f"{feature}_weight").join_to(rows, [feature], ["ingest_seq"])
+    part = "coalesce(word_weight, 0D) + coalesce(pair_weight, 0D) as part"
+    parts = rows.selectExpr(*keep, "position", "pair is not null as is_text", part)
+    totals = sum_per_review(reviews, parts, [*keep, "is_text"], side_by_side=model.is_broadcast)
+    return totals.selectExpr(*keep, "if(is_text, total, null) as log_odds")
 
 
 def linear_classifier(weights: DataFrame, token: str = ASCII_TOKEN, max_tokens: int | None = MAX_TOKENS) -> Classifier:
-    """A logistic model, given as a table of ``feature`` and ``weight``. It runs as a join, without Python workers.
+    """A logistic model, given as a table of ``feature`` and ``weight``. It runs as a join.
 
     ``token`` and ``max_tokens`` are the token pattern and the input length that the model was made for.
     """
 
-    def classify(reviews: DataFrame) -> DataFrame:
+    def classify(reviews: DataFrame, keep: Sequence[str] = ("ingest_seq",)) -> DataFrame:
         tokens = lower_matches("review", token)
-        scored = log_odds(reviews, weights, tokens if max_tokens is None else F.slice(tokens, 1, max_tokens))
+        scored = log_odds(reviews, weights, tokens if max_tokens is None else F.slice(tokens, 1, max_tokens), keep)
         label = F.expr(
             "case when isnan(log_odds) then raise_error('the model weights add up to NaN for review ' || ingest_seq)"
             " when log_odds >= 0 then 'positive' when log_odds < 0 then 'negative' end"
         )
         labelled = scored.select("*", label.alias("model_label"))
         score = signed_score(F.col("model_label"), F.expr("1 / (1 + exp(-abs(log_odds)))"))
-        return labelled.select("ingest_seq", "model_label", score.alias("model_score"))
+        return labelled.select(*keep, "model_label", score.alias("model_score"))
 
     return classify
 
@@ -90,23 +96,25 @@ def batch_classifier(
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
 
-    def predict_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predict = None
         for batch in batches:
-            predict = predict or load_model()
-            texts = sorted(set(batch["review"].dropna()), key=lambda text: (len(text), text))
+            predict, reviews = predict or load_model(), batch["_text"].to_pylist()
+            texts = sorted(set(reviews) - {None}, key=lambda text: (len(text), text))
             verdicts = []
             for start in range(0, len(texts), batch_size):
                 verdicts += _checked_verdicts(predict, texts[start : start + batch_size], skip_failures)
             known = dict(zip(texts, verdicts))
-            found = [known.get(text, (None, None)) for text in batch["review"]]
-            yield pd.DataFrame(found, columns=["label", "confidence"]).assign(ingest_seq=batch["ingest_seq"].to_numpy())
-
-    def classify(reviews: DataFrame) -> DataFrame:
-        texts = reviews.select("ingest_seq", "review")
-        predicted = texts.mapInPandas(predict_all, "ingest_seq bigint, label string, confidence double")
-        score = signed_score(F.col("label"), F.col("confidence"))
-        return predicted.select("ingest_seq", F.lower("label").alias("model_label"), score.alias("model_score"))
+            found = [known.get(text, (None, None)) for text in reviews]
+            verdict = pa.array(found, pa.struct([("label", pa.string()), ("confidence", pa.float64())]))
+            yield batch.drop_columns("_text").append_column("_verdict", verdict)
+
+    def classify(reviews: DataFrame, keep: Sequence[str] = ("ingest_seq",)) -> DataFrame:
+        texts = reviews.selectExpr(*keep, "review as _text")
+        verdict = T.StructType().add("label", "string").add("confidence", "double")
+        predicted = texts.mapInArrow(predict_all, texts.schema[:-1].add("_verdict", verdict))
+        score = signed_score(F.col("_verdict.label"), F.col("_verdict.confidence"))
+        return predicted.select(*keep, F.lower("_verdict.label").alias("model_label"), score.alias("model_score"))
 
     return classify
 

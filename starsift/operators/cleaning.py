@@ -42,7 +42,7 @@ def surviving_rows(raw: DataFrame) -> DataFrame:
 
 def first_copies(raw: DataFrame, translations: DataFrame) -> DataFrame:
     """Each id's first row, complete or not, translated and dated, with its ``translation_status``."""
-    firsts = dedup_reviews(translate_reviews(normalize_dates(raw), translations))
+    firsts = translate_reviews(dedup_reviews(normalize_dates(raw)), translations)
     return firsts.select(*schemas.FIRST_COPIES.names, "translation_status")
 
 

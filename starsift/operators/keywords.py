@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import lower_matches, words_and_pairs
 from starsift.operators.insights import themed_reviews
 from starsift.operators.words import MIN_WORD_LETTERS, distinct_words, without_keyword_stops, word_lists, word_rows
+from starsift.plans.folding import fold_reviews
 from starsift.plans.ranking import top_per_group
 from starsift.plans.scratch import materialize
-from starsift.plans.sizing import broadcast_if_measured_small, broadcast_if_small
+from starsift.plans.sizing import Lookup, broadcast_if_small, measured_lookup
 
 VOCABULARY_SIZE = 200
 TOP_KEYWORDS = 30
@@ -59,30 +62,37 @@ def _vocabulary(documents: DataFrame, size: int) -> DataFrame:
     return kept.join(sizes, "bank").selectExpr(term_id, "bank", "term", "bank_rows", idf)
 
 
-def _fit_weights(reviews: DataFrame, word_forms: DataFrame, vocabulary_size: int) -> tuple[DataFrame, DataFrame]:
-    """The vocabulary, and each review's weights by ``term_id``. Only numbers pass through the last shuffle."""
+def _unit_weights(rows: pa.Table, starts: np.ndarray) -> pa.Table:
+    """From a row per occurrence of a term to a row per term of a review, with weights of length 1."""
+    review = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows)))
+    term = np.unique(rows["term_id"].to_numpy(), return_inverse=True)[1]
+    _, first, count = np.unique(review * len(rows) + term, return_index=True, return_counts=True)
+    unscaled = count * rows["idf"].to_numpy()[first]
+    weight = unscaled / np.sqrt(np.bincount(review[first], unscaled**2))[review[first]]
+    cells = rows.select(["ingest_seq", "term_id"]).take(first)
+    return cells.append_column("term_count", pa.array(count, pa.int32())).append_column("weight", pa.array(weight))
+
+
+def _fit_weights(reviews: DataFrame, word_forms: DataFrame, vocabulary_size: int) -> tuple[Lookup, DataFrame]:
+    """The vocabulary, and each review's weights by ``term_id``, which are worked out where the review lies."""
     rows = word_rows(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"])
     documents = (
         materialize(word_lists(without_keyword_stops(rows, word_forms)))
         .select("ingest_seq", "bank", words_and_pairs("words").alias("terms"))
         .withColumn("distinct_terms", F.array_distinct("terms"))
     )
-    vocabulary = broadcast_if_measured_small(_vocabulary(documents, vocabulary_size))
-    cells = (
-        documents.selectExpr("ingest_seq", "bank", "explode_outer(terms) as term")
-        .join(vocabulary, ["bank", "term"])
-        .repartition("ingest_seq")
-        .groupBy("ingest_seq", "term_id")
-        .agg(F.expr("int(count(*)) as term_count"), F.expr("count(*) * max(idf) as unscaled"))
-    )
-    weight = "unscaled / sqrt(sum(unscaled * unscaled) over (partition by ingest_seq)) as weight"
-    return vocabulary, cells.selectExpr("ingest_seq", "term_id", "term_count", weight)
+    vocabulary = measured_lookup(_vocabulary(documents, vocabulary_size))
+    terms = documents.selectExpr("ingest_seq", "bank", "explode_outer(terms) as term")
+    known = vocabulary.join_to(terms, ["bank", "term"], ["ingest_seq"], "inner").select("ingest_seq", "term_id", "idf")
+    schema = "ingest_seq bigint, term_id bigint, term_count int, weight double"
+    return vocabulary, fold_reviews(known, _unit_weights, schema, side_by_side=vocabulary.is_broadcast)
 
 
 def tfidf_vectors(reviews: DataFrame, word_forms: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """Each bank's review-by-term matrix, one row per cell that is not 0. Every review's weights have length 1."""
     vocabulary, cells = _fit_weights(reviews, word_forms, vocabulary_size)
-    return cells.join(vocabulary, "term_id").select("ingest_seq", "bank", "term", "term_count", "weight")
+    named = vocabulary.join_to(cells, ["term_id"], ["ingest_seq"], "inner")
+    return named.select("ingest_seq", "bank", "term", "term_count", "weight")
 
 
 def tfidf_keywords(
@@ -90,7 +100,7 @@ def tfidf_keywords(
 ) -> DataFrame:
     """Each bank's leading terms by their mean weight in :func:`tfidf_vectors`, over all the bank's reviews."""
     vocabulary, cells = _fit_weights(reviews, word_forms, vocabulary_size)
-    totals = cells.groupBy("term_id").agg(F.sum("weight").alias("total")).join(vocabulary, "term_id")
+    totals = vocabulary.join_to(cells.groupBy("term_id").agg(F.sum("weight").alias("total")), ["term_id"], ["term_id"])
     return best_scored(totals.selectExpr("bank", "term", "total / bank_rows as score"), "term", limit)
 
 

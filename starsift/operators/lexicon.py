@@ -1,11 +1,10 @@
 """Rule-based sentiment from a lexicon table, after Hutto and Gilbert (ICWSM 2014).
 
 Each token leaves its review together with its neighbours and meets the lexicon in a join, so the context rules need
-no window and no sort. A review's tokens stay side by side and are summed where they are; what is shuffled is one
-narrow row per review.
+no window and no sort. A review's tokens stay side by side and are summed where they are, so no text is shuffled.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import constant
 from starsift.functions.text import beyond_ascii
-from starsift.plans.sizing import broadcast_if_small
+from starsift.plans.folding import sum_per_review
+from starsift.plans.sizing import Lookup, lookup
 
 # The method's published constants.
 SHOUT_BONUS = 0.733
@@ -47,25 +47,26 @@ def sentiment_label(score: Column) -> Column:
 
 def word_scores(reviews: DataFrame, lexicon: DataFrame, phrase_rules: bool = False) -> DataFrame:
     """One row per opinion word, with its value after capitals, boosters, negation and contrast."""
-    scored = _scored_tokens(reviews, lexicon, phrase_rules)
+    scored = _scored_tokens(reviews, lexicon, phrase_rules, ["ingest_seq"], lookup(_entries(lexicon)))
     return scored.where("is_opinion").selectExpr("ingest_seq", "position + 1 as token_no", "token", "score")
 
 
-def lexicon_verdicts(reviews: DataFrame, lexicon: DataFrame, phrase_rules: bool = False) -> DataFrame:
-    """``vader_score`` (-1 to 1) and ``vader_label`` for each ``ingest_seq``. A review without opinion words is neutral.
+def lexicon_verdicts(
+    reviews: DataFrame, lexicon: DataFrame, phrase_rules: bool = False, keep: Sequence[str] = ("ingest_seq",)
+) -> DataFrame:
+    """Each review's ``keep`` columns, ``vader_score`` (-1 to 1) and ``vader_label``; neutral without opinion words.
 
     ``phrase_rules`` adds the special cases: a lexicon entry of several words, such as "dead end" or "kind of", acts
     as one token; "no" negates the words after it and then has no value itself; "least" negates, except in "at least"
     and "very least"; "never so" and "never this" strengthen; and "without doubt" does not negate what follows.
     """
-    totals = (
-        _scored_tokens(reviews, lexicon, phrase_rules)
-        .groupBy("ingest_seq")
-        .agg(F.sum("score").alias("total"), F.max("emphasis").alias("emphasis"))
-        .selectExpr("ingest_seq", "if(abs(total) > 1e-9, total + sign(total) * emphasis, 0D) as total")
+    entries = lookup(_entries(lexicon))
+    tokens = _scored_tokens(reviews, lexicon, phrase_rules, keep, entries).withColumnRenamed("score", "part")
+    totals = sum_per_review(reviews, tokens, [*keep, "emphasis"], side_by_side=entries.is_broadcast).selectExpr(
+        *keep, "if(abs(total) > 1e-9, total + sign(total) * emphasis, 0D) as total"
     )
     score = F.expr(f"round(total / sqrt(total * total + {NORMALIZER}), 4)")
-    return totals.select("ingest_seq", score.alias("vader_score")).withColumn(
+    return totals.select(*keep, score.alias("vader_score")).withColumn(
         "vader_label", sentiment_label(F.col("vader_score"))
     )
 
@@ -121,7 +122,7 @@ def _count_of(mark: str) -> Column:
     return F.expr(f"if(contains(review, '{mark}'), {removed}, 0)")
 
 
-def _tokens_in_context(reviews: DataFrame, lexicon: DataFrame, phrase_rules: bool) -> DataFrame:
+def _tokens_in_context(reviews: DataFrame, lexicon: DataFrame, phrase_rules: bool, keep: Sequence[str]) -> DataFrame:
     """One row per token as written (``written_0``), with the three before it (``written_1`` to ``written_3``).
 
     A review without tokens keeps one row of nulls.
@@ -130,12 +131,12 @@ def _tokens_in_context(reviews: DataFrame, lexicon: DataFrame, phrase_rules: boo
     if phrase_rules:
         text = F.regexp_replace(text, f"{_SPACE}+", " ")
     texts = reviews.select(
-        "ingest_seq", text.alias("text"), _count_of("!").alias("exclamations"), _count_of("?").alias("questions")
+        *keep, text.alias("text"), _count_of("!").alias("exclamations"), _count_of("?").alias("questions")
     )
     # Capitals stand out only if some token has a small letter or has no capital.
     mixed_case = f"[a-z]|(?:^|{_SPACE})[^A-Z{_SPACE}]++(?!{_NOT_SPACE})"
     tokenized = texts.select(
-        "ingest_seq",
+        *keep,
         F.regexp_extract_all("text", F.lit(_token_pattern(lexicon, phrase_rules)), 1).alias("tokens"),
         F.col("text").rlike(mixed_case).alias("mixed_case"),
         F.expr("contains(lower(text), 'but') as may_contrast"),
@@ -149,7 +150,7 @@ def _tokens_in_context(reviews: DataFrame, lexicon: DataFrame, phrase_rules: boo
         "*", "posexplode_outer(tokens) as (position, written_0)"
     )
     return exploded.selectExpr(
-        "ingest_seq",
+        *keep,
         "mixed_case",
         "emphasis",
         "first_but",
@@ -160,11 +161,15 @@ def _tokens_in_context(reviews: DataFrame, lexicon: DataFrame, phrase_rules: boo
     )
 
 
-def _look_up(tokens: DataFrame, lexicon: DataFrame, place: int | str) -> DataFrame:
+def _entries(lexicon: DataFrame) -> DataFrame:
+    return lexicon.select("token", "valence", "boost", "negates")
+
+
+def _look_up(tokens: DataFrame, entries: Lookup, place: int | str) -> DataFrame:
     """Add the lower-cased token at ``place`` and its lexicon entry, as columns that end in that place."""
-    entries = lexicon.toDF("entry", f"valence_{place}", f"boost_{place}", f"negates_{place}")
     lowered = tokens.selectExpr("*", f"lower(written_{place}) as token_{place}")
-    return lowered.join(entries, F.expr(f"token_{place} = entry"), "left").drop("entry")
+    renamed = entries.renamed(*(f"{name}_{place}" for name in entries.table.columns))
+    return renamed.join_to(lowered, [f"token_{place}"], ["ingest_seq"])
 
 
 def _shout_bonus(place: int) -> str:
@@ -210,11 +215,12 @@ def _score_steps(phrase_rules: bool) -> list[str]:
     return steps
 
 
-def _scored_tokens(reviews: DataFrame, lexicon: DataFrame, phrase_rules: bool) -> DataFrame:
+def _scored_tokens(
+    reviews: DataFrame, lexicon: DataFrame, phrase_rules: bool, keep: Sequence[str], entries: Lookup
+) -> DataFrame:
     """The opinion words with their ``score``. Each review's first row stays too, so that no review is lost."""
-    entries = broadcast_if_small(lexicon.select("token", "valence", "boost", "negates"))
     tokens = (
-        _look_up(_tokens_in_context(reviews, lexicon, phrase_rules), entries, 0)
+        _look_up(_tokens_in_context(reviews, lexicon, phrase_rules, keep), entries, 0)
         .selectExpr("*", "valence_0 is not null and boost_0 is null as is_opinion")
         .where("is_opinion or coalesce(position, 0) = 0")
     )
@@ -222,4 +228,4 @@ def _scored_tokens(reviews: DataFrame, lexicon: DataFrame, phrase_rules: bool) -
         tokens = _look_up(tokens, entries, place)
     for step in ["if(is_opinion, valence_0, null)", *_score_steps(phrase_rules)]:
         tokens = tokens.withColumn("score", F.expr(step))
-    return tokens.selectExpr("ingest_seq", "position", "token_0 as token", "is_opinion", "score", "emphasis")
+    return tokens.selectExpr(*keep, "position", "token_0 as token", "is_opinion", "score", "emphasis")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.plans.ranking import with_row_numbers
+from starsift.plans.ranking import with_numbers_by_key, with_row_numbers
 from starsift.plans.sizing import broadcast_if_small
 
 # Each reason for refusing a row, with its condition. As in SQL, a null breaks no range and no length.
@@ -20,10 +20,15 @@ ROW_CONSTRAINTS = {
     "source_too_long": "length(source) > 50",
 }
 
+LOAD_STATUSES = ("inserted", "already_present", "unknown_bank", "invalid", "unconvertible")
+
+# The stored columns that are not text. A CSV row is refused if one of them holds something that does not convert.
+TYPED_COLUMNS = ("review_id", "rating", "review_date", "distilbert_score")
+
 
 def with_review_ids(reviews: DataFrame, start: int = 1) -> DataFrame:
-    """Add ``review_id``, counting from ``start`` without gaps in ``ingest_seq`` order."""
-    return with_row_numbers(reviews, ["ingest_seq"], "review_id", start)
+    """Add ``review_id`` to stored reviews, counting from ``start`` without gaps in ``ingest_seq`` order."""
+    return with_numbers_by_key(reviews, "ingest_seq", "review_id", start)
 
 
 def new_banks(registry: DataFrame, banks: DataFrame) -> DataFrame:
@@ -72,7 +77,8 @@ def _broken_constraints() -> list[Column]:
 
 def _with_refusal_reason(final: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``reason``: the first constraint that the row breaks by itself, or null."""
-    reason = F.coalesce(*_broken_constraints()).alias("reason")
+    unconvertible = [F.expr("if(bad_field is null, null, 'unconvertible')")] if "bad_field" in final.columns else []
+    reason = F.coalesce(*unconvertible, *_broken_constraints()).alias("reason")
     return _with_registration(final, registry).select(*final.columns, reason)
 
 
@@ -96,7 +102,7 @@ def first_acceptable(final: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def with_outcome(final: DataFrame, registry: DataFrame, winners: DataFrame) -> DataFrame:
-    """Add ``load_status`` (unknown_bank, invalid, already_present or inserted) and, unless inserted, a ``reason``.
+    """Add one of the ``LOAD_STATUSES`` as ``load_status`` and, unless it is inserted, a ``reason``.
 
     ``winners`` holds the ``ingest_seq`` of the rows to insert. Its columns that ``final`` lacks come along.
     """
@@ -107,7 +113,7 @@ def with_outcome(final: DataFrame, registry: DataFrame, winners: DataFrame) -> D
         *final.columns,
         *extras,
         "case when is_chosen then 'inserted' when reason is null then 'already_present'"
-        " when reason = 'unknown_bank' then reason else 'invalid' end as load_status",
+        " when reason in ('unknown_bank', 'unconvertible') then reason else 'invalid' end as load_status",
         "if(is_chosen, null, coalesce(reason, 'already_present')) as reason",
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import has_text
+from starsift.plans.sizing import measured_lookup
 from starsift.plans.tallies import per_bank_and_overall
 
 # Distinct counts are exact up to 2 ** 14 values and have a standard error of 0.8% beyond.
@@ -48,19 +49,18 @@ def null_profile(reviews: DataFrame) -> DataFrame:
 def duplicate_id_count(raw: DataFrame) -> DataFrame:
     """One row on repeated store ids, and on how many of them were edited between copies.
 
-    Copies are compared by a 64-bit fingerprint of text and rating, so no text is shuffled.
+    Ids are counted first, so only the texts of repeated ids are compared.
     """
-    content = F.xxhash64(F.isnull("review"), F.isnull("rating"), "review", "rating")
-    ids = (
-        raw.select("id", content.alias("content"))
-        .groupBy("id")
-        .agg(F.count("*").alias("copies"), F.expr("min(content) != max(content) as differs"))
-    )
+    # Inside a struct, null ids join each other.
+    rows = raw.select(F.struct("id").alias("key"), "ingest_seq", "review", "rating")
+    repeated = measured_lookup(rows.groupBy("key").count().where("count > 1").select("key"))
+    versions = repeated.join_to(rows, ["key"], ["ingest_seq"], "inner").groupBy("key", "review", "rating").count()
+    ids = versions.groupBy("key").agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
     return ids.selectExpr(
         "coalesce(sum(copies - 1), 0) as duplicate_rows",
-        "count_if(copies > 1) as repeated_ids",
-        "count_if(differs) as differing_ids",
-        "coalesce(max(copies), 0) as max_copies",
+        "count(*) as repeated_ids",
+        "count_if(versions > 1) as differing_ids",
+        f"coalesce(max(copies), {0 if raw.isEmpty() else 1}) as max_copies",
     )
 
 

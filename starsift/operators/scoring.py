@@ -11,9 +11,9 @@ def with_sentiment(
 ) -> DataFrame:
     """Add the lexicon's ``vader_score`` and ``vader_label``, and the classifier's verdict.
 
-    The stage files call the latter ``distilbert_label`` and ``distilbert_score`` whichever classifier made it. Both
-    joins are on the unique ``ingest_seq``, so the reviews are shuffled once, and evenly.
+    The stage files call the latter ``distilbert_label`` and ``distilbert_score`` whichever classifier made it. Each
+    verdict depends only on its own row, so the reviews are read once and are not shuffled.
     """
-    by_lexicon = lexicon_verdicts(reviews, lexicon, phrase_rules)
-    by_model = classifier(reviews).toDF("ingest_seq", "distilbert_label", "distilbert_score")
-    return reviews.join(by_lexicon, "ingest_seq", "left").join(by_model, "ingest_seq", "left")
+    by_lexicon = lexicon_verdicts(reviews, lexicon, phrase_rules, keep=reviews.columns)
+    by_both = classifier(by_lexicon, keep=by_lexicon.columns)
+    return by_both.withColumnsRenamed({"model_label": "distilbert_label", "model_score": "distilbert_score"})

@@ -1,7 +1,7 @@
 """Models learned from the reviews themselves: sentiment from star ratings, and themes from themed reviews.
 
 Both are counting models. Training is a pass of pre-aggregated counts rather than a pass per iteration, the result
-does not depend on how the data is split, and a model is a table that is applied with a join.
+does not depend on how the data is split, and a model is a table of every feature seen, applied with a join.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from starsift.operators.cleaning import dedup_reviews
 from starsift.operators.insights import themed_reviews
 from starsift.operators.themes import NO_THEME
 from starsift.plans.scratch import materialize
-from starsift.plans.sizing import broadcast_if_small
+from starsift.plans.sizing import broadcast_if_small, join_lookup
 
 # A word of any script, or one symbol such as an emoji.
 ANY_SCRIPT_TOKEN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
@@ -21,9 +21,6 @@ ANY_SCRIPT_TOKEN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 # One example in this many is kept from training and used to test the model.
 HOLD_OUT_EVERY = 5
 
-# Typos and rare word pairs grow with the data, so a model has a fixed size, at which it can still be broadcast.
-MODEL_ROWS = 1_000_000
-
 # A cue's reliability is hits / (sightings + UNSEEN_MISSES), so that a word seen once is not trusted fully. Cues vote
 # with a high power of their reliability, which lets one telling word outweigh many vague ones.
 UNSEEN_MISSES = 1.5
@@ -44,16 +41,6 @@ def _features(reviews: DataFrame, *keep: str, distinct: bool) -> DataFrame:
     return listed.select(*keep, F.explode_outer("features").alias("feature")).where("feature is not null")
 
 
-def _most_seen(features: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows: the number of ``sightings`` that a feature needs is doubled until no more remain."""
-    features = materialize(features)
-    by_doublings = dict(features.groupBy(F.expr("length(bin(sightings)) - 1")).count().collect())
-    doublings = 0
-    while sum(rows for level, rows in by_doublings.items() if level >= doublings) > limit:
-        doublings += 1
-    return features.where(F.col("sightings") >= 2**doublings)
-
-
 def sentiment_examples(raw: DataFrame, ethiopic: bool = False) -> DataFrame:
     """The distinct reviews, with or without Ethiopic script, whose stars take a side.
 
@@ -69,14 +56,14 @@ def sentiment_examples(raw: DataFrame, ethiopic: bool = False) -> DataFrame:
     return examples.withColumn("held_out", F.col("ingest_seq") % HOLD_OUT_EVERY == 0)
 
 
-def fit_sentiment(examples: DataFrame, model_rows: int = MODEL_ROWS) -> DataFrame:
+def fit_sentiment(examples: DataFrame) -> DataFrame:
     """Naive Bayes weights (``feature``, ``weight``) for the log-odds of a positive review, with add-one smoothing.
 
     There is no bias, so both labels count as equally likely however lopsided the stars are.
     """
     smoothed = [F.expr(f"count_if(actual_label = '{label}') + 1 as {label}") for label in ("positive", "negative")]
     features = _features(examples, "actual_label", distinct=False).groupBy("feature")
-    counts = _most_seen(features.agg(F.count("*").alias("sightings"), *smoothed), model_rows)
+    counts = materialize(features.agg(*smoothed))
     balance = counts.selectExpr("coalesce(sum(negative) / sum(positive), 1D)").first()[0]
     return counts.select("feature", F.log(F.col("positive") / F.col("negative") * balance).alias("weight"))
 
@@ -88,7 +75,7 @@ def trained_classifier(weights: DataFrame) -> Classifier:
 
 def predict_sentiment(examples: DataFrame, weights: DataFrame) -> DataFrame:
     """Each example's actual and predicted label, and the probability that it is positive."""
-    scored = log_odds(examples, weights, _tokens(), keep=["actual_label"])
+    scored = log_odds(examples, weights, _tokens(), keep=["ingest_seq", "actual_label"])
     return scored.withColumn("p_positive", F.expr("1 / (1 + exp(-log_odds))")).selectExpr(
         "ingest_seq", "actual_label", "if(p_positive >= 0.5, 'positive', 'negative') as predicted_label", "p_positive"
     )
@@ -119,7 +106,7 @@ def bank_theme_shares(training: DataFrame) -> DataFrame:
     return counts.select("bank", "theme", share.alias("share"))
 
 
-def fit_theme_cues(training: DataFrame, shares: DataFrame, model_rows: int = MODEL_ROWS) -> DataFrame:
+def fit_theme_cues(training: DataFrame, shares: DataFrame) -> DataFrame:
     """The ``votes`` that a word or word pair gives to a theme.
 
     A single bank has too few reviews, so banks learn together. As they name their themes differently, a sighting
@@ -132,12 +119,12 @@ def fit_theme_cues(training: DataFrame, shares: DataFrame, model_rows: int = MOD
         .count()
         .join(broadcast_if_small(shares), "bank")
         .groupBy("feature", "theme")
-        .agg(F.sum("count").alias("sightings"), trust)
+        .agg(trust)
         .where(F.col("reliability") >= MIN_RELIABILITY)
     )
     # Whole votes add up to the same in any order.
     votes = f"bigint(pow(reliability, {VOTE_POWER}) * {FULL_VOTE}) as votes"
-    return _most_seen(cues, model_rows).selectExpr("feature", "theme", votes)
+    return cues.selectExpr("feature", "theme", votes)
 
 
 def suggest_themes(reviews: DataFrame, cues: DataFrame, shares: DataFrame) -> DataFrame:
@@ -152,9 +139,9 @@ def suggest_themes(reviews: DataFrame, cues: DataFrame, shares: DataFrame) -> Da
         )
     )
     # A theme goes by its place in its bank's list, commonest first. A fraction of a vote for it settles ties.
+    features = _features(reviews.join(banks, "bank"), "ingest_seq", "themes", distinct=True)
     tallies = (
-        _features(reviews.join(banks, "bank"), "ingest_seq", "themes", distinct=True)
-        .join(broadcast_if_small(cues), "feature")
+        join_lookup(features, cues, ["feature"], ["ingest_seq"], "inner")
         .selectExpr("ingest_seq", "int(array_position(themes, theme)) as place", "votes")
         .where("place > 0")
         .groupBy("ingest_seq", "place")

@@ -3,22 +3,21 @@
 import logging
 import time
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift import schemas
 from starsift.functions.text import has_ethiopic, has_text
-from starsift.plans.sizing import broadcast_if_small, join_growing_lookup
+from starsift.plans.scratch import materialize
+from starsift.plans.sizing import broadcast_if_small, lookup
 
 # Called once in each task. Returns a function from an Ethiopic text to its English, which may raise.
 ConnectTranslator = Callable[[], Callable[[str], str | None]]
 
-# After this many texts in a row without an answer, a task takes the service to be down.
-OUTAGE_TEXTS = 50
-
-_NO_ANSWER = {"translation_status": "missing"}
+# While the service has raised on this many texts in a row, each further text gets one attempt and no waiting.
+ERRORS_IN_A_ROW = 50
 
 
 def _answers(translations: DataFrame) -> DataFrame:
@@ -29,22 +28,28 @@ def _answers(translations: DataFrame) -> DataFrame:
 
 def _looked_up(texts: DataFrame, translations: DataFrame) -> DataFrame:
     """Add the ``translation_status`` to texts that are counted already, so that none of them is a hot key."""
-    return texts.join(broadcast_if_small(_answers(translations)), "review", "left").fillna(_NO_ANSWER)
+    answered = texts.join(broadcast_if_small(_answers(translations)), "review", "left")
+    return answered.fillna({"translation_status": "missing"})
 
 
 def translate_reviews(reviews: DataFrame, translations: DataFrame) -> DataFrame:
     """Replace each Ethiopic ``review`` by its saved translation, if it has a usable one.
 
-    Adds ``translation_status``: translated, failed or missing, and null for other reviews, which skip the join.
+    Adds ``translation_status``: translated, failed or missing, and null for other reviews. While the translations fit
+    a broadcast the reviews are read once; beyond that, only the Ethiopic ones are shuffled to meet them.
     """
-    ethiopic = has_ethiopic("review")
-    translated = (
-        join_growing_lookup(reviews.where(ethiopic), _answers(translations), "review")
-        .fillna(_NO_ANSWER)
-        .withColumn("review", F.expr("if(translation_status = 'translated', translated_text, review)"))
-        .drop("translated_text")
-    )
-    return reviews.where(~ethiopic).unionByName(translated, allowMissingColumns=True)
+    ethiopic, answers = has_ethiopic("review"), lookup(_answers(translations).withColumnRenamed("review", "_asked"))
+    asking = reviews.withColumn("_asked", F.when(ethiopic, F.col("review")))
+    if answers.is_broadcast:
+        answered = answers.join_to(asking, ["_asked"], ["ingest_seq"])
+    else:
+        answered = answers.join_to(materialize(asking.where(ethiopic)), ["_asked"], ["ingest_seq"])
+        answered = answered.unionByName(reviews.where(~ethiopic), allowMissingColumns=True)
+    outcome = {
+        "review": F.expr("if(translation_status = 'translated', translated_text, review)"),
+        "translation_status": F.expr("if(_asked is null, null, coalesce(translation_status, 'missing'))"),
+    }
+    return answered.withColumns(outcome).select(*reviews.columns, "translation_status")
 
 
 def translation_audit(reviews: DataFrame, translations: DataFrame) -> DataFrame:
@@ -71,31 +76,32 @@ def translation_backlog(reviews: DataFrame, translations: DataFrame) -> DataFram
 
 
 def ask_service(texts: DataFrame, connect: ConnectTranslator, attempts: int = 1, pause: float = 1.0) -> DataFrame:
-    """Send each ``source_text`` to the service. A text whose attempts all fail is logged and gets a null answer.
+    """Send every ``source_text`` to the service, and add its ``translated_text``.
 
-    The wait between attempts starts at ``pause`` seconds and doubles. In an outage a task stops asking and returns
-    what it has, so that the answers so far are kept; its other texts get no row.
+    The wait between attempts starts at ``pause`` seconds and doubles. A text whose attempts all fail is logged, gets a
+    null answer and is marked ``raised``. ``down`` marks a task's last text if a long run of errors never ended.
     """
 
-    def answer(translate: Callable[[str], str | None], text: str) -> str | None:
-        for attempt in range(attempts):
+    def answer(translate: Callable[[str], str | None], text: str, tries: int) -> tuple[str | None, bool]:
+        for attempt in range(tries):
             if attempt:
                 time.sleep(pause * 2 ** (attempt - 1))
             try:
-                return translate(text)
+                return translate(text), False
             except Exception as error:
                 logging.getLogger(__name__).warning("translation attempt %d failed: %r", attempt + 1, error)
-        return None
+        return None, True
 
     def answer_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        translate, unanswered = None, 0
-        for batch in batches:
-            translate, answers = translate or connect(), []
+        translate, errors = None, 0
+        for batch, following in pairwise(chain(batches, [None])):
+            translate, rows = translate or connect(), []
             for text in batch["source_text"]:
-                if unanswered < OUTAGE_TEXTS:
-                    answers.append(answer(translate, text))
-                    unanswered = 0 if answers[-1] else unanswered + 1
-            if answers:
-                yield batch.head(len(answers)).assign(translated_text=answers)
-
-    return texts.select("source_text").mapInPandas(answer_all, schemas.TRANSLATIONS)
+                english, raised = answer(translate, text, attempts if errors < ERRORS_IN_A_ROW else 1)
+                errors = errors + 1 if raised else 0
+                is_last = following is None and len(rows) == len(batch) - 1
+                rows.append((text, english, raised, is_last and errors >= ERRORS_IN_A_ROW))
+            yield pd.DataFrame(rows, columns=["source_text", "translated_text", "raised", "down"])
+
+    schema = "source_text string, translated_text string, raised boolean, down boolean"
+    return texts.select("source_text").mapInPandas(answer_all, schema)

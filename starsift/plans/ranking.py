@@ -1,12 +1,14 @@
 """First row per key, best rows per group and gap-free numbering."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import constant
 from starsift.plans.scratch import materialize
+from starsift.plans.sizing import partitions_for_bytes
 
 Order = Sequence[Column | str]
 
@@ -56,3 +58,23 @@ def with_row_numbers(rows: DataFrame, order: Order, name: str, start: int = 1) -
         start += size
     number = F.col("_id") + F.get(constant(shifts, "array<bigint>"), "_range")
     return placed.withColumn(name, number).drop("_range", "_id")
+
+
+def with_numbers_by_key(rows: DataFrame, key: str, name: str, start: int = 1) -> DataFrame:
+    """:func:`with_row_numbers` for stored rows with a unique integer key, in key order and without a checkpoint.
+
+    Scans of the key alone fix the ranges and their offsets as constants, so a repeated task gives the same numbers.
+    """
+    count = partitions_for_bytes(rows)
+    cuts = F.percentile_approx(key, constant([at / count for at in range(1, count + 1)], "array<double>"), 100 * count)
+    borders = constant((rows.select(cuts).first()[0] or [])[:-1], "array<bigint>")
+
+    def halve(at: Column, step: Column) -> Column:
+        return F.when(F.get(borders, at + step - 1) < F.col(key), at + step).otherwise(at)
+
+    steps = constant([1 << bit for bit in reversed(range(count.bit_length()))], "array<int>")
+    ranged = rows.withColumn("_range", F.aggregate(steps, F.lit(0), halve))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    offsets = constant(list(accumulate((sizes.get(at, 0) for at in range(count)), initial=start - 1)), "array<bigint>")
+    number = F.get(offsets, "_range") + F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    return ranged.repartitionById(count, "_range").withColumn(name, number).drop("_range")

@@ -1,11 +1,11 @@
-"""Decisions that depend on how large a table is. Every broadcast hint in the package is given here.
+"""Decisions that depend on how large a table is. No broadcast is hinted without one of the checks here.
 
-A lookup table that fails its size check joins by shuffle instead. One that grows with the reviews is then salted; for
-the others, which are not expected to get there, adaptive execution splits the hot keys.
+A lookup table that fails its size check joins by shuffle instead, with a salt wherever many rows can share a key.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ _COMPRESSION_ALLOWANCE = 64
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_BYTES = 128 << 10
 _ROWS_PER_PARTITION = 2_000_000
+_BYTES_PER_PARTITION = 512 << 10
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -29,6 +30,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -59,40 +61,52 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_a_broadcast(table) else table
 
 
-def _join_salted(salted: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A row of the table is copied only to the pieces of its key that ask for it."""
-    answers = salted.select(*keys, "_piece").distinct().join(table, list(keys))
-    return salted.join(answers, [*keys, "_piece"], how).drop("_piece")
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, and whether it has been found small enough to broadcast."""
 
+    table: DataFrame
+    is_broadcast: bool
 
-def _with_piece(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_piece", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    def renamed(self, *names: str) -> "Lookup":
+        """The same table under other column names."""
+        return Lookup(self.table.toDF(*names), self.is_broadcast)
 
+    def join_to(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left") -> DataFrame:
+        """Join rows, of which very many may share a key, to the table.
 
-def join_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join rows, of which very many may share a key, to a stored table that has few rows per key.
+        Without a broadcast the join is salted by the columns ``spread_by``, so a hot key is cut into as many pieces as
+        there are partitions. The rows are then read twice, to copy a table row only to the pieces that ask for it.
+        """
+        if self.is_broadcast:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        salted = rows.withColumn("_piece", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+        answers = salted.select(*keys, "_piece").distinct().join(self.table, list(keys))
+        return salted.join(answers, [*keys, "_piece"], how).drop("_piece")
 
-    Beyond the broadcast limit the join is salted by the columns ``spread_by``, so a hot key is cut into as many pieces
-    as there are partitions. The rows are then read twice.
-    """
-    if fits_a_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return _join_salted(_with_piece(rows, spread_by), table, keys, how)
+
+def lookup(table: DataFrame) -> Lookup:
+    """A stored table, or a filter or summary of one, with its size checked."""
+    return Lookup(table, fits_a_broadcast(table))
+
+
+def measured_lookup(rows: DataFrame) -> Lookup:
+    """Computed rows, whose size no file tells, materialized and measured."""
+    rows = materialize(rows)
+    return Lookup(rows, _measured_bytes(rows) <= _broadcast_limit(rows.sparkSession))
 
 
-def join_growing_lookup(reviews: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Like :func:`join_lookup`, for reviews that are too costly to compute twice."""
-    if fits_a_broadcast(table):
-        return reviews.join(F.broadcast(table), key, "left")
-    return _join_salted(materialize(_with_piece(reviews, ["ingest_seq"])), table, [key], "left")
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:meth:`Lookup.join_to` for a stored table that is joined once."""
+    return lookup(table).join_to(rows, keys, spread_by, how)
 
 
 def broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
-    """Materialize computed rows, whose size no file tells, and hint a broadcast if they measure within the limit."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if _measured_bytes(rows) <= _broadcast_limit(rows.sparkSession) else rows
+    """Materialize computed rows, and hint a broadcast if they measure within the limit."""
+    measured = measured_lookup(rows)
+    return F.broadcast(measured.table) if measured.is_broadcast else measured.table
 
 
 def partitions_for(spark: SparkSession, row_count: int) -> int:
@@ -101,6 +115,11 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
     return min(wanted, shuffle_partitions(spark))
 
 
+def partitions_for_bytes(table: DataFrame) -> int:
+    """How many partitions to sort a stored table in, where adaptive execution cannot merge small ones later."""
+    return max(1, min(math.ceil(_stored_bytes(table) / _BYTES_PER_PARTITION), shuffle_partitions(table.sparkSession)))
+
+
 def spread_if_small(table: DataFrame) -> DataFrame:
     """Deal a small stored table out to all cores before text work; a large one has enough splits as it is.
 

@@ -7,7 +7,7 @@ from starsift.jobs.train import train_themes
 from starsift.operators import loading, theme_reports, themes, words
 from starsift.operators.cleaning import clean_reviews, surviving_rows
 from starsift.operators.lexicon import lexicon_verdicts
-from starsift.plans.scratch import scratch_folder
+from starsift.plans.scratch import materialize, scratch_folder
 from starsift.plans.sizing import spread_if_small
 from starsift.queries import sentiment
 from starsift.sources import files
@@ -32,9 +32,8 @@ def fresh_pain_points(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = clean_reviews(table(spark, data_dir, "raw_reviews"), table(spark, data_dir, "translations"))
     stored = store_stage(cleaned.select("ingest_seq", "bank", "review"), scratch_folder(spark, "clean"))
     reviews = spread_if_small(stored)
-    themed = themes.with_themes(reviews, table(spark, data_dir, "theme_rules"))
-    verdicts = lexicon_verdicts(reviews, table(spark, data_dir, "sentiment_lexicon"))
-    return theme_reports.drivers_pain_points(themed.join(verdicts, "ingest_seq"))
+    scored = lexicon_verdicts(reviews, table(spark, data_dir, "sentiment_lexicon"), keep=reviews.columns)
+    return theme_reports.drivers_pain_points(themes.with_themes(scored, table(spark, data_dir, "theme_rules")))
 
 
 def assign_bank_themes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,8 @@ def thematic_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each clean review gets in the final stage, by which a stored review is traced to its raw row."""
-    return loading.with_review_ids(surviving_rows(table(spark, data_dir, "raw_reviews")).select("ingest_seq"))
+    positions = surviving_rows(table(spark, data_dir, "raw_reviews")).select("ingest_seq")
+    return loading.with_review_ids(materialize(positions))
 
 
 def theme_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

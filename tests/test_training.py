@@ -49,11 +49,12 @@ def test_ethiopic_sentiment_is_learned_and_held_out_stars_play_no_part(frame, tm
     assert_rows(misled.drop("actual_label"), rows_of(honest.drop("actual_label")))
 
 
-def test_a_model_of_bounded_size_keeps_the_features_seen_most(frame):
-    reviews = [("good", 5)] * 8 + [("bad", 1)] * 4 + [("fine", 5)] * 3 + [("gdoo", 5)]
+def test_a_model_holds_every_feature(frame):
+    reviews = [("good", 5)] * 8 + [("bad", 1)] * 4 + [("so gdoo", 5)]
     raw = frame(schemas.RAW, [(seq, str(seq), *review, None, None, None) for seq, review in enumerate(reviews)])
-    weights = dict(rows_of(training.fit_sentiment(training.sentiment_examples(raw), model_rows=2)))
-    assert weights == pytest.approx({"good": math.log(9 / 10 * 6 / 1), "bad": math.log(1 / 10 * 6 / 5)})
+    weights = dict(rows_of(training.fit_sentiment(training.sentiment_examples(raw))))
+    seen_once = dict.fromkeys(["so", "gdoo", "so gdoo"], math.log(2 / 16 * 9 / 1))
+    assert weights == pytest.approx({"good": math.log(9 / 16 * 9 / 1), "bad": math.log(1 / 16 * 9 / 5), **seen_once})
 
 
 @pytest.mark.parametrize("positions", [range(10), [5, 10]])
