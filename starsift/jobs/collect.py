@@ -12,8 +12,8 @@ from starsift.plans.scratch import materialize
 from starsift.plans.sizing import spread_if_small
 from starsift.sources import files
 from starsift.sources.csv import write_csv
-from starsift.sources.stages import export_path, read_feeds, store_stage
-from starsift.sources.stored import StoredTable
+from starsift.sources.stages import export_path, read_feeds, store_stage, store_table
+from starsift.sources.stored import KEY_BUCKETS, StoredTable
 
 
 def unreadable_path(output: str) -> str:
@@ -21,10 +21,14 @@ def unreadable_path(output: str) -> str:
     return files.join(output, "unreadable.parquet")
 
 
+def _set_aside(entries: DataFrame, output: str) -> DataFrame:
+    return store_table(ingest.unreadable_entries(entries), unreadable_path(output))
+
+
 def sort_out(entries: DataFrame, registry: DataFrame, output: str) -> DataFrame:
     """Set the unreadable ones of the parsed entries aside and return the others with their bank, parsing once."""
     entries = materialize(entries)
-    ingest.unreadable_entries(entries).write.mode("overwrite").parquet(unreadable_path(output))
+    _set_aside(entries, output)
     return ingest.tagged_reviews(entries, registry)
 
 
@@ -40,17 +44,19 @@ def collect(
     """Write the raw stage: each registered bank's ``count`` newest reviews in one locale, or all of them for None."""
     payloads = ingest.requested_feeds(spread_if_small(read_feeds(spark, feeds)), registry, lang, country)
     entries = ingest.distinct_entries(payloads) if count is None else ingest.recent_entries(payloads, count)
-    raw = store_stage(ingest.raw_stage(sort_out(entries, registry, output), count), output)
-    unreadable = spark.read.schema(schemas.STORE_PAYLOADS).parquet(unreadable_path(output))
-    _, raw_rows, unreadable_rows = run_together(
-        spark, lambda: write_csv(raw, export_path(output)), raw.count, unreadable.count
-    )
+    entries = materialize(entries)
+
+    def write_stage() -> tuple[DataFrame, int]:
+        stage = store_stage(ingest.raw_stage(ingest.tagged_reviews(entries, registry)), output)
+        return stage, run_together(spark, stage.count, lambda: write_csv(stage, export_path(output)))[0]
+
+    (raw, raw_rows), unreadable_rows = run_together(spark, write_stage, lambda: _set_aside(entries, output).count())
     return JobResult(raw, report_counts(spark, output, {"raw_rows": raw_rows, "unreadable_rows": unreadable_rows}))
 
 
 def versions_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table of each store review's current version."""
-    return StoredTable(spark, folder, schemas.CURRENT_VERSIONS, ["id"])
+    return StoredTable(spark, folder, schemas.CURRENT_VERSIONS, ["id"], buckets=KEY_BUCKETS)
 
 
 def merge_fetch(payloads: DataFrame, registry: DataFrame, versions: StoredTable) -> None:

@@ -1,12 +1,14 @@
 """From landed store responses to typed reviews."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.functions.dates import parse_time
 from starsift.functions.evaluation import evaluated_once
-from starsift.plans.ranking import top_per_group, with_row_numbers
+from starsift.plans.ranking import with_row_numbers
 from starsift.plans.sizing import broadcast_if_small
 
 STORE_NAME = "Google Play"
@@ -18,14 +20,17 @@ REVIEWS_PER_BANK = 600
 _PAYLOAD_FIELDS = "reviewId variant, content variant, score variant, at variant"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Drawn anew in every process, so that no payload can hold it.
+_END_MARK = uuid.uuid4().hex
+
 
 def with_parsed_payload(entries: DataFrame) -> DataFrame:
     """Add ``readable`` (the payload is exactly one JSON object) and its ``id``, ``review``, ``rating`` and
     ``review_time``. A field that is absent or of another JSON type is null."""
     # Spark's parser stops after the first value, so a closing element shows that nothing follows the object.
-    listed = F.concat(F.lit("["), "payload", F.lit(', {"_end_of_payload": true}]'))
-    parsed = F.from_json(listed, f"array<struct<{_PAYLOAD_FIELDS}, _end_of_payload string>>", _STRICT_JSON)
-    one_object = "size(_parsed) = 2 and get(_parsed, 0) is not null and get(_parsed, 1)._end_of_payload is not null"
+    listed = F.concat(F.lit("["), "payload", F.lit(f', {{"_end": "{_END_MARK}"}}]'))
+    parsed = F.from_json(listed, f"array<struct<{_PAYLOAD_FIELDS}, _end string>>", _STRICT_JSON)
+    one_object = f"size(_parsed) = 2 and get(_parsed, 0) is not null and get(_parsed, 1)._end = '{_END_MARK}'"
     score = "get(_parsed, 0).score"
 
     def text(name: str) -> Column:
@@ -59,15 +64,20 @@ def distinct_entries(payloads: DataFrame) -> DataFrame:
 
 
 def recent_entries(payloads: DataFrame, count: int) -> DataFrame:
-    """Those :func:`distinct_entries` that are unreadable or may be among their app's ``count`` newest.
+    """Those :func:`distinct_entries` that are unreadable or among their app's ``count`` newest, with ``recency_rank``.
 
-    An entry with that many newer ones in its own input split cannot be, and is left out before the shuffle. Copies
-    share a dense rank, so they use up no places.
+    Each input split is trimmed on its own first, so an app's task sees at most ``count`` entries per split however
+    often one was delivered. Copies share a dense rank, so they use up no places and are dropped where they are ranked.
     """
-    rivals = Window.partitionBy("_split", "app_id", F.expr("if(readable, null, entry_seq)")).orderBy(*_newest_first())
-    ranked = _parsed_entries(payloads).withColumn("_split", F.spark_partition_id())
-    recent = ranked.withColumn("_rank", F.dense_rank().over(rivals)).where(F.col("_rank") <= count)
-    return recent.drop("_split", "_rank").dropDuplicates(["entry_seq"])
+
+    def newest(entries: DataFrame, *rivals: str) -> DataFrame:
+        rank = F.dense_rank().over(Window.partitionBy(*rivals).orderBy(*_newest_first()))
+        recent = entries.withColumn("recency_rank", rank).where(F.col("recency_rank") <= count)
+        return recent.dropDuplicates([*rivals, "entry_seq"])
+
+    keys = {"_split": F.spark_partition_id(), "_alone": F.expr("if(readable, null, entry_seq)")}
+    candidates = newest(_parsed_entries(payloads).withColumns(keys), "_split", "app_id", "_alone")
+    return newest(candidates, "app_id", "_alone").drop(*keys)
 
 
 def unreadable_entries(entries: DataFrame) -> DataFrame:
@@ -97,16 +107,9 @@ def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("review_time"), F.asc_nulls_last("id"), F.asc("entry_seq")]
 
 
-def newest_reviews(reviews: DataFrame, per: str, count: int) -> DataFrame:
-    """The ``count`` newest :func:`tagged_reviews` for each value of the column ``per``, with ``recency_rank``."""
-    return top_per_group(reviews, [per], _newest_first(), count, "recency_rank")
-
-
-def raw_stage(reviews: DataFrame, count: int | None = REVIEWS_PER_BANK) -> DataFrame:
-    """Each bank's ``count`` newest :func:`tagged_reviews` (all for None), numbered in registry order, newest first."""
+def raw_stage(reviews: DataFrame) -> DataFrame:
+    """The :func:`tagged_reviews` numbered in registry order, newest first."""
     reviews = reviews.select("list_order", *schemas.ENTRIES.names)
-    if count is not None:
-        reviews = newest_reviews(reviews, "bank", count)
     return with_row_numbers(reviews, ["list_order", *_newest_first()], "ingest_seq").select(*schemas.RAW.names)
 
 

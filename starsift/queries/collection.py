@@ -28,9 +28,7 @@ def newest_per_app(spark: SparkSession, data_dir: str, count: int = ingest.REVIE
     payloads, registry = text_table(spark, data_dir, "store_payloads"), table(spark, data_dir, "bank_apps")
     requested = ingest.requested_feeds(payloads, registry, ingest.DEFAULT_LANG, ingest.DEFAULT_COUNTRY)
     reviews = ingest.recent_entries(requested, count).where("readable")
-    columns = ["entry_seq", "id", "review", "rating", "review_time"]
-    newest = ingest.newest_reviews(reviews.select("app_id", *columns), "app_id", count)
-    return newest.select("app_id", "recency_rank", *columns)
+    return reviews.select("app_id", "recency_rank", "entry_seq", "id", "review", "rating", "review_time")
 
 
 def feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:

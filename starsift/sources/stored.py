@@ -18,8 +18,11 @@ from starsift.plans.sizing import broadcast_if_measured_small
 from starsift.sources import files
 from starsift.sources.tables import empty_table
 
+# The hash buckets of a table whose key has no useful order.
+KEY_BUCKETS = 32
+
 _LOG = "_log"
-_MIN_UPSERTS_TO_COMPACT = 8
+_MIN_ADDITIONS_TO_COMPACT = 8
 
 
 def is_stored_table(spark: SparkSession, folder: str) -> bool:
@@ -32,7 +35,11 @@ class StoredTable:
     """A table in ``folder``, whose files are sorted by the ``cluster_by`` columns so that scans can skip them.
 
     A write of the whole table also gets a subfolder per value of the first such column. Additions do not, since
-    frequent ones would leave a tiny file in every subfolder.
+    frequent ones would leave a tiny file in every subfolder. With ``buckets``, every write instead gets a subfolder per
+    hash bucket of the key, so that looking up a few keys reads only a few of the files.
+
+    Readers pay for every append and upsert, so the table is compacted once these outweigh the rest of it. As it has
+    doubled in size by then, the cost per added row stays constant.
     """
 
     spark: SparkSession
@@ -40,6 +47,7 @@ class StoredTable:
     schema: T.StructType
     key: Sequence[str]
     cluster_by: Sequence[str] = ()
+    buckets: int = 0
 
     def exists(self) -> bool:
         """Whether the table has been created or written, and not dropped since."""
@@ -66,16 +74,20 @@ class StoredTable:
     def rows_matching(self, batch: DataFrame) -> DataFrame:
         """The stored rows that share a key with a row of ``batch``. For a small batch the table is not shuffled.
 
-        Where the key is a serial number, files outside the batch's range of numbers are skipped.
+        Buckets that the batch does not touch are skipped, as are files outside its range of a numeric key.
         """
         paths = self._live_paths()
         if _is_blank(paths):
             return empty_table(self.spark, self.schema)
         keys = broadcast_if_measured_small(self._keys_of(batch).distinct())
         near = self._in_range_of(keys)
-        parts = self._settled_and_upserted(paths)
+        parts = self._settled_and_upserted(paths, self._in_buckets_of(keys))
         return self._resolve(*[part.where(near).join(keys, self._same_key(), "left_semi") for part in parts])
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys are not stored."""
+        return rows.join(self._keys_of(self.rows_matching(rows)), self._same_key(), "left_anti")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be derived from the table itself."""
         self._write(rows, "overwrite")
@@ -84,17 +96,13 @@ class StoredTable:
         """Add rows whose keys are not stored yet."""
         self._write(rows, "append")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add rows, one per key, in place of any stored rows with their keys. Only the given rows are written.
+    def append_unseen(self, rows: DataFrame) -> None:
+        """Add the rows, one per key, unless their keys are stored. Doing it twice does no harm."""
+        self.append(self.unseen(rows))
 
-        Readers pay for resolving upserts, so the table is compacted once they outweigh the rest of it. As it has
-        doubled in size by then, the cost per upserted row stays constant.
-        """
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows, one per key, in place of any stored rows with their keys. Only the given rows are written."""
         self._write(rows, "upsert")
-        paths = self._live_paths()
-        if len(paths["upsert"]) >= _MIN_UPSERTS_TO_COMPACT:
-            if self._bytes(paths["upsert"]) > self._bytes(paths["link"] + paths["overwrite"] + paths["append"]):
-                self.compact()
 
     def merge(self, rows: DataFrame, is_new: Column) -> None:
         """Upsert materialized rows that know whether their key is new. New ones are appended, at no cost to readers.
@@ -116,19 +124,31 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         rows = rows.selectExpr(*[f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self.schema])
-        if self.cluster_by:
+        number, whole = self._next_number(), kind == "overwrite" or _is_blank(self._live_paths())
+        subfolders = list(self.cluster_by[:1]) if whole else []
+        if self.buckets:
+            subfolders = ["bucket"]
+            rows = rows.withColumn("bucket", self._bucket_of(self.key)).hint("rebalance", "bucket")
+        elif self.cluster_by:
             # The key comes last, so that a value with a large share of the rows is cut into many ranges.
             order = [*self.cluster_by, *self.key]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        number, whole = self._next_number(), kind == "overwrite" or _is_blank(self._live_paths())
-        rows.write.parquet(self._data_folder(number), partitionBy=list(self.cluster_by[:1]) if whole else [])
+        rows.write.parquet(self._data_folder(number), partitionBy=subfolders)
         self._commit(number, "overwrite" if whole else kind)
+        if not whole:
+            self._compact_if_outgrown()
+
+    def _compact_if_outgrown(self) -> None:
+        paths = self._live_paths()
+        added, rest = paths["append"] + paths["upsert"], paths["link"] + paths["overwrite"]
+        if len(added) >= _MIN_ADDITIONS_TO_COMPACT and self._bytes(added) > self._bytes(rest):
+            self.compact()
 
-    def _settled_and_upserted(self, paths: dict[str, list[str]]) -> list[DataFrame]:
+    def _settled_and_upserted(self, paths: dict[str, list[str]], wanted: str = "true") -> list[DataFrame]:
         parts = [self.spark.read.schema(self.schema).parquet(path) for path in paths["link"]]
-        parts += [self._scan(paths[kind]).drop("write") for kind in ("overwrite", "append") if paths[kind]]
+        parts += [self._scan(paths[kind], wanted).drop("write") for kind in ("overwrite", "append") if paths[kind]]
         settled = reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, self.schema)
-        return [settled, self._scan(paths["upsert"])] if paths["upsert"] else [settled]
+        return [settled, self._scan(paths["upsert"], wanted)] if paths["upsert"] else [settled]
 
     def _resolve(self, settled: DataFrame, upserted: DataFrame | None = None) -> DataFrame:
         if upserted is None:
@@ -138,9 +158,19 @@ class StoredTable:
         )
         return settled.join(self._keys_of(upserted), self._same_key(), "left_anti").unionByName(latest)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        schema = T.StructType([*self.schema, T.StructField("write", T.LongType())])
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).selectExpr(*schema.names)
+    def _scan(self, paths: list[str], wanted: str) -> DataFrame:
+        schema = T.StructType([*self.schema]).add("write", "long")
+        reader = self.spark.read.schema(T.StructType([*schema]).add("bucket", "long") if self.buckets else schema)
+        return reader.option("basePath", self.folder).parquet(*paths).where(wanted).selectExpr(*schema.names)
+
+    def _bucket_of(self, columns: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(self.buckets))
+
+    def _in_buckets_of(self, keys: DataFrame) -> str:
+        if not self.buckets:
+            return "true"
+        touched = keys.select(F.collect_set(self._bucket_of(keys.columns))).first()[0]
+        return f"bucket in ({', '.join(map(str, touched))})" if touched else "false"
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"{name} as other_{name}" for name in self.key])

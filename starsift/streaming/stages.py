@@ -17,7 +17,7 @@ from starsift.operators.translation import translate_reviews
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import spread_if_small
 from starsift.sources import files
-from starsift.sources.stored import StoredTable
+from starsift.sources.stored import KEY_BUCKETS, StoredTable
 from starsift.streaming.arrivals import Arrivals, read_batches, write_batch
 
 
@@ -34,19 +34,16 @@ def unreadable_table(spark: SparkSession, output: str) -> StoredTable:
 def ingest_payloads(spark: SparkSession, arrivals: Arrivals, output: str, registry: DataFrame) -> StreamingQuery:
     """Parse landing store responses and store each entry once, however late a copy of it is delivered."""
 
-    def append_unseen(rows: DataFrame, stored: StoredTable) -> None:
-        stored.append(rows.join(stored.rows_matching(rows), "entry_seq", "left_anti"))
-
     def store(batch: DataFrame, _: int) -> None:
         entries = materialize(ingest.distinct_entries(spread_if_small(batch)))
-        append_unseen(ingest.unreadable_entries(entries), unreadable_table(spark, output))
-        append_unseen(ingest.tagged_reviews(entries, registry), entries_table(spark, output))
+        unreadable_table(spark, output).append_unseen(ingest.unreadable_entries(entries))
+        entries_table(spark, output).append_unseen(ingest.tagged_reviews(entries, registry))
 
     return arrivals.start(arrivals.read(spark, schemas.STORE_PAYLOADS), store, output)
 
 
 def _first_copies(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, files.join(output, "first_copies"), schemas.FIRST_COPIES, ["id"])
+    return StoredTable(spark, files.join(output, "first_copies"), schemas.FIRST_COPIES, ["id"], buckets=KEY_BUCKETS)
 
 
 def read_clean_reviews(spark: SparkSession, output: str) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.errors import PySparkException
 from starsift import queries, schemas
 from starsift.operators import ingest, keywords, lexicon, themes, words
 from starsift.operators.classifier import linear_classifier
+from starsift.operators.loading import with_review_ids
+from starsift.operators.scoring import with_sentiment
 from starsift.operators.translation import translate_reviews
-from starsift.plans.sizing import BROADCAST_SETTING
+from starsift.plans.sizing import BROADCAST_SETTING, join_lookup
 from starsift.sources.tables import table
 from starsift.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, executed_plan, rows_of, statement_of
+from tests.support import assert_matches_sql, assert_rows, executed_plan, rows_of, statement_of
 
 NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -108,19 +110,40 @@ def test_a_hot_text_is_salted_when_translations_outgrow_a_broadcast(spark, frame
     assert Counter(status for _, status in found) == {"translated": 10_000, "failed": 1, "missing": 19_999}
 
 
-def test_a_hot_word_is_split_when_a_model_outgrows_a_broadcast(spark, load, settings):
-    settings(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.shuffle.partitions": "40",
-        }
-    )
+def test_a_hot_word_is_salted_when_a_model_outgrows_a_broadcast(spark, load, settings):
     texts = spark.range(30_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 'bad', string(id))")
-    verdicts = linear_classifier(load("model_weights"))(texts.toDF("ingest_seq", "review"))
-    assert executed_plan(verdicts).count("skew=true") == 2
-    assert (verdicts.count(), verdicts.where("model_label = 'negative'").count()) == (30_000, 10_000)
+    texts = texts.toDF("ingest_seq", "review")
+    broadcast = rows_of(linear_classifier(load("model_weights"))(texts, keep=texts.columns))
+    settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
+    assert_rows(linear_classifier(load("model_weights"))(texts, keep=texts.columns), broadcast)
+    assert Counter(label for _, _, label, _ in broadcast) == {"negative": 10_000, "positive": 20_000}
+    joined = join_lookup(texts.toDF("ingest_seq", "feature"), load("model_weights"), ["feature"], ["ingest_seq"])
+    assert max(Counter(rows_of(joined.selectExpr("spark_partition_id()", "weight"))).values()) < 3_000
+
+
+def test_scoring_reads_the_reviews_once_and_shuffles_nothing(load, settings):
+    raw, entries, classifier = load("raw_reviews"), load("sentiment_lexicon"), linear_classifier(load("model_weights"))
+    # Nearly every review now straddles two batches.
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    scored = with_sentiment(raw, entries, classifier)
+    plan = executed_plan(scored)
+    assert shuffle_keys(plan) == [] and len(re.findall(r"FileScan parquet \[ingest_seq", plan)) == 1
+    joined = raw.join(lexicon.lexicon_verdicts(raw, entries), "ingest_seq").join(classifier(raw), "ingest_seq")
+    assert_rows(scored, rows_of(joined))
+
+
+def test_term_weights_are_worked_out_without_a_shuffle(load):
+    assert shuffle_keys(executed_plan(keywords.tfidf_vectors(load("raw_reviews"), load("word_forms")))) == []
+
+
+def test_review_ids_need_one_shuffle_and_no_checkpoint(spark):
+    for partitions in (1, 7):
+        reviews = spark.range(300_000, 0, -1, partitions).selectExpr("id * id - 99 as ingest_seq", "id as place")
+        numbered = with_review_ids(reviews, start=11)
+        checks = numbered.selectExpr("review_id - place as shift", "spark_partition_id() as task")
+        assert set(rows_of(checks.distinct())) == {(10, task) for task in range(4)}
+    plan = executed_plan(numbered.where("review_id = 11"))
+    assert len(shuffle_keys(plan)) == 1 and "ExistingRDD" not in plan
 
 
 def test_old_entries_are_left_out_before_the_shuffle_and_copies_take_no_places(spark):
@@ -131,9 +154,9 @@ def test_old_entries_are_left_out_before_the_shuffle_and_copies_take_no_places(s
         "to_json(named_struct('at', string(date_add('2000-01-01', int(entry_seq))))) as payload",
     )
     recent = ingest.recent_entries(payloads, 3)
-    assert re.search(r"WindowGroupLimit .* Partial", executed_plan(recent)) and recent.count() == 7
-    newest = ingest.newest_reviews(recent, "app_id", 3)
-    assert sorted(rows_of(newest, "recency_rank", "entry_seq")) == [(1, 9000), (2, 5999), (3, 5998)]
+    plan = executed_plan(recent)
+    assert re.search(r"WindowGroupLimit .* Partial", plan) and len(shuffle_keys(plan)) == 2
+    assert sorted(rows_of(recent, "recency_rank", "entry_seq")) == [(1, 9000), (2, 5999), (3, 5998)]
 
 
 def test_a_hot_bank_and_day_is_written_by_several_tasks(spark, frame, tmp_path):
