@@ -2,19 +2,31 @@
 
 import json
 import os
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import SparkSession
 
 from starsift.operators.classifier import BATCH_SIZE, MAX_TOKENS, Classifier, Predict, batch_classifier
+from starsift.plans.scratch import scratch_folder
 from starsift.sources import files
 
 # The files of a sequence classifier exported to ONNX, in their usual names.
 GRAPH_FILE, TOKENIZER_FILE, CONFIG_FILE = "model.onnx", "tokenizer.json", "config.json"
 
-MAX_GRAPH_BYTES = 1 << 30
+
+def _ship_graph(spark: SparkSession, model_dir: str) -> str:
+    """Have every executor fetch the graph and any weight files beside it, and return the name to ask for it by."""
+    # Shipped files share one folder, so each graph gets a name of its own.
+    name = f"{uuid.uuid4().hex}.onnx"
+    graph = files.join(scratch_folder(spark, "model"), name)
+    files.copy(spark, files.join(model_dir, GRAPH_FILE), graph)
+    beside = [entry for entry in files.list_names(spark, model_dir) if entry.startswith(GRAPH_FILE)]
+    for path in (graph, *(files.join(model_dir, entry) for entry in beside if entry != GRAPH_FILE)):
+        spark.sparkContext.addFile(files.absolute(spark, path))
+    return name
 
 
 def transformer_classifier(
@@ -26,14 +38,11 @@ def transformer_classifier(
 ) -> Classifier:
     """The model in ``model_dir``, which sees at most ``max_tokens`` of its own tokens per review.
 
-    A graph of up to 1 GiB is broadcast, so it may lie on any storage that Spark reads. A larger one is opened by
-    every task, and ``model_dir`` must then be a path that all executors have mounted. Inference is slow, so lower
-    ``spark.sql.files.maxPartitionBytes`` until a lost task is cheap to repeat.
+    The folder may lie on any storage that Spark reads, and the graph reaches the executors as a file, whatever its
+    size. Inference is slow, so lower ``spark.sql.files.maxPartitionBytes`` until a lost task is cheap to repeat.
     """
-    graph_path = files.join(model_dir, GRAPH_FILE)
-    small = files.total_bytes(spark, graph_path) <= MAX_GRAPH_BYTES
-    graph = files.read_bytes(spark, graph_path) if small else graph_path
-    shared = spark.sparkContext.broadcast((graph, files.read_note(spark, files.join(model_dir, TOKENIZER_FILE))))
+    graph = _ship_graph(spark, model_dir)
+    tokenizer = spark.sparkContext.broadcast(files.read_note(spark, files.join(model_dir, TOKENIZER_FILE)))
     names = json.loads(files.read_note(spark, files.join(model_dir, CONFIG_FILE)))["id2label"]
     labels = [names[str(index)] for index in range(len(names))]
 
@@ -41,13 +50,12 @@ def transformer_classifier(
         import onnxruntime
         from tokenizers import Tokenizer
 
-        graph, tokenizer = shared.value
         # Spark already runs a task on every core, so neither library may start a thread per core as well.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = TaskContext.get().cpus()
-        network = onnxruntime.InferenceSession(graph, options)
-        return transformer_predictor(network, Tokenizer.from_str(tokenizer), labels, max_tokens)
+        network = onnxruntime.InferenceSession(SparkFiles.get(graph), options)
+        return transformer_predictor(network, Tokenizer.from_str(tokenizer.value), labels, max_tokens)
 
     return batch_classifier(load_model, batch_size, skip_failures)
 

@@ -90,6 +90,14 @@ def replace_note(spark: SparkSession, path: str, text: str) -> None:
     _write(*_locate(spark, path), text.encode())
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file of any size, also from one file system to another."""
+    if not exists(spark, source):
+        raise FileNotFoundError(source)
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that is removed when the application ends. It must not exist yet."""
     system, location = _locate(spark, folder)
