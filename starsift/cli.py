@@ -13,13 +13,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import queries, schemas
-from starsift.jobs import clean, collect, end_to_end, finalize, insights, score, train, warehouse
+from starsift.jobs import clean, collect, end_to_end, finalize, incremental, insights, publish, score, train, warehouse
 from starsift.jobs.result import JobResult
-from starsift.operators import classifier, ingest, training, transformer, warehouse_reports, word_graphs
+from starsift.operators import bank_checks, classifier, ingest, topics, training, transformer, warehouse_reports
 from starsift.session import build_session
 from starsift.sources.jdbc import Database
-from starsift.sources.stages import read_feeds, read_stage, store_table
+from starsift.sources.stages import read_feeds, read_stage, require_input, store_table
 from starsift.sources.stored import is_stored_table
+from starsift.sources.tables import empty_table
 from starsift.sources.warehouse import Warehouse
 from starsift.streaming import monitoring, stages
 from starsift.streaming.arrivals import Arrivals
@@ -64,7 +65,10 @@ _OPTIONS = {
     "--phrase-rules": dict(action="store_true", help="apply idioms and the special cases of negation"),
     "--lang": dict(default=ingest.DEFAULT_LANG, help="the language of the requests to take"),
     "--country": dict(default=ingest.DEFAULT_COUNTRY, help="the country of the requests to take"),
-    "--count": dict(type=int, default=ingest.REVIEWS_PER_BANK, help="newest reviews per bank; 0 takes all"),
+    "--count": dict(
+        type=int, help=f"newest reviews per bank, 0 for all; by default {ingest.REVIEWS_PER_BANK}, but all in run-all"
+    ),
+    "--stage": dict(required=True, choices=list(publish.STAGES), help="which stage the input is"),
     "--null-text": dict(action="append", default=[], help="a CSV field that counts as missing, such as N/A"),
     "--first-id": dict(type=int, default=1, help="the first review id to give"),
     "--rebuild": dict(action="store_true", help="drop both tables first"),
@@ -118,6 +122,14 @@ def _classifier(spark: SparkSession, args: Namespace) -> classifier.Classifier:
     raise ValueError(f"--classifier must be {_OPTIONS['--classifier']['help']}")
 
 
+def _fit_registry(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The registry rows that the warehouse may take. The others go to a quarantine table in the output folder."""
+    checked = warehouse.check_banks(_resource(spark, args, "registry"), empty_table(spark, schemas.BANKS), args.output)
+    if refused := checked.counts["quarantined_banks"]:
+        print(f"starsift: {refused} registry rows were set aside in {args.output}", file=sys.stderr)
+    return checked.rows
+
+
 def _stored_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     stored = Warehouse(spark, args.warehouse)
     stored.require_tables()
@@ -131,8 +143,8 @@ def _arrivals(args: Namespace) -> Arrivals:
 @_command("collect", "--feeds --output --registry --lang --country --count")
 def _collect(spark, args):
     """Turn landed store responses into the raw stage."""
-    registry = _resource(spark, args, "registry")
-    return collect.collect(spark, args.feeds, args.output, registry, args.lang, args.country, args.count or None)
+    registry, count = _resource(spark, args, "registry"), ingest.REVIEWS_PER_BANK if args.count is None else args.count
+    return collect.collect(spark, args.feeds, args.output, registry, args.lang, args.country, count or None)
 
 
 @_command("merge-edits", "--feeds --output --registry")
@@ -175,7 +187,7 @@ def _train(spark, args):
 def _draft_rules(spark, args):
     """Draft theme rules from the topics of the clean stage."""
     reviews = read_stage(spark, args.input, schemas.CLEAN)
-    return word_graphs.draft_theme_rules(word_graphs.discover_topics(reviews, _resource(spark, args, "word_forms")))
+    return topics.draft_theme_rules(topics.discover_topics(reviews, _resource(spark, args, "word_forms")))
 
 
 @_command("finalize", "--input --output --theme-rules --word-forms --first-id")
@@ -194,7 +206,8 @@ def _insights(spark, args):
 @_command("load", "--input --warehouse --output --registry --rebuild")
 def _load(spark, args):
     """Load the final stage into the warehouse."""
-    registry = _resource(spark, args, "registry")
+    require_input(spark, args.input)
+    registry = _fit_registry(spark, args)
     return warehouse.load(Warehouse(spark, args.warehouse), args.input, args.output, registry, args.rebuild)
 
 
@@ -206,13 +219,50 @@ def _verify(spark, args):
 
 @_command(
     "run-all",
-    "--feeds --output --registry --translations --lexicon --classifier --batch-size --theme-rules --word-forms --count",
+    "--feeds --output --registry --translations --lexicon --classifier --batch-size --theme-rules --word-forms"
+    " --count --lang --country --first-id",
 )
 def _run_all(spark, args):
     """Run every stage in order; run it again on the same output to resume."""
     tables = {name: _resource(spark, args, name) for name in _RESOURCE_SCHEMAS}
+    for feed in args.feeds:
+        require_input(spark, feed)
+    tables["registry"] = _fit_registry(spark, args)
     resources = end_to_end.Resources(classifier=_classifier(spark, args), **tables)
-    return end_to_end.run_all(spark, args.feeds, args.output, resources, args.count or None)
+    choices = args.count or None, args.lang, args.country, args.first_id
+    return end_to_end.run_all(spark, args.feeds, args.output, resources, *choices)
+
+
+@_command(
+    "add-delivery",
+    "--input --output --warehouse --registry --translations --lexicon --classifier --batch-size --theme-rules",
+)
+def _add_delivery(spark, args):
+    """Take those reviews of a raw stage that no earlier delivery had through to the warehouse."""
+    raw, stored = read_stage(spark, args.input, schemas.RAW), Warehouse(spark, args.warehouse)
+    tables = {name: _resource(spark, args, name) for name in ("translations", "lexicon", "theme_rules")}
+    model = _classifier(spark, args)
+    return incremental.add_delivery(raw, args.output, stored, _fit_registry(spark, args), classifier=model, **tables)
+
+
+@_command("publish", "--input --output --stage")
+def _publish(spark, args):
+    """Hand a stage over as CSV in its documented layout."""
+    publish.publish(spark, args.input, args.output, args.stage)
+
+
+@_command("check-banks", "--warehouse --registry --output --save")
+def _check_banks(spark, args):
+    """Check the registry and the stored banks against the constraints and against each other."""
+    registry, (banks, reviews) = _resource(spark, args, "registry"), _stored_tables(spark, args)
+    counts = warehouse.check_banks(registry, banks, args.output).counts
+    return JobResult(bank_checks.bank_findings(registry, banks, reviews), counts)
+
+
+@_command("backfill", "--warehouse --classifier --batch-size")
+def _backfill(spark, args):
+    """Score the stored reviews that have no usable verdict."""
+    return warehouse.backfill_sentiment(Warehouse(spark, args.warehouse), _classifier(spark, args))
 
 
 @_command("retheme", "--warehouse --theme-rules")
@@ -289,7 +339,7 @@ def _stream_enrich(spark, args):
 def _stream_load(spark, args):
     """Load final-stage rows into the warehouse as they arrive."""
     stored = Warehouse(spark, args.warehouse)
-    load_reviews(stored, _arrivals(args), args.output, _resource(spark, args, "registry")).awaitTermination()
+    load_reviews(stored, _arrivals(args), args.output, _fit_registry(spark, args)).awaitTermination()
     return stored.reviews.read()
 
 
@@ -330,7 +380,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
         result = args.run(spark, args)
-    except (FileNotFoundError, ValueError) as error:
+    except (ConnectionError, FileNotFoundError, ValueError) as error:
         print(f"starsift: {error}", file=sys.stderr)
         return 1
     rows, counts = (result.rows, result.counts) if isinstance(result, JobResult) else (result, None)

@@ -17,6 +17,7 @@ from starsift.jobs.result import JobResult
 from starsift.jobs.score import score
 from starsift.jobs.warehouse import load, verify
 from starsift.operators.classifier import Classifier, linear_classifier
+from starsift.operators.ingest import DEFAULT_COUNTRY, DEFAULT_LANG
 from starsift.plans.parallel import run_together
 from starsift.sources import files
 from starsift.sources.stages import stage_path
@@ -51,14 +52,22 @@ class Resources:
 
 
 def run_all(
-    spark: SparkSession, feeds: str | Sequence[str], output: str, resources: Resources, count: int | None = None
+    spark: SparkSession,
+    feeds: str | Sequence[str],
+    output: str,
+    resources: Resources,
+    count: int | None = None,
+    lang: str = DEFAULT_LANG,
+    country: str = DEFAULT_COUNTRY,
+    first_id: int = 1,
 ) -> JobResult:
     """Run all stages into subfolders of ``output``, and return a summary per bank and theme.
 
     Each finished step leaves a note in ``output/_finished``. A run on the same folder keeps those steps and redoes
     the rest, so each new delivery needs a new folder. ``count`` limits the reviews per bank; by default all count.
     """
-    request = json.dumps({"feeds": [feeds] if isinstance(feeds, str) else list(feeds), "count": count})
+    feeds = [feeds] if isinstance(feeds, str) else list(feeds)
+    request = json.dumps({"feeds": feeds, "count": count, "lang": lang, "country": country, "first_id": first_id})
     counts = {}
 
     def folder(name: str) -> str:
@@ -75,10 +84,10 @@ def run_all(
             raise ValueError(f"{output} holds a different run: {files.read_note(spark, note)}")
 
     raw, cleaned, scored, final = (stage_path(folder(name)) for name in ("raw", "clean", "scored", "final"))
-    step("raw", lambda to: collect(spark, feeds, to, resources.registry, count=count))
+    step("raw", lambda to: collect(spark, feeds, to, resources.registry, lang, country, count))
     step("clean", lambda to: clean(spark, raw, to, resources.translations))
     step("scored", lambda to: score(spark, cleaned, to, resources.lexicon, resources.classifier))
-    step("final", lambda to: finalize(spark, scored, to, resources.theme_rules, resources.word_forms))
+    step("final", lambda to: finalize(spark, scored, to, resources.theme_rules, resources.word_forms, first_id))
 
     warehouse = Warehouse(spark, folder("warehouse"))
 

@@ -10,7 +10,8 @@ from starsift.operators.scoring import with_sentiment
 from starsift.plans.parallel import run_together
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import spread_if_small
-from starsift.sources.stages import read_stage, require_apart, rounded, store_stage, write_reports
+from starsift.sources.csv import write_csv
+from starsift.sources.stages import export_path, read_stage, require_apart, rounded, store_stage, write_reports
 
 SUMMARY_DIGITS = 4
 
@@ -44,5 +45,5 @@ def score(
         ],
         "count_if(distilbert_label is null) as unscored_rows",
     ).drop("distilbert_neutral")
-    reports, counts = run_together(spark, summarize, labels.first)
+    reports, counts, _ = run_together(spark, summarize, labels.first, lambda: write_csv(scored, export_path(output)))
     return JobResult(scored, report_counts(spark, output, counts.asDict()), reports)

@@ -5,6 +5,7 @@ Grouping and rounding follow SQL: null is a group of its own, and halves round a
 """
 
 import datetime
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,14 @@ from starsift.plans.tallies import tally
 
 RECENT_DAYS = 30
 
+_QUOTED_OR_COMMENT = re.compile(
+    r"""(?P<quoted>\b[rR]'[^']*'|'(?:\\.|[^\\'])*'|"(?:\\.|[^\\"])*"|`[^`]*`)|--[^\n]*|/\*(?!\+).*?\*/""", re.DOTALL
+)
+_READING_COMMAND = re.compile(
+    r"(explain\s+(?:(?:extended|codegen|cost|formatted)\s+)?|desc(?:ribe)?\s+(?:(?:table|query)\s+)?)?(.*)",
+    re.DOTALL | re.IGNORECASE,
+)
+
 # The columns that should never be null, by the names under which their nulls are reported.
 CHECKED_COLUMNS = {
     "null_review_text": "review_text",
@@ -127,8 +136,9 @@ def rating_bank_cells(banks: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def rating_bank_table(cells: DataFrame) -> DataFrame:
-    """The :func:`rating_bank_cells` with one column per bank, up to ``spark.sql.pivotMaxValues`` of them."""
-    wide = cells.groupBy("rating").pivot("bank_name").max("review_count")
+    """The :func:`rating_bank_cells` with one column per bank."""
+    names = sorted(row.bank_name for row in cells.select("bank_name").distinct().collect())
+    wide = cells.groupBy("rating").pivot("bank_name", names).max("review_count")
     return wide.toDF(*_distinct_names(wide.columns)).orderBy("rating")
 
 
@@ -169,8 +179,13 @@ def find_reviews(
 def run_sql(banks: DataFrame, reviews: DataFrame, statement: str, parameters: dict | None = None) -> DataFrame:
     """The result of a Spark SQL query over ``banks`` and ``reviews``, with optional ``:name`` parameters.
 
-    The statement runs as the body of a WITH clause, so it cannot change a table and leaves no view in the session.
+    It may be preceded by EXPLAIN or DESCRIBE, which also takes a table's name. The query runs as the body of a WITH
+    clause, so it cannot change a table and leaves no view in the session.
     """
-    body = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    query = f"with banks as (select * from {{banks}}), reviews as (select * from {{reviews}}) (\n{body}\n)"
+    uncommented = _QUOTED_OR_COMMENT.sub(lambda match: match["quoted"] or " ", statement).strip().rstrip("; \t\r\n")
+    command, body = _READING_COMMAND.fullmatch(uncommented).groups("")
+    if command.lower().startswith("desc"):
+        command, body = "describe query ", f"table {body}" if re.fullmatch(r"`?\w+`?", body) else body
+    body = body.replace("{", "{{").replace("}", "}}")
+    query = f"{command}with banks as (select * from {{banks}}), reviews as (select * from {{reviews}}) (\n{body}\n)"
     return banks.sparkSession.sql(query, args=parameters, banks=banks, reviews=reviews)

@@ -1,7 +1,7 @@
-"""How a bank's words hang together: clusters, topics and centrality, as raw material for its theme rules.
+"""How a bank's words hang together: clusters and centrality, as raw material for its theme rules.
 
-Clusters and topics start from a matrix that counts the reviews holding each two keywords. Spark builds it from all
-reviews; its size depends only on the number of keywords, so each bank's matrix is then analysed in a task.
+Clusters start from a matrix that counts the reviews holding each two keywords. Spark builds it from all reviews;
+its size depends only on the number of keywords, so each bank's matrix is then analysed in a task.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,12 +20,9 @@ from starsift.plans.scratch import materialize
 from starsift.plans.sizing import broadcast_if_measured_small, partitions_for
 
 MAX_KEYWORDS = 1_000
-TOPICS_PER_BANK = 7
 DAMPING = 0.85
 MAX_LINKS_PER_PIECE = 1_000_000
 
-_FIT_ITERATIONS = 150
-_MIN_WORD_WEIGHT = 1 / MAX_KEYWORDS
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -100,68 +97,6 @@ def keyword_clusters(
     return _analyse_keywords(held, size, clusters, schema)
 
 
-def _factorize(affinity: np.ndarray, rank: int) -> np.ndarray:
-    """Non-negative H with H H' close to the matrix (Ding, He and Simon, SDM 2005), started from its eigenvectors."""
-    values, vectors = np.linalg.eigh(affinity)
-    start = vectors[:, ::-1][:, :rank] * np.sqrt(np.abs(values[::-1][:rank]))
-    start *= np.where((start * np.abs(start)).sum(axis=0) < 0, -1, 1)
-    factor = np.maximum(start, 0.01)
-    for _ in range(_FIT_ITERATIONS):
-        factor *= 0.5 + 0.5 * (affinity @ factor) / (factor @ (factor.T @ factor) + 1e-12)
-    return factor
-
-
-def discover_topics(
-    reviews: DataFrame,
-    word_forms: DataFrame,
-    topics: int = TOPICS_PER_BANK,
-    words_per_topic: int = 10,
-    size: int = VOCABULARY_SIZE,
-) -> DataFrame:
-    """Each bank's topics, largest first, with their leading words. A bank with fewer words has fewer topics.
-
-    A topic is a group of words that share reviews more often than chance would have it. ``weight`` is a word's part
-    of its topic and ``topic_share`` the topic's part of the bank's keyword use. No random numbers are involved.
-    """
-
-    def leading_words(words: np.ndarray, both: np.ndarray) -> pd.DataFrame:
-        alone = both.diagonal().astype(np.float64)
-        company = both.sum(axis=1) - alone
-        surplus = np.maximum(both - np.outer(company, company) / max(company.sum(), 1), 0)
-        # The mean count in the scale keeps rare words that happened to meet from forming topics.
-        scale = np.sqrt(alone + alone.mean())
-        affinity = surplus / np.outer(scale, scale)
-        np.fill_diagonal(affinity, 0)
-        np.fill_diagonal(affinity, np.maximum(affinity.max(axis=1), 0.01 * alone / alone.max()))
-        factor = _factorize(affinity, min(topics, len(words)))
-        use = alone @ (factor / factor.sum(axis=1, keepdims=True))
-        found = []
-        for topic_no, topic in enumerate(np.argsort(-use.round(9), kind="stable"), 1):
-            weights = factor[:, topic] / factor[:, topic].sum()
-            heaviest = np.argsort(-weights.round(9), kind="stable")[:words_per_topic]
-            leading = heaviest[weights[heaviest] >= _MIN_WORD_WEIGHT]
-            share = use[topic] / use.sum()
-            found += [(topic_no, share, rank, words[at], weights[at]) for rank, at in enumerate(leading, 1)]
-        return pd.DataFrame(found, columns=["topic_no", "topic_share", "word_rank", "word", "weight"])
-
-    held = distinct_words(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"])
-    schema = "bank string, topic_no int, topic_share double, word_rank int, word string, weight double"
-    return _analyse_keywords(without_keyword_stops(held, word_forms).dropna(), size, leading_words, schema)
-
-
-def draft_theme_rules(topics: DataFrame) -> DataFrame:
-    """The result of :func:`discover_topics` as theme rules to edit. Narrow topics are tried before broad ones."""
-    drafts = topics.groupBy("bank", "topic_no").agg(
-        F.expr("sort_array(collect_list(struct(word_rank, word))).word as keywords")
-    )
-    return drafts.selectExpr(
-        "bank",
-        "row_number() over (partition by bank order by topic_no desc) as priority",
-        "array_join(slice(keywords, 1, 3), ' / ') as theme",
-        "keywords",
-    )
-
-
 def _neighbour_graph(reviews: DataFrame, word_forms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each bank's words as numbered nodes, and the links both ways with their ``share`` of the node's weight."""
     lists = word_lists(word_rows(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"]))

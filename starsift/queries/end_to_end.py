@@ -1,13 +1,55 @@
-"""The query that runs every stage."""
+"""The queries that run several stages."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.jobs import incremental, publish
 from starsift.jobs.end_to_end import Resources, run_all
+from starsift.operators.warehouse_reports import named_reviews
+from starsift.plans.parallel import run_together
 from starsift.plans.scratch import scratch_folder
-from starsift.sources.tables import table_path
+from starsift.queries import themes
+from starsift.sources import files
+from starsift.sources.stages import stage_path
+from starsift.sources.tables import table, table_path
+from starsift.sources.warehouse import working_copy
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take all landed responses through to a new warehouse and the reports, and summarise them per bank and theme."""
     feeds, resources = table_path(data_dir, "store_payloads"), Resources.from_folder(spark, data_dir)
     return run_all(spark, feeds, output or scratch_folder(spark, "run"), resources).rows
+
+
+def incremental_run(spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3) -> DataFrame:
+    """Add the raw stage to the warehouse one delivery after another, and return all reviews with their store ids."""
+    output = output or scratch_folder(spark, "deliveries")
+    raw, given = table(spark, data_dir, "raw_reviews"), Resources.from_folder(spark, data_dir)
+    resources = given.registry, given.translations, given.lexicon, given.classifier, given.theme_rules
+    warehouse = working_copy(spark, data_dir, files.join(output, "warehouse"))
+    shares = [done / deliveries for done in range(1, deliveries + 1)]
+    for cut in (raw.select(F.percentile_approx("ingest_seq", shares)).first()[0] or [])[:-1]:
+        incremental.add_delivery(raw.where(F.col("ingest_seq") <= cut), output, warehouse, *resources)
+        raw = raw.where(F.col("ingest_seq") > cut)
+    stored = incremental.add_delivery(raw, output, warehouse, *resources).rows
+    reviews = named_reviews(warehouse.banks.read(), stored).drop("bank_id")
+    store_ids = incremental.final_table(spark, output).read().select("review_id", "store_id")
+    return store_ids.join(reviews, "review_id", "right")
+
+
+def publish_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the raw, clean, scored and final stages as plain CSV, and return what reading the files gives."""
+    output, work = output or scratch_folder(spark, "published"), scratch_folder(spark, "stages")
+    themes.final_reviews(spark, data_dir, work)
+
+    def hand_over(stage: str) -> DataFrame:
+        source = table_path(data_dir, "raw_reviews") if stage == "raw" else stage_path(files.join(work, stage))
+        publish.publish(spark, source, output, stage)
+        found = publish.read_published(spark, output, stage)
+        return found.withColumns({"stage": F.lit(stage), "date": F.col("date").cast("string")})
+
+    stages = run_together(spark, *(partial(hand_over, stage) for stage in publish.STAGES))
+    rows = reduce(lambda so_far, more: so_far.unionByName(more, allowMissingColumns=True), stages)
+    return rows.select("stage", "row_no", "review_id", *rows.drop("stage", "row_no", "review_id").columns)

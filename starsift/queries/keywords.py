@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import keywords, noun_phrases, word_graphs, words
+from starsift.operators import keywords, noun_phrases, topics, word_graphs, words
 from starsift.sources.tables import table, text_table
 
 
@@ -70,7 +70,7 @@ def keyword_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven topics per bank with their leading words, as a draft for the bank's theme rules."""
-    return word_graphs.discover_topics(*_raw_and_forms(spark, data_dir))
+    return topics.discover_topics(*_raw_and_forms(spark, data_dir))
 
 
 def theme_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

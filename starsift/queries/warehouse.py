@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs import warehouse as jobs
-from starsift.operators import loading, warehouse_reports
+from starsift.operators import bank_checks, loading, warehouse_reports
+from starsift.operators.classifier import linear_classifier
 from starsift.operators.warehouse_reports import with_bank_names
 from starsift.plans.scratch import scratch_folder
 from starsift.sources import files
 from starsift.sources.jdbc import Database, embedded_database
-from starsift.sources.stages import store_table, write_report
+from starsift.sources.stages import require_input, store_table, write_report
 from starsift.sources.tables import table, table_path, text_table
 from starsift.sources.warehouse import Warehouse, working_copy
 
@@ -75,6 +76,27 @@ def validate_constraints(spark: SparkSession, data_dir: str, output: str | None
     return violations.select("ingest_seq", "reason", "review_id")
 
 
+def validate_banks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What is wrong with each bank name, or differs between registry and warehouse. Bad rows go to a quarantine."""
+    registry, (banks, reviews) = table(spark, data_dir, "bank_apps"), _tables(spark, data_dir)
+    jobs.check_banks(registry, banks, output or scratch_folder(spark, "validation"))
+    return bank_checks.bank_findings(registry, banks, reviews)
+
+
+def load_final_csv(spark: SparkSession, data_dir: str, source: str, output: str | None = None) -> DataFrame:
+    """Load the final-stage CSV at ``source``, and return each row's converted values and what became of it."""
+    output = output or scratch_folder(spark, "warehouse")
+    require_input(spark, source)
+    loaded = jobs.load(working_copy(spark, data_dir, output), source, output, table(spark, data_dir, "bank_apps"))
+    return loaded.reports["outcomes"].select("ingest_seq", *loading.TYPED_COLUMNS, "bad_field", "load_status")
+
+
+def backfill_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the stored reviews that lack a usable verdict, and return all reviews with what was done to them."""
+    warehouse = working_copy(spark, data_dir, output or scratch_folder(spark, "warehouse"), tables=["reviews"])
+    return jobs.backfill_sentiment(warehouse, linear_classifier(table(spark, data_dir, "model_weights"))).rows
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would do with the final stage's rows, per bank name."""
     final, registry = table(spark, data_dir, "analyzed_reviews"), table(spark, data_dir, "bank_apps")

@@ -159,3 +159,32 @@ SELECT review_id, bank_name, review_date, rating, identified_theme, sentiment_sc
 FROM reviews JOIN banks USING (bank_id)
 WHERE sentiment_label = 'negative' AND review_date >= (SELECT max(review_date) - 29 FROM reviews)
 """
+
+VALIDATE_BANKS = """
+WITH findings AS (
+    SELECT bank_name, 'name_too_long' AS finding, true AS is_violation
+    FROM (SELECT bank_name FROM banks UNION SELECT bank_name FROM bank_apps) WHERE length(bank_name) > 255
+    UNION SELECT bank_name, 'app_id_too_long', true FROM banks WHERE length(app_id) > 255
+    UNION SELECT bank_name, 'app_id_too_long', true FROM bank_apps WHERE length(app_id) > 255
+    UNION SELECT bank_name, 'duplicate_name', true FROM banks GROUP BY bank_name HAVING count(*) > 1
+    UNION SELECT bank_name, 'not_stored', false FROM bank_apps ANTI JOIN banks USING (bank_name)
+    UNION SELECT bank_name, 'not_registered', false FROM banks ANTI JOIN bank_apps USING (bank_name)
+    UNION SELECT bank_name, 'app_id_differs', false FROM banks JOIN bank_apps USING (bank_name)
+    WHERE banks.app_id <> bank_apps.app_id
+)
+SELECT *, (SELECT count(*) FROM reviews JOIN banks b USING (bank_id) WHERE b.bank_name = f.bank_name) AS review_count
+FROM findings f
+"""
+
+BACKFILL_SENTIMENT = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN {shared.lower(shared.strip("sentiment_label"))} IN ('positive', 'negative')
+        AND isfinite(sentiment_score) THEN 'kept' WHEN review_text IS NULL THEN 'no_text' ELSE 'rescored' END AS outcome
+    FROM reviews
+),
+texts AS (SELECT review_id AS ingest_seq, review_text AS review FROM judged WHERE outcome = 'rescored'), {shared.MODEL}
+SELECT judged.* REPLACE (
+    coalesce(model_label, sentiment_label) AS sentiment_label, coalesce(model_score, sentiment_score) AS sentiment_score
+)
+FROM judged LEFT JOIN model_verdicts ON ingest_seq = review_id
+"""

@@ -54,6 +54,8 @@ ENRICHED = columns(
     model_score=DOUBLE,
     identified_theme=TEXT,
 )
+SEEN_IDS = columns(id=TEXT)
+DELIVERED = columns(ingest_seq=LONG, review_id=LONG, store_id=TEXT, **_REVIEW, **_VERDICTS, identified_theme=TEXT)
 LOADED_IDS = columns(review_id=LONG, ingest_seq=LONG)
 DAILY_SENTIMENT = columns(
     bank=TEXT, review_date=DATE, review_count=LONG, negative_count=LONG, avg_vader_score=DOUBLE, alert=FLAG

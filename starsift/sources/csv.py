@@ -1,9 +1,12 @@
 """Header CSV that carries any review text unharmed and that spreadsheets and pandas read as it was meant."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starsift.functions.dates import parse_day
 from starsift.functions.text import file_slug, has_text
 
 # Spark's defaults would escape quotes with backslashes and trim outer white space.
@@ -27,8 +30,14 @@ READ_OPTIONS = {
     "enforceSchema": False,
 }
 
-# Even at 4 bytes a character, this many fit into the 255 bytes that file systems allow for a name.
-_MAX_FOLDER_CHARS = 60
+# The bytes that file systems allow for a name, and the characters that Spark writes there as %XX.
+_MAX_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+# No slug starts like this, as slugs have no capitals.
+_DIGEST_PREFIX = "SHA256-"
+
+# Spark's cast alone would also take "1d", "2f" and hexadecimal.
+_NUMBER_SHAPE = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity|nan)\s*\z"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -47,22 +56,48 @@ def from_text(text: Column, data_type: T.DataType) -> Column:
         return F.coalesce(text.try_cast(data_type), F.regexp_replace(text, r"\.0*\z", "").try_cast(data_type))
     if isinstance(data_type, T.ArrayType):
         return F.from_json(text, data_type)
+    if isinstance(data_type, T.DateType):
+        return parse_day(text)
+    if isinstance(data_type, T.FractionalType):
+        return F.when(text.rlike(_NUMBER_SHAPE), text.try_cast(data_type))
     return text.try_cast(data_type)
 
 
+def converted(texts: DataFrame, schema: T.StructType, checked: Sequence[str]) -> DataFrame:
+    """Text columns as the declared types, with NaN as null, followed by ``bad_field`` and ``original``.
+
+    ``bad_field`` is the first ``checked`` column that holds something which does not convert; a date there must be a
+    plain day. ``original`` keeps such a row's checked fields as they were written.
+    """
+    values = {field.name: from_text(F.col(field.name).cast("string"), field.dataType) for field in schema}
+    for name in checked:
+        if isinstance(schema[name].dataType, T.DateType):
+            values[name] = F.when(F.length(name) == len("YYYY-MM-DD"), values[name])
+    bad_field = F.coalesce(*(F.when(F.isnotnull(name) & F.isnull(values[name]), name) for name in checked))
+    for name in schema.names:
+        if isinstance(schema[name].dataType, T.FractionalType):
+            values[name] = F.nanvl(values[name], F.lit(None).cast("double"))
+    return texts.select(
+        *(value.alias(name) for name, value in values.items()),
+        bad_field.alias("bad_field"),
+        F.when(bad_field.isNotNull(), F.struct(*checked)).alias("original"),
+    )
+
+
 def write_per_bank(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with one CSV output per bank, ``bank_slug=<slug>``. Rows without a bank go nowhere.
 
     Sorting by slug and position keeps a small bank in few files and cuts a large one into many ranges. Spark escapes
-    slashes in the folder names; a slug that cannot be a name is shortened and told apart by a hash.
+    slashes in the folder names. Only a slug that no file system could take as a name is replaced by its SHA-256; the
+    ``bank`` column of the rows still tells it.
     """
     slug = file_slug("bank")
-    unusable = (F.length(slug) > _MAX_FOLDER_CHARS) | slug.contains("\0")
-    start = F.substring(F.replace(slug, F.lit("\0")), 1, _MAX_FOLDER_CHARS - 17)
-    shortened = F.concat(start, F.lit("~"), F.hex(F.xxhash64(slug)))
+    name_bytes = len("bank_slug=") + F.octet_length(slug) + 2 * F.regexp_count(slug, F.lit(_ESCAPED))
+    unusable = (name_bytes > _MAX_NAME_BYTES) | slug.contains("\0")
+    digest = F.concat(F.lit(_DIGEST_PREFIX), F.sha2(slug, 256))
     (
         rows.where(has_text("bank"))
-        .withColumn("bank_slug", F.when(unusable, shortened).otherwise(slug))
+        .withColumn("bank_slug", F.when(unusable, digest).otherwise(slug))
         .orderBy("bank_slug", "ingest_seq")
         .write.mode("overwrite")
         .options(**WRITE_OPTIONS, partitionOverwriteMode="static")
@@ -72,6 +107,7 @@ def write_per_bank(rows: DataFrame, folder: str) -> None:
 
 
 def read_per_bank(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The rows that :func:`write_per_bank` wrote, each with its full ``bank_slug``."""
-    rows = spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup=True).csv(folder)
-    return rows.withColumn("bank_slug", file_slug("bank"))
+    """The rows that :func:`write_per_bank` wrote, each with the ``bank_slug`` that its folder is named after."""
+    rows = spark.read.schema(T.StructType([*schema]).add("bank_slug", "string")).options(**READ_OPTIONS).csv(folder)
+    named = F.col("bank_slug")
+    return rows.withColumn("bank_slug", F.when(named.startswith(_DIGEST_PREFIX), file_slug("bank")).otherwise(named))

@@ -16,7 +16,7 @@ from starsift.functions.numbers import round_half_even
 from starsift.plans.parallel import run_together
 from starsift.plans.ranking import with_row_numbers
 from starsift.sources import files
-from starsift.sources.csv import from_text, read_csv_text, write_csv
+from starsift.sources.csv import converted, from_text, read_csv_text, write_csv
 from starsift.sources.stored import is_stored_table
 
 _FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "parquet": "parquet"}
@@ -45,6 +45,12 @@ def per_bank_path(folder: str) -> str:
     return files.join(folder, "by_bank")
 
 
+def require_input(spark: SparkSession, path: str) -> None:
+    """Fail if there is nothing at the path."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"input not found: {path}")
+
+
 def require_apart(spark: SparkSession, source: str, folder: str) -> None:
     """Fail if writing a stage into the output ``folder`` would replace the job's own input."""
     source, folder = files.absolute(spark, source), files.absolute(spark, folder)
@@ -68,8 +74,7 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType, null_texts:
     CSV and Parquet files without ``ingest_seq`` are numbered by file name and position in the file. ``null_texts``
     lists CSV fields, such as "N/A", that are to count as missing besides the empty one.
     """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"input not found: {path}")
+    require_input(spark, path)
     if is_stored_table(spark, path):
         raise ValueError(f"{path} is an updatable table, whose files also hold replaced rows; save its rows first")
     kind = file_format(spark, path)
@@ -104,6 +109,14 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType, null_texts:
     return with_row_numbers(located, ["_file", "_position"], "ingest_seq").select(*schema.names)
 
 
+def read_checked_stage(spark: SparkSession, path: str, schema: T.StructType, checked: Sequence[str]) -> DataFrame:
+    """Like :func:`read_stage`, but CSV rows also say which ``checked`` field did not convert, as in ``converted``."""
+    if file_format(spark, path) != "csv":
+        return read_stage(spark, path, schema)
+    kinds = {field.name: schemas.TEXT if field.name in checked else field.dataType for field in schema}
+    return converted(read_stage(spark, path, schemas.columns(**kinds)), schema, checked)
+
+
 def read_feeds(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The landed store responses of one or several feeds as one table. Copies are kept."""
     feeds = [read_stage(spark, path, schemas.STORE_PAYLOADS) for path in ([paths] if isinstance(paths, str) else paths)]

@@ -1,7 +1,7 @@
 """A folder in which files arrive, and the running of a job over it."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
 from starsift.sources import files
-from starsift.sources.csv import READ_OPTIONS, from_text
+from starsift.sources.csv import READ_OPTIONS, converted, from_text
 from starsift.sources.tables import empty_table
 
 # By default Spark passes over a file whose time is a week behind the newest one, however recently it was moved in.
@@ -31,17 +31,25 @@ class Arrivals:
     files_per_batch: int = 1_000
     interval: str | None = None
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The arriving rows under a declared schema."""
+    def read(self, spark: SparkSession, schema: T.StructType, checked: Sequence[str] = ()) -> DataFrame:
+        """The arriving rows under a declared schema. A row without its first column, the position, stops the job.
+
+        CSV rows also say which of the ``checked`` fields, if any are named, did not convert.
+        """
         path = self.path
         if files.is_file(spark, path):
             # The file source wants a folder or a pattern, so a single file is given as a pattern that only it fits.
             path = files.join(posixpath.dirname(path), "{" + posixpath.basename(path) + "}")
         reader = spark.readStream.options(**_SOURCE_OPTIONS, maxFilesPerTrigger=self.files_per_batch)
-        if self.file_format != "csv":
-            return reader.load(path, self.file_format, schema, mode="FAILFAST")
-        texts = reader.load(path, "csv", schemas.columns(**dict.fromkeys(schema.names, schemas.TEXT)), **READ_OPTIONS)
-        return texts.select(*[from_text(F.col(field.name), field.dataType).alias(field.name) for field in schema])
+        if self.file_format == "csv":
+            as_text = schemas.columns(**dict.fromkeys(schema.names, schemas.TEXT))
+            texts = reader.load(path, "csv", as_text, **READ_OPTIONS)
+            typed = [from_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+            rows = converted(texts, schema, checked) if checked else texts.select(*typed)
+        else:
+            rows = reader.load(path, self.file_format, schema, mode="FAILFAST")
+        key = schema.names[0]
+        return rows.withColumn(key, F.coalesce(key, F.raise_error(F.lit(f"a row of {self.path} has no {key}"))))
 
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], output: str, mode: str = "append"
@@ -60,6 +68,11 @@ def write_batch(rows: DataFrame, folder: str, batch_no: int) -> None:
     rows.write.mode("overwrite").parquet(files.join(folder, f"batch={batch_no}"))
 
 
+def has_batch(spark: SparkSession, folder: str, batch_no: int) -> bool:
+    """Whether :func:`write_batch` has finished this batch."""
+    return files.exists(spark, files.join(folder, f"batch={batch_no}", "_SUCCESS"))
+
+
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All rows that :func:`write_batch` has put into ``folder``."""
     if not files.exists(spark, folder):

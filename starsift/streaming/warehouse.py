@@ -7,12 +7,24 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift import schemas
 from starsift.jobs.warehouse import load_banks, skipped_path
 from starsift.operators import loading
+from starsift.operators.warehouse_reports import with_bank_names
 from starsift.plans.parallel import run_together
 from starsift.plans.scratch import materialize
 from starsift.sources import files
 from starsift.sources.stored import StoredTable
 from starsift.sources.warehouse import Warehouse
-from starsift.streaming.arrivals import Arrivals, write_batch
+from starsift.streaming.arrivals import Arrivals, has_batch, write_batch
+
+
+def _displaced(displacing: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored reviews that these rows are about to replace, as skipped rows."""
+    positions = displacing.selectExpr("review_id", "noted_seq as ingest_seq")
+    stored = with_bank_names(warehouse.reviews.rows_matching(positions), warehouse.banks.read())
+    return stored.join(positions, "review_id").selectExpr(
+        *("ingest_seq", "review_id", "review_text as review", "rating", "review_date", "bank_name as bank", "source"),
+        *("sentiment_label as distilbert_label", "sentiment_score as distilbert_score", "identified_theme"),
+        *("'already_present' as load_status", "'displaced' as reason"),
+    )
 
 
 def load_reviews(warehouse: Warehouse, arrivals: Arrivals, output: str, registry: DataFrame) -> StreamingQuery:
@@ -20,7 +32,8 @@ def load_reviews(warehouse: Warehouse, arrivals: Arrivals, output: str, registry
 
     The job notes in ``output`` which ids it has stored, and from which row. It may replace those when an earlier row
     arrives, and never touches others. The note is written before the review, so a repeated batch finds its own notes
-    and stores the same rows again. Rows that are not stored when they arrive are set aside with their reason.
+    and stores the same rows again. Rows that are not stored when they arrive are set aside with their reason, and so
+    is a stored row, as far as the warehouse kept it, when an earlier one displaces it.
     """
     spark = warehouse.spark
     warehouse.create_tables()
@@ -41,12 +54,15 @@ def load_reviews(warehouse: Warehouse, arrivals: Arrivals, output: str, registry
         )
         judged = materialize(loading.with_outcome(batch, registry, winners))
         accepted = judged.where("reason is null")
-        run_together(
-            spark,
-            lambda: ledger.merge(accepted, is_new=F.isnull("noted_seq")),
-            lambda: write_batch(judged.where("reason is not null"), skipped_path(output), batch_no),
-        )
+        # A repeated batch may find the displaced rows gone, so what its first attempt set aside stands.
+        if not has_batch(spark, skipped_path(output), batch_no):
+            skipped = judged.where("reason is not null").drop("is_stored", "noted_seq")
+            displacing = accepted.where("ingest_seq < noted_seq")
+            if not displacing.isEmpty():
+                skipped = skipped.unionByName(_displaced(displacing, warehouse), allowMissingColumns=True)
+            write_batch(skipped, skipped_path(output), batch_no)
+        ledger.merge(accepted, is_new=F.isnull("noted_seq"))
         facts = loading.as_facts(accepted, warehouse.banks.read(), "is_stored")
         warehouse.reviews.merge(facts, is_new=F.isnull("is_stored"))
 
-    return arrivals.start(arrivals.read(spark, schemas.ANALYZED), store, output)
+    return arrivals.start(arrivals.read(spark, schemas.ANALYZED, loading.TYPED_COLUMNS), store, output)
