@@ -6,10 +6,10 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from starsift import cli
+from starsift import cli, schemas
 from starsift.queries.end_to_end_sql import END_TO_END_RUN
 from starsift.sources.jdbc import embedded_database
-from tests.support import assert_rows, data_dir, read_report, rows_of, run_duckdb
+from tests.support import assert_rows, data_dir, read_report, rows_of, run_duckdb, write_rows
 
 RESOURCES = {
     "registry": "--registry {data}/bank_apps.parquet",
@@ -116,3 +116,18 @@ def test_a_missing_input_is_a_plain_message(run, tmp_path):
     line = "load --input {out}/absent.csv --warehouse {out} --output {out} {registry}"
     assert "input not found" in run(line, status=1)
     assert not list(tmp_path.iterdir())
+
+
+def test_run_all_keeps_every_review_and_sets_an_overlong_bank_aside(run, tmp_path):
+    # Made-up store responses, one more than collect keeps by default.
+    payloads = [json.dumps({"reviewId": str(seq), "content": "good", "score": 5}) for seq in range(601)]
+    entries = [(seq, "app", "sw", "ke", None, payload) for seq, payload in enumerate(payloads)]
+    write_rows(tmp_path / "feed.parquet", schemas.STORE_PAYLOADS, entries)
+    write_rows(tmp_path / "apps.parquet", schemas.BANK_APPS, [("Alder", "app", None, 1), ("x" * 300, "other", None, 2)])
+    printed = run(
+        "run-all --feeds {out}/feed.parquet --registry {out}/apps.parquet --output {out}/run --lang sw --country ke"
+        " --first-id 100 {translations} {lexicon} {weights} {rules} {forms}"
+    )
+    assert json.loads(printed.splitlines()[-1])["inserted"] == 601
+    stored = "select concat_ws(' ', min(review_id), max(review_id), (select count(*) from banks)) from reviews"
+    assert "100 700 1" in run("sql --warehouse {out}/run/warehouse", stored)

@@ -11,7 +11,7 @@ import pytest
 from starsift import schemas
 from starsift.jobs import clean, collect, end_to_end
 from starsift.operators.classifier import batch_classifier
-from starsift.operators.translation import OUTAGE_TEXTS, ask_service
+from starsift.operators.translation import ERRORS_IN_A_ROW, ask_service
 from starsift.queries import cleaning_sql, collection_sql, end_to_end_sql
 from starsift.sources.stored import StoredTable
 from starsift.sources.tables import table, table_path
@@ -107,7 +107,7 @@ def test_each_text_is_translated_once_and_failures_are_asked_again(spark, frame,
     assert_rows(result.rows, [*done, ("መጥፎ", "english for መጥፎ")])
 
 
-def test_a_passing_failure_is_retried_and_an_outage_ends_the_asking(spark, tmp_path):
+def test_a_passing_failure_is_retried_and_every_text_is_asked_for(spark, tmp_path):
     log = tmp_path / "requests.log"
 
     def connect():
@@ -124,8 +124,34 @@ def test_a_passing_failure_is_retried_and_an_outage_ends_the_asking(spark, tmp_p
         return translate
 
     texts = spark.range(500, numPartitions=1).selectExpr("string(id) as source_text")
-    answers = Counter(row.translated_text for row in ask_service(texts, connect, attempts=2, pause=0).collect())
-    assert answers == {"fine": 10, None: OUTAGE_TEXTS} and int(log.read_text()) == 20 + 2 * OUTAGE_TEXTS
+    answers = Counter(rows_of(ask_service(texts, connect, attempts=2, pause=0), "translated_text", "down"))
+    assert answers == {("fine", False): 10, (None, False): 489, (None, True): 1}
+    assert int(log.read_text()) == 20 + 490 + ERRORS_IN_A_ROW
+
+
+def test_one_refresh_finds_the_few_translatable_texts_among_many(spark, texts, tmp_path):
+    def connect():
+        """A made-up service that has an answer for one text in fifty."""
+        return lambda text: "fine" if int(text[2:]) % 50 == 0 else ""
+
+    raw = texts([f"ጥሩ{number}" for number in range(1000)])
+    saved = clean.translations_table(spark, str(tmp_path / "saved"))
+    result = clean.refresh_translations(raw, saved, connect, connections=1)
+    assert result.counts == {"translated_texts": 20, "untranslated_texts": 980}
+
+
+@pytest.mark.parametrize("answered", [0, 7])
+def test_an_outage_raises_after_saving_the_answers_so_far(spark, texts, tmp_path, answered):
+    def connect():
+        """A made-up service that goes down after a few answers."""
+        answers = ["fine"] * answered
+        return lambda text: answers.pop()
+
+    raw = texts([f"ጥሩ{number}" for number in range(99)])
+    saved = clean.translations_table(spark, str(tmp_path / "saved"))
+    with pytest.raises(ConnectionError):
+        clean.refresh_translations(raw, saved, connect, connections=1, pause=0)
+    assert saved.read().where("translated_text = 'fine'").count() == answered
 
 
 def test_a_stopped_refresh_keeps_the_answers_it_has_saved(spark, texts, tmp_path, monkeypatch):
@@ -159,6 +185,7 @@ def test_a_restarted_run_keeps_finished_stages_and_redoes_the_rest(spark, awkwar
     assert finished and all(path.exists() for path in finished)
     reports = Counter(path.parent.parent.name for path in tmp_path.glob("*/reports/*.csv"))
     assert reports == {"scored": 2, "final": 3, "verification": 7, "insights": 6}
+    assert list(read_csv_rows(tmp_path / "scored" / "reviews.csv")[0]) == schemas.SCORED.names
     assert list(read_csv_rows(tmp_path / "final" / "reviews.csv")[0]) == schemas.FINAL.names
 
     # As if the run had stopped after storing the reviews but before noting it.

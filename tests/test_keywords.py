@@ -8,6 +8,7 @@ import pytest
 from starsift import schemas
 from starsift.operators import keywords, noun_phrases, word_graphs, words
 from starsift.operators.themes import with_themes
+from starsift.operators.topics import discover_topics, draft_theme_rules
 from starsift.queries import keywords as queries
 from tests.support import assert_rows, rows_of
 
@@ -87,16 +88,25 @@ def test_planted_topics_are_recovered_and_make_working_rules(texts, forms):
     chosen = draw.choices(range(7), weights=range(3, 10), k=2000)
     strays = sum(planted, [])
     reviews = texts([" ".join([*draw.sample(planted[topic], 4), draw.choice(strays), "app"]) for topic in chosen])
-    topics = word_graphs.discover_topics(reviews, forms, words_per_topic=8).cache()
-    rules = word_graphs.draft_theme_rules(topics)
+    topics = discover_topics(reviews, forms, words_per_topic=8).cache()
+    rules = draft_theme_rules(topics)
     assert sorted(sorted(rule.keywords) for rule in rules.collect()) == planted
     shares = [share for _, share in sorted(set(rows_of(topics, "topic_no", "topic_share")))]
     assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
     assert with_themes(reviews, rules).where("identified_theme = 'Other'").count() == 0
-    assert_rows(word_graphs.discover_topics(reviews.repartition(5), forms, words_per_topic=8), rows_of(topics))
+    assert_rows(discover_topics(reviews.repartition(5), forms, words_per_topic=8), rows_of(topics))
     topics.unpersist()
 
 
+def test_a_topic_of_rare_words_is_found_when_a_bank_spans_many_blocks(texts, forms):
+    draw = random.Random(7)
+    common = [[made_up_word(100 * topic + number) for number in range(40)] for topic in range(6)]
+    rare = [made_up_word(1000 + number) for number in range(10)]
+    reviews = [draw.sample(draw.choice(common), 6) for _ in range(4000)] + [draw.sample(rare, 4) for _ in range(120)]
+    found = discover_topics(texts(map(" ".join, reviews)), forms, block_words=6000).where("topic_no = 7")
+    assert_rows(rows_of(found, "word"), [(word,) for word in rare])
+
+
 def test_every_bank_with_words_gets_topics(spark, awkward_dir):
     topics = queries.discover_topics(spark, awkward_dir).collect()
     assert {row.bank for row in topics} == {row.bank for row in queries.keyword_clusters(spark, awkward_dir).collect()}

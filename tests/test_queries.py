@@ -10,7 +10,7 @@ from tests.support import assert_matches_sql, data_dir, statement_of
 
 QUERIES = queries.by_name()
 STATEMENTS = {name: statement_of(query) for name, query in QUERIES.items()}
-NEEDS_A_CALLER = {"refresh_translations", "transformer_sentiment"}
+NEEDS_A_CALLER = {"refresh_translations", "transformer_sentiment", "load_final_csv"}
 WITH_SQL = [name for name in QUERIES if STATEMENTS[name]]
 WITHOUT_SQL = [name for name in QUERIES if not STATEMENTS[name] and name not in NEEDS_A_CALLER]
 

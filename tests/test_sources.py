@@ -4,6 +4,7 @@ import csv
 import datetime
 import json
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.sources import files, stages
-from starsift.sources.csv import write_csv, write_per_bank
+from starsift.sources.csv import read_per_bank, write_csv, write_per_bank
 from starsift.sources.stored import StoredTable
 from tests.awkward import NBSP, THUMB
-from tests.support import assert_rows, rows_of, write_rows
+from tests.support import assert_rows, executed_plan, rows_of, write_rows
 
 NOTES = schemas.columns(key=schemas.TEXT, note=schemas.TEXT)
 
@@ -86,6 +87,28 @@ def test_per_bank_outputs_are_named_by_slug_and_replaced(frame, tmp_path, settin
     assert {path.name for path in folder.glob("bank_slug=*")} == {"bank_slug=alder_bank", "bank_slug=crédit_s%2Fc"}
 
 
+def test_a_slug_is_the_folder_name_whenever_it_fits_and_is_read_from_there(spark, frame, tmp_path):
+    folder = tmp_path / "by_bank"
+    fitting, too_long = ["a" * 70, "b" * 245, "/" * 81, "007"], ["c" * 246, "/" * 82, "\0"]
+    write_per_bank(frame(schemas.CLEAN, [{"bank": bank} for bank in fitting + too_long]), str(folder))
+    assert all((folder / f"bank_slug={slug.replace('/', '%2F')}").is_dir() for slug in fitting)
+    (folder / "bank_slug=007").rename(folder / "bank_slug=008")
+    found = rows_of(read_per_bank(spark, str(folder), schemas.CLEAN), "bank_slug")
+    assert_rows(found, [(slug,) for slug in (*fitting[:3], "008", *too_long)])
+
+
+def test_a_few_keys_read_few_files_and_appends_are_compacted(spark, tmp_path):
+    def ids(first: int, end: int):
+        return spark.range(first, end).selectExpr("nullif(string(id), '0') as id")
+
+    stored = StoredTable(spark, str(tmp_path), schemas.SEEN_IDS, ["id"], buckets=4)
+    for first in range(0, 900, 100):
+        stored.append(ids(first, first + 100))
+    assert len(stored.read().inputFiles()) == 4 and stored.read().count() == 900
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+L = ", executed_plan(stored.rows_matching(ids(0, 1))))
+    assert rows_of(stored.unseen(ids(-1, 2))) == [("-1",)]
+
+
 def test_any_file_name_is_listed(spark, tmp_path):
     assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, str(tmp_path / "absent")) == []
     names = sorted(["a, b", "crédit%2F", "two\nlines", "write=1"])

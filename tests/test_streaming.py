@@ -9,8 +9,10 @@ from starsift import schemas
 from starsift.jobs.warehouse import skipped_path
 from starsift.queries import streams, streams_sql
 from starsift.sources.stored import StoredTable
+from starsift.sources.warehouse import Warehouse
 from starsift.streaming import monitoring, stages
 from starsift.streaming.arrivals import Arrivals
+from starsift.streaming.warehouse import load_reviews
 from tests import awkward
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_rows
 
@@ -58,7 +60,7 @@ def test_order_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, nam
         assert_rows(kept, list({row[:1] for row in delivery.rows}))
     if name == "stream_load_warehouse":
         skipped = rows_of(spark.read.parquet(skipped_path(str(output))), "ingest_seq", "reason")
-        assert len(dict(skipped)) == len(skipped) and len({reason for _, reason in skipped}) == 7
+        assert len(dict(skipped)) == len(skipped) and len({reason for _, reason in skipped}) == 8
 
 
 def test_a_load_stopped_between_its_note_and_its_reviews_loses_none(spark, tmp_path, monkeypatch):
@@ -108,3 +110,21 @@ def test_a_running_board_drops_an_overtaken_theme(spark, tmp_path):
             assert rows_of(monitoring.board_table(spark, output).read()) == [("A", "pain_point", 1, theme, count)]
     finally:
         running.stop()
+
+
+def test_rows_without_a_position_stop_the_job(spark, frame, tmp_path):
+    arrivals = Arrivals(write_rows(tmp_path / "in.parquet", schemas.RAW[1:], [{"review": "good", "rating": 5}]))
+    with pytest.raises(Exception, match="has no ingest_seq"):
+        stages.clean_reviews(spark, arrivals, str(tmp_path / "out"), frame(schemas.TRANSLATIONS, [])).awaitTermination()
+
+
+def test_a_displaced_row_is_set_aside(spark, frame, tmp_path):
+    registry = frame(schemas.BANK_APPS, [("Alder", "app", None, 1)])
+    warehouse = Warehouse(spark, str(tmp_path / "stored"))
+    for seq in (9, 1):
+        row = {"ingest_seq": seq, "review_id": 7, "bank": "Alder", "review": f"row {seq}"}
+        write_rows(tmp_path / "in" / f"{seq}.parquet", schemas.ANALYZED, [row])
+        load_reviews(warehouse, Arrivals(str(tmp_path / "in")), str(tmp_path), registry).awaitTermination()
+    assert rows_of(warehouse.reviews.read(), "review_text") == [("row 1",)]
+    skipped = spark.read.parquet(skipped_path(str(tmp_path)))
+    assert rows_of(skipped, "ingest_seq", "review", "bank", "reason") == [(9, "row 9", "Alder", "displaced")]

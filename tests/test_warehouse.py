@@ -1,6 +1,7 @@
 """Loading, maintaining, exporting and searching the warehouse."""
 
 import datetime
+import math
 
 import pytest
 from pyspark.errors import ParseException
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from starsift import schemas
 from starsift.jobs import warehouse as jobs
 from starsift.operators import warehouse_reports
+from starsift.operators.classifier import batch_classifier
 from starsift.queries import warehouse as queries
 from starsift.queries import warehouse_sql
 from starsift.sources.jdbc import Database, embedded_database
@@ -43,7 +45,7 @@ def test_a_load_accounts_for_every_row_and_a_second_adds_nothing(spark, warehous
     first = jobs.load(warehouse, source, str(tmp_path), registry)
     statement = f"SELECT load_status, sum(row_count) FROM ({warehouse_sql.LOAD_AUDIT}) GROUP BY 1"
     audit = dict(run_duckdb(awkward_dir, statement)[1])
-    assert first.counts == {**audit, "skipped": sum(audit.values()) - audit["inserted"]}
+    assert first.counts == {**audit, "unconvertible": 0, "skipped": sum(audit.values()) - audit["inserted"]}
     reasons = rows_of(spark.read.parquet(jobs.skipped_path(str(tmp_path))), "reason")
     assert len(reasons) == first.counts["skipped"] and len(set(reasons)) == 7
 
@@ -116,6 +118,18 @@ def test_exporting_twice_stores_no_row_twice(spark, tables, awkward_dir, tmp_pat
     assert spark.read.jdbc(database.url, "reviews").count() == tables[1].count()
 
 
+def test_an_export_respects_a_foreign_key_from_reviews_to_banks(spark, tables, tmp_path):
+    database, (banks, reviews) = embedded_database(spark, str(tmp_path)), tables
+    reviews = reviews.join(banks, "bank_id", "left_semi")
+    jobs.export_tables(banks, reviews, database)
+    statement = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement()
+    statement.execute('ALTER TABLE banks ALTER COLUMN "bank_id" NOT NULL')
+    statement.execute('ALTER TABLE banks ADD PRIMARY KEY ("bank_id")')
+    statement.execute('ALTER TABLE reviews ADD FOREIGN KEY ("bank_id") REFERENCES banks')
+    jobs.export_tables(banks, reviews, database)
+    assert [rows.count() for rows in jobs.import_tables(spark, database)] == [banks.count(), reviews.count()]
+
+
 def test_an_export_whose_task_committed_twice_is_written_again(spark, tables, tmp_path, monkeypatch):
     database, (banks, _), save = embedded_database(spark, str(tmp_path)), tables, DataFrameWriter.save
 
@@ -162,6 +176,57 @@ def test_sql_takes_parameters_and_leaves_no_views(spark, tables):
     assert not spark.catalog.listTables()
 
 
+def test_sql_takes_comments_explain_and_describe(tables):
+    def run(statement: str) -> list[tuple]:
+        return rows_of(warehouse_reports.run_sql(*tables, statement))
+
+    assert run("/* it's; */ select '-- ;', \"/*\"; -- note; it's") == [("-- ;", "/*")]
+    assert "Scan parquet" in run("-- why slow?\nEXPLAIN FORMATTED select * from reviews;")[0][0]
+    assert [row[0] for row in run("DESCRIBE banks")] == schemas.BANKS.names
+    assert run("desc query select rating from reviews")[0][:2] == ("rating", "int")
+
+
+def test_a_csv_load_sets_unconvertible_rows_aside_with_their_text(spark, warehouse, registry, tmp_path):
+    # Deliberately corrupted fields: id, rating, date and score.
+    rows = {
+        ("9001", "five", "2025-01-02", "0.5"): ("rating", "unconvertible"),
+        ("9001.0", "4.0", "2025-01-02", "NaN"): (None, "inserted"),
+        ("x8", "9.5", "", ""): ("review_id", "unconvertible"),
+        ("9002", "", "2025", "1"): ("review_date", "unconvertible"),
+        ("9003", "", "2025-01-02 10:00:00", "1"): ("review_date", "unconvertible"),
+        ("9004", "", "", "1d"): ("distilbert_score", "unconvertible"),
+        ("9005", "", "", "-inf"): (None, "inserted"),
+        ("9006", "6", "", "1e-3"): (None, "invalid"),
+    }
+    header = "review_id,rating,date,distilbert_score,bank,review,source,vader_score,vader_label,distilbert_label"
+    lines = [f"{header},identified_theme", *(f"{','.join(row)},Alder Bank,text,,,,," for row in rows)]
+    (tmp_path / "final.csv").write_text("\n".join(lines))
+    result = jobs.load(warehouse, str(tmp_path / "final.csv"), str(tmp_path), registry)
+    assert rows_of(result.reports["outcomes"].orderBy("ingest_seq"), "bad_field", "load_status") == list(rows.values())
+    stored = result.rows.where("review_id between 9001 and 9006")
+    assert_rows(rows_of(stored, "review_id", "rating", "sentiment_score"), [(9001, 4, None), (9005, None, -math.inf)])
+    skipped = spark.read.parquet(jobs.skipped_path(str(tmp_path))).where("reason = 'unconvertible'")
+    assert_rows(skipped.select("original.*").fillna(""), [row for row, (bad_field, _) in rows.items() if bad_field])
+
+
+def test_a_backfill_scores_only_broken_verdicts_and_only_once(frame, spark, tmp_path):
+    warehouse, nan = Warehouse(spark, str(tmp_path / "warehouse")), float("nan")
+    verdicts = [("kept", " Positive\u00a0", 0.9), ("a", "nan", 0.9), ("", "negative", nan), (None, None, None)]
+    names = "review_text", "sentiment_label", "sentiment_score"
+    rows = [{"review_id": number, "rating": 3, **dict(zip(names, row))} for number, row in enumerate(verdicts)]
+    warehouse.reviews.append(frame(schemas.REVIEWS, rows))
+    failing = batch_classifier(lambda: 1 / 0)
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        jobs.backfill_sentiment(warehouse, failing)
+
+    made_up_model = batch_classifier(lambda: lambda texts: [("NEGATIVE", {"a": 0.6, "": 0.7}[text]) for text in texts])
+    result = jobs.backfill_sentiment(warehouse, made_up_model)
+    repaired = [verdicts[0], ("a", "negative", -0.6), ("", "negative", -0.7), verdicts[3]]
+    expected = [(*row, 3, outcome) for row, outcome in zip(repaired, ("kept", "rescored", "rescored", "no_text"))]
+    assert rows_of(result.rows.orderBy("review_id"), *names, "rating", "outcome") == expected
+    assert jobs.backfill_sentiment(warehouse, failing).counts == {"rescored_rows": 0}
+
+
 @pytest.mark.parametrize("statement", ["INSERT OVERWRITE reviews SELECT * FROM reviews", "DROP TABLE banks"])
 def test_sql_cannot_change_the_tables(tables, statement):
     with pytest.raises(ParseException):
