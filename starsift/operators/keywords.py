@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import lower_matches, words_and_pairs
 from starsift.operators.insights import themed_reviews
-from starsift.operators.words import MIN_WORD_LETTERS, distinct_words, without_keyword_stops, word_lists, word_rows
+from starsift.operators.words import MIN_WORD_LETTERS, distinct_words, without_keyword_stops, word_rows
 from starsift.plans.folding import fold_reviews
 from starsift.plans.ranking import top_per_group
 from starsift.plans.scratch import materialize
-from starsift.plans.sizing import Lookup, broadcast_if_small, measured_lookup
+from starsift.plans.sizing import Lookup, broadcast_if_small, fits_a_broadcast, measured_lookup
 
 VOCABULARY_SIZE = 200
 TOP_KEYWORDS = 30
@@ -62,6 +62,24 @@ def _vocabulary(documents: DataFrame, size: int) -> DataFrame:
     return kept.join(sizes, "bank").selectExpr(term_id, "bank", "term", "bank_rows", idf)
 
 
+def _gather_words(rows: pa.Table, starts: np.ndarray) -> pa.Table:
+    review = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows)))
+    words = rows["word"].combine_chunks().take(np.argsort(review << 32 | rows["position"].to_numpy(), kind="stable"))
+    edges = np.append(0, np.cumsum(words.is_valid().to_numpy(zero_copy_only=False)))[np.append(starts, len(rows))]
+    lists = pa.ListArray.from_arrays(edges, words.drop_null())
+    return pa.table({"ingest_seq": rows["ingest_seq"].take(starts), "bank": rows["bank"].drop_null(), "words": lists})
+
+
+def _keyword_lists(reviews: DataFrame, word_forms: DataFrame) -> DataFrame:
+    """Each review's ``bank`` and its ``words`` that may become keywords, in order."""
+    rows = without_keyword_stops(word_rows(reviews, word_forms, ["ingest_seq", "bank"]), word_forms)
+    # A review's first row carries its bank, and stays even without a word.
+    rows = rows.fillna(0, "position").where("word is not null or position = 0")
+    rows = rows.withColumn("bank", F.expr("if(position = 0, bank, null)"))
+    schema = "ingest_seq bigint, bank string, words array<string>"
+    return fold_reviews(rows, _gather_words, schema, side_by_side=fits_a_broadcast(word_forms))
+
+
 def _unit_weights(rows: pa.Table, starts: np.ndarray) -> pa.Table:
     """From a row per occurrence of a term to a row per term of a review, with weights of length 1."""
     review = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(rows)))
@@ -75,9 +93,8 @@ def _unit_weights(rows: pa.Table, starts: np.ndarray) -> pa.Table:
 
 def _fit_weights(reviews: DataFrame, word_forms: DataFrame, vocabulary_size: int) -> tuple[Lookup, DataFrame]:
     """The vocabulary, and each review's weights by ``term_id``, which are worked out where the review lies."""
-    rows = word_rows(reviews.where("bank is not null"), word_forms, ["ingest_seq", "bank"])
     documents = (
-        materialize(word_lists(without_keyword_stops(rows, word_forms)))
+        materialize(_keyword_lists(reviews.where("bank is not null"), word_forms))
         .select("ingest_seq", "bank", words_and_pairs("words").alias("terms"))
         .withColumn("distinct_terms", F.array_distinct("terms"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.keywords import TOP_KEYWORDS, VOCABULARY_SIZE, best_scored, most_frequent
-from starsift.operators.words import distinct_words, without_keyword_stops, word_lists, word_rows
+from starsift.operators.words import distinct_words, word_lists, word_rows
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import broadcast_if_measured_small, partitions_for
 

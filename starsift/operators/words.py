@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import tokenize
-from starsift.plans.sizing import broadcast_if_small
+from starsift.plans.sizing import broadcast_if_small, join_lookup
 
 MIN_WORD_LETTERS = 3
 
@@ -29,11 +29,8 @@ def word_rows(
     word = F.coalesce("lemma", "token") if lemmatize else F.col("token")
     if drop_stops:
         word = F.when(F.col("is_stop"), None).otherwise(word)
-    return (
-        reviews.select(*keep, F.posexplode_outer(tokens).alias("position", "token"))
-        .join(broadcast_if_small(changes), "token", "left")
-        .select(*keep, "position", word.alias("word"))
-    )
+    rows = reviews.select(*keep, F.posexplode_outer(tokens).alias("position", "token"))
+    return join_lookup(rows, changes, ["token"], [*keep, "position"]).select(*keep, "position", word.alias("word"))
 
 
 def without_keyword_stops(rows: DataFrame, word_forms: DataFrame) -> DataFrame:

@@ -40,10 +40,10 @@ def _stored_bytes(table: DataFrame) -> int:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    """About what the rows take in memory: 8 bytes per row and field, plus all texts and nested values."""
+    """About what the rows take in memory: 8 bytes per row and field, plus all texts, bytes and nested values."""
     sizes = [f"{8 * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
-        if isinstance(field.dataType, T.StringType):
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
             sizes.append(f"coalesce(octet_length({field.name}), 0)")
         elif not isinstance(field.dataType, T.AtomicType):
             sizes.append(f"coalesce(octet_length(to_json({field.name})), 0)")

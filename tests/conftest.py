@@ -1,8 +1,12 @@
 """A local Spark session and the data folders that the tests run on."""
 
+import contextlib
 import itertools
+import threading
 
 import pytest
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 
 from starsift import schemas
 from starsift.session import build_session
@@ -45,6 +49,27 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """While the test runs, Spark keeps forgetting a part of each recent shuffle, as when an executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    finished = threading.Event()
+
+    def forget() -> None:
+        while not finished.wait(0.5):
+            shuffles = sorted(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))
+            for shuffle in shuffles[-4:]:
+                with contextlib.suppress(Py4JError, PySparkException):
+                    outputs.unregisterMapOutput(shuffle, 0, executor)
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture
 def frame(spark, tmp_path):
     """A function that turns rows into a DataFrame read from Parquet, as real input is."""

@@ -1,13 +1,9 @@
 """Properties of the physical plans that decide whether a job still works on very large input."""
 
-import contextlib
 import re
-import threading
 from collections import Counter
 
 import pytest
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 
 from starsift import queries, schemas
 from starsift.operators import ingest, keywords, lexicon, themes, words
@@ -73,27 +69,6 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_d
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement_of(query))
 
 
-@pytest.fixture
-def losing_executors(spark):
-    """While the test runs, Spark keeps forgetting a part of each recent shuffle, as when an executor is lost."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    outputs, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
-    finished = threading.Event()
-
-    def forget() -> None:
-        while not finished.wait(0.5):
-            shuffles = sorted(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))
-            for shuffle in shuffles[-4:]:
-                with contextlib.suppress(Py4JError, PySparkException):
-                    outputs.unregisterMapOutput(shuffle, 0, executor)
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("losing_executors")
 @pytest.mark.parametrize("name", ["collect_reviews", "score_box_stats", "load_warehouse"])
 def test_results_hold_when_shuffle_output_is_lost(spark, awkward_dir, name):
