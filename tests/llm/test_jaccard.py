@@ -45,6 +45,12 @@ def test_classes_equal_brute_force(documents, width, threshold, shard_bytes):
     assert_rows(jaccard_classes(documents(rows), width, threshold, shard_bytes), brute_force(rows, width, threshold))
 
 
+@pytest.mark.usefixtures("losing_executors")
+def test_classes_hold_when_shuffle_output_is_lost(documents):
+    rows = near_copies()
+    assert_rows(jaccard_classes(documents(rows), shard_bytes=1 << 20), brute_force(rows, 5, 0.8))
+
+
 def test_no_filter_loses_a_pair_on_the_threshold(documents, without_broadcasts):
     rng = random.Random(0)
     rows = [(at, " ".join(rng.choices("abcdefghijklmn", k=rng.randint(1, 9))), None) for at in range(250)]
