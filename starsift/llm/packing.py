@@ -45,7 +45,7 @@ class Schedule:
 
     def __init__(self, totals: list[int], weights: list[float], window: int, grain: int = 1):
         self.totals, self.window, self.grain = np.array(totals, np.int64), window, grain
-        self.weights = np.maximum(np.array(weights, float), sum(weights) / window)
+        self.weights = np.maximum(np.array(weights, float), (sum(weights) or 1) / window)
         self.cycles = -(-sum(totals) // window)
         # Credit is weight times level. Between the levels at which queues run dry it grows by one window per cycle.
         self._dry = self.totals / self.weights
@@ -195,7 +195,7 @@ def pack_documents(
     found = dict(queued.groupBy("queue").sum("doc_tokens").collect())
     totals = [found.get(number, 0) for number in range(max(found, default=0) + 1)]
     shares = [other_weight, *named_weights] if named_weights else totals
-    schedule = Schedule(totals, [share * (size > 0) or 1e-9 for share, size in zip(shares, totals)], window, grain)
+    schedule = Schedule(totals, [share if size else 0 for share, size in zip(shares, totals)], window, grain)
 
     queued = queued.withColumn("lots", hash_range(tokens, "lot"))
     places = with_total_before(queued, "queue", ["lots"], ["lot", "row"], "doc_tokens", "first")

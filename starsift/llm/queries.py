@@ -32,7 +32,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of the documents in windows of 2048 tokens, with their ids and a checksum of them."""
-    pieces = packing.pack_documents(docs, tokenizer_path(TOKENIZER), END_OF_DOCUMENT, WINDOW)
+    # The tokenizer lies on this machine, whatever the cluster's default file system is.
+    pieces = packing.pack_documents(docs, f"file:{tokenizer_path(TOKENIZER)}", END_OF_DOCUMENT, WINDOW)
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "ids"
     )

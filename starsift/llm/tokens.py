@@ -19,11 +19,11 @@ _ENTRY_BYTES = 120
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
-    """The named tokenizer file in a folder, by default the one in the environment variable TOKENIZER_DIR."""
+    """The named tokenizer file in a local folder, by default the one in the environment variable TOKENIZER_DIR."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
-    return os.path.join(folder, name)
+    return os.path.abspath(os.path.join(folder, name))
 
 
 def _encodes_words_alone(definition: dict) -> bool:
