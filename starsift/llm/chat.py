@@ -1,7 +1,8 @@
 """Chat formatting: tool calls linked to their results, put in dependency order, checked and written as canonical JSON.
 
-Calls and results meet in hash joins on their identifier, and positions come from split prefix sums, so no task ever
-holds a conversation. Python sees one message at a time.
+Calls and results meet in hash joins on their identifier, and positions come from a sort in ranges, so no task ever
+holds a conversation. All of that runs on keys alone; the texts meet them in one last join. Python sees one message at
+a time.
 """
 
 import heapq
@@ -12,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm import tool_json
-from starsift.llm.plans import stored, with_total_before
-from starsift.plans.sizing import join_lookup
+from starsift.llm.plans import stored
+from starsift.llm.texts import fingerprint
+from starsift.plans.ranking import with_row_numbers
+from starsift.plans.sizing import broadcast_if_small, join_lookup
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
@@ -21,7 +24,6 @@ _TEXTS = pa.list_(pa.string())
 _CALL = pa.struct([("id", pa.string()), ("needs", _TEXTS)])
 _CHECKED = pa.struct([("json", pa.string()), ("calls", pa.list_(_CALL)), ("problems", _TEXTS)])
 _LAST_TURN = (1 << 63) - 1
-_TURN_BITS_PER_CELL = 12
 
 
 def dependency_order(calls: list[dict]) -> tuple[list[dict], list[dict]]:
@@ -87,7 +89,7 @@ def _quoted(name: str) -> Column:
 
 
 def _serialised(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Each distinct message as JSON, with what can be checked without looking at other messages."""
+    """Each message as JSON, with what can be checked without looking at other messages."""
 
     def optional(name: str, kind: str) -> Column:
         return (F.col(name) if name in messages.columns else F.lit(None)).cast(kind).alias(name)
@@ -98,7 +100,7 @@ def _serialised(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         optional("tool_calls", TOOL_CALLS),
         optional("tool_call_id", "string"),
     )
-    checked = given.distinct().withColumn("checked", _checked_calls(F.col("tool_calls"), tools))
+    checked = given.withColumn("checked", _checked_calls(F.col("tool_calls"), tools))
 
     def member(name: str, value: Column) -> Column:
         return F.concat(F.lit(f'"{name}":'), value)
@@ -110,8 +112,9 @@ def _serialised(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         F.when(F.isnotnull("tool_call_id"), member("tool_call_id", _quoted("tool_call_id"))),
         member("tool_calls", F.col("checked.json")),
     )
-    tie_break = F.xxhash64(F.to_json(F.struct(*given.columns)))
+    tie_break = fingerprint(F.to_json(F.struct(*given.columns)))
     return checked.select(
+        F.monotonically_increasing_id().alias("row"),
         F.struct("conv_id").alias("chat"),
         F.struct(F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"), tie_break.alias("tie")).alias("message"),
         "turn",
@@ -153,7 +156,7 @@ def _link(messages: DataFrame) -> DataFrame:
     return (
         join_lookup(uses, links, ["chat", "id"], ["message"])
         .groupBy("chat", "message")
-        .agg(F.min(F.when(use == "result", call)).alias("call"), F.collect_list(problem).alias("found"))
+        .agg(F.min(F.when(use == "result", call)).alias("call"), F.collect_set(problem).alias("found"))
     )
 
 
@@ -174,21 +177,15 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping] | None = None
     kept whole, other columns are ignored, and no rows give no rows.
     """
     messages = stored(_serialised(messages, tools or {}), "messages")
-    place = F.coalesce("call.message", "message")
-    placed = messages.select("chat", "message").join(_link(messages), ["chat", "message"], "left")
-    placed = placed.select(
-        "chat",
-        "message",
-        "found",
-        place.alias("place"),
-        F.shiftright(place.turn, _TURN_BITS_PER_CELL).alias("turns"),
-        F.coalesce("call.rank", F.lit(-1)).alias("rank"),
-        F.lit(1).cast("long").alias("one"),
-    )
-    order = ["place", "rank", "message"]
-    numbered = with_total_before(stored(placed, "places"), "chat", ["turns"], order, "one", "position")
+    distinct = messages.groupBy("chat", "message").agg(F.min("row").alias("row"))
+    linked = distinct.join(_link(messages), ["chat", "message"], "left")
+    order = ["chat", F.coalesce("call.message", "message"), F.col("call.rank").asc_nulls_first(), "message"]
+    numbered = with_row_numbers(linked, order, "number")
+    openings = stored(numbered.groupBy("chat").agg(F.min("number").alias("opening")), "openings")
+    places = join_lookup(numbered, openings, ["chat"], ["row"])
+    places = stored(places.selectExpr("row", "number - opening as position", "found"), "places")
     problems = F.sort_array(F.array_union("problems", F.coalesce("found", F.array())))
-    return messages.join(numbered, ["chat", "message"]).select(
+    return messages.join(broadcast_if_small(places), "row").select(
         "chat.conv_id", "position", "turn", "role", "json", problems.alias("problems")
     )
 

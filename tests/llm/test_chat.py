@@ -34,7 +34,7 @@ def test_results_follow_their_calls_in_dependency_order(chats):
         (1, 9000, "tool", "A", None, "a"),
         (1, -4, "tool", "B", None, "b"),
     ]
-    (found,) = transcripts(format_chats(chats(rows), TOOLS)).collect()
+    (found,) = transcripts(format_chats(chats(rows + rows[1:3]), TOOLS)).collect()
     written = [
         {"id": name, "name": "add", "arguments": arguments}
         for name, arguments in (("a", {"n": 2, "z": [1.5, "é"]}), ("b", {"n": 1}), ("c", {"n": 1}))
