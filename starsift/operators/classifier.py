@@ -6,9 +6,12 @@ negative review. Both are null for a null review.
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from itertools import repeat
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,22 +54,49 @@ def token_pairs(reviews: DataFrame, tokens: Column, keep: Sequence[str]) -> Data
     return words.selectExpr(*keep, "position", "word", pair)
 
 
+def _log_odds_in_row(tokens: Column, weights: DataFrame) -> Column:
+    """The log-odds of a token array under weights that fit a broadcast. Each batch looks up its distinct features."""
+    table = weights.dropna().toArrow()
+    shared = weights.sparkSession.sparkContext.broadcast(dict(zip(*(column.to_pylist() for column in table.columns))))
+
+    def weights_of(features: pa.Array) -> np.ndarray:
+        coded = features.dictionary_encode()
+        known = map(shared.value.get, coded.dictionary.to_numpy(zero_copy_only=False), repeat(0.0))
+        return np.fromiter(known, float)[coded.indices.to_numpy()]
+
+    @F.arrow_udf("double")
+    def add_weights(lists: pa.Array) -> pa.Array:
+        words, review = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+        neighbours = review[1:] == review[:-1]
+        pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type)).filter(neighbours)
+        total = np.full(len(lists), shared.value.get(BIAS_FEATURE, 0.0))
+        total += np.bincount(review, weights_of(words), len(lists))
+        total += np.bincount(review[1:][neighbours], weights_of(pairs), len(lists))
+        return pc.if_else(lists.is_valid(), total, None)
+
+    return add_weights(tokens)
+
+
 def log_odds(reviews: DataFrame, weights: DataFrame, tokens: Column, keep: Sequence[str]) -> DataFrame:
     """Each review's ``keep`` columns and ``log_odds``: the bias plus the weights of its tokens and of their pairs.
 
-    A model of any size will do; one that is too large to broadcast joins with a salt, so no word is a hot key.
+    Where the text is kept and the model fits a broadcast, each review is scored in its own row. Otherwise the tokens
+    join the model, with a salt if it is large, so that no word is a hot key.
     """
-    model, rows = lookup(weights.select("feature", "weight")), token_pairs(reviews, tokens, keep)
+    model = lookup(weights.select("feature", "weight"))
+    if model.is_broadcast and "review" in keep:
+        return reviews.select(*keep, _log_odds_in_row(tokens, model.table).alias("log_odds"))
+    rows = token_pairs(reviews, tokens, keep)
     for feature in ("word", "pair"):
         rows = model.renamed(feature, f"{feature}_weight").join_to(rows, [feature], ["ingest_seq"])
     part = "coalesce(word_weight, 0D) + coalesce(pair_weight, 0D) as part"
     parts = rows.selectExpr(*keep, "position", "pair is not null as is_text", part)
-    totals = sum_per_review(reviews, parts, [*keep, "is_text"], side_by_side=model.is_broadcast)
+    totals = sum_per_review(reviews, parts, [*keep, "is_text"], side_by_side=False)
     return totals.selectExpr(*keep, "if(is_text, total, null) as log_odds")
 
 
 def linear_classifier(weights: DataFrame, token: str = ASCII_TOKEN, max_tokens: int | None = MAX_TOKENS) -> Classifier:
-    """A logistic model, given as a table of ``feature`` and ``weight``. It runs as a join.
+    """A logistic model, given as a table of ``feature`` and ``weight``.
 
     ``token`` and ``max_tokens`` are the token pattern and the input length that the model was made for.
     """

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +39,7 @@ def fold_reviews(rows: DataFrame, fold: Fold, schema: T.StructType | str, side_b
 
 def _sum_parts(rows: pa.Table, starts: np.ndarray) -> pa.Table:
     totals = np.add.reduceat(rows["part"].fill_null(0).to_numpy(), starts)
-    return pa.table({"kept": rows["kept"].drop_null(), "total": totals})
+    return pa.table({"kept": pc.list_flatten(rows["kept"]), "total": totals})
 
 
 def sum_per_review(reviews: DataFrame, tokens: DataFrame, keep: Sequence[str], side_by_side: bool) -> DataFrame:
@@ -53,7 +54,8 @@ def sum_per_review(reviews: DataFrame, tokens: DataFrame, keep: Sequence[str], s
         return tokens.groupBy(*(name for name in keep if name in reviews.columns)).agg(*derived, total)
     if not side_by_side:
         return reviews.join(tokens.groupBy("ingest_seq").agg(*derived, total), "ingest_seq").select(*keep, "total")
-    kept = F.when(F.expr("coalesce(position, 0) = 0"), F.struct(*keep)).alias("kept")
+    # The first row carries the review inside an array, as a null array costs the other rows far less than null fields.
+    kept = F.when(F.expr("coalesce(position, 0) = 0"), F.array(F.struct(*keep))).alias("kept")
     rows = tokens.select("ingest_seq", "part", kept)
-    schema = T.StructType([rows.schema["kept"]]).add("total", "double")
+    schema = T.StructType().add("kept", rows.schema["kept"].dataType.elementType).add("total", "double")
     return fold_reviews(rows, _sum_parts, schema, side_by_side).select("kept.*", "total")

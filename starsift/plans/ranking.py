@@ -68,12 +68,10 @@ def with_numbers_by_key(rows: DataFrame, key: str, name: str, start: int = 1) ->
     count = partitions_for_bytes(rows)
     cuts = F.percentile_approx(key, constant([at / count for at in range(1, count + 1)], "array<double>"), 100 * count)
     borders = constant((rows.select(cuts).first()[0] or [])[:-1], "array<bigint>")
-
-    def halve(at: Column, step: Column) -> Column:
-        return F.when(F.get(borders, at + step - 1) < F.col(key), at + step).otherwise(at)
-
-    steps = constant([1 << bit for bit in reversed(range(count.bit_length()))], "array<int>")
-    ranged = rows.withColumn("_range", F.aggregate(steps, F.lit(0), halve))
+    ranged, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
+    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
+        is_beyond = F.get(borders, found + step - 1) < F.col(key)
+        ranged = ranged.withColumn("_range", F.when(is_beyond, found + step).otherwise(found))
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = constant(list(accumulate((sizes.get(at, 0) for at in range(count)), initial=start - 1)), "array<bigint>")
     number = F.get(offsets, "_range") + F.row_number().over(Window.partitionBy("_range").orderBy(key))

@@ -45,7 +45,8 @@ def publish_stages(spark: SparkSession, data_dir: str, output: str | None = None
     themes.final_reviews(spark, data_dir, work)
 
     def hand_over(stage: str) -> DataFrame:
-        source = table_path(data_dir, "raw_reviews") if stage == "raw" else stage_path(files.join(work, stage))
+        # The stored final stage has all rows and columns of the clean and the scored one.
+        source = table_path(data_dir, "raw_reviews") if stage == "raw" else stage_path(files.join(work, "final"))
         publish.publish(spark, source, output, stage)
         found = publish.read_published(spark, output, stage)
         return found.withColumns({"stage": F.lit(stage), "date": F.col("date").cast("string")})

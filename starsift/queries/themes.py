@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs.end_to_end import Resources
 from starsift.jobs.finalize import finalize
 from starsift.jobs.train import train_themes
 from starsift.operators import loading, theme_reports, themes, words
 from starsift.operators.cleaning import clean_reviews, surviving_rows
 from starsift.operators.lexicon import lexicon_verdicts
+from starsift.operators.scoring import with_sentiment
 from starsift.plans.scratch import materialize, scratch_folder
 from starsift.plans.sizing import spread_if_small
-from starsift.queries import sentiment
 from starsift.sources import files
 from starsift.sources.stages import stage_path, store_stage
 from starsift.sources.tables import table, text_table
@@ -22,9 +23,10 @@ def _raw_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def final_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean and score the raw stage, then write the final stage and its keyword reports, and return the stage."""
     output = output or scratch_folder(spark, "stages")
-    sentiment.score_reviews(spark, data_dir, output)
-    rules, forms = table(spark, data_dir, "theme_rules"), table(spark, data_dir, "word_forms")
-    return finalize(spark, stage_path(files.join(output, "scored")), files.join(output, "final"), rules, forms).rows
+    given, scored = Resources.from_folder(spark, data_dir), files.join(output, "scored")
+    cleaned = clean_reviews(table(spark, data_dir, "raw_reviews"), given.translations).drop("translation_status")
+    store_stage(with_sentiment(cleaned, given.lexicon, given.classifier), scored)
+    return finalize(spark, stage_path(scored), files.join(output, "final"), given.theme_rules, given.word_forms).rows
 
 
 def fresh_pain_points(spark: SparkSession, data_dir: str) -> DataFrame:
