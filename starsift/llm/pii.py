@@ -65,33 +65,40 @@ def _exposed(docs: DataFrame, policy: Policy) -> DataFrame:
     return stored(rows.withColumn("row", F.monotonically_increasing_id()), "exposed")
 
 
-def _risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    total = docs.count()
-    terms = docs.select(F.explode(_terms(whole_text())).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    terms = stored(terms, "terms")
-    mentions = exposed.selectExpr("row", "inline(mentions)")
-    entities = mentions.groupBy("entity").agg(
-        F.count_distinct("row").alias("n_entity"), F.count_distinct(F.xxhash64("context")).alias("contexts")
-    )
+def _neighbours(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """For each entity with enough evidence and each term near it: in how many documents and ``contexts``."""
+    mentions = exposed.selectExpr("row", "inline(mentions)").withColumn("setting", F.xxhash64("context"))
+    contexts = F.count_distinct("setting").alias("contexts")
+    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"), contexts)
     entities = stored(entities.where(F.col("contexts") >= policy.min_contexts).drop("contexts"), "entities")
-    near = join_lookup(mentions, entities, ["entity"], ["row"], "inner").select(
-        *("row", "entity", "n_entity"),
-        F.xxhash64("context").alias("context"),
-        F.explode(_terms(F.col("context"))).alias("term"),
-    )
-    pairs = near.groupBy("entity", "n_entity", "term").agg(
-        F.count_distinct("row").alias("n_both"), F.count_distinct("context").alias("contexts")
-    )
-    pairs = stored(pairs.withColumn("general", _generalised(F.col("term"))), "pairs")
+    near = join_lookup(mentions, entities, ["entity"], ["row"], "inner")
+    near = near.withColumn("term", F.explode(_terms(F.col("context"))))
+    pairs = near.groupBy("entity", "n_entity", "term").agg(F.count_distinct("row").alias("n_both"), contexts)
+    return stored(pairs.withColumn("general", _generalised(F.col("term"))), "neighbours")
+
+
+def _term_counts(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """In how many of all documents each term occurs that shares its generalisation with one of the suspects."""
+    terms = docs.select(F.explode(_terms(whole_text())).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    terms = terms.withColumn("general", _generalised(F.col("term")))
+    return stored(join_lookup(terms, suspects.select("general").distinct(), ["general"], ["term"], "inner"), "terms")
+
+
+def _risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    prior = F.col("n_entity") / docs.count()
 
     def disclosure(both: str, alone: str) -> Column:
-        prior = F.col("n_entity") / total
         return F.coalesce(F.try_divide(F.log(F.col(both) / F.col(alone) / prior), -F.log(prior)), F.lit(0.0))
 
-    risky = join_lookup(pairs.where(F.col("contexts") >= policy.min_contexts), terms, ["term"], ["entity"], "inner")
+    pairs = _neighbours(exposed, policy)
+    suspects = pairs.where(F.col("contexts") >= policy.min_contexts)
+    terms = _term_counts(docs, suspects)
+    own_counts = join_lookup(terms.drop("general"), suspects.select("term").distinct(), ["term"], ["term"], "inner")
+    risky = join_lookup(suspects, stored(own_counts, "suspects"), ["term"], ["entity"], "inner")
     risky = risky.withColumn("disclosure", disclosure("n_both", "n_term"))
     risky = risky.where(F.col("disclosure") >= policy.max_disclosure)
-    general_terms = terms.groupBy(_generalised(F.col("term")).alias("general")).agg(F.sum("n_term").alias("n_general"))
+    # A generalisation is judged by the pooled counts of all the terms that it stands for.
+    general_terms = terms.groupBy("general").agg(F.sum("n_term").alias("n_general"))
     general_pairs = pairs.groupBy("entity", "general").agg(F.sum("n_both").alias("n_general_both"))
     risky = join_lookup(risky.join(general_pairs, ["entity", "general"]), general_terms, ["general"], ["entity"])
     harmless = disclosure("n_general_both", "n_general") < policy.max_disclosure
