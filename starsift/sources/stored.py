@@ -170,7 +170,8 @@ class StoredTable:
         if not self.buckets:
             return "true"
         touched = keys.select(F.collect_set(self._bucket_of(keys.columns))).first()[0]
-        return f"bucket in ({', '.join(map(str, touched))})" if touched else "false"
+        # Files that were written before the table had buckets may hold any key.
+        return f"bucket is null or bucket in ({', '.join(map(str, touched))})" if touched else "false"
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"{name} as other_{name}" for name in self.key])
