@@ -4,11 +4,12 @@ Unit vectors with cosine at least t lie within a squared distance of 2 - 2t. Cut
 each block its proportional share of that budget: at least one block must stay within its share. So a range join in each
 low-dimensional block finds every pair, and a random rotation first makes all blocks equally selective.
 
-Each range join runs on a grid whose cells are as wide as the range. A vector lives in one cell and visits the later
-neighbours that it can reach. Crowded cells are tiled, and tasks report counts and a spanning forest, never pairs.
+Each range join runs on a grid, in which a vector lives in one cell and visits some that it can reach. Crowded cells are
+tiled, and tasks report counts and a spanning forest, never pairs. Only 16-bit rotated coordinates travel to the cells.
+Their rounding error is bounded, so they settle every candidate but those within a hair of the threshold. The vectors of
+these few are fetched afterwards and meet again in the same tiles.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -19,30 +20,43 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import binary_array, borders, joined_bytes, scramble
-from starsift.llm.components import FINDINGS, findings_table, merge_roots, with_classes
+from starsift.llm.arrays import binary_array, borders, joined_bytes
+from starsift.llm.components import merge_roots, with_classes
 from starsift.llm.plans import stored
+from starsift.llm.range_join import close_pairs, grid_places, squared_distances
 from starsift.llm.texts import fingerprint
-from starsift.plans.sizing import join_lookup
+from starsift.plans.sizing import broadcast_if_small, join_lookup
 
 BLOCK_DIMENSIONS = 8
 # A task compares about this many residents of a cell with this many of its residents and visitors.
-TILE_VECTORS = 16_384
+TILE_VECTORS = 65_536
+
+# Rotated coordinates are rounded to whole steps, this many to the unit. The range joins drop the last bits, so that
+# block distances are exact in single precision and every task agrees on the first block in which a pair is close.
+_STEPS = 32_767
+_DROPPED_BITS = 5
+_BLOCK_STEPS = _STEPS / (1 << _DROPPED_BITS)
+# Vectors with more dimensions than this get proportionally smaller tiles, which bounds the memory of a task.
+_TILE_DIMENSIONS = 256
 
-# Rotated coordinates are rounded to whole steps, this many to the unit, so that block distances are exact in single
-# precision and every task agrees on the first block in which a pair is close.
-_STEPS = 1024
-_PAIRS_AT_ONCE = 1 << 19
 _PLACES = pa.struct([("block", pa.int32()), ("cell", pa.int64()), ("resident", pa.bool_())])
+_TILE = ("size", "block", "cell", "tile")
+_SEAT = (*_TILE, "node", "resident", "host", "guest")
+_OUTCOMES = """size int, block int, cell long, tile long, node long, resident boolean, host boolean, guest boolean,
+    root long, links long, in_doubt boolean"""
 
 
 def _blocks(dimensions: int, threshold: float) -> list[tuple[slice, float]]:
-    """Each block's coordinates and its range in steps, widened by the most that rounding can add."""
+    """Each block's coordinates and its range in block steps, widened by the most that rounding can add."""
     parts = np.array_split(np.arange(dimensions), math.ceil(dimensions / BLOCK_DIMENSIONS))
-    per_coordinate = _STEPS * math.sqrt((2 - 2 * threshold) / dimensions) + 1.001
+    per_coordinate = _BLOCK_STEPS * math.sqrt((2 - 2 * threshold) / dimensions) + 1.001
     return [(slice(part[0], part[-1] + 1), per_coordinate * math.sqrt(len(part))) for part in parts]
 
 
+def _in_block_steps(rotated: np.ndarray) -> np.ndarray:
+    return (rotated >> _DROPPED_BITS).astype(np.float32)
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
     """Packed vectors of one length as the rows of a matrix."""
     return joined_bytes(column)[0].view(dtype).reshape(len(column), -1)
@@ -55,83 +69,77 @@ def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
-def _places(coordinates: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Which points go to which cell of a grid, and whether they live there."""
-    cells, inside = np.divmod(coordinates + reach / 2, reach)
-    gaps = {-1: inside**2, 0: np.zeros_like(inside), 1: (reach - inside) ** 2}
-    weights, home = scramble(np.arange(coordinates.shape[1])).view(np.int64), (0,) * coordinates.shape[1]
-    for move in itertools.product((-1, 0, 1), repeat=coordinates.shape[1]):
-        if move >= home:
-            near = np.flatnonzero(sum(gaps[step][:, axis] for axis, step in enumerate(move)) <= reach**2 + 1)
-            yield near, (cells[near].astype(np.int64) + move) @ weights, move == home
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    (left, left_norms), (right, right_norms) = _scaled(left), _scaled(right)
+    return left @ right.T / np.outer(left_norms, right_norms)
+
+
+def _rotation(dimensions: int) -> np.ndarray:
+    """A random rotation that is the same in every task."""
+    rotation, upper = np.linalg.qr(np.random.RandomState(dimensions).standard_normal((dimensions, dimensions)))
+    return rotation * np.sign(np.diag(upper))
+
 
+def _places(rotated: np.ndarray, threshold: float, halvings: int) -> pa.ListArray:
+    """Each vector's ``_PLACES`` in the grids of all blocks."""
+    spread, found = _BLOCK_STEPS / math.sqrt(rotated.shape[1]), []
+    for block, (columns, reach) in enumerate(_blocks(rotated.shape[1], threshold)):
+        point, cell, resident = grid_places(_in_block_steps(rotated[:, columns]), reach, spread, halvings)
+        found.append((point, np.full(len(point), block, np.int32), cell, resident))
+    point, *fields = map(np.concatenate, zip(*found))
+    order = np.argsort(point, kind="stable")
+    places = pa.StructArray.from_arrays([field[order] for field in fields], fields=list(_PLACES))
+    return pa.ListArray.from_arrays(borders(np.bincount(point)), places)
 
-def _rotate(batches: Iterator[pa.RecordBatch], dtype: str, threshold: float, axes: int) -> Iterator[pa.RecordBatch]:
-    """Add each vector's rounded ``rotated`` coordinates and its ``places`` on the first ``axes`` of every block."""
+
+def _rotate(batches: Iterator[pa.RecordBatch], dtype: str, threshold: float, halvings: int) -> Iterator[pa.RecordBatch]:
+    """Add each vector's rounded ``rotated`` coordinates and its ``places``."""
     for batch in batches:
         for size in pc.unique(pc.binary_length(batch["vector"])):
             points = batch.filter(pc.equal(pc.binary_length(batch["vector"]), size))
             vectors, norms = _scaled(_matrix(points["vector"], dtype))
-            dimensions = vectors.shape[1]
-            rotation, upper = np.linalg.qr(np.random.RandomState(dimensions).standard_normal((dimensions, dimensions)))
-            rotated = np.rint(vectors / norms[:, None] @ (rotation * np.sign(np.diag(upper))) * _STEPS).astype("<i2")
-            found = [
-                (near, np.full(len(near), block, np.int32), cell, np.full(len(near), resident))
-                for block, (columns, reach) in enumerate(_blocks(dimensions, threshold))
-                for near, cell, resident in _places(rotated[:, columns][:, :axes], reach)
-            ]
-            point, *fields = map(np.concatenate, zip(*found))
-            order = np.argsort(point, kind="stable")
-            places = pa.StructArray.from_arrays([field[order] for field in fields], fields=list(_PLACES))
+            rotated = np.rint(vectors / norms[:, None] @ _rotation(vectors.shape[1]) * _STEPS).astype("<i2")
             points = points.append_column("rotated", pa.array([row.tobytes() for row in rotated], pa.binary()))
-            yield points.append_column("places", pa.ListArray.from_arrays(borders(np.bincount(point)), places))
-
-
-def _within(left: np.ndarray, right: np.ndarray, reach: float) -> np.ndarray:
-    """Which pairs of points with whole coordinates are within reach."""
-    return left @ right.T * 2 - (right**2).sum(axis=1) >= (left**2).sum(axis=1)[:, None] - math.floor(reach**2)
-
-
-def _join_cell(points: pa.Table, dtype: str, threshold: float) -> pa.Table:
-    """``FINDINGS`` for the pairs of a host and a guest that are close in this block and in no earlier one."""
-    nodes, copies, resident = (points[name].to_numpy() for name in ("node", "copies", "resident"))
-    rotated, vectors = _matrix(points["rotated"], "<i2"), _matrix(points["vector"], dtype)
-    *earlier, (columns, reach) = _blocks(rotated.shape[1], threshold)[: points["block"][0].as_py() + 1]
-    block = rotated[:, columns].astype(np.float32)
-    # Sorted along the block's last axis, each run of hosts has only a band of guests within reach.
-    order = np.lexsort((nodes, block[:, -1]))
-    block, nodes, copies, resident = block[order], nodes[order], copies[order], resident[order]
-    hosts, guests = (np.flatnonzero(points[role].to_numpy()[order]) for role in ("host", "guest"))
-    squares = (block**2).sum(axis=1)
-    # The product of these two is the squared reach less the squared distance.
-    host_terms = np.column_stack([2 * block, math.floor(reach**2) - squares, np.ones_like(squares)])
-    guest_terms = np.column_stack([block, np.ones_like(squares), -squares])[guests]
-    guest_axis = block[guests, -1]
-
-    roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    at_once = max(_PAIRS_AT_ONCE // max(len(guests), 1), 1)
-    for first in range(0, len(hosts), at_once):
-        left = hosts[first : first + at_once]
-        band = slice(*np.searchsorted(guest_axis, [block[left[0], -1] - reach - 1, block[left[-1], -1] + reach + 1]))
-        slack = host_terms[left] @ guest_terms[band].T
-        reached = np.flatnonzero(slack.max(axis=0) >= 0)
-        right = guests[band][reached]
-        linked = (slack[:, reached] >= 0) & (~resident[right] | (nodes[right] < nodes[left, None]))
-        if not linked.any():
-            continue
-        (ours, our_norms), (theirs, their_norms) = _scaled(vectors[order[left]]), _scaled(vectors[order[right]])
-        linked &= ours @ theirs.T / np.outer(our_norms, their_norms) >= threshold
-        rows, reached = linked.any(axis=1), linked.any(axis=0)
-        left, right, linked = left[rows], right[reached], linked[rows][:, reached]
-        ours, theirs = rotated[order[left]].astype(np.float32), rotated[order[right]].astype(np.float32)
+            yield points.append_column("places", _places(rotated, threshold, halvings))
+
+
+def _candidates(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Hosts and guests that are close in the tile's block and in no earlier one: which surely link, and which may."""
+    nodes, resident, rotated = tile["node"].to_numpy(), tile["resident"].to_numpy(), _matrix(tile["rotated"], "<i2")
+    hosts, guests = (np.flatnonzero(tile[role].to_numpy()) for role in ("host", "guest"))
+    *earlier, (columns, reach) = _blocks(rotated.shape[1], threshold)[: tile["block"][0].as_py() + 1]
+    radius, error = _STEPS * math.sqrt(2 - 2 * threshold), 1.01 * math.sqrt(rotated.shape[1])
+    for left, right, close in close_pairs(_in_block_steps(rotated[:, columns]), hosts, guests, reach):
+        squares = squared_distances(rotated[left].astype(np.float64), rotated[right].astype(np.float64))
+        close &= (squares <= (radius + error) ** 2) & (~resident[right] | (nodes[right] < nodes[left, None]))
+        reached = np.flatnonzero(close.any(axis=0))
+        right, close = right[reached], close.take(reached, axis=1)
         for columns_before, reach_before in earlier:
-            if linked.any():
-                linked &= ~_within(ours[:, columns_before], theirs[:, columns_before], reach_before)
-        links[left] += linked @ copies[right]
-        links[right] += copies[left] @ linked
+            if close.any():
+                ours, theirs = (_in_block_steps(rotated[side, columns_before]) for side in (left, right))
+                close &= squared_distances(ours, theirs) > math.floor(reach_before**2)
+        if close.any():
+            sure = (squares < max(radius - error, 0) ** 2).take(reached, axis=1)
+            yield left, right, close & sure, close & ~sure
+
+
+def _join_tile(tile: pa.Table, dtype: str, threshold: float) -> pa.Table:
+    """``_OUTCOMES`` of a tile: its sure links or, if it has the vectors themselves, those that were in doubt."""
+    vectors = _matrix(tile["vector"], dtype) if "vector" in tile.column_names else None
+    copies, roots = tile["copies"].to_numpy(), np.arange(len(tile))
+    links, in_doubt = np.zeros(len(tile), np.int64), np.zeros(len(tile), bool)
+    for left, right, linked, unsure in _candidates(tile, threshold):
+        if vectors is None:
+            in_doubt[left] |= unsure.any(axis=1)
+            in_doubt[right] |= unsure.any(axis=0)
+        else:
+            linked = unsure & (_cosines(vectors[left], vectors[right]) >= threshold)
+        links[left] += np.einsum("ij,j->i", linked, copies[right])
+        links[right] += np.einsum("ij,i->j", linked, copies[left])
         new_left, new_right = np.nonzero(linked & (roots[left, None] != roots[right]))
         roots = merge_roots(roots, left[new_left], right[new_right])
-    return findings_table(nodes, roots, links)
+    outcomes = {"root": tile["node"].take(roots), "links": links, "in_doubt": in_doubt}
+    return pa.table({name: tile[name] for name in _SEAT} | outcomes).filter((links > 0) | in_doubt)
 
 
 def _tiled(points: DataFrame, tile_vectors: int) -> DataFrame:
@@ -140,7 +148,7 @@ def _tiled(points: DataFrame, tile_vectors: int) -> DataFrame:
     A cell's residents are dealt to rows, and its residents and visitors to columns. A row and a column are one tile.
     """
     cell = ["size", "block", "cell"]
-    placed = points.selectExpr("node", "copies", "size", "vector", "rotated", "inline(places)")
+    placed = points.selectExpr("node", "copies", "size", "rotated", "inline(places)")
     crowded = placed.groupBy(*cell).agg(
         F.greatest(F.ceil(F.count_if("resident") / tile_vectors), F.lit(1)).alias("rows"),
         F.ceil(F.count("*") / tile_vectors).alias("columns"),
@@ -154,12 +162,24 @@ def _tiled(points: DataFrame, tile_vectors: int) -> DataFrame:
     tiles = placed.selectExpr("*", f"explode(if(resident, array_union({as_guest}, {as_host}), {as_guest})) as tile")
     return tiles.selectExpr(
         *cell,
-        *("tile", "node", "copies", "vector", "rotated", "resident"),
+        *("tile", "node", "copies", "rotated", "resident"),
         "resident and tile div columns = own_row as host",
         "tile % columns = own_column as guest",
     )
 
 
+def _findings(points: DataFrame, dtype: str, threshold: float, tile_vectors: int) -> DataFrame:
+    """The findings of all tiles. Only the points that a tile leaves in doubt go there again, with their vectors."""
+
+    def joined(seated: DataFrame) -> DataFrame:
+        return seated.groupBy(*_TILE).applyInArrow(lambda tile: _join_tile(tile, dtype, threshold), _OUTCOMES)
+
+    outcomes = stored(joined(_tiled(points, tile_vectors)), "outcomes")
+    doubts = broadcast_if_small(outcomes.where("in_doubt").select(*_SEAT))
+    settled = joined(points.select("node", "copies", "rotated", "vector").join(doubts, "node"))
+    return outcomes.union(settled).where("links > 0").select("node", "root", "links")
+
+
 def _pack(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[pa.RecordBatch]:
     """Each vector as bytes, or null if it has no direction."""
     for batch in batches:
@@ -189,18 +209,18 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.95, tile_vecto
     rows = rows.mapInArrow(partial(_pack, dtype=dtype), "vec_id long, vector binary")
     rows = stored(rows.withColumn("fingerprint", fingerprint(F.col("vector"))), "vectors")
 
-    # A further axis leaves a cell about half its residents and visitors.
-    axes = min(max(math.ceil(math.log2(max(rows.count(), 1) / tile_vectors)) - 1, 1), BLOCK_DIMENSIONS - 1)
+    count, longest = rows.selectExpr("count(vector)", "coalesce(max(length(vector)), 1)").first()
+    tile_vectors = math.ceil(tile_vectors * min(_TILE_DIMENSIONS * np.dtype(dtype).itemsize / longest, 1))
+    halvings = (count // tile_vectors).bit_length()
     distinct = rows.where("vector is not null").groupBy("fingerprint", "vector")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     points = distinct.mapInArrow(
-        partial(_rotate, dtype=dtype, threshold=threshold, axes=axes),
+        partial(_rotate, dtype=dtype, threshold=threshold, halvings=halvings),
         """fingerprint binary, vector binary, first_id long, copies long, rotated binary,
         places array<struct<block: int, cell: long, resident: boolean>>""",
     )
     points = stored(points.selectExpr("*", "monotonically_increasing_id() as node", "length(vector) as size"), "points")
-    findings = _tiled(points, tile_vectors).groupBy("size", "block", "cell", "tile")
-    findings = findings.applyInArrow(lambda tile: _join_cell(tile, dtype, threshold), FINDINGS)
+    findings = _findings(points, dtype, threshold, tile_vectors)
 
     classes = with_classes(points.select("node", "fingerprint", "first_id", "copies"), findings).where("n_links > 0")
     classes = stored(classes.select("fingerprint", "n_links", "component_id"), "classes")

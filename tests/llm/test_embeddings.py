@@ -32,7 +32,7 @@ def check_clusters(vectors, dimensions, threshold, tile_vectors):
     assert_rows(embedding_classes(vectors(zip(ids, points.tolist())), threshold, tile_vectors), expected)
 
 
-@pytest.mark.parametrize("dimensions, threshold, tile_vectors", [(64, 0.95, 16_384), (13, 0.9, 40)])
+@pytest.mark.parametrize("dimensions, threshold, tile_vectors", [(64, 0.95, 16_384), (13, 0.9, 40), (300, 0.95, 400)])
 def test_links_equal_all_pairs(vectors, dimensions, threshold, tile_vectors):
     check_clusters(vectors, dimensions, threshold, tile_vectors)
 
@@ -41,6 +41,18 @@ def test_tiled_cells_count_each_link_once(vectors, without_broadcasts):
     check_clusters(vectors, 64, 0.95, 100)
 
 
+def test_cosines_too_close_for_the_rounded_coordinates_are_settled_exactly(vectors):
+    rng, rows, expected = np.random.default_rng(1), [], []
+    for pair in range(60):
+        along, across = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+        links = pair % 2
+        cosine = 0.95 + (1 if links else -1) * 10.0 ** -(3 + pair // 6)
+        other = cosine * along + np.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, along.tolist()), (2 * pair + 1, other.tolist())]
+        expected += [(2 * pair, links, 2 * pair, True), (2 * pair + 1, links, 2 * pair + 1 - links, not links)]
+    assert_rows(embedding_classes(vectors(rows, T.DoubleType()), 0.95, tile_vectors=20), expected)
+
+
 def test_odd_vectors(vectors):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [*enumerate(alone), (10, [1e300, 0.0]), (11, [1e-300, 0.0]), (None, [1.0, 0.01]), (12, [1.0, 0.0, 0.0])]
