@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import let
 
+_PAGE_CHARS = 512
+
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all earlier ones. Doubling the reach takes n log n steps, where appending takes n²."""
@@ -23,6 +25,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def largest_count(most: Column, holds: Callable[[Column], Column]) -> Column:
+    """The largest count from 1 to ``most`` that ``holds``, or 0, by binary search. All smaller ones must hold too."""
+
+    def advance(found: Column, power: Column) -> Column:
+        more = found + F.pow(2, power).cast("int")
+        return F.when(more > most, found).when(holds(more), more).otherwise(found)
+
+    return F.aggregate(F.sequence(F.floor(F.log2(most + 1)), F.lit(0), F.lit(-1)), F.lit(0), advance)
+
+
 def describe(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -41,14 +53,24 @@ def summary(spans: Column, kinds: Sequence[str]) -> list[Column]:
     ]
 
 
+def _excerpt(pages: Column, start: Column, length: Column) -> Column:
+    near = F.slice(pages, (start / _PAGE_CHARS).cast("int") + 1, (length / _PAGE_CHARS).cast("int") + 2)
+    return F.substring(F.array_join(near, ""), start % _PAGE_CHARS + 1, length)
+
+
 def replace(text: Column, spans: Column, substitute: Callable[[Column], Column]) -> Column:
-    """The text with a substitute for each span. Spans are in order of start; overlapping ones share the first's."""
+    """The text with a substitute for each span. Spans are in order of start; overlapping ones share the first's.
+
+    A code point of UTF-8 is found by counting from the start, so the text is cut into pages to keep the work linear.
+    """
 
-    def rewrite(covered: Column) -> Column:
+    def rewrite(covered: Column, pages: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
-            before = F.substring(text, covered[at] + 1, span.start - covered[at])
+            before = _excerpt(pages, covered[at], span.start - covered[at])
             return F.when(span.start >= covered[at], F.concat(before, substitute(span)))
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.element_at(covered, -1) + 1))
 
-    return let(running(F.concat(F.array(F.lit(0)), spans["end"]), F.greatest), rewrite)
+    all_pages = F.when(F.size(spans) > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0))
+    reached = running(F.concat(F.array(F.lit(0)), spans["end"]), F.greatest)
+    return let(reached, lambda covered: let(all_pages, lambda pages: rewrite(covered, pages)))

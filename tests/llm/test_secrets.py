@@ -82,3 +82,10 @@ def test_redaction_changes_only_secrets(documents):
         redact_secrets(documents([*ODD_ROWS, (9, leaky, "a")])), rows_of(documents([*ODD_ROWS, (9, clean, "a")]))
     )
     assert redact_secrets(documents([])).collect() == scan_secrets(documents([])).collect() == []
+
+
+def test_a_long_list_of_secrets_is_redacted_whole(documents):
+    # Made-up keys, between gaps of many lengths.
+    gaps = [f"\n{'😀é' * (at % 700 if at % 50 == 0 else at % 3)} " for at in range(50_000)]
+    leaky = "".join(f"{gap}{at:032x}" for at, gap in enumerate(gaps))
+    assert redact_secrets(documents([leaky])).first().text.split("[REDACTED]") == [*gaps, ""]
