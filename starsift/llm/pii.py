@@ -116,18 +116,30 @@ def _span(match: Column, rank: Column, kind: Column, substitute: Column) -> Colu
 
 
 def _term_spans(text: Column, entity_spans: Column, treatment: Column, rank: int) -> Column:
-    """The occurrences, outside the entities, of the terms in a map that tells whether to generalise each."""
+    """The occurrences, outside the entities, of the terms in a list that tells whether to ``generalise`` each.
 
-    def is_exposed(match: Column) -> Column:
-        hidden = F.exists(entity_spans, lambda span: (span.start <= match.start) & (match.end <= span.end))
-        return F.map_contains_key(treatment, F.lower(match.value)) & ~hidden
+    Entities and terms are sorted and found by binary search, because a directory may hold many thousands of both.
+    """
+
+    def with_treatment(match: Column) -> Column:
+        term = F.lower(match.value)
+        nearest = F.get(treatment, spans.largest_count(F.size(treatment), lambda n: treatment[n - 1].term <= term) - 1)
+        return match.withField("generalise", let(nearest, lambda entry: F.when(entry.term == term, entry.generalise)))
+
+    def is_exposed(match: Column, reached: Column) -> Column:
+        begun = spans.largest_count(F.size(entity_spans), lambda n: entity_spans[n - 1].start <= match.start)
+        return F.isnotnull(match.generalise) & (F.coalesce(F.get(reached, begun - 1), F.lit(0)) < match.end)
 
     def treated(match: Column) -> Column:
-        generalise = treatment[F.lower(match.value)]
-        kind = F.when(generalise, "generalised").otherwise("removed")
-        return _span(match, F.lit(rank), kind, F.when(generalise, _generalised(match.value)).otherwise("[REMOVED]"))
+        kind = F.when(match.generalise, "generalised").otherwise("removed")
+        substitute = F.when(match.generalise, _generalised(match.value)).otherwise("[REMOVED]")
+        return _span(match, F.lit(rank), kind, substitute)
+
+    def exposed(reached: Column) -> Column:
+        matches = F.transform(located_matches(text, _TERM), with_treatment)
+        return F.filter(matches, lambda match: is_exposed(match, reached))
 
-    return F.transform(F.filter(located_matches(text, _TERM), is_exposed), treated)
+    return F.transform(let(spans.running(entity_spans["end"], F.greatest), exposed), treated)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -150,19 +162,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .groupBy("key", "term")
         .agg(F.every(F.isnotnull("generalisation")).alias("generalise"))
         .groupBy("key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "generalise"))).alias("treatment"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "generalise"))).alias("treatment"))
     )
     rows = docs.select("doc_id", F.col("text").cast("string"), row_key().alias("key"))
     rows = rows.join(broadcast_if_small(stored(treatments, "treatments")), "key", "left")
 
     def with_terms(entity_spans: Column) -> Column:
         terms = _term_spans(F.col("text"), entity_spans, F.col("treatment"), len(policy.detectors))
-        return F.sort_array(F.when(F.isnull("treatment"), entity_spans).otherwise(F.concat(entity_spans, terms)))
+        return F.when(F.isnull("treatment"), entity_spans).otherwise(F.sort_array(F.concat(entity_spans, terms)))
 
     masked = F.transform(
         find_entities(whole_text(), policy.detectors),
         lambda match: _span(match, match.rank, match.kind, F.concat(F.lit("["), F.upper(match.kind), F.lit("]"))),
     )
-    rows = rows.select("doc_id", "text", evaluated_once(let(masked, with_terms)).alias("spans"))
+    rows = rows.select("doc_id", "text", evaluated_once(let(F.sort_array(masked), with_terms)).alias("spans"))
     rewritten = spans.replace(F.col("text"), F.col("spans"), lambda span: span.substitute)
     return rows.select("doc_id", "spans", rewritten.alias("text"))
