@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.evaluation import constant
-
 
 class SiteRule(NamedTuple):
     """``allow`` or ``block`` for a host and its subdomains, where the path starts as given."""
@@ -32,6 +30,7 @@ SOFT_TERMS = {
 }
 
 _HITS = pa.struct([("strict", pa.list_(pa.string())), ("soft", pa.list_(pa.string())), ("weight", pa.float64())])
+_SITE = pa.struct([(name, pa.string()) for name in SiteRule._fields])
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -64,15 +63,25 @@ def vocabulary_hits(url: Column, strict: Sequence[str], soft: Mapping[str, float
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
+    """The rule that decides, or null. It is looked up under the host and its parents, so long lists cost no more."""
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a site rule's verdict is 'allow' or 'block'")
-    ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
-    table = [rule._replace(host=rule.host.lower())._asdict() for rule in ordered]
-
-    def fits(rule: Column) -> Column:
-        return ((host == rule.host) | host.endswith(F.concat(F.lit("."), rule.host))) & path.startswith(rule.path)
-
-    return F.get(F.filter(constant(table, "array<struct<verdict: string, host: string, path: string>>"), fits), 0)
+    ordered, by_host = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block")), {}
+    for rank, (verdict, site, prefix) in enumerate(ordered):
+        by_host.setdefault(site.lower(), []).append((rank, verdict, site.lower(), prefix))
+    most_labels = max((site.count(".") + 1 for site in by_host), default=0)
+
+    def longest(name: str, place: str) -> tuple | None:
+        labels = name.rsplit(".", most_labels)
+        sites = (".".join(labels[at:]) for at in range(len(labels)))
+        fitting = [rule for site in sites for rule in by_host.get(site, ()) if place.startswith(rule[-1])]
+        return min(fitting)[1:] if fitting else None
+
+    @F.arrow_udf("struct<verdict: string, host: string, path: string>")
+    def match_sites(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        return pa.array(list(map(longest, hosts.to_pylist(), paths.to_pylist())), _SITE)
+
+    return match_sites(host, path)
 
 
 def judge_urls(

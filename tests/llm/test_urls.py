@@ -54,6 +54,12 @@ def test_tied_rules_block_and_the_vocabulary_may_be_empty(judge):
     assert found == [("block",), ("allow",)]
 
 
+def test_a_long_block_list_and_a_host_of_many_labels(judge):
+    rules = [SiteRule("block", f"site{at}.example") for at in range(0, 200_000, 2)]
+    urls = ["http://site4.example/", "http://site5.example/", f"http://{'a.' * 100_000}site199998.example/"]
+    assert judge(urls, ["rule"], rules) == [("site4.example/",), (None,), ("site199998.example/",)]
+
+
 def test_null_and_repeated_ids_and_no_rows(frame, judge):
     pages = frame(PAGES, [(None, "x://xxx/", None, None), *[(1, None, None, None)] * 2])
     assert_rows(rows_of(judge_urls(pages), "page_id", "verdict"), [(None, "block"), (1, "allow"), (1, "allow")])
