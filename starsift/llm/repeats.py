@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import let
@@ -23,6 +23,7 @@ from starsift.llm.shards import SHARD_BYTES, TextShards, shard_texts
 from starsift.llm.stretches import STRETCHES, anchor_length, shared_stretches, stretch_buckets
 from starsift.llm.suffix_array import maximal_repeats
 from starsift.llm.texts import fingerprint, whole_text
+from starsift.llm.whole_repeats import whole_repeats, with_runs
 from starsift.plans.sizing import join_lookup
 
 # The most distinct stretches that share a suffix array. Larger buckets are divided, not cut.
@@ -138,30 +139,28 @@ def _occurrences(shards: TextShards, min_length: int, bucket_stretches: int, rep
 def repeat_groups(
     docs: DataFrame, min_length: int = 200, shard_bytes: int = SHARD_BYTES, bucket_stretches: int = BUCKET_STRETCHES
 ) -> DataFrame:
-    """``repeat_id, length, doc_id, start``: every occurrence of every maximal repeat, in UTF-8 bytes.
+    """``repeat_id, length, doc_id, start``: maximal repeats of any length with all their occurrences, in UTF-8 bytes.
 
-    A repeat is maximal within the stretch of one anchor, which is under twice ``min_length`` long; a longer one comes
-    as a chain of overlapping groups. The exact copies of a whole text form one more group. Odd rows are treated as in
-    :func:`remove_repeats`.
+    Every string of ``min_length`` bytes that recurs lies in a listed repeat that occurs exactly as often, and that
+    cannot grow to either side without losing an occurrence. So the groups cover what :func:`remove_repeats` removes. A
+    repeat is sure to be listed only if it has such a string; others merely combine listed ones, of which near copies
+    have very many. The exact copies of a text form one more group. Odd rows are treated as in :func:`remove_repeats`.
     """
     shards = shard_texts(docs, shard_bytes)
-    found = stored(_occurrences(shards, min_length, bucket_stretches, _every_occurrence), "occurrences")
-    return join_lookup(shards.members, found, ["fingerprint"], ["doc_id"], "inner").selectExpr(
-        "repeat_id", "length", "doc_id", "explode(sequence(start, start + (times - 1) * step, step)) as start"
+    pieces = _occurrences(shards, min_length, bucket_stretches, _every_occurrence).selectExpr(
+        "repeat_id", "length", "fingerprint", "explode(sequence(start, start + (times - 1) * step, step)) as start"
     )
+    texts = docs.select(fingerprint(whole_text()).alias("fingerprint"), whole_text().cast("binary").alias("content"))
+    found = stored(whole_repeats(stored(pieces, "pieces"), texts), "occurrences")
+    groups = join_lookup(shards.members, found, ["fingerprint"], ["doc_id"], "inner")
+    return groups.select("repeat_id", "length", "doc_id", "start")
 
 
 def _removed_runs(occurrences: DataFrame) -> DataFrame:
     """Each text's ``removed``: its maximal covered runs, in order."""
     covered = occurrences.selectExpr("fingerprint", "start", "start + (times - 1) * step + length as end")
-    in_order = Window.partitionBy("fingerprint").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (
-        covered.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("fingerprint", "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    )
+    runs = with_runs(covered, "fingerprint").groupBy("fingerprint", "run")
+    runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
     return runs.groupBy("fingerprint").agg(F.sort_array(F.collect_list("span")).alias("removed"))
 
 

@@ -52,19 +52,41 @@ def test_divided_buckets_lose_nothing_in_dense_text(documents, without_broadcast
     check_removal(documents(rows), rows, length, shard_bytes=4000, bucket_stretches=4)
 
 
-def test_groups_list_all_occurrences_and_cover_all_repeats(documents):
+def check_groups(docs, texts, length):
+    """Groups are complete, maximal and listed once, and each repeated window lies in one that occurs just as often."""
+    groups, contents = defaultdict(list), [text.encode() for text in texts]
+    for repeat_id, size, doc_id, start in rows_of(repeat_groups(docs, length)):
+        groups[repeat_id, contents[doc_id][start : start + size]].append((doc_id, start))
+    assert len({repeat_id for repeat_id, _ in groups}) == len({repeat for _, repeat in groups}) == len(groups)
+    places = [(doc_id, at) for doc_id, content in enumerate(contents) for at in range(len(content) - length + 1)]
+    seen, explained = Counter(contents[doc_id][at : at + length] for doc_id, at in places), set()
+    for (_, repeat), found in groups.items():
+        assert sorted(found) == [(doc_id, at) for doc_id, at in places if contents[doc_id].startswith(repeat, at)]
+        for offset in (-1, len(repeat)):
+            beside = {contents[doc_id][at + offset : at + offset + 1] for doc_id, at in found}
+            assert len(beside) > 1 or beside == {b""}
+        windows = (repeat[at : at + length] for at in range(len(repeat) - length + 1))
+        explained |= {window for window in windows if seen[window] == len(found)}
+    assert explained == {window for window, count in seen.items() if count > 1}
+
+
+def test_groups_list_all_occurrences_and_cover_all_repeats(documents, without_broadcasts):
     passage = prose(1, 30)
     texts = [f"{prose(seed, 9)} {passage[seed : 60 + 9 * seed]} {prose(-seed, 5)}" for seed in range(2, 12)]
-    texts += ["xy" * 40]
-    groups, contents = defaultdict(set), [text.encode() for text in texts]
-    marks = [bytearray(len(content)) for content in contents]
-    for repeat_id, length, doc_id, start in rows_of(repeat_groups(documents(texts), 30)):
-        groups[repeat_id, contents[doc_id][start : start + length]].add((doc_id, start))
-        marks[doc_id][start : start + length] = b"\1" * length
-    assert len({repeat_id for repeat_id, _ in groups}) == len(groups) and marks == list(covered_bytes(contents, 30))
-    for (_, repeat), found in groups.items():
-        places = ((doc_id, at) for doc_id, content in enumerate(contents) for at in range(len(content)))
-        assert found == {(doc_id, at) for doc_id, at in places if contents[doc_id].startswith(repeat, at)}
+    texts += ["xy" * 40, *(edited(prose(20, 80), seed, 2) for seed in range(5)), prose(21, 20), prose(21, 20)]
+    check_groups(documents(texts), texts, 30)
+
+
+def test_a_long_repeat_is_one_group_even_around_a_commoner_passage(documents):
+    opening, passage, closing = (random.Random(seed).randbytes(1500).hex() for seed in range(3))
+    whole = opening + passage + closing
+    found = repeat_groups(documents([f"é{whole}<", f"{whole}>", f"({passage})", None]))
+    expected = [(9000, 0, 2), (9000, 1, 0), (3000, 0, 3002), (3000, 1, 3000), (3000, 2, 1)]
+    assert_rows(rows_of(found, "length", "doc_id", "start"), expected)
+
+
+def test_no_rows_have_no_groups(documents):
+    assert repeat_groups(documents([])).collect() == []
 
 
 @given(st.lists(st.tuples(st.text("ab", max_size=4), st.text("ab", max_size=4)), max_size=7), st.integers(1, 6))
