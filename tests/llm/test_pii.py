@@ -81,5 +81,16 @@ def test_long_runs_and_many_matches_stay_cheap(documents):
     assert found == [(text,) for text in (*texts[:3], "[EMAIL]", "[EMAIL] " * 3000)]
 
 
+def test_every_name_of_a_directory_is_treated_but_not_inside_its_address(documents):
+    def directory(verb, entry):
+        return "".join(f"{verb} {entry.format(at=at)} {'. ' * 8}\n" for at in range(100, 400))
+
+    texts = [*(directory(verb, "{at}xyz {at}xyz@h.example") for verb in ("ask", "see")), *["ask see"] * 20]
+    found = rows_of(sanitise(documents(texts), Policy(context=12)).orderBy("doc_id"), "text", "spans")
+    masked = [directory(verb, "[REMOVED] [EMAIL]") for verb in ("ask", "see")]
+    assert [text for text, _ in found] == masked + texts[2:]
+    assert [span[3] for span in found[0][1]] == ["removed", "email"] * 300
+
+
 def test_no_rows(documents):
     assert sanitise(documents([])).collect() == []
