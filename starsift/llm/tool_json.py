@@ -3,8 +3,14 @@
 import json
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from fractions import Fraction
+from itertools import chain, repeat
+from operator import ge, gt, le, lt
 from typing import Any
+from urllib.parse import unquote
+
+Schema = Mapping | bool
 
 _TYPES = {
     "null": (type(None),),
@@ -15,16 +21,30 @@ _TYPES = {
     "array": (list,),
     "object": (dict,),
 }
-# The keywords of JSON Schema that bound a number, or the length of a string or an array.
+
+# The keywords of JSON Schema that bound a number, or the size of a string, an array or an object.
+_OPEN_BOUNDS = {"exclusiveMinimum": gt, "exclusiveMaximum": lt}
+_NUMBER_BOUNDS = {
+    "minimum": ge,
+    "maximum": le,
+    **_OPEN_BOUNDS,
+    # As decimals, for 0.3 is no multiple of 0.1 in binary.
+    "multipleOf": lambda number, step: Fraction(str(number)) % Fraction(str(step)) == 0,
+}
 _BOUNDS = {
-    int: ("minimum", "maximum"),
-    float: ("minimum", "maximum"),
-    str: ("minLength", "maxLength"),
-    list: ("minItems", "maxItems"),
+    int: _NUMBER_BOUNDS,
+    float: _NUMBER_BOUNDS,
+    str: {"minLength": ge, "maxLength": le},
+    list: {"minItems": ge, "maxItems": le},
+    dict: {"minProperties": ge, "maxProperties": le},
 }
-_CHECKED = {"type", "enum", "const", "anyOf", "pattern", "items", "properties", "required", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
-_KEYWORDS = _CHECKED | _ANNOTATIONS | {keyword for pair in _BOUNDS.values() for keyword in pair}
+_ONE_SCHEMA = ("items", "additionalProperties", "not")
+_LISTED_SCHEMAS = ("allOf", "anyOf", "oneOf", "prefixItems")
+_CHECKED = {"$ref", "type", "enum", "const", "pattern", "uniqueItems", "properties", "required"}
+_ANNOTATIONS = set(
+    "$schema $comment $defs definitions title description default examples format deprecated discriminator".split()
+)
+_KEYWORDS = _CHECKED.union(_ONE_SCHEMA, _LISTED_SCHEMAS, _ANNOTATIONS, *_BOUNDS.values())
 
 canonical = json.JSONEncoder(ensure_ascii=False, allow_nan=False, sort_keys=True, separators=(",", ":")).encode
 
@@ -53,46 +73,99 @@ def parse(text: str) -> Any:
     return value
 
 
-def require_supported(schema: Mapping | bool) -> None:
-    """Raise ValueError for a schema with a keyword that :func:`violations` would pass over."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - _KEYWORDS:
-        raise ValueError(f"unsupported JSON Schema keywords: {sorted(unknown)}")
-    nested = [schema.get("items", True), schema.get("additionalProperties", True), *schema.get("anyOf", [])]
-    for part in (*nested, *schema.get("properties", {}).values()):
-        require_supported(part)
-
-
-def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
-    """``path:keyword`` for each way in which a value breaks a JSON Schema. Both come from :func:`parse`."""
-    if isinstance(schema, bool):
-        if not schema:
-            yield f"{path}:unexpected"
-        return
-    kinds = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[kind] for kind in ([kinds] if isinstance(kinds, str) else kinds)):
-        yield f"{path}:type"
+def _referenced(root: Mapping, reference: str) -> Schema:
+    """The part of a schema that a JSON pointer such as ``#/$defs/city`` names. Nothing is ever fetched."""
+    head, *steps = unquote(reference).split("/")
+    part = root if head == "#" else None
+    for step in steps:
+        part = part.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(part, Mapping) else None
+    if not isinstance(part, Schema):
+        raise ValueError(f"{reference} names no part of its own schema")
+    return part
+
+
+def require_supported(root: Schema) -> None:
+    """Raise ValueError for a schema that :func:`violations` would fail on, or would check only in part."""
+    pending, followed = [root], set()
+    while pending:
+        if isinstance(schema := pending.pop(), bool):
+            continue
+        if not isinstance(schema, Mapping):
+            raise ValueError(f"{schema!r} is no JSON Schema")
+        if unknown := (schema.keys() - _KEYWORDS) | (set(_kinds(schema)) - _TYPES.keys()):
+            raise ValueError(f"unsupported JSON Schema keywords or types: {sorted(unknown)}")
+        if schema.get("multipleOf", 1) <= 0 or any(isinstance(schema.get(name), bool) for name in _OPEN_BOUNDS):
+            raise ValueError("multipleOf is a positive number, and an exclusive bound a number")
+        try:
+            re.compile(schema.get("pattern", ""))
+        except re.error as error:
+            raise ValueError(f"unsupported pattern {schema['pattern']!r}") from error
+        if "$ref" in schema and schema["$ref"] not in followed:
+            followed.add(schema["$ref"])
+            pending.append(_referenced(root, schema["$ref"]))
+        pending += [schema[name] for name in _ONE_SCHEMA if name in schema]
+        pending += [part for name in _LISTED_SCHEMAS for part in schema.get(name, ())]
+        pending += schema.get("properties", {}).values()
+
+
+def _kinds(schema: Mapping) -> Iterable[str]:
+    kinds = schema.get("type", _TYPES)
+    return [kinds] if isinstance(kinds, str) else kinds
+
+
+def _broken_keywords(value: Any, schema: Mapping) -> Iterator[str]:
+    """Those that hold no further schema."""
+    if not any(type(value) in _TYPES[kind] for kind in _kinds(schema)):
+        yield "type"
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
-        yield f"{path}:enum"
+        yield "enum"
     if "const" in schema and canonical(value) != canonical(schema["const"]):
-        yield f"{path}:const"
-    if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
-        yield f"{path}:anyOf"
-    if type(value) in _BOUNDS:
-        least, most = _BOUNDS[type(value)]
-        measure = len(value) if isinstance(value, str | list) else value
-        if measure < schema.get(least, measure):
-            yield f"{path}:{least}"
-        if measure > schema.get(most, measure):
-            yield f"{path}:{most}"
+        yield "const"
+    measure = len(value) if isinstance(value, str | list | dict) else value
+    bounds = _BOUNDS.get(type(value), {})
+    yield from (name for name, holds in bounds.items() if name in schema and not holds(measure, schema[name]))
     if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
-        yield f"{path}:pattern"
-    if isinstance(value, list):
-        for at, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{at}]")
-    if isinstance(value, dict):
-        yield from (f"{path}.{name}:required" for name in schema.get("required", []) if name not in value)
-        for name, member in value.items():
-            expected = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(member, expected, f"{path}.{name}")
+        yield "pattern"
+    if isinstance(value, list) and schema.get("uniqueItems") and len(set(map(canonical, value))) < len(value):
+        yield "uniqueItems"
+
+
+def violations(value: Any, root: Schema) -> list[str]:
+    """``path:keyword`` for each way in which a value breaks a JSON Schema. Both come from :func:`parse`.
+
+    A value that leads a recursive schema deeper than the stack allows is refused as a whole, with ``$:depth``.
+    """
+
+    def count_fitting(value: Any, options: list[Schema]) -> int:
+        return sum(not any(check(value, option, "$")) for option in options)
+
+    def check(value: Any, schema: Schema, path: str) -> Iterator[str]:
+        if isinstance(schema, bool):
+            if not schema:
+                yield f"{path}:unexpected"
+            return
+        yield from (f"{path}:{keyword}" for keyword in _broken_keywords(value, schema))
+        if "$ref" in schema:
+            yield from check(value, _referenced(root, schema["$ref"]), path)
+        for part in schema.get("allOf", ()):
+            yield from check(value, part, path)
+        if "anyOf" in schema and not count_fitting(value, schema["anyOf"]):
+            yield f"{path}:anyOf"
+        if "oneOf" in schema and count_fitting(value, schema["oneOf"]) != 1:
+            yield f"{path}:oneOf"
+        if "not" in schema and count_fitting(value, [schema["not"]]):
+            yield f"{path}:not"
+        if isinstance(value, list):
+            expected = chain(schema.get("prefixItems", ()), repeat(schema.get("items", True)))
+            for at, (item, part) in enumerate(zip(value, expected)):
+                yield from check(item, part, f"{path}[{at}]")
+        if isinstance(value, dict):
+            yield from (f"{path}.{name}:required" for name in schema.get("required", ()) if name not in value)
+            for name, member in value.items():
+                part = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
+                yield from check(member, part, f"{path}.{name}")
+
+    try:
+        return list(check(value, root, "$"))
+    except RecursionError:
+        return ["$:depth"]

@@ -85,10 +85,29 @@ def test_plain_odd_and_long_conversations(chats):
         ('["ab", 1]', {"items": {"type": "string", "pattern": "^b"}}, ["$[0]:pattern", "$[1]:type"]),
         ('{"a": ""}', {"required": ["b"], "additionalProperties": False}, ["$.b:required", "$.a:unexpected"]),
         ('""', {"minLength": 1, "minimum": 5}, ["$:minLength"]),
+        ("5", {"minimum": 5, "exclusiveMinimum": 5, "exclusiveMaximum": 6}, ["$:exclusiveMinimum"]),
+        ("[0.3, 0.35, true]", {"items": {"multipleOf": 0.1}}, ["$[1]:multipleOf"]),
+        ("[1, 1.0]", {"uniqueItems": True}, ["$:uniqueItems"]),
+        ("[1, true]", {"uniqueItems": True}, []),
+        ('["a", 1, 2]', {"prefixItems": [{"type": "string"}, {"const": 1}], "items": False}, ["$[2]:unexpected"]),
+        ("[1, 1.5, null]", {"items": {"oneOf": [{"type": "integer"}, {"maximum": 1}]}}, ["$[0]:oneOf", "$[1]:oneOf"]),
+        ("{}", {"allOf": [{"minProperties": 1}, {"not": {"type": "object"}}]}, ["$:minProperties", "$:not"]),
+        ("7", {"$ref": "#/$defs/a~1b%20c", "$defs": {"a/b c": {"maximum": 5}}}, ["$:maximum"]),
+        ("[[], [[3]]]", {"type": "array", "items": {"$ref": "#"}}, ["$[1][0][0]:type"]),
     ],
 )
 def test_schema_keywords(value, schema, broken):
-    assert list(tool_json.violations(tool_json.parse(value), schema)) == broken
+    tool_json.require_supported(schema)
+    assert tool_json.violations(tool_json.parse(value), schema) == broken
+
+
+def test_a_recursive_schema_is_followed_and_no_depth_fails_the_job(chats):
+    tools = {"nest": {"$ref": "#/$defs/tree", "$defs": {"tree": {"type": "array", "items": {"$ref": "#/$defs/tree"}}}}}
+    arguments = {"a": "[[], [[]]]", "b": "[[1]]", "c": "[" * 700 + "]" * 700}
+    rows = [(1, 0, "assistant", "", [call(name, text, tool="nest") for name, text in arguments.items()])]
+    rows += [(1, 1, "tool", "", None, name) for name in arguments]
+    found = format_chats(chats(rows), tools).where("size(problems) > 0")
+    assert rows_of(found, "problems") == [(["invalid_arguments:b:$[0][0]:type", "invalid_arguments:c:$:depth"],)]
 
 
 @pytest.mark.parametrize("text", ['{"a": 1, "a": 2}', "NaN", "1e999", r'"\ud800"', "[" * 100_000], ids=range(5))
@@ -97,6 +116,19 @@ def test_json_without_a_canonical_form_is_refused(text):
         tool_json.parse(text)
 
 
-def test_a_schema_keyword_is_never_passed_over():
-    with pytest.raises(ValueError, match="oneOf"):
-        tool_json.require_supported({"properties": {"a": {"oneOf": []}}})
+@pytest.mark.parametrize(
+    "schema, message",
+    [
+        ({"properties": {"a": {"oneOf": [{"contains": {}}]}}}, "contains"),
+        ({"$ref": "#/$defs/a", "$defs": {"a": {"type": "float"}}}, "float"),
+        ({"$ref": "#/$defs/missing"}, "no part"),
+        ({"$ref": "https://example.com/schema.json"}, "no part"),
+        ({"items": [{}]}, "no JSON Schema"),
+        ({"pattern": "("}, "pattern"),
+        ({"multipleOf": 0}, "positive"),
+        ({"minimum": 0, "exclusiveMinimum": True}, "exclusive"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_in_full_is_refused(schema, message):
+    with pytest.raises(ValueError, match=message):
+        tool_json.require_supported(schema)
