@@ -15,7 +15,7 @@ from starsift.functions.evaluation import evaluated_once, let
 from starsift.llm import spans
 from starsift.llm.entities import DETECTORS, Detector, find_entities, located_matches
 from starsift.llm.plans import stored
-from starsift.llm.texts import row_key, whole_text
+from starsift.llm.texts import row_key, unboxed_with_text, whole_text
 from starsift.plans.sizing import broadcast_if_small, join_lookup
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -142,16 +142,8 @@ def _term_spans(text: Column, entity_spans: Column, treatment: Column, rank: int
     return F.transform(let(spans.running(entity_spans["end"], F.greatest), exposed), treated)
 
 
-def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each row's ``doc_id``, its ``spans`` by start and then detector, and its sanitised ``text``.
-
-    An entity becomes its kind, as in ``[EMAIL]``. Wherever a document that mentions it has one of its risky terms, the
-    term is ``generalised`` if that is harmless, and otherwise ``removed``. Documents without an entity stay as they
-    are, but count in all statistics. An entity in every document carries no information and has no risky terms.
-
-    A null text has no spans and stays null. Rows with null or repeated ids are documents of their own. Texts are
-    searched whole, other columns are ignored, and no rows give no rows.
-    """
+def _sanitised(docs: DataFrame, policy: Policy, carried: Column) -> DataFrame:
+    """Each document's ``spans`` and sanitised ``text``, with the carried value as ``row``."""
     exposed = _exposed(docs, policy)
     risky = stored(_risky_terms(docs, exposed, policy), "risky")
     # A term cannot disclose many entities, while an entity may have many risky terms; so the join starts at the terms.
@@ -164,7 +156,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("term", "generalise"))).alias("treatment"))
     )
-    rows = docs.select("doc_id", F.col("text").cast("string"), row_key().alias("key"))
+    rows = docs.select(carried.alias("row"), F.col("text").cast("string"), row_key().alias("key"))
     rows = rows.join(broadcast_if_small(stored(treatments, "treatments")), "key", "left")
 
     def with_terms(entity_spans: Column) -> Column:
@@ -175,6 +167,25 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         find_entities(whole_text(), policy.detectors),
         lambda match: _span(match, match.rank, match.kind, F.concat(F.lit("["), F.upper(match.kind), F.lit("]"))),
     )
-    rows = rows.select("doc_id", "text", evaluated_once(let(F.sort_array(masked), with_terms)).alias("spans"))
+    rows = rows.select("row", "text", evaluated_once(let(F.sort_array(masked), with_terms)).alias("spans"))
     rewritten = spans.replace(F.col("text"), F.col("spans"), lambda span: span.substitute)
-    return rows.select("doc_id", "spans", rewritten.alias("text"))
+    return rows.select("row", "spans", rewritten.alias("text"))
+
+
+def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Each row's ``doc_id``, its ``spans`` by start and then detector, and its sanitised ``text``.
+
+    An entity becomes its kind, as in ``[EMAIL]``. Wherever a document that mentions it has one of its risky terms, the
+    term is ``generalised`` if that is harmless, and otherwise ``removed``. Documents without an entity stay as they
+    are, but count in all statistics. An entity in every document carries no information and has no risky terms.
+
+    A null text has no spans and stays null. Rows with null or repeated ids are documents of their own. Texts are
+    searched whole, other columns are ignored, and no rows give no rows.
+    """
+    return _sanitised(docs, policy, F.col("doc_id")).withColumnRenamed("row", "doc_id")
+
+
+def sanitise_documents(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """All rows with all their columns, and the texts of :func:`sanitise`. Rows without a span stay as they are."""
+    rows = _sanitised(docs, policy, F.struct("*"))
+    return unboxed_with_text(rows.withColumn("text", F.expr("if(size(spans) > 0, text, null)")), "text")

@@ -22,7 +22,7 @@ from starsift.llm.plans import stored
 from starsift.llm.shards import SHARD_BYTES, TextShards, shard_texts
 from starsift.llm.stretches import STRETCHES, anchor_length, shared_stretches, stretch_buckets
 from starsift.llm.suffix_array import maximal_repeats
-from starsift.llm.texts import fingerprint, whole_text
+from starsift.llm.texts import fingerprint, unboxed_with_text, whole_text
 from starsift.llm.whole_repeats import whole_repeats, with_runs
 from starsift.plans.sizing import join_lookup
 
@@ -171,6 +171,23 @@ def _between(content: Column, removed: Column) -> Column:
     return F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
 
 
+def _cut(docs: DataFrame, carried: Column, min_length: int, shard_bytes: int, bucket_stretches: int) -> DataFrame:
+    """Each document's ``n_bytes, removed, kept, text``, with the carried value as ``row``."""
+    shards = shard_texts(docs, shard_bytes)
+    runs = stored(_removed_runs(_occurrences(shards, min_length, bucket_stretches, _outermost_occurrences)), "removed")
+    rows = docs.select(carried.alias("row"), "doc_id", whole_text().alias("text"))
+    rows = rows.withColumn("fingerprint", fingerprint(F.col("text")))
+    rows = join_lookup(rows, runs, ["fingerprint"], ["doc_id"]).withColumn("removed", F.coalesce("removed", F.array()))
+    pieces = let(F.col("text").cast("binary"), lambda content: _between(content, F.col("removed")))
+    return rows.select(
+        "row",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        "removed",
+        F.array_join(pieces, "").cast("binary").alias("kept"),
+        F.array_join(F.transform(pieces, lambda piece: F.make_valid_utf8(piece)), "").alias("text"),
+    )
+
+
 def remove_repeats(
     docs: DataFrame, min_length: int = 200, shard_bytes: int = SHARD_BYTES, bucket_stretches: int = BUCKET_STRETCHES
 ) -> DataFrame:
@@ -184,15 +201,15 @@ def remove_repeats(
     A null text is empty, and a text shorter than ``min_length`` always stays. Rows with null or repeated ids are
     documents of their own, so repeated rows remove each other. Other columns are ignored, and no rows give no rows.
     """
-    shards = shard_texts(docs, shard_bytes)
-    runs = stored(_removed_runs(_occurrences(shards, min_length, bucket_stretches, _outermost_occurrences)), "removed")
-    rows = docs.select("doc_id", whole_text().alias("text"), fingerprint(whole_text()).alias("fingerprint"))
-    rows = join_lookup(rows, runs, ["fingerprint"], ["doc_id"]).withColumn("removed", F.coalesce("removed", F.array()))
-    pieces = let(F.col("text").cast("binary"), lambda content: _between(content, F.col("removed")))
-    return rows.select(
-        "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        "removed",
-        F.array_join(pieces, "").cast("binary").alias("kept"),
-        F.array_join(F.transform(pieces, lambda piece: F.make_valid_utf8(piece)), "").alias("text"),
-    )
+    return _cut(docs, F.col("doc_id"), min_length, shard_bytes, bucket_stretches).withColumnRenamed("row", "doc_id")
+
+
+def without_repeats(
+    docs: DataFrame, min_length: int = 200, shard_bytes: int = SHARD_BYTES, bucket_stretches: int = BUCKET_STRETCHES
+) -> DataFrame:
+    """All rows with all their columns, and the texts that :func:`remove_repeats` leaves, even where that is nothing.
+
+    Rows without a repeat, among them those with a null text, stay as they are.
+    """
+    rows = _cut(docs, F.struct("*"), min_length, shard_bytes, bucket_stretches)
+    return unboxed_with_text(rows.withColumn("text", F.expr("if(size(removed) > 0, text, null)")), "text")
