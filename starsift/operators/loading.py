@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.plans.bitsets import with_membership
 from starsift.plans.ranking import with_numbers_by_key, with_row_numbers
 from starsift.plans.sizing import broadcast_if_small
 
@@ -101,6 +102,16 @@ def first_acceptable(final: DataFrame, registry: DataFrame) -> DataFrame:
     return _first_positions(_with_refusal_reason(final, registry).where("reason is null"))
 
 
+def _with_status(marked: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns, then ``load_status`` and ``reason``, of rows with a refusal reason and ``is_chosen``."""
+    return marked.selectExpr(
+        *columns,
+        "case when is_chosen then 'inserted' when reason is null then 'already_present'"
+        " when reason in ('unknown_bank', 'unconvertible') then reason else 'invalid' end as load_status",
+        "if(is_chosen, null, coalesce(reason, 'already_present')) as reason",
+    )
+
+
 def with_outcome(final: DataFrame, registry: DataFrame, winners: DataFrame) -> DataFrame:
     """Add one of the ``LOAD_STATUSES`` as ``load_status`` and, unless it is inserted, a ``reason``.
 
@@ -109,19 +120,17 @@ def with_outcome(final: DataFrame, registry: DataFrame, winners: DataFrame) -> D
     extras = [name for name in winners.columns if name not in final.columns]
     chosen = winners.selectExpr("ingest_seq", *extras, "true as is_chosen")
     marked = _with_refusal_reason(final, registry).join(chosen, "ingest_seq", "left")
-    return marked.selectExpr(
-        *final.columns,
-        *extras,
-        "case when is_chosen then 'inserted' when reason is null then 'already_present'"
-        " when reason in ('unknown_bank', 'unconvertible') then reason else 'invalid' end as load_status",
-        "if(is_chosen, null, coalesce(reason, 'already_present')) as reason",
-    )
+    return _with_status(marked, final.columns + extras)
 
 
 def with_load_status(final: DataFrame, registry: DataFrame, stored: DataFrame) -> DataFrame:
-    """:func:`with_outcome` for a batch load: each id's first acceptable row is inserted unless the id is stored."""
+    """:func:`with_outcome` for a batch load: each id's first acceptable row is inserted unless the id is stored.
+
+    The winners are chosen on their keys alone and come back as a bit set, so the texts stay where they are read.
+    """
     winners = first_acceptable(final, registry).join(stored.select("review_id"), "review_id", "left_anti")
-    return with_outcome(final, registry, winners)
+    marked = with_membership(_with_refusal_reason(final, registry), winners, "ingest_seq", "is_chosen")
+    return _with_status(marked, final.columns)
 
 
 def load_audit(final: DataFrame, registry: DataFrame, stored: DataFrame) -> DataFrame:

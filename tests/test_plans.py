@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.plans import quantiles, ranking, scratch, sizing
+from starsift.plans.bitsets import with_membership
 from starsift.plans.parallel import run_together
 from tests.support import assert_rows, executed_plan, rows_of
 
@@ -99,3 +100,13 @@ def test_parallel_actions_keep_the_job_group_and_report_failures(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize("limit", [sizing.DEFAULT_BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
+def test_a_bit_set_marks_exactly_its_members(frame, settings, limit):
+    settings({sizing.BROADCAST_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = [*range(-130, 130), -(2**63), 2**63 - 2, 2**63 - 1]
+    members = {-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1, 5000}
+    rows, chosen = (frame(ITEMS, [{"ingest_seq": key} for key in (*some, None)]) for some in (keys, members))
+    marked = with_membership(rows, chosen, "ingest_seq", "chosen")
+    assert_rows(rows_of(marked, "ingest_seq", "chosen"), [(key, key in members) for key in (*keys, None)])

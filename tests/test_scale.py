@@ -8,7 +8,7 @@ import pytest
 from starsift import queries, schemas
 from starsift.operators import ingest, keywords, lexicon, themes, words
 from starsift.operators.classifier import linear_classifier
-from starsift.operators.loading import with_review_ids
+from starsift.operators.loading import with_load_status, with_review_ids
 from starsift.operators.scoring import with_sentiment
 from starsift.operators.translation import translate_reviews
 from starsift.plans.sizing import BROADCAST_SETTING, join_lookup
@@ -121,6 +121,12 @@ def test_review_ids_need_one_shuffle_and_no_checkpoint(spark):
     assert len(shuffle_keys(plan)) == 1 and "ExistingRDD" not in plan
 
 
+def test_a_load_judges_its_rows_where_they_lie(load, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    judged = with_load_status(load("analyzed_reviews"), load("bank_apps"), load("reviews"))
+    assert shuffle_keys(executed_plan(judged)) == []
+
+
 def test_old_entries_are_left_out_before_the_shuffle_and_copies_take_no_places(spark):
     landed = spark.range(6_000, numPartitions=3).selectExpr("if(id % 3 = 0, 9000, id) as entry_seq")
     payloads = landed.selectExpr(
