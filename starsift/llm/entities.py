@@ -50,7 +50,7 @@ DETECTORS = (
 
 
 def located_matches(text: Column, pattern: str) -> Column:
-    """Each match as ``value, start, end``, with all the text ``before`` and ``after`` it up to the next matches."""
+    """Each match as ``value, start, end``."""
 
     def locate(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
@@ -60,8 +60,6 @@ def located_matches(text: Column, pattern: str) -> Column:
                 values[at].alias("value"),
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
-                gaps[at].alias("before"),
-                gaps[at + 1].alias("after"),
             ),
         )
 

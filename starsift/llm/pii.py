@@ -3,12 +3,12 @@
 Masking an address is of little use if the words that remain give it away. An entity c carries -log p(c) of information,
 and a term t tells log(p(c | t) / p(c)) of it, their pointwise mutual information. The quotient is the term's
 *disclosure*: 0 if it says nothing about the entity and 1 if it identifies it. p(c) is the share of all documents that
-mention c, and p(c | t) the share of the documents with t in which t stands near c.
+mention c, and p(c | t) the share of the documents with t that mention c, however far apart the two stand.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import evaluated_once, let
@@ -26,9 +26,9 @@ _TERM = f"{_TERM_CHARACTER}+"
 class Policy:
     """What is protected, and how much the remaining text may tell about it.
 
-    A term is near an entity within ``context`` characters, up to the next match of the same kind. It is risky if it
-    discloses ``max_disclosure`` or more, and stands near the entity in at least ``min_contexts`` different
-    surroundings: one sentence is no evidence, however often it was copied.
+    A term is risky if it discloses ``max_disclosure`` or more, and is seen with the entity in at least ``min_contexts``
+    different surroundings: one passage is no evidence, however often it was copied. The surroundings are the
+    ``context`` characters on either side of the entity and of the term, and serve only to recognise such copies.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
@@ -47,67 +47,133 @@ def _generalised(term: Column) -> Column:
     return F.concat(F.substring(term, F.lit(1), (F.length(term) / 2).cast("int")), F.lit("*"))
 
 
-def _mention(match: Column, context: int) -> Column:
-    """An entity with the whole terms around it."""
-    # One character more is taken, and dropped with the term that it belongs to.
-    before, after = F.right(match.before, F.lit(context + 1)), F.left(match.after, F.lit(context + 1))
-    before = F.when(F.length(before) > context, F.regexp_replace(before, f"^{_TERM}", "")).otherwise(before)
-    after = F.when(F.length(after) > context, F.regexp_replace(after, rf"{_TERM}\z", "")).otherwise(after)
+def _outside(matches: Column, entity_spans: Column) -> Column:
+    """The matches that no entity covers. The entities are in order of start."""
+
+    def is_clear(match: Column, reached: Column) -> Column:
+        begun = spans.largest_count(F.size(entity_spans), lambda n: entity_spans[n - 1].start <= match.start)
+        return F.coalesce(F.get(reached, begun - 1), F.lit(0)) < match.end
+
+    ends = spans.running(entity_spans["end"], F.greatest)
+    return let(ends, lambda reached: F.filter(matches, lambda match: is_clear(match, reached)))
+
+
+def _mention(match: Column) -> Column:
     entity = F.concat_ws(":", match.kind, F.lower(match.value))
-    return F.struct(entity.alias("entity"), F.concat_ws(" ", before, after).alias("context"))
+    return F.struct(match.start.alias("start"), match.end.alias("end"), entity.alias("entity"))
 
 
 def _exposed(docs: DataFrame, policy: Policy) -> DataFrame:
-    """``key, mentions, terms`` of the documents that mention an entity."""
-    found = F.transform(find_entities(whole_text(), policy.detectors), lambda match: _mention(match, policy.context))
+    """``key, text, mentions, terms, row`` of the documents that mention an entity."""
+    found = F.sort_array(F.transform(find_entities(whole_text(), policy.detectors), _mention))
     rows = docs.select("doc_id", "text", evaluated_once(found).alias("mentions")).where(F.size("mentions") > 0)
-    rows = rows.select(row_key().alias("key"), "mentions", _terms(whole_text()).alias("terms"))
+    text = whole_text()
+    rows = rows.select(row_key().alias("key"), text.alias("text"), "mentions", _terms(text).alias("terms"))
     return stored(rows.withColumn("row", F.monotonically_increasing_id()), "exposed")
 
 
-def _neighbours(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """For each entity with enough evidence and each term near it: in how many documents and ``contexts``."""
-    mentions = exposed.selectExpr("row", "inline(mentions)").withColumn("setting", F.xxhash64("context"))
-    contexts = F.count_distinct("setting").alias("contexts")
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"), contexts)
-    entities = stored(entities.where(F.col("contexts") >= policy.min_contexts).drop("contexts"), "entities")
-    near = join_lookup(mentions, entities, ["entity"], ["row"], "inner")
-    near = near.withColumn("term", F.explode(_terms(F.col("context"))))
-    pairs = near.groupBy("entity", "n_entity", "term").agg(F.count_distinct("row").alias("n_both"), contexts)
-    return stored(pairs.withColumn("general", _generalised(F.col("term"))), "neighbours")
+def _sightings(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``row, entity``, with the number of different ``places`` that it has there and their hash, ``setting``."""
+    around = spans.surroundings(F.col("text"), F.col("mentions"), policy.context)
+    places = exposed.select("row", F.inline(F.arrays_zip(F.col("mentions").alias("mention"), around.alias("around"))))
+    places = places.select("row", "mention.entity", "around").distinct().groupBy("row", "entity")
+    return stored(places.agg(F.count("*").alias("places"), F.bit_xor("around").alias("setting")), "sightings")
+
+
+def _entities(sightings: DataFrame) -> DataFrame:
+    """Each entity's number of documents, ``n_entity``, and the ``leader`` that is judged in its place.
+
+    Entities of the same documents, with the same copies among them, have the same risky terms. Judging one of them
+    spares a directory the pairing of each of its addresses with each of its names.
+    """
+    copies = sightings.groupBy("entity", "setting").agg(
+        F.count("*").alias("n"), F.min("row").alias("first"), F.bit_xor(F.xxhash64("row", "places")).alias("rows")
+    )
+    entities = copies.groupBy("entity").agg(
+        F.sum("n").alias("n_entity"),
+        F.min("first").alias("first"),
+        F.bit_xor(F.xxhash64("rows")).alias("rows"),
+    )
+    leader = F.min("entity").over(Window.partitionBy("n_entity", "first", "rows"))
+    return stored(entities.withColumn("leader", leader).drop("first", "rows"), "entities")
 
 
-def _term_counts(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """In how many of all documents each term occurs that shares its generalisation with one of the suspects."""
+def _term_counts(docs: DataFrame, exposed: DataFrame) -> DataFrame:
+    """In how many of all documents each term occurs that shares its generalisation with a term of an exposed one."""
     terms = docs.select(F.explode(_terms(whole_text())).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    terms = terms.withColumn("general", _generalised(F.col("term")))
-    return stored(join_lookup(terms, suspects.select("general").distinct(), ["general"], ["term"], "inner"), "terms")
+    general = _generalised(F.col("term")).alias("general")
+    wanted = stored(exposed.select(F.explode("terms").alias("term")).select(general).distinct(), "generals")
+    return stored(join_lookup(terms.select("*", general), wanted, ["general"], ["term"], "inner"), "terms")
 
 
-def _risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    prior = F.col("n_entity") / docs.count()
+def _pairs(exposed: DataFrame, sightings: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """For each entity and each term within its ``limit``: in how many documents and ``contexts`` both occur.
+
+    A term inside an entity counts for the documents, as it does in ``n_term``, but is masked and so gives no context.
+    """
+
+    def with_surroundings(clear: Column) -> Column:
+        around = spans.surroundings(F.col("text"), clear, policy.context)
+        return F.zip_with(clear, around, lambda match, hashed: occurrence(F.lower(match.value), hashed))
+
+    def occurrence(term: Column, around: Column) -> Column:
+        return F.struct(term.alias("term"), around.alias("around"))
 
-    def disclosure(both: str, alone: str) -> Column:
-        return F.coalesce(F.try_divide(F.log(F.col(both) / F.col(alone) / prior), -F.log(prior)), F.lit(0.0))
+    occurrences = F.concat(
+        F.transform("terms", lambda term: occurrence(term, F.lit(None).cast("long"))),
+        let(_outside(located_matches(F.col("text"), _TERM), F.col("mentions")), with_surroundings),
+    )
+    limits = broadcast_if_small(sightings.groupBy("row").agg(F.max("limit").alias("limit")))
+    held = exposed.join(limits, "row").select("row", "limit", F.inline(occurrences))
+    is_rare = F.col("n_term") <= F.col("limit")
+    held = join_lookup(held, terms.drop("general"), ["term"], ["row"], "inner").where(is_rare)
+    held = held.repartition("row").distinct().groupBy("row", "term", "n_term")
+    held = held.agg(F.count("around").alias("term_places"), F.bit_xor("around").alias("term_setting"))
+    contexts = F.greatest(F.count_distinct("setting", "term_setting"), F.max(F.least("places", "term_places")))
+    pairs = held.join(sightings, "row").where(is_rare).groupBy("entity", "n_entity", "term", "n_term")
+    return pairs.agg(F.count("*").alias("n_both"), contexts.alias("contexts"))
+
+
+def _general_counts(exposed: DataFrame, sightings: DataFrame, risky: DataFrame) -> DataFrame:
+    """For each risky entity and generalisation, ``n_general_both``: ``n_both`` summed over all terms, rare or not."""
+    held = exposed.selectExpr("row", "explode(terms) as term").withColumn("general", _generalised(F.col("term")))
+    held = join_lookup(held, risky.select("general").distinct(), ["general"], ["row"], "inner")
+    pairs = held.groupBy("row", "general").count().join(sightings.select("row", "entity"), "row")
+    pairs = join_lookup(pairs, risky.select("entity", "general").distinct(), ["entity", "general"], ["row"], "inner")
+    return pairs.groupBy("entity", "general").agg(F.sum("count").alias("n_general_both"))
+
+
+def _risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The risky terms of the entities that are leaders, and all entities with their ``leader``."""
+    prior = F.col("n_entity") / docs.count()
 
-    pairs = _neighbours(exposed, policy)
-    suspects = pairs.where(F.col("contexts") >= policy.min_contexts)
-    terms = _term_counts(docs, suspects)
-    own_counts = join_lookup(terms.drop("general"), suspects.select("term").distinct(), ["term"], ["term"], "inner")
-    risky = join_lookup(suspects, stored(own_counts, "suspects"), ["term"], ["entity"], "inner")
-    risky = risky.withColumn("disclosure", disclosure("n_both", "n_term"))
+    def disclosure(share: Column) -> Column:
+        return F.coalesce(F.try_divide(F.log(share / prior), -F.log(prior)), F.lit(0.0))
+
+    sightings = _sightings(exposed, policy)
+    entities = _entities(sightings)
+    # A term in more documents than this misses the threshold even if it is in all of the entity's.
+    limit = F.ceil(F.col("n_entity") * F.pow(prior, policy.max_disclosure - 1))
+    leaders = entities.where(F.col("entity") == F.col("leader")).drop("leader").withColumn("limit", limit)
+    sightings = stored(join_lookup(sightings, leaders, ["entity"], ["row"], "inner"), "leaders")
+    terms = _term_counts(docs, exposed)
+    pairs = _pairs(exposed, sightings, terms, policy).where(F.col("contexts") >= policy.min_contexts)
+    risky = pairs.withColumn("disclosure", disclosure(F.col("n_both") / F.col("n_term")))
     risky = risky.where(F.col("disclosure") >= policy.max_disclosure)
+    risky = stored(risky.withColumn("general", _generalised(F.col("term"))), "pairs")
     # A generalisation is judged by the pooled counts of all the terms that it stands for.
     general_terms = terms.groupBy("general").agg(F.sum("n_term").alias("n_general"))
-    general_pairs = pairs.groupBy("entity", "general").agg(F.sum("n_both").alias("n_general_both"))
-    risky = join_lookup(risky.join(general_pairs, ["entity", "general"]), general_terms, ["general"], ["entity"])
-    harmless = disclosure("n_general_both", "n_general") < policy.max_disclosure
-    return risky.select("entity", "term", "disclosure", F.when(harmless, F.col("general")).alias("generalisation"))
+    risky = risky.join(_general_counts(exposed, sightings, risky), ["entity", "general"])
+    risky = join_lookup(risky, general_terms, ["general"], ["entity"])
+    harmless = disclosure(F.col("n_general_both") / F.col("n_general")) < policy.max_disclosure
+    generalisation = F.when(harmless, F.col("general")).alias("generalisation")
+    return risky.select("entity", "term", "disclosure", generalisation), entities
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``entity, term, disclosure, generalisation`` of every risky term; the last is null if it would be risky too."""
-    return _risky_terms(docs, _exposed(docs, policy), policy)
+    risky, entities = _risky_terms(docs, _exposed(docs, policy), policy)
+    return entities.join(risky.withColumnRenamed("entity", "leader"), "leader").select(*risky.columns)
 
 
 def _span(match: Column, rank: Column, kind: Column, substitute: Column) -> Column:
@@ -126,27 +192,21 @@ def _term_spans(text: Column, entity_spans: Column, treatment: Column, rank: int
         nearest = F.get(treatment, spans.largest_count(F.size(treatment), lambda n: treatment[n - 1].term <= term) - 1)
         return match.withField("generalise", let(nearest, lambda entry: F.when(entry.term == term, entry.generalise)))
 
-    def is_exposed(match: Column, reached: Column) -> Column:
-        begun = spans.largest_count(F.size(entity_spans), lambda n: entity_spans[n - 1].start <= match.start)
-        return F.isnotnull(match.generalise) & (F.coalesce(F.get(reached, begun - 1), F.lit(0)) < match.end)
-
     def treated(match: Column) -> Column:
         kind = F.when(match.generalise, "generalised").otherwise("removed")
         substitute = F.when(match.generalise, _generalised(match.value)).otherwise("[REMOVED]")
         return _span(match, F.lit(rank), kind, substitute)
 
-    def exposed(reached: Column) -> Column:
-        matches = F.transform(located_matches(text, _TERM), with_treatment)
-        return F.filter(matches, lambda match: is_exposed(match, reached))
-
-    return F.transform(let(spans.running(entity_spans["end"], F.greatest), exposed), treated)
+    matches = F.transform(located_matches(text, _TERM), with_treatment)
+    listed = F.filter(matches, lambda match: F.isnotnull(match.generalise))
+    return F.transform(_outside(listed, entity_spans), treated)
 
 
 def _sanitised(docs: DataFrame, policy: Policy, carried: Column) -> DataFrame:
     """Each document's ``spans`` and sanitised ``text``, with the carried value as ``row``."""
     exposed = _exposed(docs, policy)
-    risky = stored(_risky_terms(docs, exposed, policy), "risky")
-    # A term cannot disclose many entities, while an entity may have many risky terms; so the join starts at the terms.
+    risky = stored(_risky_terms(docs, exposed, policy)[0], "risky")
+    # A term seldom discloses many leaders, while a leader may have many risky terms; so the join starts at the terms.
     suspects = join_lookup(exposed.selectExpr("row", "explode(terms) as term"), risky, ["term"], ["row"], "inner")
     mentioned = exposed.selectExpr("row", "key", "explode(array_distinct(mentions.entity)) as entity")
     treatments = (

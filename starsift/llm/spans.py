@@ -53,11 +53,25 @@ def summary(spans: Column, kinds: Sequence[str]) -> list[Column]:
     ]
 
 
+def _pages(text: Column, spans: Column) -> Column:
+    return F.when(F.size(spans) > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0))
+
+
 def _excerpt(pages: Column, start: Column, length: Column) -> Column:
     near = F.slice(pages, (start / _PAGE_CHARS).cast("int") + 1, (length / _PAGE_CHARS).cast("int") + 2)
     return F.substring(F.array_join(near, ""), start % _PAGE_CHARS + 1, length)
 
 
+def surroundings(text: Column, spans: Column, reach: int) -> Column:
+    """For each span, a hash of the ``reach`` characters before it and the ``reach`` characters after it."""
+
+    def around(span: Column, pages: Column) -> Column:
+        first = F.greatest(span.start - reach, F.lit(0))
+        return F.xxhash64(_excerpt(pages, first, span.start - first), _excerpt(pages, span.end, F.lit(reach)))
+
+    return let(_pages(text, spans), lambda pages: F.transform(spans, lambda span: around(span, pages)))
+
+
 def replace(text: Column, spans: Column, substitute: Callable[[Column], Column]) -> Column:
     """The text with a substitute for each span. Spans are in order of start; overlapping ones share the first's.
 
@@ -71,6 +85,5 @@ def replace(text: Column, spans: Column, substitute: Callable[[Column], Column])
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), F.substr(text, F.element_at(covered, -1) + 1))
 
-    all_pages = F.when(F.size(spans) > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0))
     reached = running(F.concat(F.array(F.lit(0)), spans["end"]), F.greatest)
-    return let(reached, lambda covered: let(all_pages, lambda pages: rewrite(covered, pages)))
+    return let(reached, lambda covered: let(_pages(text, spans), lambda pages: rewrite(covered, pages)))

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 from starsift.llm.pii import Policy, disclosing_terms, sanitise
 from tests.llm.corpora import ODD_ROWS, prose
@@ -75,6 +76,51 @@ def test_disclosure_counts_the_whole_corpus(documents):
     assert_rows(found, [("zed", math.log((2 / 3) / 0.02) / -math.log(0.02))])
 
 
+def test_a_greeting_gives_away_a_distant_signature(documents):
+    signature = f"{'and ' * 30}q@x.example"
+    letters = [f"Dear Qorvath, {prose(seed, 40)} {signature}" for seed in range(3)]
+    others = [f"Dear {prose(seed % 3, 40)}" for seed in range(30)]
+    found = rows_of(sanitise(documents(letters + others)).orderBy("doc_id"), "text")
+    masked = [text.replace("Qorvath", "[REMOVED]").replace("q@x.example", "[EMAIL]") for text in letters]
+    assert [text for (text,) in found] == masked + others
+
+
+def test_other_numbers_do_not_hide_what_surrounds_a_card(documents):
+    texts = [f"{verb} Qorvath 12, 4111 1111 1111 1111, 34" for verb in ("ask", "see")] + ["ask see 12, 34"] * 20
+    assert_rows(disclosing_terms(documents(texts)), [("card:4111 1111 1111 1111", "qorvath", 1.0, None)])
+
+
+def test_a_long_passage_copied_into_different_texts_is_no_evidence(documents):
+    passage = f"{'and ' * 30}Qorvath {'and ' * 30}q@x.example {'and ' * 30}"
+    texts = [f"a{at} {passage} z{at}" for at in range(5)] + ["and"] * 40
+    assert disclosing_terms(documents(texts)).collect() == []
+
+
+def test_disclosures_equal_plain_counts_over_whole_documents(documents):
+    rng, rows = random.Random(0), []
+    for at in range(300):
+        owners = rng.sample(range(8), rng.choice((0, 0, 0, 1, 2)))
+        words = {f"n{owner}x{rng.randrange(2)}" for owner in owners} | {f"n{rng.randrange(4)}y0", f"u{at:03}"}
+        words |= {f"n{rng.randrange(8)}x0"} if at % 5 == 0 else set()
+        rows.append(({f"{box}{owner}@h.example" for owner in owners for box in "pq"}, words))
+    texts = [f" {'. ' * 50}{'-' * (at % 70)} ".join(sorted(own | words)) for at, (own, words) in enumerate(rows)]
+
+    def disclosure(entity, start):
+        hits = [entity in own for own, words in rows for word in words if word.startswith(start)]
+        prior = sum(entity in own for own, _ in rows) / len(rows)
+        return math.log(sum(hits) / len(hits) / prior) / -math.log(prior)
+
+    pairs = Counter((entity, word) for own, words in rows for entity in own for word in words)
+    expected = [
+        (f"email:{entity}", word, disclosure(entity, word), None if disclosure(entity, word[:2]) >= 0.6 else general)
+        for (entity, word), count in pairs.items()
+        for general in [f"{word[:2]}*"]
+        if count > 1 and disclosure(entity, word) >= 0.6
+    ]
+    assert {general is None for *_, general in expected} == {True, False}
+    assert_rows(disclosing_terms(documents(texts), Policy(max_disclosure=0.6)), expected)
+
+
 def test_long_runs_and_many_matches_stay_cheap(documents):
     texts = ["1" * 200_000, "a" * 200_000 + "@", "+1" + " " * 200_000, "a@b" + ".c" * 50_000, "a@b.example " * 3000]
     found = rows_of(sanitise(documents(texts)).orderBy("doc_id"), "text")
