@@ -27,8 +27,12 @@ class Policy:
     """What is protected, and how much the remaining text may tell about it.
 
     A term is risky if it discloses ``max_disclosure`` or more, and is seen with the entity in at least ``min_contexts``
-    different surroundings: one passage is no evidence, however often it was copied. The surroundings are the
+    different surroundings: copying a passage adds nothing to its evidence. The surroundings are the
     ``context`` characters on either side of the entity and of the term, and serve only to recognise such copies.
+
+    An entity with fewer surroundings than that, such as a one-off address, is judged by a smoothed estimate instead:
+    copies count once, and each term is taken to be in one more document, drawn at random. A unique term beside a
+    one-off address thus reaches 0.9 in a corpus of about a thousand documents or more.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
@@ -81,7 +85,7 @@ def _sightings(exposed: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _entities(sightings: DataFrame) -> DataFrame:
-    """Each entity's number of documents, ``n_entity``, and the ``leader`` that is judged in its place.
+    """Each entity's number of documents, ``n_entity``, its ``n_settings``, and the ``leader`` judged in its place.
 
     Entities of the same documents, with the same copies among them, have the same risky terms. Judging one of them
     spares a directory the pairing of each of its addresses with each of its names.
@@ -91,6 +95,7 @@ def _entities(sightings: DataFrame) -> DataFrame:
     )
     entities = copies.groupBy("entity").agg(
         F.sum("n").alias("n_entity"),
+        F.count("*").alias("n_settings"),
         F.min("first").alias("first"),
         F.bit_xor(F.xxhash64("rows")).alias("rows"),
     )
@@ -130,7 +135,7 @@ def _pairs(exposed: DataFrame, sightings: DataFrame, terms: DataFrame, policy: P
     held = held.repartition("row").distinct().groupBy("row", "term", "n_term")
     held = held.agg(F.count("around").alias("term_places"), F.bit_xor("around").alias("term_setting"))
     contexts = F.greatest(F.count_distinct("setting", "term_setting"), F.max(F.least("places", "term_places")))
-    pairs = held.join(sightings, "row").where(is_rare).groupBy("entity", "n_entity", "term", "n_term")
+    pairs = held.join(sightings, "row").where(is_rare).groupBy("entity", "n_entity", "n_settings", "term", "n_term")
     return pairs.agg(F.count("*").alias("n_both"), contexts.alias("contexts"))
 
 
@@ -157,8 +162,12 @@ def _risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> tuple[D
     leaders = entities.where(F.col("entity") == F.col("leader")).drop("leader").withColumn("limit", limit)
     sightings = stored(join_lookup(sightings, leaders, ["entity"], ["row"], "inner"), "leaders")
     terms = _term_counts(docs, exposed)
-    pairs = _pairs(exposed, sightings, terms, policy).where(F.col("contexts") >= policy.min_contexts)
-    risky = pairs.withColumn("disclosure", disclosure(F.col("n_both") / F.col("n_term")))
+    is_attested = F.col("contexts") >= policy.min_contexts
+    is_scarce = (F.col("n_settings") < policy.min_contexts) & (F.col("contexts") > 0)
+    smoothed = (F.least("contexts", "n_both") + prior) / (F.col("n_term") + 1)
+    share = F.when(is_attested, F.col("n_both") / F.col("n_term")).otherwise(smoothed)
+    pairs = _pairs(exposed, sightings, terms, policy).where(is_attested | is_scarce)
+    risky = pairs.withColumn("disclosure", disclosure(share))
     risky = risky.where(F.col("disclosure") >= policy.max_disclosure)
     risky = stored(risky.withColumn("general", _generalised(F.col("term"))), "pairs")
     # A generalisation is judged by the pooled counts of all the terms that it stands for.

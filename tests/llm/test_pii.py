@@ -121,6 +121,13 @@ def test_disclosures_equal_plain_counts_over_whole_documents(documents):
     assert_rows(disclosing_terms(documents(texts), Policy(max_disclosure=0.6)), expected)
 
 
+def test_a_one_off_address_is_judged_by_a_smoothed_estimate(documents):
+    texts = ["ask Qorvath q@x.example", *["one Sentence with 10.0.0.1 copied"] * 5, *["ask"] * 1994]
+    prior = 1 / len(texts)
+    expected = [("email:q@x.example", "qorvath", math.log((1 + prior) / 2 / prior) / -math.log(prior), None)]
+    assert_rows(disclosing_terms(documents(texts)), expected)
+
+
 def test_long_runs_and_many_matches_stay_cheap(documents):
     texts = ["1" * 200_000, "a" * 200_000 + "@", "+1" + " " * 200_000, "a@b" + ".c" * 50_000, "a@b.example " * 3000]
     found = rows_of(sanitise(documents(texts)).orderBy("doc_id"), "text")
