@@ -5,6 +5,10 @@ its deficit, is carried on. When a queue runs dry the others take over its share
 
 What a queue has sent after any number of cycles follows from the queues' totals alone. So every task can take up the
 schedule at any point with the exact deficits, and the whole corpus forms one stream with a single short window.
+
+Sources that are owed only a few tokens per window, or have no weight of their own, get their turns from a second
+deficit round-robin inside a shared queue. It sends whole documents and is worked out by sorting, so there may be any
+number of such sources.
 """
 
 from collections.abc import Iterator, Mapping
@@ -21,14 +25,14 @@ from starsift.llm.arrays import binary_array, borders, joined_bytes, owners, ran
 from starsift.llm.plans import hash_range, stored, with_total_before
 from starsift.llm.texts import whole_text
 from starsift.llm.tokens import Encoder
-from starsift.plans.sizing import broadcast_if_small
+from starsift.plans.sizing import broadcast_if_small, join_lookup
 from starsift.sources import files
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, source string, ids binary"
 )
 
-# Without given weights, sources with less than this share of all tokens are queued together, which bounds the queues.
+# Without given weights, sources with less than this share of all tokens take turns within the shared queue.
 MIN_QUEUE_SHARE = 1 / 512
 
 _SLICE_TOKENS = 1 << 20
@@ -139,6 +143,23 @@ def _queues(sizes: DataFrame, weights: Mapping[str | None, float] | None, total:
     return queue, weights and [weights[name] for name in names]
 
 
+def _in_turns(shared: DataFrame, lots: Column, seed: int) -> DataFrame:
+    """Add each row's ``turn`` in the shared queue: when its source's credit covers it and the source's earlier rows.
+
+    Sources are credited in proportion to their tokens, so none is ever more than one document off its share. Each is
+    advanced a seeded part of its next document, or else those with few documents would all wait until the end.
+    """
+    rows = shared.withColumns({"member": F.to_json(F.struct("source")), "lots": lots})
+    totals = stored(rows.groupBy("member").agg(F.sum("doc_tokens").alias("total")), "members")
+    rows = with_total_before(rows, "member", ["lots"], ["lot", "row"], "doc_tokens", "sent")
+    rows = join_lookup(rows, totals, ["member"], ["row"], "inner")
+    needed = F.xxhash64(F.lit(seed), "member") / 2.0**64 + 0.5
+    level = (F.col("sent") + needed * F.col("doc_tokens")) / F.col("total")
+    # Turns span the 64-bit integers as lots do, so that both fall into ranges by their leading bits.
+    turn = ((level - 0.5) * (2.0**64 - 2.0**12)).cast("long")
+    return stored(rows.select(*shared.columns, turn.alias("turn")), "turns")
+
+
 def _cut(batches: Iterator[pa.RecordBatch], schedule: Schedule, dtype: np.dtype, end_id: int):
     for batch in batches:
         for part in slices(batch["doc_tokens"].to_numpy(), _SLICE_TOKENS):
@@ -180,6 +201,9 @@ def pack_documents(
     longer pieces, and proportions that hold over several windows instead of each. Queues are shuffled by ``seed``, and
     the result does not depend on the partitioning. Nothing is dropped or repeated.
 
+    Sources that are not named, or without weights those below ``MIN_QUEUE_SHARE``, take turns by whole documents: each
+    stays within one of its documents of its credit all along the stream, rather than being in every window.
+
     A null or empty text is ``end_id`` alone, and the null source is a source like any other. Every row is packed whole,
     whatever its id, and repeated rows are spread through their queue. Other columns are ignored; no rows give no rows.
     """
@@ -191,14 +215,18 @@ def pack_documents(
     queue, named_weights = _queues(tokens, weights or None, total)
 
     copy = F.row_number().over(Window.partitionBy("lot").orderBy("row"))
-    queued = tokens.select("row", "doc_tokens", queue.alias("queue"), F.xxhash64("lot", copy).alias("lot"))
+    queued = tokens.select("row", "source", "doc_tokens", queue.alias("queue"), F.xxhash64("lot", copy).alias("lot"))
     found = dict(queued.groupBy("queue").sum("doc_tokens").collect())
     totals = [found.get(number, 0) for number in range(max(found, default=0) + 1)]
     shares = [other_weight, *named_weights] if named_weights else totals
     schedule = Schedule(totals, [share if size else 0 for share, size in zip(shares, totals)], window, grain)
 
-    queued = queued.withColumn("lots", hash_range(tokens, "lot"))
-    places = with_total_before(queued, "queue", ["lots"], ["lot", "row"], "doc_tokens", "first")
+    ordered = queued.withColumn("turn", F.col("lot"))
+    if totals[0]:
+        shared = _in_turns(queued.where(F.col("queue") == 0), hash_range(tokens, "lot"), seed)
+        ordered = ordered.where(F.col("queue") != 0).unionByName(shared)
+    ordered = ordered.drop("source").withColumn("turns", hash_range(tokens, "turn"))
+    places = with_total_before(ordered, "queue", ["turns"], ["turn", "lot", "row"], "doc_tokens", "first")
     places = stored(places.select("row", "queue", "first"), "places")
     placed = tokens.drop("lot").join(broadcast_if_small(places), "row")
     return placed.mapInArrow(partial(_cut, schedule=schedule, dtype=encoder.dtype, end_id=end_id), PIECES)

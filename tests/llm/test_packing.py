@@ -89,6 +89,25 @@ def test_windows_hold_the_target_proportions_under_any_partitioning(documents, v
         assert all(abs(window[name] - share) <= 3 for name, share in (("books", 62.5), (None, 25), ("other", 12.5)))
 
 
+def test_each_of_many_small_sources_gets_its_turn(documents, vocabulary):
+    rows = [(at, None, f"site{at % 600}" if at % 600 else None) for at in range(2400)]
+    pieces = rows_of(pack_documents(documents(rows), vocabulary, 1, window=600), "sequence_id", "source")
+    assert Counter(pieces) == {(number, source): 1 for number in range(4) for _, _, source in rows[:600]}
+
+
+def test_unnamed_sources_keep_to_their_shares_of_the_shared_queue(documents, vocabulary, without_broadcasts):
+    rows = [(at, prose(at, at % 9), ("books", None, "", "web", "web", "web", "news")[at % 7]) for at in range(700)]
+    pieces = pack_documents(documents(rows), vocabulary, 1, 64, {"books": 1}).collect()
+    opening = sorted((piece for piece in pieces if piece.start == 0), key=lambda row: (row.sequence_id, row.offset))
+    shared = [(piece.source, piece.doc_tokens) for piece in opening if piece.source != "books"]
+    assert len(shared) == 600 and sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in opening)
+    totals, sent, level = Counter(source for source, size in shared for _ in range(size)), Counter(), 0
+    for source, size in shared:
+        level = max(level, sent[source] / totals[source])
+        sent[source] += size
+        assert sent[source] / totals[source] >= level
+
+
 def test_only_the_last_window_is_padded(documents, vocabulary):
     for count, last in ((11, [1, 1, 1, 7, 7, 7, 7, 7]), (12, [1, 1, 1, 1])):
         sequences = assemble_sequences(pack_documents(documents([None] * count), vocabulary, 1, 8), 8, pad_id=7)
