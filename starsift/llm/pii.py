@@ -134,7 +134,7 @@ def _pairs(exposed: DataFrame, sightings: DataFrame, terms: DataFrame, policy: P
     held = join_lookup(held, terms.drop("general"), ["term"], ["row"], "inner").where(is_rare)
     held = held.repartition("row").distinct().groupBy("row", "term", "n_term")
     held = held.agg(F.count("around").alias("term_places"), F.bit_xor("around").alias("term_setting"))
-    contexts = F.greatest(F.count_distinct("setting", "term_setting"), F.max(F.least("places", "term_places")))
+    contexts = F.greatest(F.count_distinct("setting", "term_setting"), F.expr("max(if(term_places > 0, places, 0))"))
     pairs = held.join(sightings, "row").where(is_rare).groupBy("entity", "n_entity", "n_settings", "term", "n_term")
     return pairs.agg(F.count("*").alias("n_both"), contexts.alias("contexts"))
 

@@ -128,6 +128,11 @@ def test_a_one_off_address_is_judged_by_a_smoothed_estimate(documents):
     assert_rows(disclosing_terms(documents(texts)), expected)
 
 
+def test_two_mentions_in_one_document_are_two_surroundings(documents):
+    texts = ["q@x.example ask Qorvath q@x.example"] * 2 + ["ask"] * 20
+    assert_rows(disclosing_terms(documents(texts)), [("email:q@x.example", "qorvath", 1.0, None)])
+
+
 def test_long_runs_and_many_matches_stay_cheap(documents):
     texts = ["1" * 200_000, "a" * 200_000 + "@", "+1" + " " * 200_000, "a@b" + ".c" * 50_000, "a@b.example " * 3000]
     found = rows_of(sanitise(documents(texts)).orderBy("doc_id"), "text")
