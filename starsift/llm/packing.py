@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import constant
 from starsift.llm.arrays import binary_array, borders, joined_bytes, owners, ranges, slices
-from starsift.llm.plans import hash_range, stored, with_total_before
+from starsift.llm.plans import hash_range, stored, stored_in_buckets, with_total_before
 from starsift.llm.texts import whole_text
 from starsift.llm.tokens import Encoder
-from starsift.plans.sizing import broadcast_if_small, join_lookup
+from starsift.plans.sizing import join_lookup, partitions_for_bytes
 from starsift.sources import files
 
 PIECES = (
@@ -37,6 +37,8 @@ MIN_QUEUE_SHARE = 1 / 512
 
 _SLICE_TOKENS = 1 << 20
 _TABLE_CELLS = 1 << 20
+# A power of two, so that the row numbers of every task start a new block.
+_BLOCK_ROWS = 1 << 12
 # Keeps a credit that is a whole number but for rounding from falling one token short.
 _ROUNDING = 1e-6
 
@@ -113,6 +115,10 @@ class _WithItsCode:
         return cloudpickle.loads, (self._pickled,)
 
 
+def _block() -> Column:
+    return F.expr(f"row div {_BLOCK_ROWS}")
+
+
 def _tokenized(docs: DataFrame, encoder: Encoder, seed: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_WithItsCode(encoder))
 
@@ -121,13 +127,14 @@ def _tokenized(docs: DataFrame, encoder: Encoder, seed: int) -> DataFrame:
         return map(shared.value.encode, batches)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), encode(whole_text()).alias("ids"))
-    return rows.withColumns(
+    rows = rows.withColumns(
         {
             "doc_tokens": F.expr(f"octet_length(ids) div {encoder.dtype.itemsize} + 1"),
             "lot": F.xxhash64(F.lit(seed), "doc_id", "source", "ids"),
             "row": F.monotonically_increasing_id(),
         }
     )
+    return rows.withColumn("block", _block())
 
 
 def _queues(sizes: DataFrame, weights: Mapping[str | None, float] | None, total: int) -> tuple[Column, list | None]:
@@ -160,6 +167,16 @@ def _in_turns(shared: DataFrame, lots: Column, seed: int) -> DataFrame:
     return stored(rows.select(*shared.columns, turn.alias("turn")), "turns")
 
 
+def _placed(tokens: DataFrame, places: DataFrame, buckets: int) -> DataFrame:
+    """Each row of tokens with its ``queue`` and ``first``. The places go to the blocks, so the ids are never moved."""
+    in_order = F.sort_array(F.collect_list(F.struct("row", "queue", "first")))
+    places = places.withColumn("block", _block()).repartition(buckets, "block")
+    blocks = places.groupBy("block").agg(in_order.alias("places"))
+    place = F.col("places")[(F.col("row") % _BLOCK_ROWS).cast("int")]
+    rows = tokens.join(blocks.hint("shuffle_hash"), "block")
+    return rows.select("doc_id", "source", "ids", "doc_tokens", place.queue.alias("queue"), place.first.alias("first"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch], schedule: Schedule, dtype: np.dtype, end_id: int):
     for batch in batches:
         for part in slices(batch["doc_tokens"].to_numpy(), _SLICE_TOKENS):
@@ -210,7 +227,8 @@ def pack_documents(
     if window < 1 or grain < 1 or min([other_weight, *(weights or {}).values()]) <= 0:
         raise ValueError("window, grain and weights must be positive")
     encoder = Encoder(files.read_note(docs.sparkSession, tokenizer_file))
-    tokens = stored(_tokenized(docs, encoder, seed), "tokens")
+    buckets = min(partitions_for_bytes(docs), int(docs.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    tokens = stored_in_buckets(_tokenized(docs, encoder, seed), "tokens", "block", buckets)
     total = tokens.agg(F.sum("doc_tokens")).first()[0] or 0
     queue, named_weights = _queues(tokens, weights or None, total)
 
@@ -227,8 +245,7 @@ def pack_documents(
         ordered = ordered.where(F.col("queue") != 0).unionByName(shared)
     ordered = ordered.drop("source").withColumn("turns", hash_range(tokens, "turn"))
     places = with_total_before(ordered, "queue", ["turns"], ["turn", "lot", "row"], "doc_tokens", "first")
-    places = stored(places.select("row", "queue", "first"), "places")
-    placed = tokens.drop("lot").join(broadcast_if_small(places), "row")
+    placed = _placed(tokens, stored(places.select("row", "queue", "first"), "places"), buckets)
     return placed.mapInArrow(partial(_cut, schedule=schedule, dtype=encoder.dtype, end_id=end_id), PIECES)
 
 

@@ -1,5 +1,6 @@
 """Plan shapes that several operators share."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,21 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_in_buckets(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """:func:`stored` in buckets of ``key``, which a join to a table with as many partitions leaves in place.
+
+    Each task writes a file per bucket that it has rows for. Spark keeps track of buckets only for tables in its
+    catalog, so the files are listed there as an external table for a moment.
+    """
+    spark, name = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    path = files.join(scratch_folder(spark, label), "rows")
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def with_total_before(
     rows: DataFrame, group: str, cells: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:

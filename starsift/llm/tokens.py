@@ -2,20 +2,26 @@
 
 import json
 import os
+from collections.abc import Callable
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from starsift.llm.arrays import binary_array, borders, joined_bytes, slices
+from starsift.llm.arrays import binary_array, borders, joined_bytes, scramble, slices
 
 _SLICE_BYTES = 4 << 20
 _ENCODE_BYTES = 32 << 10
 _WORDS_TOGETHER = 64
-# What a worker spends on remembering the ids of words, and what one entry takes beside the word and its ids.
+# What a worker spends on remembering the ids of words, and the room for one word or for its ids, length included.
 _MEMORY_BYTES = 64 << 20
-_ENTRY_BYTES = 120
+_CELL_BYTES = 32
+_FILLED = np.arange(_CELL_BYTES) < np.arange(_CELL_BYTES + 1)[:, None]
+# Words that a byte-level tokenizer hands to its model in one piece, under any version of Unicode.
+_UNSPLIT_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -55,6 +61,52 @@ def _word_starts(data: np.ndarray, added: list[bytes]) -> np.ndarray:
     return starts
 
 
+def _separator(model: dict, vocabulary: dict[str, int]) -> tuple[bytes, int] | None:
+    """A control character that byte-level BPE merges with nothing, and its id, if merges alone decide a word's ids."""
+    if model.get("type") != "BPE" or model.get("ignore_merges"):
+        return None
+    merged = set("".join(token for token in vocabulary if len(token) > 1))
+    for byte in range(0x20):
+        spelling = chr(0x100 + byte)
+        if spelling in vocabulary and not merged & {spelling, chr(byte)} and chr(byte) not in vocabulary:
+            return bytes([byte]), vocabulary[spelling]
+    return None
+
+
+def _cells(values: pa.Array) -> np.ndarray:
+    """Each value padded with zeros and ended by its length, which is ``_CELL_BYTES`` for any that does not fit."""
+    data, edges = joined_bytes(values)
+    sizes = np.minimum(np.diff(edges), _CELL_BYTES)
+    cells = sliding_window_view(np.pad(data, (0, _CELL_BYTES)), _CELL_BYTES)[edges[:-1]] * _FILLED.take(sizes, axis=0)
+    cells[:, -1] = sizes
+    return cells
+
+
+class _Memory:
+    """The ids of recent short words. A word has one slot, which it takes over, so the memory follows the corpus."""
+
+    def __init__(self):
+        self._words, self._ids = np.zeros((2, _MEMORY_BYTES // (2 * _CELL_BYTES), _CELL_BYTES), np.uint8)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of distinct words; ``encode`` is asked for those that are not remembered."""
+        cells = _cells(words)
+        hashes = reduce(lambda so_far, part: scramble(so_far ^ part), cells.view(np.uint64).T, np.uint64(0))
+        slots = (hashes % np.uint64(len(self._words))).astype(np.intp)
+        differing = self._words.take(slots, axis=0).view(np.uint64) ^ cells.view(np.uint64)
+        is_new = reduce(np.bitwise_or, differing.T) != 0
+        held = self._ids.take(slots, axis=0)
+        known = binary_array(held[_FILLED.take(held[:, -1], axis=0)], borders(held[:, -1]))
+
+        new = np.flatnonzero(is_new)
+        new_ids = encode(words.take(new))
+        id_cells = _cells(new_ids)
+        fitting = np.flatnonzero(np.maximum(cells[new, -1], id_cells[:, -1]) < _CELL_BYTES)
+        taken, firsts = np.unique(slots[new[fitting]], return_index=True)
+        self._words[taken], self._ids[taken] = cells[new[fitting[firsts]]], id_cells[fitting[firsts]]
+        return pc.replace_with_mask(known, pa.array(is_new), new_ids)
+
+
 class Encoder:
     """Turns texts into packed ids of ``dtype``, without added special tokens.
 
@@ -71,9 +123,22 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         for token, number in vocabulary.items():
             self._token_bytes[number] = len(added.get(number, token))
-        self._tokenizer = None
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._separator = _separator(parts["model"], vocabulary)
+
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _Memory()
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return self._load()
+
+    @cached_property
+    def _unsplitting_tokenizer(self) -> Tokenizer:
+        tokenizer = self._load()
+        tokenizer.pre_tokenizer.use_regex = False
+        tokenizer.model = self._tokenizer.model
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each of the texts, none of which is null."""
@@ -81,12 +146,12 @@ class Encoder:
         parts = slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
         return pa.chunked_array([encode(texts[part]) for part in parts], pa.binary()).combine_chunks()
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        self._tokenizer = self._tokenizer or self._load()
+    def _tokenize(self, texts: pa.Array, tokenizer: Tokenizer | None = None) -> pa.Array:
+        tokenizer = tokenizer or self._tokenizer
         packed = []
         for part in slices(pc.binary_length(texts).to_numpy() + 16, _ENCODE_BYTES):
             strings = texts[part].cast(pa.string()).to_pylist()
-            found = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            found = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             packed += [np.array(encoding.ids, self.dtype).tobytes() for encoding in found]
         return pa.array(packed, pa.binary())
 
@@ -105,19 +170,26 @@ class Encoder:
         starts[edges] = True
         cuts = np.flatnonzero(starts)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, word_edges = joined_bytes(self._look_up(words.dictionary).take(words.indices))
+        distinct_ids = self._memory.look_up(words.dictionary, self._tokenize_words)
+        ids, word_edges = joined_bytes(distinct_ids.take(words.indices))
         return binary_array(ids, word_edges[np.searchsorted(cuts, edges)])
 
-    def _look_up(self, distinct_words: pa.Array) -> pa.Array:
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._known.get, words)), pa.binary())
-        is_new = known.is_null()
-        new_words = distinct_words.filter(is_new)
-        new_ids = self._tokenize_together(new_words)
-        if self._known_bytes < _MEMORY_BYTES:
-            self._known.update(zip(*(column.to_numpy(zero_copy_only=False) for column in (new_words, new_ids))))
-            self._known_bytes += new_words.nbytes + new_ids.nbytes + _ENTRY_BYTES * len(new_words)
-        return pc.replace_with_mask(known, is_new, new_ids)
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        if self._separator is None:
+            return self._tokenize_together(words)
+        is_unsplit = pc.match_substring_regex(words.cast(pa.string()), _UNSPLIT_WORD)
+        is_other = pc.invert(is_unsplit)
+        ids = pc.replace_with_mask(words, is_unsplit, self._tokenize_unsplit(words.filter(is_unsplit)))
+        return pc.replace_with_mask(ids, is_other, self._tokenize_together(words.filter(is_other)))
+
+    def _tokenize_unsplit(self, words: pa.Array) -> pa.Array:
+        """Encode runs of letters with separators between them, which spares the tokenizer its costly splitting."""
+        separator, separator_id = self._separator
+        data, edges = joined_bytes(pc.binary_join_element_wise(words, b"", separator))
+        texts = binary_array(data, np.append(edges[:-1:_WORDS_TOGETHER], edges[-1]))
+        ids = joined_bytes(self._tokenize(texts, self._unsplitting_tokenizer))[0].view(self.dtype)
+        ends = np.flatnonzero(ids == separator_id)
+        return binary_array(ids[ids != separator_id], np.append(0, ends - np.arange(len(ends))) * ids.itemsize)
 
     def _tokenize_together(self, words: pa.Array) -> pa.Array:
         """Encode words as a few long texts, which is much cheaper, and part the ids again by their lengths in bytes."""

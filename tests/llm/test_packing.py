@@ -1,6 +1,7 @@
 """Packing: an exact round trip, the proportions of every window, and the schedule against a plain round-robin."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from pathlib import Path
@@ -10,10 +11,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from starsift.llm import tokens
 from starsift.llm.packing import Schedule, assemble_sequences, pack_documents
 from starsift.llm.tokens import Encoder, tokenizer_path
 from tests.llm.corpora import ODD_ROWS, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,26 @@ def test_encoding_by_word_gives_the_tokenizer_s_ids(name):
         assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in found] == expected
 
 
+def test_words_of_any_length_keep_their_ids_in_a_crowded_memory(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 1 << 12)
+    # Made-up words around the longest that are remembered, some of which differ only in their last byte.
+    stems = [letters * count for letters in ("a", "qz", "é", "ɏ", "×", "ሰ") for count in range(1, 36)]
+    texts = [f"{stem}{end} {stem}{end}" for stem in stems for end in ("", "b", "\x00", "\x01", "\n", "'s")]
+    encoder, tokenizer = Encoder(Path(vocabulary).read_text()), Tokenizer.from_file(vocabulary)
+    for batch in (texts, texts[::-1], [""], *(texts[at : at + 12] for at in range(0, len(texts), 6))):
+        found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(pa.array(batch)).to_pylist()]
+        assert found == [encoding.ids for encoding in tokenizer.encode_batch(batch, add_special_tokens=False)]
+
+
+def test_a_full_memory_still_learns_new_words(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 1 << 16)
+    encoder, late = Encoder(Path(vocabulary).read_text()), pa.array(["ganz andere Wörter"])
+    encoder.encode(pa.array([prose(0, 20_000)]))
+    expected, tokenize, asked = encoder.encode(late), encoder._tokenize, []
+    monkeypatch.setattr(encoder, "_tokenize", lambda texts, *more: asked.extend(texts) or tokenize(texts, *more))
+    assert encoder.encode(late) == expected and asked == []
+
+
 @pytest.mark.parametrize("grain", [1, 5])
 def test_the_schedule_is_deficit_round_robin(grain):
     totals, weights, window = [700, 45, 0, 1300, 260], [5, 2, 1, 1, 3], 32
@@ -108,6 +130,21 @@ def test_unnamed_sources_keep_to_their_shares_of_the_shared_queue(documents, voc
         assert sent[source] / totals[source] >= level
 
 
+def test_token_ids_are_not_shuffled_however_many_documents(spark, documents, vocabulary, without_broadcasts):
+    rows = [(at, str(at), "abc"[at % 3]) for at in range(9000)]
+    tables = spark.catalog.listTables()
+    pieces = pack_documents(documents(rows, 2), vocabulary, 1, window=64)
+    plan = executed_plan(pieces)
+    assert "Exchange" not in plan[: re.search(r"FileScan .*\bids#", plan).start()]
+    found, position, tokenizer = defaultdict(list), 0, Tokenizer.from_file(vocabulary)
+    for piece in sorted(pieces.collect(), key=lambda row: (row.sequence_id, row.offset)):
+        assert divmod(position, 64) == (piece.sequence_id, piece.offset)
+        found[piece.doc_id] += ids_of(piece.ids)
+        position += piece.length
+    assert found == {at: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for at, text, _ in rows}
+    assert spark.catalog.listTables() == tables
+
+
 def test_only_the_last_window_is_padded(documents, vocabulary):
     for count, last in ((11, [1, 1, 1, 7, 7, 7, 7, 7]), (12, [1, 1, 1, 1])):
         sequences = assemble_sequences(pack_documents(documents([None] * count), vocabulary, 1, 8), 8, pad_id=7)
