@@ -20,6 +20,10 @@ from starsift.plans.sizing import broadcast_if_small, join_lookup
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}+"
+# A term is common if it is in more documents than this, and has more than this share of all terms' counts.
+# That decides how its count is looked up, never how it is judged.
+_COMMON_DOCUMENTS = 16
+_COMMON_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,19 @@ def _outside(matches: Column, entity_spans: Column) -> Column:
     return let(ends, lambda reached: F.filter(matches, lambda match: is_clear(match, reached)))
 
 
+def _listed(text: Column, entries: Column, field: str) -> Column:
+    """The occurrences of the terms in a sorted list, each with that field of its entry, found by binary search."""
+
+    def with_field(match: Column, term: Column) -> Column:
+        nearest = F.get(entries, spans.largest_count(F.size(entries), lambda n: entries[n - 1].term <= term) - 1)
+        return match.withField(field, let(nearest, lambda entry: F.when(entry.term == term, entry[field])))
+
+    def looked_up(match: Column) -> Column:
+        return let(F.lower(match.value), lambda term: with_field(match, term))
+
+    return F.filter(F.transform(located_matches(text, _TERM), looked_up), lambda match: F.isnotnull(match[field]))
+
+
 def _mention(match: Column) -> Column:
     entity = F.concat_ws(":", match.kind, F.lower(match.value))
     return F.struct(match.start.alias("start"), match.end.alias("end"), entity.alias("entity"))
@@ -111,7 +128,25 @@ def _term_counts(docs: DataFrame, exposed: DataFrame) -> DataFrame:
     return stored(join_lookup(terms.select("*", general), wanted, ["general"], ["term"], "inner"), "terms")
 
 
-def _pairs(exposed: DataFrame, sightings: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+def _rare_terms(exposed: DataFrame, sightings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each ``row`` with the sorted list ``rare``: ``term, n_term`` of its terms within one of its entities' ``limit``.
+
+    Common terms are few in any corpus, and are looked up where the documents lie. Only the others are shuffled, once
+    for each document, and none of them is frequent enough to crowd a task.
+    """
+    total = terms.agg(F.sum("n_term")).first()[0] or 0
+    is_common = F.col("n_term") > max(_COMMON_DOCUMENTS, int(total * _COMMON_SHARE))
+    is_rare = F.col("n_term") <= F.col("limit")
+    limits = broadcast_if_small(sightings.groupBy("row").agg(F.max("limit").alias("limit")))
+    held = exposed.join(limits, "row").select("row", "limit", F.explode("terms").alias("term"))
+    counts = terms.drop("general")
+    held = join_lookup(held, counts.where(is_common), ["term"], ["row"])
+    others = held.where(F.isnull("n_term")).drop("n_term").join(counts.where(~is_common), "term")
+    rare = held.where(is_rare).unionByName(others.where(is_rare)).groupBy("row")
+    return stored(rare.agg(F.sort_array(F.collect_list(F.struct("term", "n_term"))).alias("rare")), "rare")
+
+
+def _pairs(exposed: DataFrame, sightings: DataFrame, rare: DataFrame, policy: Policy) -> DataFrame:
     """For each entity and each term within its ``limit``: in how many documents and ``contexts`` both occur.
 
     A term inside an entity counts for the documents, as it does in ``n_term``, but is masked and so gives no context.
@@ -119,19 +154,17 @@ def _pairs(exposed: DataFrame, sightings: DataFrame, terms: DataFrame, policy: P
 
     def with_surroundings(clear: Column) -> Column:
         around = spans.surroundings(F.col("text"), clear, policy.context)
-        return F.zip_with(clear, around, lambda match, hashed: occurrence(F.lower(match.value), hashed))
+        return F.zip_with(clear, around, lambda match, hashed: occurrence(F.lower(match.value), match.n_term, hashed))
 
-    def occurrence(term: Column, around: Column) -> Column:
-        return F.struct(term.alias("term"), around.alias("around"))
+    def occurrence(term: Column, n_term: Column, around: Column) -> Column:
+        return F.struct(term.alias("term"), n_term.alias("n_term"), around.alias("around"))
 
     occurrences = F.concat(
-        F.transform("terms", lambda term: occurrence(term, F.lit(None).cast("long"))),
-        let(_outside(located_matches(F.col("text"), _TERM), F.col("mentions")), with_surroundings),
+        F.transform("rare", lambda entry: occurrence(entry.term, entry.n_term, F.lit(None).cast("long"))),
+        let(_outside(_listed(F.col("text"), F.col("rare"), "n_term"), F.col("mentions")), with_surroundings),
     )
-    limits = broadcast_if_small(sightings.groupBy("row").agg(F.max("limit").alias("limit")))
-    held = exposed.join(limits, "row").select("row", "limit", F.inline(occurrences))
+    held = exposed.join(broadcast_if_small(rare), "row").select("row", F.inline(occurrences))
     is_rare = F.col("n_term") <= F.col("limit")
-    held = join_lookup(held, terms.drop("general"), ["term"], ["row"], "inner").where(is_rare)
     held = held.repartition("row").distinct().groupBy("row", "term", "n_term")
     held = held.agg(F.count("around").alias("term_places"), F.bit_xor("around").alias("term_setting"))
     contexts = F.greatest(F.count_distinct("setting", "term_setting"), F.expr("max(if(term_places > 0, places, 0))"))
@@ -148,8 +181,8 @@ def _general_counts(exposed: DataFrame, sightings: DataFrame, risky: DataFrame)
     return pairs.groupBy("entity", "general").agg(F.sum("count").alias("n_general_both"))
 
 
-def _risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """The risky terms of the entities that are leaders, and all entities with their ``leader``."""
+def _risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The risky terms of the entities that are leaders, all entities with their ``leader``, and :func:`_rare_terms`."""
     prior = F.col("n_entity") / docs.count()
 
     def disclosure(share: Column) -> Column:
@@ -162,11 +195,12 @@ def _risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> tuple[D
     leaders = entities.where(F.col("entity") == F.col("leader")).drop("leader").withColumn("limit", limit)
     sightings = stored(join_lookup(sightings, leaders, ["entity"], ["row"], "inner"), "leaders")
     terms = _term_counts(docs, exposed)
+    rare = _rare_terms(exposed, sightings, terms)
     is_attested = F.col("contexts") >= policy.min_contexts
     is_scarce = (F.col("n_settings") < policy.min_contexts) & (F.col("contexts") > 0)
     smoothed = (F.least("contexts", "n_both") + prior) / (F.col("n_term") + 1)
     share = F.when(is_attested, F.col("n_both") / F.col("n_term")).otherwise(smoothed)
-    pairs = _pairs(exposed, sightings, terms, policy).where(is_attested | is_scarce)
+    pairs = _pairs(exposed, sightings, rare, policy).where(is_attested | is_scarce)
     risky = pairs.withColumn("disclosure", disclosure(share))
     risky = risky.where(F.col("disclosure") >= policy.max_disclosure)
     risky = stored(risky.withColumn("general", _generalised(F.col("term"))), "pairs")
@@ -176,12 +210,12 @@ def _risky_terms(docs: DataFrame, exposed: DataFrame, policy: Policy) -> tuple[D
     risky = join_lookup(risky, general_terms, ["general"], ["entity"])
     harmless = disclosure(F.col("n_general_both") / F.col("n_general")) < policy.max_disclosure
     generalisation = F.when(harmless, F.col("general")).alias("generalisation")
-    return risky.select("entity", "term", "disclosure", generalisation), entities
+    return risky.select("entity", "term", "disclosure", generalisation), entities, rare
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``entity, term, disclosure, generalisation`` of every risky term; the last is null if it would be risky too."""
-    risky, entities = _risky_terms(docs, _exposed(docs, policy), policy)
+    risky, entities, _ = _risky_terms(docs, _exposed(docs, policy), policy)
     return entities.join(risky.withColumnRenamed("entity", "leader"), "leader").select(*risky.columns)
 
 
@@ -196,27 +230,21 @@ def _term_spans(text: Column, entity_spans: Column, treatment: Column, rank: int
     Entities and terms are sorted and found by binary search, because a directory may hold many thousands of both.
     """
 
-    def with_treatment(match: Column) -> Column:
-        term = F.lower(match.value)
-        nearest = F.get(treatment, spans.largest_count(F.size(treatment), lambda n: treatment[n - 1].term <= term) - 1)
-        return match.withField("generalise", let(nearest, lambda entry: F.when(entry.term == term, entry.generalise)))
-
     def treated(match: Column) -> Column:
         kind = F.when(match.generalise, "generalised").otherwise("removed")
         substitute = F.when(match.generalise, _generalised(match.value)).otherwise("[REMOVED]")
         return _span(match, F.lit(rank), kind, substitute)
 
-    matches = F.transform(located_matches(text, _TERM), with_treatment)
-    listed = F.filter(matches, lambda match: F.isnotnull(match.generalise))
-    return F.transform(_outside(listed, entity_spans), treated)
+    return F.transform(_outside(_listed(text, treatment, "generalise"), entity_spans), treated)
 
 
 def _sanitised(docs: DataFrame, policy: Policy, carried: Column) -> DataFrame:
     """Each document's ``spans`` and sanitised ``text``, with the carried value as ``row``."""
     exposed = _exposed(docs, policy)
-    risky = stored(_risky_terms(docs, exposed, policy)[0], "risky")
+    risky, _, rare = _risky_terms(docs, exposed, policy)
+    risky = stored(risky, "risky")
     # A term seldom discloses many leaders, while a leader may have many risky terms; so the join starts at the terms.
-    suspects = join_lookup(exposed.selectExpr("row", "explode(terms) as term"), risky, ["term"], ["row"], "inner")
+    suspects = join_lookup(rare.selectExpr("row", "explode(rare.term) as term"), risky, ["term"], ["row"], "inner")
     mentioned = exposed.selectExpr("row", "key", "explode(array_distinct(mentions.entity)) as entity")
     treatments = (
         suspects.join(mentioned, ["row", "entity"])

@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
+from starsift.llm import pii
 from starsift.llm.pii import Policy, disclosing_terms, sanitise
+from starsift.plans.sizing import BROADCAST_SETTING
 from tests.llm.corpora import ODD_ROWS, prose
 from tests.support import assert_rows, executed_plan, rows_of
 
@@ -150,5 +152,38 @@ def test_every_name_of_a_directory_is_treated_but_not_inside_its_address(documen
     assert [span[3] for span in found[0][1]] == ["removed", "email"] * 300
 
 
+def shuffled_rows(node):
+    """How many rows went into each shuffle of a physical plan that has run."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+    return own + [count for at in range(node.children().size()) for count in shuffled_rows(node.children().apply(at))]
+
+
+def test_common_words_are_not_shuffled_when_the_vocabulary_outgrows_a_broadcast(documents, settings, monkeypatch):
+    settings({BROADCAST_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    common = " ".join(f"word{at:04}" for at in range(500))
+    letters = [f"{verb} Qorvath{at} q{at}@x.example {common}" for at in range(20) for verb in ("ask", "see")]
+    glossary = " ".join(f"word{at:04}" for at in range(5000))
+    counts, store = [], pii.stored
+
+    def counted(rows, label):
+        rows.collect()
+        counts.extend(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return store(rows, label)
+
+    monkeypatch.setattr(pii, "stored", counted)
+    found = rows_of(disclosing_terms(documents([*letters, glossary])), "entity", "term")
+    assert_rows(found, [(f"email:q{at}@x.example", f"qorvath{at}") for at in range(20)])
+    assert 5000 <= max(counts) < 7000
+
+
+def test_a_common_term_gives_away_an_equally_common_address(documents):
+    texts = [f"Qorvath {'-' * at} q@x.example" for at in range(40)] + ["ask"] * 60
+    assert_rows(disclosing_terms(documents(texts)), [("email:q@x.example", "qorvath", 1.0, None)])
+
+
 def test_no_rows(documents):
     assert sanitise(documents([])).collect() == []
