@@ -20,9 +20,17 @@ from starsift.sources.stored import StoredTable
 
 
 def clean(
-    spark: SparkSession, source: str, output: str, translations: DataFrame, null_texts: Sequence[str] = ()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    translations: DataFrame,
+    null_texts: Sequence[str] = (),
+    source_rows: int | None = None,
 ) -> JobResult:
-    """Write the clean stage, combined and per bank: translated, without copies or incomplete rows, and with days."""
+    """Write the clean stage, combined and per bank: translated, without copies or incomplete rows, and with days.
+
+    A caller that has just written the source can give its number of rows, which are then not counted again.
+    """
     require_apart(spark, source, output)
     raw = read_stage(spark, source, schemas.RAW, null_texts)
     # These are counted by the tasks that write the stage, and Spark counts such a task once even if it is retried.
@@ -36,7 +44,7 @@ def clean(
     rows = store_stage(drop_incomplete(firsts).drop("id"), output).select(*schemas.CLEAN.names)
     original, _, _ = run_together(
         spark,
-        raw.count,
+        lambda: raw.count() if source_rows is None else source_rows,
         lambda: write_csv(rows, export_path(output)),
         lambda: write_per_bank(rows, per_bank_path(output)),
     )

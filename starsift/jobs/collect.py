@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.jobs.result import JobResult, report_counts
@@ -47,8 +48,10 @@ def collect(
     entries = materialize(entries)
 
     def write_stage() -> tuple[DataFrame, int]:
-        stage = store_stage(ingest.raw_stage(ingest.tagged_reviews(entries, registry)), output)
-        return stage, run_together(spark, stage.count, lambda: write_csv(stage, export_path(output)))[0]
+        written, numbered = Observation(), ingest.raw_stage(ingest.tagged_reviews(entries, registry))
+        stage = store_stage(numbered.observe(written, F.count("*").alias("rows")), output)
+        write_csv(stage, export_path(output))
+        return stage, written.get["rows"]
 
     (raw, raw_rows), unreadable_rows = run_together(spark, write_stage, lambda: _set_aside(entries, output).count())
     return JobResult(raw, report_counts(spark, output, {"raw_rows": raw_rows, "unreadable_rows": unreadable_rows}))

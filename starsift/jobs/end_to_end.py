@@ -73,48 +73,52 @@ def run_all(
     def folder(name: str) -> str:
         return files.join(output, name)
 
-    def step(name: str, job: Callable[[str], JobResult]) -> None:
+    def step(name: str, job: Callable[[str], JobResult]) -> JobResult | None:
         note = files.join(output, "_finished", name)
         if not files.exists(spark, note):
-            counts.update(job(folder(name)).counts)
+            result = job(folder(name))
+            counts.update(result.counts)
             files.write_note(spark, note, request)
-        elif files.read_note(spark, note) == request:
-            log.info("keeping the finished step %s", name)
-        else:
+            return result
+        if files.read_note(spark, note) != request:
             raise ValueError(f"{output} holds a different run: {files.read_note(spark, note)}")
+        log.info("keeping the finished step %s", name)
+        return None
 
     raw, cleaned, scored, final = (stage_path(folder(name)) for name in ("raw", "clean", "scored", "final"))
     step("raw", lambda to: collect(spark, feeds, to, resources.registry, lang, country, count))
-    step("clean", lambda to: clean(spark, raw, to, resources.translations))
+    step("clean", lambda to: clean(spark, raw, to, resources.translations, source_rows=counts.get("raw_rows")))
     step("scored", lambda to: score(spark, cleaned, to, resources.lexicon, resources.classifier))
     step("final", lambda to: finalize(spark, scored, to, resources.theme_rules, resources.word_forms, first_id))
 
     warehouse = Warehouse(spark, folder("warehouse"))
+    is_new = not warehouse.reviews.exists()
 
-    def fill_warehouse() -> None:
-        step("load", lambda to: load(warehouse, final, to, resources.registry))
+    def fill_warehouse() -> JobResult | None:
+        result = step("load", lambda to: load(warehouse, final, to, resources.registry))
         step("verification", lambda to: verify(warehouse.banks.read(), warehouse.reviews.read(), to))
+        return result
 
     def report() -> None:
         step("insights", lambda to: report_insights(spark, final, to, resources.registry))
 
-    run_together(spark, fill_warehouse, report)
-    summary = _run_summary(spark.read.schema(schemas.FINAL).parquet(final), warehouse.reviews.read())
-    return JobResult(summary, counts)
-
-
-def _run_summary(final: DataFrame, stored: DataFrame) -> DataFrame:
-    loaded = stored.selectExpr("review_id", "true as loaded")
-    return (
-        final.join(loaded, "review_id", "left")
-        .groupBy("bank", "identified_theme")
-        .agg(
-            F.expr("count(*) as review_count"),
-            F.expr("count(loaded) as loaded_count"),
-            F.expr("count_if(vader_label = 'positive') as positive_count"),
-            F.expr("count_if(vader_label = 'negative') as negative_count"),
-            F.expr("min(review_id) as first_review_id"),
-            F.expr("avg(vader_score) as avg_vader_score"),
-            F.expr("avg(distilbert_score) as avg_distilbert_score"),
-        )
+    loaded, _ = run_together(spark, fill_warehouse, report)
+    if is_new and loaded:
+        # A new warehouse holds just the rows that this load inserted, so it need not be searched for them.
+        rows = loaded.reports["outcomes"].selectExpr("*", "load_status = 'inserted' as is_stored")
+    else:
+        stored = warehouse.reviews.read().selectExpr("review_id", "true as is_stored")
+        rows = spark.read.schema(schemas.FINAL).parquet(final).join(stored, "review_id", "left")
+    return JobResult(_run_summary(rows), counts)
+
+
+def _run_summary(final: DataFrame) -> DataFrame:
+    return final.groupBy("bank", "identified_theme").agg(
+        F.expr("count(*) as review_count"),
+        F.expr("count_if(is_stored) as loaded_count"),
+        F.expr("count_if(vader_label = 'positive') as positive_count"),
+        F.expr("count_if(vader_label = 'negative') as negative_count"),
+        F.expr("min(review_id) as first_review_id"),
+        F.expr("avg(vader_score) as avg_vader_score"),
+        F.expr("avg(distilbert_score) as avg_distilbert_score"),
     )

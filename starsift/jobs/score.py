@@ -1,6 +1,7 @@
 """The job that gives clean reviews their sentiment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.jobs.result import JobResult, report_counts
@@ -15,6 +16,12 @@ from starsift.sources.stages import export_path, read_stage, require_apart, roun
 
 SUMMARY_DIGITS = 4
 
+_LABEL_COUNTS = [
+    *[f"count_if(vader_label = '{label}') as vader_{label}" for label in insights.LABELS],
+    *[f"count_if(distilbert_label = '{label}') as distilbert_{label}" for label in ("positive", "negative")],
+    "count_if(distilbert_label is null) as unscored_rows",
+]
+
 
 def score(
     spark: SparkSession,
@@ -27,7 +34,8 @@ def score(
     """Write the scored stage, with the lexicon's and the classifier's verdict on each review, and two summaries."""
     require_apart(spark, source, output)
     clean = spread_if_small(read_stage(spark, source, schemas.CLEAN))
-    scored = store_stage(with_sentiment(clean, lexicon, classifier, phrase_rules), output)
+    labels, verdicts = Observation(), with_sentiment(clean, lexicon, classifier, phrase_rules)
+    scored = store_stage(verdicts.observe(labels, *map(F.expr, _LABEL_COUNTS)), output)
 
     def summarize() -> dict[str, DataFrame]:
         totals = materialize(insights.bank_tally(scored, "rating"))
@@ -37,13 +45,5 @@ def score(
         }
         return write_reports(spark, builders, output)
 
-    labels = scored.selectExpr(
-        *[
-            f"count_if({model}_label = '{label}') as {model}_{label}"
-            for model in insights.MODELS
-            for label in insights.LABELS
-        ],
-        "count_if(distilbert_label is null) as unscored_rows",
-    ).drop("distilbert_neutral")
-    reports, counts, _ = run_together(spark, summarize, labels.first, lambda: write_csv(scored, export_path(output)))
-    return JobResult(scored, report_counts(spark, output, counts.asDict()), reports)
+    reports, _ = run_together(spark, summarize, lambda: write_csv(scored, export_path(output)))
+    return JobResult(scored, report_counts(spark, output, labels.get), reports)

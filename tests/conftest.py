@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.retainedExecutions": "200",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -70,6 +71,20 @@ def losing_executors(spark):
     thread.join()
 
 
+@pytest.fixture
+def plans_run(spark):
+    """A function that lists the physical plans of the actions that Spark has run since the test began."""
+    bus, store = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        bus.waitUntilEmpty()
+        found = store.executionsList()
+        return [found.apply(at) for at in range(found.size())]
+
+    last = max((run.executionId() for run in executions()), default=-1)
+    return lambda: [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
+
+
 @pytest.fixture
 def frame(spark, tmp_path):
     """A function that turns rows into a DataFrame read from Parquet, as real input is."""

@@ -4,6 +4,7 @@ import csv
 import importlib
 import math
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -104,6 +105,11 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     assert_rows(frame, rows, ordered=sql.strip().splitlines()[-1].startswith("ORDER BY"))
 
 
+def readers_of(plans: list[str], path: Path | str) -> int:
+    """How many of the plans scan files at or under the path."""
+    return sum(bool(re.search(f"Location: .*{re.escape(str(path))}", plan)) for plan in plans)
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run the frame and describe the physical plan that Spark settled on."""
     frame.collect()
