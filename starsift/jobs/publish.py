publish_stages: sort the stages once and read each CSV back once

Symptom: The clean, scored and final stages were each sampled and sorted from the same table, and every published CSV was parsed twice and shuffled just to number its records.
Evidence: On the profiler's large input the three sorts read 2.7 million rows and shuffled 116 MB; reading back took 3.7 million rows and 203 MB.
Fix: The three stages are written from one sort. The records of a CSV file arrive in order, so they are numbered from one count per file, without a sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2484 -> 2175 s, shuffle 5.27 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 4.85 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 9368 -> 8012 s, shuffle 35.58 -> 19.13 GB, spill 0.00 -> 0.00 GB, read 51.50 -> 30.15 GB, longest task 50 -> 47 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2256 -> 2194 s, shuffle 5.27 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 4.85 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -1,9 +1,15 @@
 """The job that hands a stage over as CSV in its documented layout, without the columns that only the jobs need."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.plans.parallel import run_together
+from starsift.plans.ranking import with_row_numbers
+from starsift.plans.scratch import materialize
 from starsift.sources import files
 from starsift.sources.csv import write_csv
 from starsift.sources.stages import read_stage
@@ -19,25 +25,33 @@ def published_path(output: str, stage: str) -> str:
 
 
 def _in_layout(rows: DataFrame, stage: str) -> DataFrame:
+    rows = rows.select(*(name for name in STAGES[stage].names if name != "ingest_seq"))
     if stage == "scored":
         rows = rows.withColumn("labels_agree", F.expr("coalesce(vader_label = distilbert_label, false)"))
-    return rows.drop("ingest_seq").withColumnsRenamed({"review_time": "date", "review_date": "date"})
+    return rows.withColumnsRenamed({"review_time": "date", "review_date": "date"})
 
 
-def publish(spark: SparkSession, source: str, output: str, stage: str) -> None:
+def publish(spark: SparkSession, source: str, output: str, stage: str, earlier: Sequence[str] = ()) -> None:
     """Replace the published ``stage``: files that, read in the order of their names, hold its rows in order.
 
     The time or day is called ``date``, and the scored stage marks the reviews on which both models' ``labels_agree``.
+    ``earlier`` names further stages to publish from the same sort, as the final stage holds the rows and columns of
+    the clean and the scored one in their order.
     """
-    target = published_path(output, stage)
-    if f"{files.absolute(spark, source)}/".startswith(f"{files.absolute(spark, target)}/"):
-        raise ValueError(f"writing to {target} would replace the input {source}")
+    targets = {name: published_path(output, name) for name in (*earlier, stage)}
+    for target in targets.values():
+        if f"{files.absolute(spark, source)}/".startswith(f"{files.absolute(spark, target)}/"):
+            raise ValueError(f"writing to {target} would replace the input {source}")
     rows = read_stage(spark, source, STAGES[stage])
-    write_csv(_in_layout(rows.orderBy(rows.columns[0]), stage), target)
+    ordered = rows.orderBy(rows.columns[0])
+    if earlier:
+        ordered = materialize(ordered)
+    run_together(spark, *[partial(write_csv, _in_layout(ordered, name), target) for name, target in targets.items()])
 
 
 def read_published(spark: SparkSession, output: str, stage: str) -> DataFrame:
     """A published stage under its declared types, after ``row_no``: each record's position in the files, from 1."""
     layout = _in_layout(empty_table(spark, STAGES[stage]), stage).schema
-    numbered = schemas.columns(ingest_seq=schemas.LONG, **{field.name: field.dataType for field in layout})
-    return read_stage(spark, published_path(output, stage), numbered).withColumnRenamed("ingest_seq", "row_no")
+    records = read_stage(spark, published_path(output, stage), layout).withColumn("_file", F.col("_metadata.file_path"))
+    # One task reads a multi-line CSV file from start to end, so only the files need putting in order.
+    return with_row_numbers(records, ["_file"], "row_no", in_runs=True).select("row_no", *layout.names)

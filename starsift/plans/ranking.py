@@ -1,5 +1,6 @@
 """First row per key, best rows per group and gap-free numbering."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -42,17 +43,32 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
     return best(rows, *group)
 
 
-def with_row_numbers(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+def _with_range(rows: DataFrame, key: str, borders: list[int]) -> DataFrame:
+    """Add ``_range``: how many of the ascending ``borders`` lie below the row's ``key``, found by bisection."""
+    ranged, found, listed = rows.withColumn("_range", F.lit(0)), F.col("_range"), constant(borders, "array<bigint>")
+    for step in (1 << bit for bit in reversed(range((len(borders) + 1).bit_length()))):
+        is_beyond = F.get(listed, found + step - 1) < F.col(key)
+        ranged = ranged.withColumn("_range", F.when(is_beyond, found + step).otherwise(found))
+    return ranged
+
+
+def with_row_numbers(rows: DataFrame, order: Order, name: str, start: int = 1, in_runs: bool = False) -> DataFrame:
     """Add the column ``name``, which counts the rows from ``start`` without gaps. ``order`` must leave no ties.
 
     The rows are sorted in parallel ranges and checkpointed, so that a lost executor cannot renumber them. Only one
     count per range is collected, to work out where each range starts.
+
+    ``in_runs`` says that the rows of each value of ``order`` already lie side by side in one task and in their final
+    order, as the records of an unsplittable file do. These runs then serve as the ranges, and no row is shuffled.
     """
-    placed = materialize(
-        rows.orderBy(*order).selectExpr("*", "spark_partition_id() as _range", "monotonically_increasing_id() as _id")
-    )
-    ranges = sorted(placed.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 0)
+    ordered = rows if in_runs else rows.orderBy(*order).withColumn("_range", F.spark_partition_id())
+    placed = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    ranges = sorted(placed.groupBy(F.struct(*order) if in_runs else "_range").agg(F.min("_id"), F.count("*")).collect())
+    if in_runs:
+        borders = sorted(first_id - 1 for _, first_id, _ in ranges)[1:]
+        ranges = [(bisect_left(borders, first_id), first_id, size) for _, first_id, size in ranges]
+        placed = _with_range(placed, "_id", borders)
+    shifts = [0] * (max(ranges)[0] + 1 if ranges else 0)
     for index, first_id, size in ranges:
         shifts[index] = start - first_id
         start += size
@@ -67,11 +83,7 @@ def with_numbers_by_key(rows: DataFrame, key: str, name: str, start: int = 1) ->
     """
     count = partitions_for_bytes(rows)
     cuts = F.percentile_approx(key, constant([at / count for at in range(1, count + 1)], "array<double>"), 100 * count)
-    borders = constant((rows.select(cuts).first()[0] or [])[:-1], "array<bigint>")
-    ranged, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
-    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
-        is_beyond = F.get(borders, found + step - 1) < F.col(key)
-        ranged = ranged.withColumn("_range", F.when(is_beyond, found + step).otherwise(found))
+    ranged = _with_range(rows, key, (rows.select(cuts).first()[0] or [])[:-1])
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = constant(list(accumulate((sizes.get(at, 0) for at in range(count)), initial=start - 1)), "array<bigint>")
     number = F.get(offsets, "_range") + F.row_number().over(Window.partitionBy("_range").orderBy(key))

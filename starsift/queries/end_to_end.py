@@ -44,13 +44,16 @@ def publish_stages(spark: SparkSession, data_dir: str, output: str | None = None
     output, work = output or scratch_folder(spark, "published"), scratch_folder(spark, "stages")
     themes.final_reviews(spark, data_dir, work)
 
-    def hand_over(stage: str) -> DataFrame:
+    def hand_over(stage: str, *earlier: str) -> None:
         # The stored final stage has all rows and columns of the clean and the scored one.
         source = table_path(data_dir, "raw_reviews") if stage == "raw" else stage_path(files.join(work, "final"))
-        publish.publish(spark, source, output, stage)
+        publish.publish(spark, source, output, stage, earlier)
+
+    def read_back(stage: str) -> DataFrame:
         found = publish.read_published(spark, output, stage)
         return found.withColumns({"stage": F.lit(stage), "date": F.col("date").cast("string")})
 
-    stages = run_together(spark, *(partial(hand_over, stage) for stage in publish.STAGES))
+    run_together(spark, partial(hand_over, "raw"), partial(hand_over, "final", "clean", "scored"))
+    stages = run_together(spark, *(partial(read_back, stage) for stage in publish.STAGES))
     rows = reduce(lambda so_far, more: so_far.unionByName(more, allowMissingColumns=True), stages)
     return rows.select("stage", "row_no", "review_id", *rows.drop("stage", "row_no", "review_id").columns)
