@@ -4,7 +4,9 @@ A delivery's new reviews are first staged in a numbered folder, with the ids tha
 change, each in a step that is harmless to repeat, and a later run finishes a staged delivery before it takes another.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
@@ -28,6 +30,17 @@ _STAGED, _FINISHED = "_staged", "_finished"
 _IDS = "ids.parquet"
 
 
+@dataclass(frozen=True)
+class _Known:
+    """What the run that staged a delivery knows of it. A later run that finishes the delivery looks all this up."""
+
+    new_ids: int | None = None
+    first_id: int | None = None
+    # The versions of the two tables that had none of the delivery's keys.
+    final_version: int | None = None
+    seen_version: int | None = None
+
+
 def final_table(spark: SparkSession, output: str) -> StoredTable:
     """The final stage of all deliveries so far, with each review's ``store_id``."""
     return StoredTable(spark, files.join(output, "final"), schemas.DELIVERED, ["review_id"])
@@ -37,16 +50,16 @@ def _seen_ids(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, files.join(output, "seen_ids"), schemas.SEEN_IDS, ["id"], buckets=KEY_BUCKETS)
 
 
-def _finish(folder: str, output: str, warehouse: Warehouse, registry: DataFrame) -> JobResult:
+def _finish(folder: str, output: str, warehouse: Warehouse, registry: DataFrame, known: _Known) -> JobResult:
     spark = warehouse.spark
     reviews = spark.read.schema(schemas.DELIVERED).parquet(stage_path(folder))
     ids = spark.read.schema(schemas.SEEN_IDS).parquet(files.join(folder, _IDS))
     loaded, new_ids, _, _ = run_together(
         spark,
-        lambda: load(warehouse, stage_path(folder), folder, registry),
-        ids.count,
-        lambda: final_table(spark, output).append_unseen(reviews),
-        lambda: _seen_ids(spark, output).append_unseen(ids),
+        lambda: load(warehouse, stage_path(folder), folder, registry, first_id=known.first_id),
+        lambda: ids.count() if known.new_ids is None else known.new_ids,
+        lambda: final_table(spark, output).append_unseen(reviews, known.final_version),
+        lambda: _seen_ids(spark, output).append_unseen(ids, known.seen_version),
     )
     counts = report_counts(spark, folder, {"new_ids": new_ids, **loaded.counts})
     files.write_note(spark, files.join(folder, _FINISHED))
@@ -61,8 +74,12 @@ def _next_delivery(output: str, warehouse: Warehouse, registry: DataFrame) -> tu
     if last := next((folder for folder in folders if files.exists(spark, files.join(folder, _STAGED))), None):
         given = int(files.read_note(spark, files.join(last, _STAGED)))
         if not files.exists(spark, files.join(last, _FINISHED)):
-            _finish(last, output, warehouse, registry)
-    highest = warehouse.reviews.read().select(F.greatest(F.max("review_id"), F.lit(given))).first()[0]
+            _finish(last, output, warehouse, registry, _Known())
+    stored = warehouse.reviews.read()
+    if given is not None:
+        # Only ids that another job has stored since can be higher, and the filter skips the files without any.
+        stored = stored.where(F.col("review_id") > given)
+    highest = stored.select(F.greatest(F.max("review_id"), F.lit(given))).first()[0]
     return files.join(deliveries, f"{int(max(names, default=0)) + 1:08d}"), highest or 0
 
 
@@ -83,16 +100,17 @@ def add_delivery(
     """
     spark = warehouse.spark
     folder, last_id = _next_delivery(output, warehouse, registry)
+    versions = final_table(spark, output).version(), _seen_ids(spark, output).version()
     unseen = _seen_ids(spark, output).unseen(cleaning.first_copies(raw, translations))
     unseen = store_stage(unseen.select(*schemas.FIRST_COPIES.names), scratch_folder(spark, "unseen"))
     complete = spread_if_small(cleaning.drop_incomplete(unseen).withColumnRenamed("id", "store_id"))
     scored = store_stage(with_sentiment(complete, lexicon, classifier), scratch_folder(spark, "scored"))
     final = with_themes(with_review_ids(scored, last_id + 1), theme_rules).select(*schemas.DELIVERED.names)
-    _, _, count = run_together(
+    reviews, ids, count = Observation(), Observation(), F.count("*").alias("rows")
+    run_together(
         spark,
-        lambda: store_stage(final, folder),
-        lambda: store_table(unseen.select("id"), files.join(folder, _IDS)),
-        scored.count,
+        lambda: store_stage(final.observe(reviews, count), folder),
+        lambda: store_table(unseen.select("id").observe(ids, count), files.join(folder, _IDS)),
     )
-    files.write_note(spark, files.join(folder, _STAGED), str(last_id + count))
-    return _finish(folder, output, warehouse, registry)
+    files.write_note(spark, files.join(folder, _STAGED), str(last_id + reviews.get["rows"]))
+    return _finish(folder, output, warehouse, registry, _Known(ids.get["rows"], last_id + 1, *versions))

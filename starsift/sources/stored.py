@@ -53,6 +53,10 @@ class StoredTable:
         """Whether the table has been created or written, and not dropped since."""
         return bool(self._live_paths().keys() - {"drop"})
 
+    def version(self) -> int:
+        """A number that rises with every finished change."""
+        return max((number for number, _ in self._notes()), default=0)
+
     def create(self) -> None:
         """Make an empty table unless there is one."""
         if not self.exists():
@@ -96,9 +100,12 @@ class StoredTable:
         """Add rows whose keys are not stored yet."""
         self._write(rows, "append")
 
-    def append_unseen(self, rows: DataFrame) -> None:
-        """Add the rows, one per key, unless their keys are stored. Doing it twice does no harm."""
-        self.append(self.unseen(rows))
+    def append_unseen(self, rows: DataFrame, unseen_in: int | None = None) -> None:
+        """Add the rows, one per key, unless their keys are stored. Doing it twice does no harm.
+
+        Keys known to be ``unseen_in`` some :meth:`version` are looked up again only if the table has changed since.
+        """
+        self.append(rows if unseen_in == self.version() else self.unseen(rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, one per key, in place of any stored rows with their keys. Only the given rows are written."""

@@ -7,7 +7,7 @@ from starsift.jobs import incremental, publish
 from starsift.jobs.end_to_end import Resources
 from starsift.sources.stored import StoredTable
 from starsift.sources.warehouse import Warehouse
-from tests.support import read_csv_rows, rows_of, write_rows
+from tests.support import read_csv_rows, readers_of, rows_of, write_rows
 
 
 def test_each_store_review_is_stored_once_despite_overlaps_and_a_stop(spark, frame, awkward_dir, tmp_path, monkeypatch):
@@ -34,6 +34,37 @@ def test_each_store_review_is_stored_once_despite_overlaps_and_a_stop(spark, fra
     assert rows_of(final, "review_id", "store_id") == [(1, "a"), (2, None), (3, "c"), (4, "d")]
 
 
+def test_a_delivery_does_not_look_up_again_what_it_knows(spark, frame, awkward_dir, tmp_path, plans_run):
+    given, warehouse = Resources.from_folder(spark, awkward_dir), Warehouse(spark, str(tmp_path / "warehouse"))
+    resources = given.registry, given.translations, given.lexicon, given.classifier, given.theme_rules
+
+    def deliver(*reviews) -> dict[str, int]:
+        raw = frame(schemas.RAW, [(seq, *review, None, "Alder Bank", None) for seq, review in enumerate(reviews)])
+        return incremental.add_delivery(raw, str(tmp_path), warehouse, *resources).counts
+
+    deliver(("a", "first", 5), (None, "no id", 4))
+    warehouse.reviews.append(frame(schemas.REVIEWS, [{"review_id": 7, "review_text": "stored by another job"}]))
+    earlier = len(plans_run())
+    counts = deliver(("a", "edited", 1), (None, "no id either", 4), ("b", None, 3), ("c", "new", 2), ("c", "copy", 2))
+    plans = plans_run()[earlier:]
+    assert readers_of(plans, tmp_path / "final") == 0
+    assert readers_of(plans, tmp_path / "seen_ids") == 1
+    assert readers_of(plans, tmp_path / "deliveries" / "00000002" / "ids.parquet") == 1
+    of_warehouse = [plan for plan in plans if readers_of([plan], tmp_path / "warehouse" / "reviews")]
+    assert of_warehouse and all("GreaterThan" in plan for plan in of_warehouse)
+
+    assert (counts["new_ids"], counts["inserted"], counts["skipped"]) == (2, 1, 0)
+    assert sorted(rows_of(warehouse.reviews.read(), "review_id")) == [(1,), (2,), (7,), (8,)]
+
+
+def test_keys_known_to_be_unseen_are_looked_up_once_the_table_has_changed(spark, frame, tmp_path):
+    seen = StoredTable(spark, str(tmp_path / "seen"), schemas.SEEN_IDS, ["id"])
+    ids, version = frame(schemas.SEEN_IDS, [("a",), (None,)]), seen.version()
+    for _ in range(2):
+        seen.append_unseen(ids, version)
+    assert seen.read().count() == 2
+
+
 def test_a_published_stage_has_its_documented_columns_and_order(spark, tmp_path):
     labels = [(3, "neutral", "positive"), (1, "negative", "negative"), (2, "positive", None)]
     rows = [{"ingest_seq": seq, "review": str(seq), "vader_label": a, "distilbert_label": b} for seq, a, b in labels]
